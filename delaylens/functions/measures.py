@@ -8,23 +8,29 @@ ColumnOrName = Column | str
 EARTH_RADIUS_KM = 6371.0
 
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def ratio_of_sums(numerator: str, denominator: str) -> Column:
+    """The mean of a group whose rows hold partial sums and counts."""
+    return F.expr(f"try_divide(sum({numerator}), sum({denominator}))")
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """Null for an empty whole. Multiplying first keeps 3 of 10 at exactly 30."""
-    return F.try_divide(as_column(part) * 100.0, whole)
+    return F.try_divide(_as_column(part) * 100.0, whole)
 
 
 def cents(amount: ColumnOrName) -> Column:
     """An amount in whole cents, so that comparisons ignore the noise of summing doubles."""
-    return F.rint(as_column(amount) * 100)
+    return F.rint(_as_column(amount) * 100)
 
 
 def weighted_mean(value: str, weight: str) -> Column:
@@ -40,11 +46,6 @@ def weighted_stddev(value: str, weight: str) -> Column:
     return F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1)))
 
 
-def _weighted_moments(value: str, weight: str) -> tuple[Column, Column, Column]:
-    x, w = F.col(value), F.col(weight).cast("double")
-    return F.sum(F.when(x.isNotNull(), w)), F.sum(w * x), F.sum(w * x * x)
-
-
 def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     """The haversine distance between two points given in degrees; null if a coordinate is."""
 
@@ -55,3 +56,12 @@ def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     # Floating-point error can push the spread just outside 0..1.
     bounded = F.when(spread > 1, 1.0).when(spread < 0, 0.0).otherwise(spread)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(bounded))
+
+
+def _weighted_moments(value: str, weight: str) -> tuple[Column, ...]:
+    powers = (f"IF({value} IS NULL, 0, 1)", value, f"{value} * {value}")
+    return tuple(F.expr(f"sum(CAST({weight} AS DOUBLE) * {power})") for power in powers)
+
+
+def _as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

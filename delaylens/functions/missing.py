@@ -1,10 +1,9 @@
 """What counts as a missing value, and how it becomes a plain null."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from delaylens.functions.names import named, quoted
+from delaylens.functions.names import quoted, text_literal
 
 # Cell texts that spreadsheets and CSV tools write for "no value". They match whole, with case.
 MISSING_MARKERS = (
@@ -12,29 +11,33 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_MARKER_LIST = ", ".join(map(text_literal, MISSING_MARKERS))
 _LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 
-def nan_to_null(number: Column) -> Column:
-    """Spark sorts NaN above every number and lets it poison sums, so it must not stay."""
-    return F.nanvl(number, F.lit(None))
+def nan_to_null(table: DataFrame) -> DataFrame:
+    """The table with null for NaN, which Spark sorts above every number and lets poison sums."""
+    if not any(map(_is_floating, table.schema)):
+        return table
+    return table.selectExpr(*(f"{_without_nan(field)} AS {quoted(field.name)}" for field in table.schema))
 
 
-def present_value(field: StructField) -> Column:
-    """The column's value, or null where it holds a marker or NaN."""
-    if isinstance(field.dataType, StringType):
-        text = quoted(field.name)
-        # The length test spares ids, times and comments the set lookup.
-        return F.expr(
-            f"CASE WHEN octet_length({text}) > {_LONGEST_MARKER} OR {text} NOT IN ({_MARKER_LIST}) "
-            f"THEN {text} END"
-        )
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return nan_to_null(named(field.name))
-    return named(field.name)
+def missing_to_null(table: DataFrame) -> DataFrame:
+    """The table with null for markers and NaN in every column."""
+    return table.selectExpr(*(f"{_without_markers(field)} AS {quoted(field.name)}" for field in table.schema))
 
 
-def missing_to_null(table: DataFrame) -> DataFrame:
-    """The table with markers and NaN turned into null in every column."""
-    return table.select(*(present_value(field).alias(field.name) for field in table.schema))
+def _is_floating(field: StructField) -> bool:
+    return isinstance(field.dataType, (DoubleType, FloatType))
+
+
+def _without_nan(field: StructField) -> str:
+    return f"nanvl({quoted(field.name)}, NULL)" if _is_floating(field) else quoted(field.name)
+
+
+def _without_markers(field: StructField) -> str:
+    if not isinstance(field.dataType, StringType):
+        return _without_nan(field)
+    text = quoted(field.name)
+    # The length test spares ids, times and comments the set lookup.
+    return f"CASE WHEN octet_length({text}) > {_LONGEST_MARKER} OR {text} NOT IN ({_MARKER_LIST}) THEN {text} END"

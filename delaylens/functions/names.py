@@ -1,12 +1,18 @@
-"""Column names as they come from files, where they may hold dots, spaces or backticks."""
+"""Column names as they come from files, where they may hold dots, spaces, quotes or backticks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
+    """The name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """The text as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(name: str) -> Column:
     return F.col(quoted(name))

@@ -17,21 +17,21 @@ def is_time_column(name: str) -> bool:
     return any(hint in name.lower() for hint in TIME_NAME_HINTS)
 
 
-def parse_time(text: Column) -> Column:
-    """A real calendar time written exactly as ``TIME_FORMAT``; null for anything else."""
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+def parse_time_sql(text: str) -> str:
+    """SQL for a real calendar time written exactly as ``TIME_FORMAT``; null for anything else."""
+    return f"CASE WHEN {text} RLIKE r'{_TIME_SHAPE}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def seconds_between(start: str, end: str) -> Column:
     """Elapsed seconds. ``timestampdiff`` is avoided: it shifts times in a daylight-saving gap."""
-    return (F.col(end) - F.col(start)).cast("bigint")
+    return F.expr(f"CAST({end} - {start} AS BIGINT)")
 
 
 def days_between(start: str, end: str) -> Column:
     """Elapsed 24-hour days, floored: 13 hours give 0 and minus 12 hours give -1."""
-    return F.floor(seconds_between(start, end) / SECONDS_PER_DAY).cast("int")
+    return F.expr(f"CAST(floor(CAST({end} - {start} AS BIGINT) / {SECONDS_PER_DAY}) AS INT)")
 
 
 def period_start(time: str, period: str) -> Column:
     """The first day of the ``"month"`` or ``"quarter"`` in which a time lies."""
-    return F.trunc(F.col(time).cast("date"), period)
+    return F.expr(f"trunc(CAST({time} AS DATE), '{period}')")

@@ -10,8 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; null where a frame lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -21,18 +22,24 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def with_every_label(summary: DataFrame, zero: Sequence[str] = (), **labels: Sequence[str]) -> DataFrame:
-    """One row per combination of labels, also where the summary has none.
-
-    ``summary`` holds at most one row for each. Added rows are 0 in the ``zero`` columns and null elsewhere.
-    """
-    domain = summary.sparkSession.range(1, numPartitions=1)
+def with_every_label(rows: DataFrame, **labels: Sequence) -> DataFrame:
+    """Add one otherwise null row per combination of labels, so that grouping by them skips none."""
+    placeholders = rows.sparkSession.range(1, numPartitions=1)
     for name, values in labels.items():
-        domain = domain.withColumn(name, F.explode(F.lit(list(values))))
-    return domain.select(*labels).join(F.broadcast(summary), list(labels), "left").fillna(0, list(zero))
+        placeholders = placeholders.withColumn(name, F.explode(F.lit(list(values))))
+    return stack([rows, placeholders.select(*labels)])
 
 
 def with_scalars(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row summary to every row, as a scalar subquery instead of a join."""
     scalars = summary.select(F.struct(*summary.columns)).scalar()
     return rows.withColumn("_scalars", scalars).select(*rows.columns, "_scalars.*")
+
+
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept above their projection.
+
+    Spark pushes a filter below a projection by copying the expressions that it tests. For parsed
+    times that repeats the most costly step of the scan. Filters do not move past a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -3,104 +3,115 @@
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and never
 splits the right side of a left join. The joins here usually meet an aggregate or fan out to the
 right, so they salt by themselves: a sample finds the hot keys, their rows are dealt into slices,
-and their partners are copied to every slice. Without hot keys the plan is an ordinary join.
+and their partners are copied to every slice. The sample only steers where rows go; every row is
+joined. Without hot keys the plan is an ordinary join.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.names import named
-from delaylens.operators.sizing import fits_one_task, rows_per_task
+from delaylens.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
+from delaylens.session import in_parallel
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/50,000 of the rows.
+# Bounds the broadcast list of hot keys. A key beyond it holds under 1/50,000 of the rows and joins unsalted.
 _MAX_HOT_KEYS = 50_000
 _MAX_SLICES = 20_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", sampled_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    sampled_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Many-to-one join, ``"left"`` or ``"inner"``, with a table that holds each key once.
+    """Many-to-one join (left, inner, semi or anti) with a table that holds each key once.
 
     Where ``rows`` is costly to compute, ``sampled_from`` names the stored table that it derives from;
     hot keys are then sought there.
     """
-    hot = hot_keys(rows if sampled_from is None else sampled_from, key)
+    keys = [on] if isinstance(on, str) else list(on)
+    origin = rows if sampled_from is None else sampled_from
+    # A table that Spark broadcasts leaves the rows where they are, so there is nothing to balance.
+    hot = None if fits_one_task(origin) or fits_broadcast(table) else HotKeys.of(origin, keys)
     if hot is None:
-        return rows.join(table, key, how)
-    dealt, copied = _deal(rows, hot, key, "_slice"), _copy(table, hot, key, "_slice")
-    return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+        return rows.join(table, keys, how)
+    return hot.deal(rows, "_slice").join(hot.copy(table, "_slice"), [*keys, "_slice"], how).drop("_slice")
 
 
 def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str, unique_parents: bool = True) -> DataFrame:
     """Left-join each child table in turn, keeping every combination of their rows."""
     sides = [parents, *children]
-    hot_by_side = [None if unique_parents else hot_keys(parents, key), *(hot_keys(side, key) for side in children)]
-    slice_columns, childless_slices = [], []
-    for index, hot in enumerate(hot_by_side):
-        if hot is None:
-            continue
-        slice_column = f"_slice_{index}"
-        slice_columns.append(slice_column)
+    repeating = range(1 if unique_parents else 0, len(sides))
+    found = in_parallel(parents.sparkSession, lambda index: HotKeys.of(sides[index], [key]), repeating)
+    hot_sides = {index: hot for index, hot in zip(repeating, found) if hot is not None}
+
+    for index, hot in hot_sides.items():
         sides = [
-            (_deal if position == index else _copy)(side, hot, key, slice_column)
+            hot.deal(side, f"_slice_{index}").withColumn(f"_met_{index}", F.lit(True))
+            if position == index
+            else hot.copy(side, f"_slice_{index}")
             for position, side in enumerate(sides)
         ]
-        if index > 0:
-            sides[index] = sides[index].withColumn(f"_found_{index}", F.lit(True))
-            childless_slices.append((hot, f"_found_{index}"))
-
+    slices = [f"_slice_{index}" for index in hot_sides]
     joined = sides[0]
     for side in sides[1:]:
-        joined = joined.join(side, [key, *slice_columns], "left")
-    # A hot key does have children, so a copy of its parent that met an empty slice is not a result.
-    for hot, found in childless_slices:
-        joined = _with_slice_count(joined, hot, key).where(F.col(found) | (F.col("_slices") == 1))
-        joined = joined.drop(found, "_slices")
-    return joined.drop(*slice_columns)
-
-
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys with more rows than one task should get, with the slices that each needs; None without any."""
-    if fits_one_task(rows):
-        return None
-    budget = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / budget)
-    slices = F.least(F.ceil(F.count("*") / (budget * fraction)), F.lit(_MAX_SLICES)).cast("int")
-    hot = (
-        rows.select(F.col(key).alias("_hot_key"))
-        .sample(fraction, seed=0)
-        .groupBy("_hot_key")
-        .agg(slices.alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(_MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
-
-
-def _deal(rows: DataFrame, hot: DataFrame, key: str, slice_column: str) -> DataFrame:
-    """Put each row into one slice of its key.
-
-    Content spreads different rows and the partition spreads copies of one row. Neither changes
-    when a task is retried, which a random salt would.
-    """
-    salt = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
-    counted = _with_slice_count(rows, hot, key, null_is_a_key=True)
-    slice_number = F.when(F.col("_slices") > 1, F.pmod(salt, "_slices").cast("int")).otherwise(0)
-    return counted.withColumn(slice_column, slice_number).drop("_slices")
-
-
-def _copy(rows: DataFrame, hot: DataFrame, key: str, slice_column: str) -> DataFrame:
-    """Put each row into every slice of its key."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _with_slice_count(rows, hot, key).withColumn(slice_column, every_slice).drop("_slices")
-
-
-def _with_slice_count(rows: DataFrame, hot: DataFrame, key: str, null_is_a_key: bool = False) -> DataFrame:
-    same_key = F.col(key).eqNullSafe(F.col("_hot_key")) if null_is_a_key else F.col(key) == F.col("_hot_key")
-    return rows.join(F.broadcast(hot), same_key, "left").drop("_hot_key").fillna(1, ["_slices"])
+        joined = joined.join(side, [key, *slices], "left")
+
+    # A hot key does have rows, so a copy of its parent that met an empty slice is not a result.
+    for index, hot in hot_sides.items():
+        joined = hot.with_slice_count(joined).where(f"_met_{index} OR _slices = 1")
+        joined = joined.drop(f"_met_{index}", f"_slice_{index}", "_slices")
+    return joined
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with more rows than one task should get, and the number of slices that each needs."""
+
+    key: Column
+    slice_counts: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        if fits_one_task(rows):
+            return None
+        key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+        budget = rows_per_task(rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / budget)
+        slices = F.least(F.ceil(F.count("*") / (budget * fraction)), F.lit(_MAX_SLICES)).cast("int")
+        hot = (
+            rows.select(key.alias("_hot_key"))
+            .sample(fraction, seed=0)
+            .groupBy("_hot_key")
+            .agg(slices.alias("_slices"))
+            .where("_slices > 1")
+            .orderBy(F.desc("_slices"))
+            .limit(_MAX_HOT_KEYS)
+            .toArrow()
+        )
+        return cls(key, rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+
+    def deal(self, rows: DataFrame, slice_column: str) -> DataFrame:
+        """Put each row into one slice of its key.
+
+        Content spreads different rows and the partition spreads copies of one row. Neither changes
+        when a task is retried, which a random salt would.
+        """
+        salt = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+        slice_number = F.when(F.col("_slices") > 1, F.pmod(salt, "_slices").cast("int")).otherwise(0)
+        return self.with_slice_count(rows, null_is_a_key=True).withColumn(slice_column, slice_number).drop("_slices")
+
+    def copy(self, rows: DataFrame, slice_column: str) -> DataFrame:
+        """Put each row into every slice of its key."""
+        every_slice = F.expr("explode(sequence(0, _slices - 1))")
+        return self.with_slice_count(rows).withColumn(slice_column, every_slice).drop("_slices")
+
+    def with_slice_count(self, rows: DataFrame, null_is_a_key: bool = False) -> DataFrame:
+        is_hot = self.key.eqNullSafe(F.col("_hot_key")) if null_is_a_key else self.key == F.col("_hot_key")
+        return rows.join(F.broadcast(self.slice_counts), is_hot, "left").drop("_hot_key").fillna(1, ["_slices"])

@@ -1,14 +1,8 @@
-"""Exact quantiles of groups too large for one task.
-
-Spark's ``percentile`` gathers every distinct value of a group in one place. A quantile, though,
-depends only on the two values next to it in rank. So a first pass brackets those with a sketch whose
-rank error is bounded, and values outside the bracket are moved onto its ends. That leaves the
-quantile as it was, and leaves ``percentile`` under a thousandth of the group to tell apart.
-"""
+"""Exact, linearly interpolated quantiles of groups too large for one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.operators.frames import with_scalars
@@ -23,8 +17,38 @@ _MAX_BRACKETED_GROUPS = 100_000
 Quantiles = Mapping[str, tuple[str, float]]
 
 
+def histogram_quantiles(
+    histogram: DataFrame, key: str, value: str, weight: str, fractions: Mapping[str, float], *aggregates: Column
+) -> DataFrame:
+    """Per key, ``aggregates`` and the named quantiles of a histogram with one row per key and value.
+
+    Suits values of a small domain, such as whole days: a key's work is bounded by the domain.
+    """
+    in_order = Window.partitionBy(key).orderBy(value)
+    counted = F.sum(F.when(F.col(value).isNotNull(), F.col(weight)))
+    ranked = histogram.withColumns(
+        {
+            "_through": counted.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_size": counted.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+
+    def quantile(fraction: float) -> Column:
+        rank = f"(_size - 1) * {fraction}D"
+        lower, upper = (f"min({value}) FILTER (WHERE _through > {side}({rank}))" for side in ("floor", "ceil"))
+        return F.expr(f"{lower} + max({rank} - floor({rank})) * ({upper} - {lower})")
+
+    return ranked.groupBy(key).agg(*aggregates, *(quantile(share).alias(name) for name, share in fractions.items()))
+
+
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, *aggregates: Column) -> DataFrame:
-    """Per group, ``aggregates`` and linearly interpolated quantiles, given as ``{name: (column, fraction)}``."""
+    """Per group, ``aggregates`` and quantiles of any numbers, given as ``{name: (column, fraction)}``.
+
+    Spark's ``percentile`` gathers every distinct value of a group in one place. A quantile, though,
+    depends only on the two values next to it in rank. So a first pass brackets those with a sketch whose
+    rank error is bounded, and values outside the bracket are moved onto its ends. That leaves the
+    quantile as it was, and leaves ``percentile`` under a thousandth of the group to tell apart.
+    """
     values = {name: F.col(column) for name, (column, _) in quantiles.items()}
     if not fits_one_task(rows):
         rows = _with_brackets(rows, keys, quantiles)

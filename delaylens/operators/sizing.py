@@ -1,11 +1,11 @@
-"""How much one task is asked to handle."""
+"""How much one task is asked to handle. The checks use Spark's size statistics and run no job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.delaylens.rowsPerTask"
 
-_DEFAULT_ROWS_PER_TASK = 200_000
-_STORED_BYTES_PER_ROW = 32
+_DEFAULT_ROWS_PER_TASK = 250_000
+_STORED_BYTES_PER_ROW = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -14,6 +14,16 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is so small that no key can overload a task. Runs no job."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    """Whether all that the rows are computed from is so small that no key can overload a task."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(_size(inputs.apply(index)) for index in range(inputs.size()))
+    return input_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

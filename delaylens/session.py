@@ -37,3 +37,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for actions that differ."""
+    return in_parallel(spark, lambda action: action(), actions)

@@ -1,10 +1,13 @@
 """CSV with a header, in the common dialect: quotes are doubled and may enclose line breaks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from delaylens.functions.missing import missing_to_null
+from delaylens.functions.names import named
 from delaylens.functions.times import TIME_FORMAT
 from delaylens.sources import files
 
@@ -38,18 +41,24 @@ def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
     return datasets
 
 
+def dataset_parts(spark: SparkSession, path: str) -> list[files.Entry]:
+    """The files that make up a dataset, by name."""
+    entry = files.describe(spark, path)
+    return files.list_folder(spark, path) if entry.is_folder else [entry]
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of parts, replacing older output."""
     # Unquoted, a lone null would be a blank line, which readers skip.
     table.write.options(**_DIALECT, quoteAll=len(table.columns) == 1).mode("overwrite").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a declared schema. Markers become null; a row or header that does not fit fails the read."""
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     text = missing_to_null(reader.schema(_text_schema(declared.names)).csv(path))
-    return text.select(*(text[field.name].cast(field.dataType) for field in declared))
+    return text.select(*(named(field.name).cast(field.dataType) for field in declared))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +78,20 @@ def read_csv_checked(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn(OVERLONG, overlong).drop(_RAW_RECORD)
 
 
+def first_values(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, str]:
+    """Each column's first value that is not missing, with parts taken by name. Columns without any are left out."""
+    # Nearly always the opening row answers for all columns, which saves a pass over the dataset.
+    opening = missing_to_null(read_csv_text(spark, dataset_parts(spark, path)[0].path)).first()
+    found = {name: opening[name] for name in columns if opening and opening[name] is not None}
+    open_columns = [name for name in columns if name not in found]
+    if open_columns:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        rows = missing_to_null(read_csv_text(spark, path).select(place.alias("_place"), *map(named, open_columns)))
+        earliest = (F.min_by(named(name), F.when(named(name).isNotNull(), F.col("_place"))) for name in open_columns)
+        found |= {name: value for name, value in zip(open_columns, rows.agg(*earliest).first()) if value is not None}
+    return found
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     names = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
     if not names:

@@ -39,13 +39,20 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
         raise FileNotFoundError(f"no such folder: {folder}")
-    entries = []
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            path = child(folder, name)
-            entries.append(Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime()))
-    return sorted(entries)
+    statuses = {status.getPath().getName(): status for status in file_system.listStatus(location)}
+    visible = sorted(name for name in statuses if not name.startswith(("_", ".")))
+    return [_entry(name, child(folder, name), statuses[name]) for name in visible]
+
+
+def describe(spark: SparkSession, path: str) -> Entry:
+    file_system, location = _locate(spark, path)
+    return _entry(location.getName(), str(path), file_system.getFileStatus(location))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -75,6 +82,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _entry(name: str, path: str, status) -> Entry:
+    return Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

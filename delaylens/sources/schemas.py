@@ -18,6 +18,9 @@ SHIPPED = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
 
+# Scores run from 1 to 5. A review with this score or less is a bad one.
+BAD_SCORE = 2
+
 _ORDER_COLUMNS = dict.fromkeys(
     ("order_id", "customer_id", "order_status", PURCHASED, APPROVED, SHIPPED, DELIVERED, PROMISED), "string"
 )

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.functions.missing import missing_to_null, nan_to_null
-from delaylens.functions.times import is_time_column, parse_time
+from delaylens.functions.times import is_time_column, parse_time_sql
 from delaylens.session import in_parallel
 from delaylens.sources import files
 from delaylens.sources.csv_files import CSV_SUFFIX, read_csv_text
 from delaylens.sources.schemas import EXPORTED_COLUMNS
 
 PARQUET_SUFFIX = ".parquet"
+# Followed by a table's name, this setting gives the name of its files where the export uses another.
+DATASET_NAME_SETTING = "spark.delaylens.dataset."
 
 
 class MissingColumnError(ValueError):
@@ -26,8 +28,12 @@ def require_columns(rows: DataFrame, table: str, needed: Iterable[str]) -> DataF
     return rows
 
 
-def cleaned_path(folder: str, table: str) -> str:
-    return files.child(folder, f"{table}_cleaned{CSV_SUFFIX}")
+def dataset_name(spark: SparkSession, table: str) -> str:
+    return spark.conf.get(DATASET_NAME_SETTING + table, table)
+
+
+def cleaned_path(folder: str, dataset: str) -> str:
+    return files.child(folder, f"{dataset}_cleaned{CSV_SUFFIX}")
 
 
 def stored_path(folder: str, table: str) -> str:
@@ -46,15 +52,12 @@ def read_raw_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str,
 
 def with_types(rows: DataFrame, table: str) -> DataFrame:
     """Turn time text into timestamps, null unless valid, and NaN into null."""
-    converted = {}
-    for name, kind in rows.dtypes:
-        if name not in EXPORTED_COLUMNS[table]:
-            continue
-        if is_time_column(name):
-            converted[name] = parse_time(F.col(name)) if kind == "string" else F.col(name).cast("timestamp_ntz")
-        elif kind == "double":
-            converted[name] = nan_to_null(F.col(name))
-    return rows.withColumns(converted)
+    times = {
+        name: F.expr(parse_time_sql(name) if kind == "string" else f"CAST({name} AS TIMESTAMP_NTZ)")
+        for name, kind in rows.dtypes
+        if name in EXPORTED_COLUMNS[table] and is_time_column(name)
+    }
+    return nan_to_null(rows).withColumns(times)
 
 
 def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
@@ -75,16 +78,17 @@ def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The first that exists of ``<table>_cleaned.csv``, ``<table>.parquet`` and ``<table>.csv``."""
-    raw_csv = files.child(folder, table + CSV_SUFFIX)
-    if files.exists(spark, cleaned_path(folder, table)):
-        rows = read_csv_text(spark, _finished(spark, cleaned_path(folder, table)))
-    elif files.exists(spark, stored_path(folder, table)):
-        rows = spark.read.parquet(stored_path(folder, table))
+    """The first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``."""
+    name = dataset_name(spark, table)
+    raw_csv = files.child(folder, name + CSV_SUFFIX)
+    if files.exists(spark, cleaned_path(folder, name)):
+        rows = read_csv_text(spark, _finished(spark, cleaned_path(folder, name)))
+    elif files.exists(spark, stored_path(folder, name)):
+        rows = spark.read.parquet(stored_path(folder, name))
     elif files.exists(spark, raw_csv):
         rows = missing_to_null(read_csv_text(spark, raw_csv))
     else:
-        raise FileNotFoundError(f"table {table} not found in {folder}")
+        raise FileNotFoundError(f"table {name} not found in {folder}")
     return _with_declared_types(rows, table)
 
 
