@@ -28,7 +28,7 @@ _TEXT_GAP = 0.02
 def with_bar_text(bars: DataFrame, *chart: str) -> DataFrame:
     """Add each bar's ``value`` as text and the height to print it at. The window sees the bars of one chart."""
     tallest = F.max("value").over(Window.partitionBy(*chart))
-    text = F.when(F.col("value").isNotNull(), F.format_string("%.2f", "value"))
+    text = F.expr("format_number(value, '0.00')")
     return bars.withColumns({"value_text": text, "text_height": F.col("value") + _TEXT_GAP * tallest})
 
 

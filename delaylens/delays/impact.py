@@ -82,8 +82,9 @@ def delay_review_correlation(spark: SparkSession, folder: str) -> DataFrame:
         .unpivot("x", ["review", "revenue"], "outcome", "y")
         .dropna()
     )
-    moments = points.groupBy("outcome").agg(
-        F.count("*").alias("orders"),
+    outcomes = with_every_label(points, outcome=["review", "revenue"]).groupBy("outcome")
+    moments = outcomes.agg(
+        F.count("y").alias("orders"),
         F.covar_pop("x", "y").alias("covariance"),
         *(F.avg(axis).alias(f"{axis}_mean") for axis in "xy"),
         # Null for a constant, whose computed variance may be noise instead of 0.

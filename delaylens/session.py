@@ -12,15 +12,8 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 16
 
-# Results do not depend on these; they suit the work, and keep stream state off the heap.
-_DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# No result depends on these. Recording the Python line of every expression slows the building of plans.
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

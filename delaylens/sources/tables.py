@@ -9,7 +9,7 @@ from delaylens.functions.missing import missing_to_null, nan_to_null
 from delaylens.functions.times import is_time_column, parse_time_sql
 from delaylens.session import in_parallel
 from delaylens.sources import files
-from delaylens.sources.csv_files import CSV_SUFFIX, read_csv_text
+from delaylens.sources.csv_files import CSV_SUFFIX, read_csv_text, write_csv
 from delaylens.sources.schemas import EXPORTED_COLUMNS
 
 PARQUET_SUFFIX = ".parquet"
@@ -77,6 +77,18 @@ def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(_finished(spark, stored_path(folder, table)))
 
 
+def export_as_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str]:
+    """Copy every stored table of a folder to ``<table>.csv``, replacing older copies, and return their names."""
+    entries = files.list_folder(spark, folder)
+    tables = [entry.name.removesuffix(PARQUET_SUFFIX) for entry in entries if entry.name.endswith(PARQUET_SUFFIX)]
+
+    def export(table: str) -> None:
+        write_csv(read_stored(spark, folder, table), files.child(csv_folder, table + CSV_SUFFIX))
+
+    in_parallel(spark, export, tables)
+    return tables
+
+
 def _read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``."""
     name = dataset_name(spark, table)

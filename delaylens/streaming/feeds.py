@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and starting a stream."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +32,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have stopped. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_batches(
     rows: DataFrame,
     mode: str,

@@ -6,7 +6,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from delaylens.sources.schemas import EXPORTED_COLUMNS
+from delaylens.definitions import definition
+from delaylens.sources.schemas import ARCHIVE, EXPORTED_COLUMNS
+from tests.marketplace import write_marketplace
 
 
 def run_sql(query: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -24,6 +26,16 @@ def sql_records(query: str, folder: str) -> list[dict]:
     return [dict(zip(names, row)) for row in rows]
 
 
+def write_cleaned_by_definition(folder: str, target: Path) -> str:
+    """The archive tables as SQL says that cleaning leaves them, in the columns of the export."""
+    tables = {table: [] for table in ARCHIVE}
+    parsers = {"string": str, "bigint": int, "double": float}
+    for table, cells in run_sql(definition("cleaned_rows"), folder)[1]:
+        kinds = EXPORTED_COLUMNS[table]
+        tables[table].append({name: parsers[kinds[name]](text) for name, text in cells.items() if text is not None})
+    return write_marketplace(target, **tables)
+
+
 def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
     names, expected = run_sql(query, folder)
     assert result.columns == names
