@@ -12,7 +12,7 @@ from delaylens.cleaning.profile import text_time_columns
 from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD, check_thresholds
 from delaylens.operators.frames import literal_table
 from delaylens.session import in_parallel
-from delaylens.sources.csv_files import find_datasets, first_values, read_csv_checked
+from delaylens.sources.csv_files import find_datasets, first_values, read_csv_marked
 from delaylens.sources.tables import cleaned_path
 
 log = logging.getLogger(__name__)
@@ -80,8 +80,8 @@ def clean_archive(
 
     def attempt(name: str) -> DatasetReport | str:
         try:
-            text = read_csv_checked(spark, datasets[name])
-            examples = first_values(spark, datasets[name], text_time_columns(text)) if guess_times else {}
+            text = read_csv_marked(spark, datasets[name])
+            examples = first_values(text, datasets[name], text_time_columns(text)) if guess_times else {}
             notations = {column: guess_notation(example) for column, example in examples.items()}
             report = clean_dataset(text, cleaned_path(cleaned_folder, name), high, low, notations)
         except Exception as error:

@@ -11,7 +11,8 @@ from delaylens.cleaning import profile, rules
 from delaylens.cleaning.notations import STANDARD, Notation
 from delaylens.functions.missing import missing_to_null
 from delaylens.functions.names import quoted
-from delaylens.sources.csv_files import OVERLONG, BrokenCsvError, write_csv
+from delaylens.sources.csv_files import OVERLONG, PLACE, write_csv
+from delaylens.sources.csv_records import BrokenCsvError
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def clean_dataset(
     removal. Repeated rows stay. Nothing is written for a dataset that turns out to be broken.
     """
     rules.check_thresholds(high, low)
-    values = missing_to_null(text)
+    values = missing_to_null(text.drop(PLACE))
     times = {name: (notations or {}).get(name, STANDARD) for name in profile.text_time_columns(text)}
     columns = _profile(values, times, high, low)
     if columns[0].overlong_rows:
@@ -101,16 +102,14 @@ def log_report(dataset: str, report: DatasetReport) -> None:
 
 def _profile(values: DataFrame, times: Mapping[str, Notation], high: float, low: float) -> list[Row]:
     """The decisions, one row per column."""
-    shared = {
-        **profile.TYPE_EVIDENCE,
-        **profile.INTEGER_RANGE,
-        **profile.FEW_VALUES,
-        "overlong_rows": f"count_if({OVERLONG})" if OVERLONG in values.columns else "0",
-    }
     statistics = {
-        name: {**shared, "usable": f"count({times[name].parse_sql('{0}')})" if name in times else "count({0})"}
-        for name in values.columns
-        if name != OVERLONG
+        name: {
+            **profile.type_evidence(examples),
+            **profile.FEW_VALUES,
+            "usable": f"count({times[name].parse_sql('{0}')})" if name in times else "count({0})",
+            "overlong_rows": f"count_if({OVERLONG})" if OVERLONG in values.columns else "0",
+        }
+        for name, examples in profile.example_values(values.drop(OVERLONG)).items()
     }
     described = profile.profile_columns(values, statistics).withColumn("inferred_type", rules.inferred_type())
     # A name such as "update_count" only looks like that of a time: numbers and flags that hold none stay.

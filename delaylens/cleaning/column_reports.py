@@ -11,17 +11,13 @@ from delaylens.functions.missing import missing_to_null
 from delaylens.functions.times import is_time_column, parse_time_sql
 from delaylens.operators.frames import literal_table, stack
 from delaylens.operators.ranking import top_rows_per_group
+from delaylens.session import in_parallel
 from delaylens.sources.schemas import ARCHIVE, ITEMS, PAYMENTS, PRODUCTS, REVIEWS
 from delaylens.sources.tables import read_raw_tables
 
 _COLUMN = ("dataset", "column_name")
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
-# What a column that is already typed would show as CSV text, without making that text.
-_EVIDENCE_BY_TYPE = {
-    "bigint": {"present": "count({0})", "integers": "count({0})", "numbers": "count({0})", "booleans": "0L"},
-    "double": {"present": "count({0})", "integers": "0L", "numbers": "count({0})", "booleans": "0L"},
-}
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +29,15 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The type that every column gets when it is read from CSV, judged by all of its values."""
-    described = stack(
-        profile.profile_columns(
-            table, {name: _EVIDENCE_BY_TYPE.get(kind, profile.TYPE_EVIDENCE) for name, kind in table.dtypes}
-        ).withColumn("dataset", F.lit(dataset))
-        for dataset, table in _read(spark, folder).items()
-    )
+    tables = _read(spark, folder)
+
+    def describe(dataset: str) -> DataFrame:
+        table = tables[dataset]
+        examples = profile.example_values(table)
+        statistics = {name: _type_counts(kind, examples[name]) for name, kind in table.dtypes}
+        return profile.profile_columns(table, statistics).withColumn("dataset", F.lit(dataset))
+
+    described = stack(in_parallel(spark, describe, tables))
     return described.select(*_COLUMN, "ordinal", rules.inferred_type().alias("inferred_type"))
 
 
@@ -108,6 +107,16 @@ def _profile(
     )
 
 
+def _type_counts(kind: str, examples: Sequence) -> profile.Statistics:
+    """For a column of numbers, what it would show as CSV text, without making that text."""
+    present, integers = "count({0})", "count({0})" if kind == "bigint" else "0L"
+    counts = {"present": present, "integers": integers, "numbers": present, "booleans": "0L"}
+    if kind in ("bigint", "double"):
+        return counts
+    evidence = profile.type_evidence([str(example) for example in examples])
+    return {name: evidence[name] for name in counts}
+
+
 def _all_columns(table: DataFrame) -> list[str]:
     return table.columns
 

@@ -4,6 +4,7 @@ Statistics are SQL templates in which ``{0}`` stands for the column. A wide tabl
 aggregates, and Spark parses them from text far faster than Python can build them call by call.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,13 @@ from delaylens.functions.times import is_time_column, parse_time_sql
 
 Statistics = Mapping[str, str]
 
-_IS_NUMBER = r"{0} RLIKE r'^ *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?)) *+\z'"
-_IS_BOOLEAN = r"octet_length({0}) <= 5 AND {0} RLIKE r'^(?i:true|false)\z'"
-# The first test is shared with the count of numbers, so text costs a single match.
-_AS_INTEGER = rf"CASE WHEN {_IS_NUMBER} AND {{0}} NOT RLIKE '[.eEiI]' THEN try_cast({{0}} AS BIGINT) END"
-
-TYPE_EVIDENCE = {
-    "present": "count({0})",
-    "integers": f"count({_AS_INTEGER})",
-    "numbers": f"count_if({_IS_NUMBER})",
-    "booleans": f"count_if({_IS_BOOLEAN})",
-}
-INTEGER_RANGE = {"min_value": f"min({_AS_INTEGER})", "max_value": f"max({_AS_INTEGER})"}
+# What integers, numbers and booleans look like, as expressions that Python and Java read alike.
+_SHAPES = (
+    " *+[+-]?[0-9]++ *+",
+    " *+[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?)) *+",
+    "(?i:true|false)",
+)
+_EXAMPLE_ROWS = 50
 
 # Each value sets one of 64 bits, so a column has at least as many distinct values as bits are set. That
 # rules out ids and free text for the price of a hash, and only the rest needs counting exactly.
@@ -47,6 +43,32 @@ def profile_columns(table: DataFrame, statistics: Mapping[str, Statistics]) -> D
     return table.selectExpr(f"array({described}) AS described").selectExpr("inline(described)")
 
 
+def example_values(table: DataFrame) -> dict[str, list]:
+    """The non-null values of each column in a few rows."""
+    rows = table.head(_EXAMPLE_ROWS)
+    return {name: [row[name] for row in rows if row[name] is not None] for name in table.columns}
+
+
+def type_evidence(examples: Sequence[str]) -> Statistics:
+    """How many of all a text column's values fit each type, and the range of its integers.
+
+    One misfit rules a type out. So a type that some example does not fit is not tested, and counts 0.
+    """
+    is_integer, is_number, is_boolean = (
+        rf"{{0}} RLIKE r'^{shape}\z'" if all(re.fullmatch(shape, text, re.ASCII) for text in examples) else "false"
+        for shape in _SHAPES
+    )
+    integer = f"CASE WHEN {is_integer} THEN try_cast({{0}} AS BIGINT) END"
+    return {
+        "present": "count({0})",
+        "integers": f"count({integer})",
+        "numbers": f"count_if({is_number})",
+        "booleans": f"count_if({is_boolean})",
+        "min_value": f"min({integer})",
+        "max_value": f"max({integer})",
+    }
+
+
 def text_time_columns(table: DataFrame) -> list[str]:
     """The columns whose name says that they hold times, and that still hold them as text."""
     return [name for name, kind in table.dtypes if kind == "string" and is_time_column(name)]

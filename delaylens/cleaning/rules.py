@@ -34,7 +34,7 @@ def column_action(missing: str, rows: str, high: Column | float, low: Column | f
 
 
 def inferred_type() -> Column:
-    """The first type that fits all of a column's values, given ``profile.TYPE_EVIDENCE``."""
+    """The first type that fits all of a column's values, given ``profile.type_evidence``."""
     return F.expr(
         """CASE
             WHEN present > 0 AND integers = present THEN 'integer'

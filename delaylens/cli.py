@@ -43,7 +43,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, summary: str, command: Command, *arguments: str, **choices: Sequence[str]) -> ArgumentParser:
+    def add(name: str, summary: str, command: Command, /, *arguments: str, **choices: Sequence[str]) -> ArgumentParser:
         options = commands.add_parser(
             name, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
         )

@@ -1,11 +1,14 @@
 """How much one task is asked to handle. The checks use Spark's size statistics and run no job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.delaylens.rowsPerTask"
 
 _DEFAULT_ROWS_PER_TASK = 250_000
 _STORED_BYTES_PER_ROW = 64
+_LARGEST_WHOLE_FILE = 2**30
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -20,6 +23,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
+def needs_splitting(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
+    """Whether the largest of these files, read as a whole, would keep one task busy long after the others."""
+    tolerated = min(2 * sum(file_sizes) / spark.sparkContext.defaultParallelism, _LARGEST_WHOLE_FILE)
+    return max(file_sizes) > max(tolerated, rows_per_task(spark) * _STORED_BYTES_PER_ROW)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -4,35 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from delaylens.functions.missing import missing_to_null
-from delaylens.functions.names import named
+from delaylens.functions.names import named, quoted
 from delaylens.functions.times import TIME_FORMAT
+from delaylens.operators.sizing import needs_splitting
 from delaylens.sources import files
+from delaylens.sources.csv_records import BrokenCsvError, place_in_dataset, read_records
 
 CSV_SUFFIX = ".csv"
-OVERLONG = "_has_surplus_fields"
-
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": TIME_FORMAT,
-}
-_RAW_RECORD = "_malformed_record"
-
+OVERLONG, PLACE = "_has_surplus_fields", "_place_in_dataset"
 
-class BrokenCsvError(ValueError):
-    """The dataset cannot be read as a table."""
+_DIALECT = {"escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RAW_RECORD = "_malformed_record"
+_HEADER_BYTES = 2**14
 
 
 def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
     """Paths by dataset name: each ``<name>.csv`` in the folder, be it a file or a folder of parts."""
     datasets = {
-        entry.name[: -len(CSV_SUFFIX)]: entry.path
+        entry.name.removesuffix(CSV_SUFFIX): entry.path
         for entry in files.list_folder(spark, folder)
         if entry.name.endswith(CSV_SUFFIX)
     }
@@ -42,70 +34,77 @@ def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def dataset_parts(spark: SparkSession, path: str) -> list[files.Entry]:
-    """The files that make up a dataset, by name."""
+    """The files that make up a dataset, by name, without empty ones."""
     entry = files.describe(spark, path)
-    return files.list_folder(spark, path) if entry.is_folder else [entry]
+    return [part for part in (files.list_folder(spark, path) if entry.is_folder else [entry]) if part.size]
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of parts, replacing older output."""
     # Unquoted, a lone null would be a blank line, which readers skip.
-    table.write.options(**_DIALECT, quoteAll=len(table.columns) == 1).mode("overwrite").csv(path)
+    writer = table.write.options(**_DIALECT, timestampNTZFormat=TIME_FORMAT, quoteAll=len(table.columns) == 1)
+    writer.csv(path, mode="overwrite", header=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read with a declared schema. Markers become null; a row or header that does not fit fails the read."""
+    """Read with a declared schema. Markers become null; a header, row or value that does not fit fails the read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    text = missing_to_null(reader.schema(_text_schema(declared.names)).csv(path))
-    return text.select(*(named(field.name).cast(field.dataType) for field in declared))
+    rows = read_csv_marked(spark, path, declared.names).drop(PLACE)
+    sound = rows.where(F.assert_true(~F.col(OVERLONG), f"a row of {path} has more fields than the header").isNull())
+    return missing_to_null(sound).select(*(named(field.name).cast(field.dataType) for field in declared))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read every column that the header names as text. Short rows are filled with nulls."""
-    return _text_reader(spark, path).schema(_text_schema(_header(spark, path))).csv(path)
+    return read_csv_marked(spark, path).drop(OVERLONG, PLACE)
 
 
-def read_csv_checked(spark: SparkSession, path: str) -> DataFrame:
-    """``read_csv_text`` with a column ``OVERLONG`` that marks rows with more fields than the header.
+def read_csv_marked(spark: SparkSession, path: str, expected_header: Sequence[str] | None = None) -> DataFrame:
+    """``read_csv_text`` with each row's ``PLACE``, and ``OVERLONG`` for rows with more fields than the header.
 
-    The mark is reliable only in queries that read all columns, as Spark parses no more than it must.
+    ``OVERLONG`` is reliable only in queries that read all columns, as Spark parses no more than it must.
     """
-    header = _header(spark, path)
-    reader = _text_reader(spark, path).option("columnNameOfCorruptRecord", _RAW_RECORD)
-    rows = reader.schema(_text_schema([*header, _RAW_RECORD])).csv(path)
+    parts = dataset_parts(spark, path)
+    header = _whole_files(spark).csv(parts[0].path).columns if parts else []
+    if not header:
+        raise BrokenCsvError(f"{path} is empty: it has no header line")
+    if expected_header is not None and header != list(expected_header):
+        raise BrokenCsvError(f"{path} has the header {header} instead of {list(expected_header)}")
+
+    schema = ", ".join(f"{quoted(name)} string" for name in [*header, _RAW_RECORD])
+    options = {**_DIALECT, "columnNameOfCorruptRecord": _RAW_RECORD}
+    # In a file whose lines end in CRLF, Spark's reader would also turn each quoted CRLF into LF.
+    if needs_splitting(spark, [part.size for part in parts]) or _lines_end_in_crlf(spark, parts[0].path):
+        fields = F.inline(F.array(F.from_csv("text", schema, options)))
+        rows = read_records(spark, path, len(parts)).select(fields, F.col("place").alias(PLACE))
+    else:
+        # Several parts must agree on the header. That of a single file may repeat or omit names.
+        reader = _whole_files(spark).options(**options, enforceSchema=len(parts) == 1).schema(schema)
+        rows = reader.csv(path).withColumn(PLACE, place_in_dataset())
     overlong = F.coalesce(_field_count(F.col(_RAW_RECORD)) > len(header), F.lit(False))
     return rows.withColumn(OVERLONG, overlong).drop(_RAW_RECORD)
 
 
-def first_values(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, str]:
-    """Each column's first value that is not missing, with parts taken by name. Columns without any are left out."""
+def first_values(marked: DataFrame, path: str, columns: Sequence[str]) -> dict[str, str]:
+    """Each column's first value that is not missing, in rows that were read from ``path`` with their place."""
+    spark = marked.sparkSession
     # Nearly always the opening row answers for all columns, which saves a pass over the dataset.
-    opening = missing_to_null(read_csv_text(spark, dataset_parts(spark, path)[0].path)).first()
+    opening = missing_to_null(_whole_files(spark).csv(dataset_parts(spark, path)[0].path)).first()
     found = {name: opening[name] for name in columns if opening and opening[name] is not None}
-    open_columns = [name for name in columns if name not in found]
-    if open_columns:
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        rows = missing_to_null(read_csv_text(spark, path).select(place.alias("_place"), *map(named, open_columns)))
-        earliest = (F.min_by(named(name), F.when(named(name).isNotNull(), F.col("_place"))) for name in open_columns)
-        found |= {name: value for name, value in zip(open_columns, rows.agg(*earliest).first()) if value is not None}
+    if open_columns := [name for name in columns if name not in found]:
+        earliest = (F.min_by(named(name), F.when(named(name).isNotNull(), F.col(PLACE))) for name in open_columns)
+        values = missing_to_null(marked).agg(*earliest).first()
+        found |= {name: value for name, value in zip(open_columns, values) if value is not None}
     return found
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    names = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    if not names:
-        raise BrokenCsvError(f"{path} is empty: it has no header line")
-    return names
-
-
-def _text_reader(spark: SparkSession, path: str):
-    # The parts of a folder must agree on the header. A single file's may repeat or omit names.
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=not files.is_folder(spark, path))
+def _whole_files(spark: SparkSession):
+    return spark.read.options(**_DIALECT, header=True, multiLine=True)
 
 
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
+    first_line, line_feed, _ = files.read_opening(spark, path, _HEADER_BYTES).partition(b"\n")
+    return bool(line_feed) and first_line.endswith(b"\r")
 
 
 def _field_count(record: Column) -> Column:

@@ -1,5 +1,8 @@
 """File listings and small text files, through the session's Hadoop file systems."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -55,31 +58,47 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_opening(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_opening(spark, path, stored_bytes(spark, path)).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder under a new name that goes away when the application ends."""
+    path, file_system, location = _make_new_folder(spark, parent)
+    file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder under a new name that goes away when the block ends."""
+    path, file_system, location = _make_new_folder(spark, parent)
+    try:
+        yield path
     finally:
-        stream.close()
+        file_system.delete(location, True)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def _make_new_folder(spark: SparkSession, parent: str):
+    path = child(parent, f"delaylens-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    return path, file_system, location
 
 
 def _entry(name: str, path: str, status) -> Entry:

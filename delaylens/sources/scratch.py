@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +15,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. What is put there lasts as long as the application."""
-    key = (spark.sparkContext.applicationId, _shared_folder(spark))
-    with _roots_lock:
-        if key not in _roots:
-            root = files.child(key[1], f"delaylens-{uuid.uuid4().hex}")
-            files.make_temporary_folder(spark, root)
-            _roots[key] = root
-    return files.child(_roots[key], f"{purpose}-{uuid.uuid4().hex}")
+    return files.child(_short_lived_folder.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch data that this thread writes in the block end with the block, as endless jobs need."""
+    with files.passing_folder(spark, _application_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    with _roots_lock:
+        if key not in _roots:
+            _roots[key] = files.make_temporary_folder(spark, shared)
+        return _roots[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

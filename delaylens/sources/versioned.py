@@ -45,28 +45,32 @@ class VersionedTable:
         rows = self._spark.read.parquet(full.path)
         return self._overlay(rows, self._load(changes, like=rows)) if changes else rows
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        if not self.has(label):
-            self._write(rows, _FULL, label)
+    def replace(self, rows: DataFrame, label: str) -> bool:
+        """Let ``rows`` be the whole table. Returns False if the label was already there."""
+        if self.has(label):
+            return False
+        self._write(rows, _FULL, label)
+        return True
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Let ``rows`` take the place of all stored rows with their keys."""
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Let ``rows`` take the place of all stored rows with their keys. Returns as ``replace`` does."""
         if self.has(label):
-            return
+            return False
+        self._write(*self._next_version(rows), label)
+        return True
+
+    def _next_version(self, rows: DataFrame) -> tuple[DataFrame, str]:
         if not self.exists():
-            self._write(rows, _FULL, label)
-            return
+            return rows, _FULL
         full, changes = self._current()
         if changes is None:
-            self._write(rows, _CHANGES, label)
-            return
+            return rows, _CHANGES
         changed = self._overlay(self._load(changes, like=rows), materialize(rows))
         # Fold the changes in once carrying them along has cost about as much as one rewrite.
         carried = (changes.number - full.number) * files.stored_bytes(self._spark, changes.path) / 2
         if carried < files.stored_bytes(self._spark, full.path):
-            self._write(changed, _CHANGES, label)
-        else:
-            self._write(self._overlay(self._load(full, like=rows), changed), _FULL, label)
+            return changed, _CHANGES
+        return self._overlay(self._load(full, like=rows), changed), _FULL
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(lookup(older, newer.select(*self._keys).distinct(), self._keys, "anti"))

@@ -41,7 +41,7 @@ class LiveDelayBuckets:
         mean = F.try_divide("delay_sum", "delay_count").alias("avg_delay_days")
         return self._buckets.read().select("delay_bucket", "orders", mean)
 
-    def _store(self, updates: DataFrame, label: str) -> None:
+    def _store(self, updates: DataFrame, label: str) -> bool:
         known = self._orders.read() if self._orders.exists() else updates.where("false")
         changed = materialize(superseding(updates, known))
         moves = [
@@ -56,7 +56,7 @@ class LiveDelayBuckets:
         )
         # Buckets go first. After a stop between the two, the replay skips them and still finds its changes.
         self._buckets.replace(buckets, label)
-        self._orders.upsert(changed.drop("previous"), label)
+        return self._orders.upsert(changed.drop("previous"), label)
 
     @staticmethod
     def _move(delay: Column, sign: int) -> list[Column]:
@@ -92,10 +92,10 @@ class WeeklyLateRate:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _store(self, daily: DataFrame, label: str) -> None:
+    def _store(self, daily: DataFrame, label: str) -> bool:
         windows = (
             daily.withColumn("window_start", F.explode(F.array(*(F.date_sub("day", back) for back in range(self._days)))))
             .groupBy("window_start")
             .agg(*sums("deliveries", "late_deliveries"))
         )
-        self._table.replace(windows.withColumn("late_pct", percent("late_deliveries", "deliveries")), label)
+        return self._table.replace(windows.withColumn("late_pct", percent("late_deliveries", "deliveries")), label)

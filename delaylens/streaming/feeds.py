@@ -4,11 +4,14 @@ import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from delaylens.sources import files
 from delaylens.sources.schemas import export_schema
+from delaylens.sources.scratch import short_lived_scratch
 
+_BATCH_BYTES_PER_CORE = 2**29
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -17,15 +20,27 @@ _STATE_ON_DISK = {
 _settings_lock = threading.Lock()
 
 
-def read_feed(spark: SparkSession, landing_folder: str, table: str, bytes_per_batch: int = 2**30) -> DataFrame:
+def read_feed(spark: SparkSession, landing_folder: str, table: str) -> DataFrame:
     """The Parquet exports of a table as they land, at any depth, with times still as text.
 
-    ``bytes_per_batch`` bounds what one batch brings to a task, even if all of it has one key.
+    A backlog is worked off in batches whose size grows with the cluster.
     """
+    bytes_per_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(export_schema(table))
     return reader.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True).parquet(landing_folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each different row once: in the batch that first brings it.
+
+    Unlike ``dropDuplicates`` this is an aggregate, which combines a row's copies before the shuffle.
+    """
+    # Within a stream, the current time is one value per batch, and the same when the batch is replayed.
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Run a batch at each interval, such as ``"1 minute"``. Without one, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -45,17 +60,25 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
 def start_batches(
     rows: DataFrame,
     mode: str,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, str], bool],
     folder: str,
     every: str | None,
     growing_state: bool = False,
 ) -> StreamingQuery:
     """Hand each batch to ``store`` with a label that is the same when the batch is replayed.
 
-    State that grows with the data is kept in RocksDB instead of the heap, unless the session names a store.
+    ``store`` returns False if it had the batch already. State that grows with the data is kept in RocksDB
+    instead of the heap, unless the session names a store.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            if not store(batch, f"batch{number}"):
+                # Spark commits a batch's state only as its rows are read.
+                batch.write.format("noop").mode("append").save()
+
     spark = rows.sparkSession
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     # A stream copies the session's settings as it starts, so they need to hold only for that moment.
     with _settings_lock:
         settings = _STATE_ON_DISK if growing_state and spark.conf.get(_STATE_STORE_SETTING, None) is None else {}

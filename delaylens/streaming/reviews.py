@@ -72,22 +72,20 @@ class LateReviewAlerts:
             .where(F.col(DELAY) > 0)
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
         )
-        bad_reviews = reviews.where(F.col("review_score") <= BAD_SCORE).select(
-            *self._KEY, "review_score", F.pmod(F.hash("review_id"), self._lanes).alias("lane")
-        )
+        lane = F.pmod(F.hash("review_id", F.spark_partition_id()), self._lanes).alias("lane")
+        bad_reviews = reviews.where(F.col("review_score") <= BAD_SCORE).select(*self._KEY, "review_score", lane)
         matches = bad_reviews.join(late_orders, ["order_id", "lane"])
         return [start_batches(matches, "append", self._store, self._folder, every, growing_state=True)]
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _store(self, matches: DataFrame, label: str) -> None:
-        # Computed even for a replayed batch: Spark commits a batch's state only as its rows are read.
+    def _store(self, matches: DataFrame, label: str) -> bool:
         alerts = materialize(self._lowest_scores(matches))
         if self._table.exists():
             raised = self._table.read().join(alerts.select(*self._KEY), list(self._KEY), "semi")
             alerts = self._lowest_scores(raised.unionByName(alerts))
-        self._table.upsert(alerts, label)
+        return self._table.upsert(alerts, label)
 
     def _lowest_scores(self, matches: DataFrame) -> DataFrame:
         return matches.groupBy(*self._KEY).agg(*(F.min(name).alias(name) for name in ("review_score", DELAY)))

@@ -1,16 +1,22 @@
 """Live figures from streams of items and payments, set against orders that are at rest.
 
+A batch is reduced before it meets the orders, and what it adds is then added to the stored totals. A
+join inside the stream could neither combine nor split the rows of a very large order.
+
 The orders are reduced and written down once per start, so that batches do not parse them again. Orders
 added later are seen from the next start on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from delaylens.functions.measures import percent
+from delaylens.functions.measures import percent, sums
 from delaylens.functions.times import period_start
-from delaylens.operators.frames import evaluated_once
+from delaylens.operators.frames import evaluated_once, stack
+from delaylens.operators.joins import lookup
 from delaylens.orders.facts import DELAY, with_delay
 from delaylens.orders.tallies import tallies_per_item
 from delaylens.sellers.performance import LATE_PCT, late_rows, with_risk
@@ -19,7 +25,7 @@ from delaylens.sources.schemas import PAYMENTS, PURCHASED
 from delaylens.sources.scratch import materialize
 from delaylens.sources.tables import with_types
 from delaylens.sources.versioned import VersionedTable
-from delaylens.streaming.feeds import start_batches
+from delaylens.streaming.feeds import first_sightings, start_batches
 
 
 class LiveSellerRisk:
@@ -33,19 +39,24 @@ class LiveSellerRisk:
         self, items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame, every: str | None = None
     ) -> list[StreamingQuery]:
         weights = materialize(tallies_per_item(orders, reviews, payments).select("order_id", DELAY, "joined_rows"))
-        sellers = (
-            items.select("order_id", "seller_id")
-            .dropna()
-            .join(weights, "order_id")
-            .groupBy("seller_id")
-            .agg(F.sum("joined_rows").alias("joined_rows"), late_rows().alias("late_rows"))
-            .withColumn(LATE_PCT, percent("late_rows", "joined_rows"))
-        )
-        return [start_batches(with_risk(sellers), "update", self._table.upsert, self._folder, every, growing_state=True)]
+        sold = items.select("order_id", "seller_id").dropna()
+        return [start_batches(sold, "append", partial(self._store, weights), self._folder, every)]
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _store(self, weights: DataFrame, sold: DataFrame, label: str) -> bool:
+        sellers = (
+            lookup(sold, weights, "order_id", "inner")
+            .groupBy("seller_id")
+            .agg(*sums("joined_rows"), late_rows().alias("late_rows"))
+        )
+        if self._table.exists():
+            added = materialize(sellers)
+            so_far = self._table.read().join(added, "seller_id", "semi")
+            sellers = stack([added, so_far]).groupBy("seller_id").agg(*sums("joined_rows", "late_rows"))
+        return self._table.upsert(with_risk(sellers.withColumn(LATE_PCT, percent("late_rows", "joined_rows"))), label)
+
 
 class LiveRevenueByDelay:
     """Monthly revenue of late and other orders. A payment that is delivered twice counts once."""
@@ -57,21 +68,22 @@ class LiveRevenueByDelay:
     def start(self, payments: DataFrame, orders: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         month = period_start(PURCHASED, "month").alias("purchase_month")
         outcomes = materialize(evaluated_once(with_delay(orders).select("order_id", month, "is_delayed")).dropna())
-        revenue = (
-            with_types(payments, PAYMENTS)
-            .where("payment_value IS NOT NULL")
-            # The state compares bytes, and adding zero turns -0.0 into 0.0.
-            .withColumn("payment_value", F.col("payment_value") + 0.0)
-            .dropDuplicates()
-            .join(outcomes, "order_id")
-            .groupBy("purchase_month", "is_delayed")
-            .agg(
-                F.count("*").alias("payments"),
-                F.sum("payment_value").alias("total_revenue"),
-                F.avg("payment_value").alias("avg_payment"),
-            )
-        )
-        return [start_batches(revenue, "complete", self._table.replace, self._folder, every, growing_state=True)]
+        valued = with_types(payments, PAYMENTS).where("payment_value IS NOT NULL")
+        # The state compares bytes, and adding zero turns -0.0 into 0.0.
+        new = first_sightings(valued.withColumn("payment_value", F.col("payment_value") + 0.0))
+        return [start_batches(new, "update", partial(self._store, outcomes), self._folder, every, growing_state=True)]
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _store(self, outcomes: DataFrame, payments: DataFrame, label: str) -> bool:
+        paid = payments.groupBy("order_id").agg(
+            F.count("*").alias("payments"), F.sum("payment_value").alias("total_revenue")
+        )
+        added = materialize(paid).join(outcomes, "order_id")
+        revenue = (
+            stack([added, self._table.read()] if self._table.exists() else [added])
+            .groupBy("purchase_month", "is_delayed")
+            .agg(*sums("payments", "total_revenue"))
+        )
+        return self._table.replace(revenue.withColumn("avg_payment", F.expr("total_revenue / payments")), label)

@@ -37,7 +37,7 @@ def test_lookup_gives_the_rows_of_a_plain_join(cramped_spark, how, hot):
 
 
 def test_lookup_spreads_one_key_over_all_tasks(cramped_spark):
-    rows = cramped_spark.range(4_000).selectExpr("7L AS key", "id")
+    rows = cramped_spark.range(4_000).selectExpr("id div 4000 AS key", "id")
     table = cramped_spark.range(100).selectExpr("id AS key", "-id AS found")
     assert max(task_shares(rows.join(table, "key", "left"))) == 1
     assert max(task_shares(lookup(rows, table, "key"))) < 0.4
@@ -53,7 +53,9 @@ def test_fan_out_keeps_every_combination(cramped_spark, unique_parents):
 
 
 def test_fan_out_spreads_the_children_of_one_parent(cramped_spark):
-    parents, children = cramped_spark.range(10).toDF("key"), cramped_spark.range(4_000).selectExpr("7L AS key", "id")
+    parents = cramped_spark.range(10).toDF("key")
+    children = cramped_spark.range(4_000).selectExpr("id div 4000 AS key", "id")
+    assert max(task_shares(parents.join(children, "key", "left"))) > 0.99
     assert max(task_shares(fan_out(parents, [children], "key"))) < 0.4
 
 

@@ -1,15 +1,29 @@
 """Reading and writing tables. The malformed files here are made up for the tests."""
 
+import csv
+import random
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from delaylens.operators.frames import literal_table
-from delaylens.sources.csv_files import find_datasets, first_values, read_csv, read_csv_text, write_csv
+from delaylens.operators.sizing import ROWS_PER_TASK_SETTING
+from delaylens.sources.csv_files import (
+    PLACE,
+    find_datasets,
+    first_values,
+    read_csv,
+    read_csv_marked,
+    read_csv_text,
+    write_csv,
+)
+from delaylens.sources.csv_records import BrokenCsvError
 from delaylens.sources.schemas import ORDERS, PURCHASED, REVIEWS
-from delaylens.sources.scratch import materialize
+from delaylens.sources.scratch import materialize, short_lived_scratch
 from delaylens.sources.tables import DATASET_NAME_SETTING, export_as_csv, read_stored, read_tables, write_table
 from delaylens.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
@@ -29,8 +43,54 @@ def test_a_null_in_a_lone_column_stays_a_row(spark, tmp_path):
 
 def test_a_declared_schema_must_fit_the_header(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_csv(spark, str(tmp_path / "swapped.csv"), "a int, b int").collect()
+    with pytest.raises(BrokenCsvError, match="header"):
+        read_csv(spark, str(tmp_path / "swapped.csv"), "a int, b int")
+
+
+def test_a_declared_schema_must_fit_every_row(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception, match="more fields"):
+        read_csv(spark, str(tmp_path / "ragged.csv"), "a int, b int").collect()
+
+
+class TestLargeFiles:
+    @pytest.fixture
+    def splitting(self, spark):
+        """A session to which a few kilobytes are a large file."""
+        session = spark.newSession()
+        session.conf.set(ROWS_PER_TASK_SETTING, "1")
+        session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        return session
+
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+    def test_records_come_through_wherever_the_blocks_cut_them(self, splitting, tmp_path, line_end):
+        rng = random.Random(0)
+        rows = [(str(n), *("x" * rng.randrange(2) + "".join(rng.choices('"",,\n\n\rab', k=6)) for _ in "ab")) for n in range(300)]
+        rows[100:100] = [("longer than a block", "line\n" * 400, "end"), ("id", "a", "b")]
+        with open(tmp_path / "large.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows[:200]])
+            file.write(f'stray,5" disk,x{line_end}{line_end}')
+            csv.writer(file, lineterminator=line_end).writerows(rows[200:])
+        read = read_csv_marked(splitting, str(tmp_path / "large.csv")).orderBy(PLACE).drop(PLACE)
+        assert read.collect() == [(*row, False) for row in [*rows[:200], ("stray", '5" disk', "x"), *rows[200:]]]
+
+    def test_a_file_of_one_line_records_is_split_without_a_shuffle(self, splitting, tmp_path):
+        (tmp_path / "large.csv").write_text("id,note\n" + '1,"a, b"\n' * 500 + "2\n3,too,long\n")
+        read = read_csv_marked(splitting, str(tmp_path / "large.csv")).drop(PLACE)
+        assert read.inputFiles() == [(tmp_path / "large.csv").as_uri()]
+        assert read.select(F.spark_partition_id()).distinct().count() > 5
+        assert Counter(read.collect()) == {("1", "a, b", False): 500, ("2", None, False): 1, ("3", "too", True): 1}
+
+    def test_a_quote_that_never_closes_is_an_error(self, splitting, tmp_path):
+        (tmp_path / "large.csv").write_text('id,note\n1,"open\n' + "2,text\n" * 200)
+        with pytest.raises(BrokenCsvError, match="inside a quoted field"):
+            read_csv_text(splitting, str(tmp_path / "large.csv"))
+
+    def test_parts_must_agree_on_the_header(self, splitting, tmp_path):
+        (tmp_path / "1.csv").write_text("a,b\n" + "1,2\n" * 500)
+        (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+        with pytest.raises(BrokenCsvError, match="same header"):
+            read_csv_text(splitting, str(tmp_path))
 
 
 def test_files_from_spreadsheets_are_read(spark, tmp_path):
@@ -56,7 +116,8 @@ def test_a_folder_without_datasets_is_an_error(spark, tmp_path, folder):
 def test_first_values_skip_gaps_and_follow_the_order_of_parts(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b,c\nx,NA,\ny,,\n")
     (tmp_path / "2.csv").write_text("a,b,c\nz,wanted,\n" + "z,later,\n" * 50)
-    assert first_values(spark, str(tmp_path), ["a", "b", "c"]) == {"a": "x", "b": "wanted"}
+    marked = read_csv_marked(spark, str(tmp_path))
+    assert first_values(marked, str(tmp_path), ["a", "b", "c"]) == {"a": "x", "b": "wanted"}
 
 
 def test_tables_are_read_from_csv_under_a_configured_name(spark, tmp_path):
@@ -97,6 +158,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in copy.inputFiles())
 
 
+def test_short_lived_results_go_and_take_no_others_with_them(spark):
+    lasting = materialize(spark.range(5))
+    with short_lived_scratch(spark):
+        passing = Path(urlparse(materialize(spark.range(5)).inputFiles()[0]).path)
+        assert passing.exists()
+    assert not passing.exists() and lasting.count() == materialize(lasting).count() == 5
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
