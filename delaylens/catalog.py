@@ -14,7 +14,7 @@ from delaylens.models import complaints, delivery, low_reviews, seller_effects,
 from delaylens.orders import facts
 from delaylens.plans import previews
 from delaylens.products import categories, segments
-from delaylens.sellers import performance, product_mix, shared_orders, trends
+from delaylens.sellers import handover, performance, product_mix, shared_orders, trends
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -47,23 +47,28 @@ TOPICS: dict[str, list[Report]] = {
         facts.order_products_checks,
     ],
     "Delays": [
+        impact.delay_impact,
         impact.delay_bucket_analysis,
         impact.delay_impact_per_order,
         impact.delay_review_correlation,
         breakdowns.monthly_delay_trend,
         breakdowns.delay_by_region,
         breakdowns.delay_by_distance,
+        breakdowns.promise_accuracy_by_route,
         breakdowns.delivery_stage_breakdown,
         loyalty.repeat_purchase_after_delay,
     ],
     "Sellers": [
+        performance.seller_performance_table,
         performance.seller_risk_buckets,
         performance.seller_checks,
         performance.seller_late_threshold,
         performance.approx_seller_delay_quantiles,
         trends.late_delivery_concentration,
+        trends.consistently_late_sellers,
         trends.seller_rolling_late_rate,
         trends.seller_risk_migration,
+        handover.seller_handover_delays,
         shared_orders.seller_revenue_inflation,
         shared_orders.multiseller_groups,
         product_mix.seller_risk_by_product_segment,
@@ -80,6 +85,8 @@ TOPICS: dict[str, list[Report]] = {
     "Charts": [
         charts.delay_bar_series,
         charts.top_risky_sellers,
+        charts.seller_risk_categories,
+        charts.seller_risk_vs_revenue,
         charts.seller_risk_summary_long,
         charts.seller_late_histogram,
         charts.seller_late_density,

@@ -15,7 +15,7 @@ from delaylens.charts import series
 from delaylens.functions.bands import RISK_LEVELS
 from delaylens.functions.measures import total
 from delaylens.operators.distribution import Distribution
-from delaylens.operators.frames import literal_table, stack, with_scalars
+from delaylens.operators.frames import literal_table, stack
 from delaylens.products.segments import CATEGORY, SEGMENTS
 from delaylens.sellers.performance import LATE_PCT
 
@@ -36,7 +36,6 @@ CHARTS = (
 
 # The late percentage at which the seller histogram draws its line. High risk starts further right.
 WARNING_LINE = 20.0
-SMALLEST_MARKER, LARGEST_MARKER = 20, 200
 
 
 def delay_charts(by_status: DataFrame, by_bucket: DataFrame) -> dict[str, DataFrame]:
@@ -51,7 +50,7 @@ def seller_charts(sellers: DataFrame, levels: DataFrame) -> dict[str, DataFrame]
     metrics = series.risk_metrics(levels).select(*by_level, *_series("metric", series.RISK_METRICS), "value")
     return {
         "seller_delay_distribution": _distribution(sellers),
-        "seller_risk_categories": sellers.groupBy(*by_level).agg(F.count("*").cast("double").alias("value")),
+        "seller_risk_categories": _bars(series.risk_counts(sellers), "seller_risk", "sellers"),
         "top_risky_sellers": _bars(series.latest_sellers(sellers), "seller_id", LATE_PCT),
         "seller_risk_vs_revenue": _scatter(
             sellers, "seller_id", LATE_PCT, "total_revenue", "total_orders", _series("seller_risk", RISK_LEVELS.labels)
@@ -99,16 +98,9 @@ def _bars(rows: DataFrame, label: str, value: str, *more: Column | str) -> DataF
 
 
 def _scatter(points: DataFrame, label: str, x: str, y: str, size: str, more: Sequence[Column | str]) -> DataFrame:
-    extremes = points.agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
-    share = F.expr(f"coalesce(try_divide({size} - smallest, largest - smallest), 0)")
-    return with_scalars(points, extremes).select(
-        F.col(label).alias("label"),
-        F.col(x).alias("x"),
-        F.col(y).alias("value"),
-        F.col(size).alias("size"),
-        (SMALLEST_MARKER + (LARGEST_MARKER - SMALLEST_MARKER) * share).alias("marker_size"),
-        *more,
-    )
+    roles = {"label": label, "x": x, "value": y, "size": size}
+    plotted = (F.col(column).alias(role) for role, column in roles.items())
+    return series.with_marker_sizes(points, size).select(*plotted, "marker_size", *more)
 
 
 def _quadrants(points: DataFrame, label: str, revenue: str) -> DataFrame:

@@ -24,6 +24,17 @@ def top_risky_sellers(spark: SparkSession, folder: str, count: int = 10) -> Data
     return series.latest_sellers(read_seller_scores(spark, folder), count)
 
 
+def seller_risk_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of sellers at each risk level."""
+    return series.risk_counts(read_seller_scores(spark, folder))
+
+
+def seller_risk_vs_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """One scatter point per seller, lateness against revenue, sized by its number of orders."""
+    plotted = ["seller_id", LATE_PCT, "total_revenue", "seller_risk", "total_orders"]
+    return series.with_marker_sizes(materialize(read_seller_scores(spark, folder).select(*plotted)), "total_orders")
+
+
 def seller_risk_summary_long(spark: SparkSession, folder: str) -> DataFrame:
     """The normalised comparison of the risk levels, one row per bar of a grouped chart."""
     return series.risk_metrics(seller_risk_buckets(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylens.functions.bands import DELAY_BUCKETS
+from delaylens.functions.bands import DELAY_BUCKETS, RISK_LEVELS
 from delaylens.functions.measures import cents
 from delaylens.operators.frames import stack, with_scalars
 from delaylens.operators.ranking import top_rows
@@ -23,6 +23,7 @@ RISK_METRICS = {"Revenue": "revenue_norm", "Review Score": "review_score_norm",
 
 # A bar's text floats above it by this share of the chart's tallest bar.
 _TEXT_GAP = 0.02
+_SMALLEST_MARKER, _LARGEST_MARKER = 20, 200
 
 
 def with_bar_text(bars: DataFrame, *chart: str) -> DataFrame:
@@ -67,6 +68,12 @@ def risk_metrics(levels: DataFrame) -> DataFrame:
     return _long_form(levels, ["seller_risk"], RISK_METRICS, "metric")
 
 
+def risk_counts(sellers: DataFrame) -> DataFrame:
+    """The number of sellers at each risk level that occurs, with the level's place from low to high."""
+    counts = sellers.groupBy("seller_risk").agg(F.count("*").alias("sellers"))
+    return counts.withColumn("ordinal", RISK_LEVELS.position(F.col("seller_risk")))
+
+
 def segment_counts(products: DataFrame) -> DataFrame:
     """The number of products in each segment that occurs, numbered from the largest."""
     counts = products.groupBy("product_segment").agg(F.count("*").alias("products"))
@@ -92,6 +99,14 @@ def with_mean_lines(points: DataFrame, revenue: str) -> DataFrame:
     return with_scalars(points, means)
 
 
+def with_marker_sizes(points: DataFrame, size: str) -> DataFrame:
+    """Add ``marker_size``, which runs from the smallest marker to the largest as the column ``size`` does."""
+    extremes = points.agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
+    share = F.expr(f"coalesce(try_divide({size} - smallest, largest - smallest), 0)")
+    marker_size = _SMALLEST_MARKER + (_LARGEST_MARKER - _SMALLEST_MARKER) * share
+    return with_scalars(points, extremes).select(*points.columns, marker_size.alias("marker_size"))
+
+
 def _long_form(rows: DataFrame, kept: list[str], measures: dict[str, str], name: str) -> DataFrame:
     labelled = rows.select(*kept, *(F.col(column).cast("double").alias(label) for label, column in measures.items()))
     return labelled.unpivot(kept, list(measures), name, "value")

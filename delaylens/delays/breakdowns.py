@@ -1,11 +1,11 @@
-"""Lateness by month, region, distance and stage of delivery."""
+"""Lateness by month, region, distance, route and stage of delivery."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylens.delays.impact import late_and_other_orders, order_review
 from delaylens.functions.measures import great_circle_km, percent, ratio_of_sums, sums
-from delaylens.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
+from delaylens.functions.times import SECONDS_PER_HOUR, days_between, period_start, seconds_between
 from delaylens.operators.frames import evaluated_once
 from delaylens.operators.joins import lookup
 from delaylens.operators.quantiles import exact_quantiles
@@ -108,6 +108,32 @@ def delay_by_distance(spark: SparkSession, folder: str, band_km: int = 250) -> D
     )
 
 
+def promise_accuracy_by_route(spark: SparkSession, folder: str, on_time_share: float = 0.95) -> DataFrame:
+    """Promised against real delivery days from each seller state to each customer state.
+
+    ``days_to_add`` to the route's promises would have put ``on_time_share`` of its shipments on time; a
+    negative number is slack. Only orders with a known delay count, and an unknown state is a route end of its own.
+    """
+    orders, items, customers, sellers = read_tables(spark, folder, ORDERS, ITEMS, CUSTOMERS, SELLERS)
+    days = (days_between(PURCHASED, end).alias(name) for name, end in (("promised", PROMISED), ("taken", DELIVERED)))
+    delivered = evaluated_once(orders.select("order_id", "customer_id", *days)).dropna(subset=["promised", "taken"])
+    addressed = lookup(delivered, customers.select("customer_id", "customer_state"), "customer_id", sampled_from=orders)
+    sent = shipments(items, addressed.drop("customer_id"))
+    # Whole days have few distinct values, so these exact quantiles need little memory on any route.
+    return (
+        lookup(sent, sellers.select("seller_id", "seller_state"), "seller_id", sampled_from=items)
+        .withColumn(DELAY, F.expr("taken - promised"))
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count("*").alias("shipments"),
+            percent(F.count_if(is_late()), F.count("*")).alias("late_pct"),
+            F.median("promised").alias("median_promised_days"),
+            F.median("taken").alias("median_delivery_days"),
+            F.percentile(DELAY, on_time_share).alias("days_to_add"),
+        )
+    )
+
+
 def delivery_stage_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """The hours that late and other orders spend in approval, with the seller and in transit."""
     (orders,) = read_tables(spark, folder, ORDERS)

@@ -43,6 +43,11 @@ def read_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return delay_histogram(order_tallies(*read_tables(spark, folder, ORDERS, ITEMS, REVIEWS, PAYMENTS)))
 
 
+def delay_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Review scores, revenue and orders of late and of other deliveries, without building the detail rows."""
+    return impact_by_status(read_delay_histogram(spark, folder))
+
+
 def delay_bucket_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores, revenue and orders by length of delay."""
     return impact_by_bucket(read_delay_histogram(spark, folder))

@@ -46,6 +46,12 @@ def weighted_stddev(value: str, weight: str) -> Column:
     return F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1)))
 
 
+def wilson_lower_bound(hits: str, trials: str, z: float = 1.96) -> Column:
+    """The lower end of the Wilson score interval of a share, ``z`` standard errors wide."""
+    spread = z * F.sqrt(F.col(hits) * (1 - F.try_divide(hits, trials)) + z**2 / 4)
+    return (F.col(hits) + z**2 / 2 - spread) / (F.col(trials) + z**2)
+
+
 def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     """The haversine distance between two points given in degrees; null if a coordinate is."""
 

@@ -96,6 +96,11 @@ def check_sellers(sellers: DataFrame) -> DataFrame:
     )
 
 
+def seller_performance_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller's delays, revenue, reviews and risk level, without building the detail rows."""
+    return seller_performance(delay_histogram(read_seller_tallies(spark, folder), "seller_id"))
+
+
 def seller_risk_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Low-, medium- and high-risk sellers compared on revenue, reviews and lateness."""
     return risk_levels(read_seller_scores(spark, folder))

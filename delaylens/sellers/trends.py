@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaylens.functions.measures import percent
+from delaylens.functions.measures import percent, wilson_lower_bound
 from delaylens.functions.times import period_start
 from delaylens.operators.frames import evaluated_once
-from delaylens.operators.ranking import running_totals
+from delaylens.operators.ranking import running_totals, top_rows
 from delaylens.orders.facts import shipments, with_delay
 from delaylens.sellers.performance import with_risk
 from delaylens.sources.schemas import ITEMS, ORDERS, PURCHASED
@@ -28,6 +28,21 @@ def late_delivery_concentration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def consistently_late_sellers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """The sellers whose late share is surest to be high, so that one late order does not top the list.
+
+    They are ranked by the lower end of the 95% Wilson score interval of that share.
+    """
+    sellers = (
+        _order_counts(spark, folder)
+        .where("late_orders > 0")
+        .withColumn("late_pct", percent("late_orders", "orders"))
+        .withColumn("late_pct_at_least", wilson_lower_bound("late_orders", "orders") * 100)
+    )
+    top = top_rows(sellers, [F.desc("late_pct_at_least"), F.asc("seller_id")], count)
+    return top.select("ordinal", *sellers.columns)
+
+
 def seller_rolling_late_rate(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Each seller's late share and risk level over the trailing ``days``, on every day with an order."""
     daily = _order_counts(spark, folder, purchase_date=F.col(PURCHASED).cast("date"))

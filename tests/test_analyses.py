@@ -5,13 +5,12 @@ import math
 import pytest
 
 from delaylens.charts.reports import delay_bar_series, top_revenue_categories, top_risky_sellers
-from delaylens.delays.impact import delay_bucket_analysis, impact_by_status, read_delay_histogram
+from delaylens.delays.impact import delay_bucket_analysis, delay_impact
 from delaylens.delays.loyalty import repeat_purchase_after_delay
 from delaylens.orders.facts import order_facts, order_facts_checks, order_facts_reviews_revenue, order_products
-from delaylens.orders.tallies import delay_histogram, read_seller_tallies
 from delaylens.products.categories import category_analysis
 from delaylens.products.segments import product_analysis, product_segment_thresholds
-from delaylens.sellers.performance import seller_checks, seller_performance, seller_risk_buckets
+from delaylens.sellers.performance import seller_checks, seller_performance_table, seller_risk_buckets
 from delaylens.sellers.trends import seller_rolling_late_rate
 from delaylens.sources.schemas import APPROVED, CUSTOMERS, DELIVERED, ITEMS, ORDERS, PRODUCTS, PROMISED, REVIEWS
 from delaylens.sources.tables import MissingColumnError, read_tables
@@ -75,7 +74,7 @@ def test_the_late_percentage_rounds_halves_to_even(spark, tmp_path):
 
 
 def test_reviews_and_revenue_by_delay(spark, shop):
-    by_status = impact_by_status(read_delay_histogram(spark, shop))
+    by_status = delay_impact(spark, shop)
     assert_same_rows(by_status.collect(), [(True, 3.0, 150.0, 300.0, 2), (False, 4.0, 125.0, 250.0, 2)])
     assert_same_rows(
         delay_bucket_analysis(spark, shop).collect(),
@@ -98,19 +97,19 @@ def test_a_payment_counts_once_per_item_and_review(spark, tmp_path):
         order_payments=[payment("o", 10.0), payment("o", 5.0)],
     )
     assert order_facts_reviews_revenue(spark, folder).count() == 8
-    assert impact_by_status(read_delay_histogram(spark, folder)).collect() == [(True, 2.5, 7.5, 60.0, 1)]
+    assert delay_impact(spark, folder).collect() == [(True, 2.5, 7.5, 60.0, 1)]
 
 
 def test_figures_over_a_trillion_detail_rows_need_none_of_them(spark, tmp_path):
     many = {"order_items": item("o"), "order_reviews": review("o", 4), "order_payments": payment("o", 2.0)}
     folder = write_marketplace(tmp_path, market_orders=[order("o", 3)], **{name: [row] * 10_000 for name, row in many.items()})
-    sellers = seller_performance(delay_histogram(read_seller_tallies(spark, folder), "seller_id"))
+    sellers = seller_performance_table(spark, folder)
     assert sellers.collect() == [("s", 1, 3.0, 3.0, 0.0, 3.0, 100.0, 0.0, 2e12, 2.0, 4.0, "High Risk")]
 
 
 def test_the_seller_tables(spark, shop):
     assert_same_rows(
-        seller_performance(delay_histogram(read_seller_tallies(spark, shop), "seller_id")).collect(),
+        seller_performance_table(spark, shop).collect(),
         [
             ("s1", 2, 3.5, 3.5, math.sqrt(4.5), 4.7, 100.0, 0.0, 300.0, 150.0, 3.0, "High Risk"),
             ("s2", 2, -1.5, -1.5, math.sqrt(0.5), -1.1, 0.0, 100.0, 250.0, 125.0, 4.0, "Low Risk"),

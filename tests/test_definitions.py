@@ -14,6 +14,7 @@ DEFINED_AS = {
     "approx_seller_delay_quantiles": "seller_delay_quantiles",
     "order_facts_job": "order_facts",
     "delay_impact_job": "delay_impact",
+    "seller_performance_table": "seller_performance",
     "seller_performance_job": "seller_performance",
     "product_analysis_job": "product_analysis",
     "chart_data_job": "chart_summary",
