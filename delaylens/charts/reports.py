@@ -83,7 +83,8 @@ def product_scatter_sample(spark: SparkSession, folder: str, size: int = 500, se
     Products are drawn in the order of a hash of their id, so the same data always gives the same sample.
     """
     products = with_segments(read_product_sales(spark, folder))
-    drawn = top_rows_per_group(products, ["segment"], [F.xxhash64(F.lit(seed), "product_id"), F.col("product_id")], size)
+    shuffled = [F.xxhash64(F.lit(seed), "product_id"), F.col("product_id")]
+    drawn = top_rows_per_group(products, ["segment"], shuffled, size)
     # One row per segment, which bounds the broadcast.
     weights = products.groupBy("segment").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
     return drawn.join(F.broadcast(weights), "segment").selectExpr(

@@ -65,7 +65,8 @@ def integer_narrowing(spark: SparkSession, folder: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of every column's distinct values, to spot keys and categories without a shuffle."""
     sketch = f"hll_sketch_agg(xxhash64({{0}}), {_SKETCH_BITS}) FILTER (WHERE {{0}} IS NOT NULL)"
-    statistics = {"present_count": "count({0})", "approx_distinct": f"least(hll_sketch_estimate({sketch}), count({{0}}))"}
+    estimate = f"least(hll_sketch_estimate({sketch}), count({{0}}))"
+    statistics = {"present_count": "count({0})", "approx_distinct": estimate}
     return _profile(_read(spark, folder), _all_columns, statistics).select(*_COLUMN, *statistics)
 
 
@@ -76,7 +77,8 @@ def categorical_columns(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = _read(spark, folder)
     screened = _profile(tables, _label_columns, profile.FEW_VALUES).select(*_COLUMN, "may_be_category").collect()
-    parts = [literal_table(spark, ((*row[:2], None) for row in screened), "dataset string, column_name string, value string")]
+    every_column = ((row.dataset, row.column_name, None) for row in screened)
+    parts = [literal_table(spark, every_column, "dataset string, column_name string, value string")]
     for dataset, table in tables.items():
         if candidates := [row.column_name for row in screened if row.dataset == dataset and row.may_be_category]:
             parts.append(profile.distinct_values(table, candidates).withColumn("dataset", F.lit(dataset)))

@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="delaylens", description="Delivery-delay analytics for marketplace order data.")
     parser.add_argument("--verbose", action="store_true", help="log every check and every decision of the cleaner")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, summary: str, command: Command, /, *arguments: str, **choices: Sequence[str]) -> ArgumentParser:
@@ -57,7 +57,7 @@ def _parser() -> ArgumentParser:
     clean = add("clean", "clean every CSV dataset in a folder", _clean, "archive", "cleaned")
     for options in (run, clean):
         options.add_argument("--high", type=float, default=HIGH_THRESHOLD, help="missing share that drops a column")
-        options.add_argument("--low", type=float, default=LOW_THRESHOLD, help="missing share below which gaps drop rows")
+        options.add_argument("--low", type=float, default=LOW_THRESHOLD, help="missing share below which rows go")
         options.add_argument("--guess-times", action="store_true", help="take time notations from the first values")
 
     add("facts", "store the order and item fact tables", _facts, "cleaned", "analytics")
@@ -71,7 +71,7 @@ def _parser() -> ArgumentParser:
 
     report = add("report", "run one report on a folder of tables", _report, "name", "tables", name=REPORTS)
     report.add_argument("--output", help="store the whole result in this folder; only its first rows are shown")
-    report.epilog = "\n\n".join(_listing(topic, {it.__name__: it for it in reports}) for topic, reports in TOPICS.items())
+    report.epilog = "\n\n".join(_listing(topic, {it.__name__: it for it in TOPICS[topic]}) for topic in TOPICS)
 
     stream = add("stream", "keep a table current as files land", _stream, "name", "landing", "output", name=STREAMS)
     stream.add_argument("--tables", help="the folder of the tables at rest, for streams that look rows up")

@@ -18,6 +18,7 @@ from delaylens.sources.schemas import (
     GEOLOCATION,
     ITEMS,
     ORDERS,
+    PROMISED,
     PURCHASED,
     REVIEWS,
     SELLERS,
@@ -33,7 +34,8 @@ UNKNOWN_DISTANCE = -1
 def monthly_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The late share of each purchase month, its change from the month before, and the reviews that go with it."""
     orders, reviews = read_tables(spark, folder, ORDERS, REVIEWS)
-    dated = with_delay(orders).select("order_id", "is_delayed", period_start(PURCHASED, "month").alias("purchase_month"))
+    month = period_start(PURCHASED, "month").alias("purchase_month")
+    dated = with_delay(orders).select("order_id", "is_delayed", month)
     months = (
         order_summaries(dated, reviews=reviews)
         .where("purchase_month IS NOT NULL")

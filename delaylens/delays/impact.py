@@ -7,7 +7,7 @@ from delaylens.functions.bands import DELAY_BUCKETS, Bands
 from delaylens.functions.measures import cents, ratio_of_sums, total
 from delaylens.operators.frames import with_every_label
 from delaylens.orders.facts import DELAY, is_late, with_delay
-from delaylens.orders.tallies import delay_histogram, order_summaries, order_tallies
+from delaylens.orders.tallies import order_histogram, order_summaries
 from delaylens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
 from delaylens.sources.tables import read_raw_tables, read_tables
 
@@ -40,7 +40,7 @@ def impact_by_bucket(histogram: DataFrame, buckets: Bands = DELAY_BUCKETS) -> Da
 
 
 def read_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return delay_histogram(order_tallies(*read_tables(spark, folder, ORDERS, ITEMS, REVIEWS, PAYMENTS)))
+    return order_histogram(*read_tables(spark, folder, ORDERS, ITEMS, REVIEWS, PAYMENTS))
 
 
 def delay_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,9 @@ def review_complaint_topics(spark: SparkSession, folder: str, min_share: float =
         reviews.selectExpr("review_id", "order_id", f"review_score <= {BAD_SCORE} AS is_bad", "review_comment_message")
     ).dropna()
     clause_counts = (
-        _clauses(comments).groupBy("clause").agg(F.expr("count_if(is_bad) AS bad"), F.expr("count_if(NOT is_bad) AS other"))
+        _clauses(comments)
+        .groupBy("clause")
+        .agg(F.expr("count_if(is_bad) AS bad"), F.expr("count_if(NOT is_bad) AS other"))
     )
     outcomes = with_delay(orders).select("order_id", (F.col(DELAY) > 0).alias("is_late"))
     bad_comments = lookup(comments.where("is_bad"), outcomes, "order_id", sampled_from=reviews).distinct()
@@ -67,7 +69,8 @@ def _file_clauses(clause_counts: DataFrame, min_share: float) -> DataFrame:
     """The ``complaint`` of each clause that holds one, by the clause's hash."""
     phrases = (
         clause_counts.selectExpr("xxhash64(clause) AS clause", "split(clause, ' ') AS words", "bad", "other")
-        .withColumn("length", F.expr(f"explode(sequence(least(2, size(words)), least({_LONGEST_PHRASE}, size(words))))"))
+        .withColumn("longest", F.least(F.size("words"), F.lit(_LONGEST_PHRASE)))
+        .withColumn("length", F.expr("explode(sequence(least(2, longest), longest))"))
         .withColumn("starts", F.expr("sequence(1, size(words) - length + 1)"))
         .withColumn("runs", F.expr("transform(starts, start -> array_join(slice(words, start, length), ' '))"))
         .selectExpr("clause", "bad", "other", "length", "explode(array_distinct(runs)) AS phrase")

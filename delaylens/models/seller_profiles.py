@@ -27,9 +27,8 @@ def cluster_sellers(sellers: DataFrame, clusters: int = 4, starts: int = 3) -> D
         return sellers.withColumn("cluster_id", F.lit(1))
     points = sellers.withColumn("features", array_to_vector(F.array(*map(_standardised, _FEATURES, spreads))))
 
-    fits = in_parallel(
-        sellers.sparkSession, lambda seed: KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3).fit(points), range(starts)
-    )
+    attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3) for seed in range(starts)]
+    fits = in_parallel(sellers.sparkSession, lambda attempt: attempt.fit(points), attempts)
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     lateness = assigned.groupBy("prediction").agg(F.avg(LATE_PCT).alias("late")).collect()
     in_order = [row.prediction for row in sorted(lateness, key=lambda row: (row.late, row.prediction))]

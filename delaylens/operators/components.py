@@ -1,11 +1,11 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each pass every vertex takes the name of its lowest-hashing neighbour, itself included, and the
-edges are renamed to match. A fresh hash per pass removes a constant share of the vertices whatever
-the graph's shape, so even a long chain needs only logarithmically many passes.
+In each pass every vertex goes to its lowest-hashing neighbour and takes the lowest-hashing name around
+there, and the edges are renamed to match. A star collapses at once. A fresh hash per pass removes a
+constant share of the vertices of any graph, so even a long chain needs only logarithmically many passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.operators.joins import lookup
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple(edges)
     renamings = []
     while not edges.isEmpty():
-        renamings.append(_lowest_neighbours(edges, seed=len(renamings)))
+        renamings.append(_new_names(edges, seed=len(renamings)))
         edges = _renamed(edges, renamings[-1])
 
     components = edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
@@ -38,10 +38,14 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end.alias("candidate"))
-    return materialize(ends.groupBy("vertex").agg(F.min("candidate")["name"].alias("name")))
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(vertex: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), vertex).alias("rank"), F.col(vertex).alias("name"))
+
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
+    steps = materialize(ends.groupBy("vertex").agg(F.min(ranked("neighbour"))["name"].alias("neighbour")))
+    two_steps = lookup(steps, steps.toDF("neighbour", "beyond"), "neighbour", "inner")
+    return materialize(two_steps.select("vertex", F.least(ranked("neighbour"), ranked("beyond"))["name"].alias("name")))
 
 
 def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str, unique_
             for position, side in enumerate(sides)
         ]
     slices = [f"_slice_{index}" for index in hot_sides]
-    joined = sides[0]
+    # A shuffled join needs this shuffle anyway. A broadcast one would multiply the rows where they lie.
+    joined = sides[0].repartition(key, *slices)
     for side in sides[1:]:
         joined = joined.join(side, [key, *slices], "left")
 
@@ -101,9 +102,10 @@ class HotKeys:
         """Put each row into one slice of its key.
 
         Content spreads different rows and the partition spreads copies of one row. Neither changes
-        when a task is retried, which a random salt would.
+        when a task is retried, as a random salt would, and as the last bit of a floating-point sum may.
         """
-        salt = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+        stable = (named(name) for name, kind in rows.dtypes if kind not in ("double", "float"))
+        salt = F.xxhash64(F.spark_partition_id(), *stable)
         slice_number = F.when(F.col("_slices") > 1, F.pmod(salt, "_slices").cast("int")).otherwise(0)
         return self.with_slice_count(rows, null_is_a_key=True).withColumn(slice_column, slice_number).drop("_slices")
 

@@ -49,11 +49,12 @@ def order_summaries(
     return stack(parts).groupBy("order_id").agg(*aggregates).where("_is_order").drop("_is_order")
 
 
-def order_tallies(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
-    """One tally per order."""
+def order_histogram(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ``delay_histogram`` of all orders. With one tally per order, counting tallies counts orders."""
     delays = with_delay(orders).select("order_id", DELAY)
     summaries = order_summaries(delays, items=items, reviews=reviews, payments=payments)
-    return _multiplied(summaries, items="greatest(item_rows, 1)")
+    tallies = _multiplied(summaries, items="greatest(item_rows, 1)")
+    return tallies.groupBy(DELAY).agg(F.count("*").alias("orders"), *sums(*TALLY_COLUMNS))
 
 
 def tallies_per_item(orders: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:

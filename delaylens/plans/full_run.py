@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ class AnalysisRun:
         return files.child(self.output_folder, "charts")
 
     def run(self, resume: bool = False) -> dict[str, stages.Checks]:
-        """Run the stages in turn, replacing all older output, and return the checks of each.
+        """Run all stages, replacing older output, and return the checks of each.
 
         With ``resume``, the stages that an earlier run on the same archive and settings finished are kept,
         up to the first one whose output is not all there.
@@ -82,47 +83,39 @@ class AnalysisRun:
         fingerprint = self._fingerprint()
         earlier = self._finished_earlier(fingerprint) if resume else {}
         finished = {}
-        for stage in self.plan():
-            if stage.name in earlier and all(files.is_complete(self.spark, path) for path in stage.outputs):
-                log.info("stage %s is already done", stage.name)
-                finished[stage.name] = earlier[stage.name]
-                continue
-            # What later stages left behind is stale from here on, also if this run stops.
-            earlier = {}
-            self._record(fingerprint, finished)
-            finished[stage.name] = self._attempt(stage)
-        self._record(fingerprint, finished)
-        return finished
 
-    def plan(self) -> list[Stage]:
-        spark, cleaned, analytics = self.spark, self.cleaned_folder, self.analytics_folder
+        def complete(stage: Stage) -> None:
+            finished[stage.name] = self._attempt(stage)
 
-        def tables(*names: str) -> list[str]:
-            return [stored_path(analytics, name) for name in names]
+        for step in self.plan():
+            finished |= {it.name: earlier[it.name] for it in step if it.name in earlier and self._is_stored(it)}
+            if pending := [stage for stage in step if stage.name not in finished]:
+                # What later stages left behind is stale from here on, also if this run stops.
+                earlier = {}
+                self._record(fingerprint, finished)
+                try:
+                    in_parallel(self.spark, complete, pending)
+                finally:
+                    self._record(fingerprint, finished)
+        return {stage.name: finished[stage.name] for step in self.plan() for stage in step}
+
+    def plan(self) -> list[list[Stage]]:
+        """The steps of the run, in turn. The stages of one step read nothing of each other and run side by side."""
+        cleaned, analytics = self.cleaned_folder, self.analytics_folder
+
+        def analysis(name: str, work: Callable[..., stages.Checks], *folders: str) -> Stage:
+            outputs = [stored_path(analytics, table) for table in stages.TABLES_OF_STAGE[name]]
+            return Stage(name, outputs, partial(work, self.spark, *folders))
 
         return [
-            Stage("cleaning", [cleaned_path(cleaned, name) for name in self._needed_datasets()], self._clean),
-            Stage(
-                "facts",
-                tables(stages.ORDER_FACTS, stages.ORDER_PRODUCTS),
-                lambda: stages.build_facts(spark, cleaned, analytics),
-            ),
-            Stage(
-                "delays",
-                tables(stages.DETAIL, stages.DELAY_IMPACT, stages.DELAY_BUCKET_TABLE),
-                lambda: stages.measure_delay_impact(spark, cleaned, analytics),
-            ),
-            Stage(
-                "sellers",
-                tables(stages.SELLER_TABLE, stages.RISK_LEVEL_TABLE),
-                lambda: stages.score_sellers(spark, analytics),
-            ),
-            Stage(
-                "products",
-                tables(stages.PRODUCT_TABLE, stages.CATEGORY_TABLE),
-                lambda: stages.analyse_products(spark, cleaned, analytics),
-            ),
-            Stage("charts", [stored_path(self.charts_folder, name) for name in CHARTS], self._chart),
+            [Stage("cleaning", [cleaned_path(cleaned, name) for name in self._needed_datasets()], self._clean)],
+            [analysis("facts", stages.build_facts, cleaned, analytics)],
+            [analysis("delays", stages.measure_delay_impact, cleaned, analytics)],
+            [
+                analysis("sellers", stages.score_sellers, analytics),
+                analysis("products", stages.analyse_products, cleaned, analytics),
+            ],
+            [Stage("charts", [stored_path(self.charts_folder, name) for name in CHARTS], self._chart)],
         ]
 
     def table(self, name: str) -> DataFrame:
@@ -155,7 +148,11 @@ class AnalysisRun:
     def _needed_datasets(self) -> list[str]:
         return [dataset_name(self.spark, table) for table in ANALYSED_TABLES]
 
+    def _is_stored(self, stage: Stage) -> bool:
+        return all(files.is_complete(self.spark, path) for path in stage.outputs)
+
     def _attempt(self, stage: Stage) -> stages.Checks:
+        log.info("stage %s starts", stage.name)
         for retries_left in range(self.retries, 0, -1):
             try:
                 return stage.work()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylens.charts.datasets import summarize_charts
 from delaylens.orders import facts
-from delaylens.orders.tallies import delay_histogram, order_tallies, seller_tallies
+from delaylens.orders.tallies import order_histogram, seller_tallies
 from delaylens.plans import stages
 from delaylens.session import together
 from delaylens.sources import files
@@ -56,7 +56,7 @@ def chart_data_job(spark: SparkSession, folder: str, output_folder: str | None =
     sides = (orders, items, reviews, payments)
     together(
         spark,
-        lambda: stages.store_delay_tables(delay_histogram(order_tallies(*sides)), output_folder),
+        lambda: stages.store_delay_tables(order_histogram(*sides), output_folder),
         lambda: stages.store_seller_tables(seller_tallies(*sides), output_folder),
         lambda: stages.store_product_tables(facts.order_products(items, products), reviews, output_folder),
     )

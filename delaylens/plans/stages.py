@@ -28,6 +28,13 @@ RISK_LEVEL_TABLE = "seller_bucket_table"
 PRODUCT_TABLE = "product_analysis_table"
 CATEGORY_TABLE = "product_category_analysis_table"
 
+TABLES_OF_STAGE = {
+    "facts": (ORDER_FACTS, ORDER_PRODUCTS),
+    "delays": (DETAIL, DELAY_IMPACT, DELAY_BUCKET_TABLE),
+    "sellers": (SELLER_TABLE, RISK_LEVEL_TABLE),
+    "products": (PRODUCT_TABLE, CATEGORY_TABLE),
+}
+
 Checks = dict[str, dict]
 
 _CHART_INPUTS = {

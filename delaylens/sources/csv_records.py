@@ -23,8 +23,10 @@ class BrokenCsvError(ValueError):
 
 def place_in_dataset() -> Column:
     """A value that sorts the rows of a file source as they are stored, with files taken by name."""
-    return F.expr(
-        "struct(_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
     )
 
 

@@ -94,7 +94,8 @@ class WeeklyLateRate:
 
     def _store(self, daily: DataFrame, label: str) -> bool:
         windows = (
-            daily.withColumn("window_start", F.explode(F.array(*(F.date_sub("day", back) for back in range(self._days)))))
+            daily.withColumn("days_back", F.explode(F.lit(list(range(self._days)))))
+            .withColumn("window_start", F.date_sub("day", "days_back"))
             .groupBy("window_start")
             .agg(*sums("deliveries", "late_deliveries"))
         )

@@ -14,7 +14,7 @@ from delaylens.sources.csv_files import write_csv
 from delaylens.sources.schemas import APPROVED, ARCHIVE, DELIVERED, EXPORTED_COLUMNS, PROMISED, PURCHASED, SHIPPED
 from delaylens.sources.tables import read_raw_tables
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 
 INVALID_TIMES = (
     None, "", "NaN", "soon", "2023-02-30 10:00:00", "2023-03-01", "2023-03-01T10:00:00", "01/03/2023 10:00:00",
@@ -23,7 +23,8 @@ INVALID_TIMES = (
 )
 ODD_COMMENTS = (
     None, "", "NA", " NA", "none", "late, and broken", 'said "soon"', '"', '""', "back\\slash\\", '\\"', "two\nlines",
-    "two\r\nlines", "lone\rreturn", "\n", "blank\n\nline", '",\n"', "  padded  ", "\t", "#hash", "😀 não", "word " * 5_000,
+    "two\r\nlines", "lone\rreturn", "\n", "blank\n\nline", '",\n"', "  padded  ", "\t", "#hash", "😀 não",
+    "word " * 5_000,
 )
 
 
@@ -38,10 +39,10 @@ def order(order_id: str, delay: int | None = 0, purchased: str = "2023-01-01 12:
         PROMISED: start + timedelta(days=120),
     }
     texts = {name: time and str(time) for name, time in times.items()}
-    return {"order_id": order_id, "customer_id": f"buyer of {order_id}", "order_status": "delivered", **texts, **columns}
+    return {"order_id": order_id, "customer_id": f"buyer {order_id}", "order_status": "delivered", **texts, **columns}
 
 
-def item(order_id: str, seller_id: str | None = "s", product_id: str | None = "p", price: float = 10.0, **columns) -> dict:
+def item(order_id: str, seller_id="s", product_id="p", price=10.0, **columns) -> dict:
     usual = {"order_item_id": 1, "shipping_limit_date": "2023-01-05 00:00:00", "freight_value": 0.0}
     return {"order_id": order_id, "seller_id": seller_id, "product_id": product_id, "price": price, **usual, **columns}
 

@@ -40,7 +40,8 @@ def shop(tmp_path_factory):
 
 def test_delivery_measures_are_floored_before_they_are_compared(spark, tmp_path):
     def times(approved: str, delivered: str | None, promised: str) -> dict:
-        return {APPROVED: f"2023-01-{approved}", DELIVERED: delivered and f"2023-01-{delivered}", PROMISED: f"2023-01-{promised}"}
+        days = {APPROVED: approved, DELIVERED: delivered, PROMISED: promised}
+        return {name: day and f"2023-01-{day}" for name, day in days.items()}
 
     orders = [
         order("late", **times("02 12:00:00", "10 12:00:00", "08 12:00:00")),
@@ -102,7 +103,8 @@ def test_a_payment_counts_once_per_item_and_review(spark, tmp_path):
 
 def test_figures_over_a_trillion_detail_rows_need_none_of_them(spark, tmp_path):
     many = {"order_items": item("o"), "order_reviews": review("o", 4), "order_payments": payment("o", 2.0)}
-    folder = write_marketplace(tmp_path, market_orders=[order("o", 3)], **{name: [row] * 10_000 for name, row in many.items()})
+    tables = {name: [row] * 10_000 for name, row in many.items()}
+    folder = write_marketplace(tmp_path, market_orders=[order("o", 3)], **tables)
     sellers = seller_performance_table(spark, folder)
     assert sellers.collect() == [("s", 1, 3.0, 3.0, 0.0, 3.0, 100.0, 0.0, 2e12, 2.0, 4.0, "High Risk")]
 
@@ -152,7 +154,7 @@ def test_ties_in_top_lists_go_by_code_point(spark, tmp_path):
     folder = write_marketplace(
         tmp_path,
         market_orders=[order("o", 1)],
-        order_items=[*(item("o", name, name, 0.3) for name in names[1:]), item("o", "😀", "😀", 0.1), item("o", "😀", "😀", 0.2)],
+        order_items=[item("o", name, name, price) for name, price in zip(["😀", *names], [0.1, 0.2, 0.3, 0.3, 0.3])],
         products=[{"product_id": name, "product_category_name": name} for name in names],
     )
     for report in (top_risky_sellers, top_revenue_categories):
@@ -166,7 +168,7 @@ def test_bars_carry_their_text_above_them(spark, shop):
 
 
 def test_the_trailing_window_holds_ninety_calendar_days(spark, tmp_path):
-    orders = [order("a", 1, "2023-01-01 23:00:00"), order("b", 0, "2023-03-31 23:59:59"), order("c", 0, "2023-04-01 00:00:00")]
+    orders = map(order, "abc", [1, 0, 0], ["2023-01-01 23:00:00", "2023-03-31 23:59:59", "2023-04-01 00:00:00"])
     folder = write_marketplace(tmp_path, market_orders=orders, order_items=map(item, "aabc"))
     rates = seller_rolling_late_rate(spark, folder).orderBy("purchase_date").collect()
     assert [(row.orders_90d, row.late_orders_90d) for row in rates] == [(1, 1), (2, 1), (2, 0)]

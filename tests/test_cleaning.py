@@ -44,7 +44,7 @@ def by_column(report, field: str) -> dict:
 def test_the_first_type_that_fits_every_value_is_inferred(clean):
     columns = {
         "integer": [["007", " -1 ", "+2"], ["9223372036854775807", "NA", "-9223372036854775808"]],
-        "float": [["1", "2", "9223372036854775808"], ["1.", ".5", "-1E3"], ["inf", "-Infinity", "1"], ["", "NaN", "NA"]],
+        "float": [[1, 2, 2**63], ["1.", ".5", "-1E3"], ["inf", "-Infinity", "1"], ["", "NaN", "NA"]],
         "boolean": [["true", "FALSE", "tRuE"]],
         "text": [["1", "2", "1d"], ["1", "2", "0x1p3"], ["1", "2", "\t3"], ["1", "2", "٣"], ["true", "false", "1"]],
     }
@@ -157,15 +157,18 @@ def test_the_first_value_sets_the_notation_of_its_column(clean, written):
     ],
 )
 def test_a_value_parses_in_the_notation_guessed_from_it(spark, text, expected):
-    parsed = literal_table(spark, [(text,)], "text string").selectExpr(f"string({guess_notation(text).parse_sql('text')})")
+    time = guess_notation(text).parse_sql("text")
+    parsed = literal_table(spark, [(text,)], "text string").selectExpr(f"string({time})")
     assert parsed.first()[0] == expected
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder", "empty_folder"])
 def test_cleaning_an_archive_follows_the_definitions(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
-    columns = clean_archive(spark, write_archive(spark, folder, tmp_path / "archive"), str(tmp_path / "cleaned")).columns()
-    fates = columns.selectExpr("dataset", "column_name", "missing_before + times_lost AS missing_before", "action", "missing_after")
+    archive = write_archive(spark, folder, tmp_path / "archive")
+    columns = clean_archive(spark, archive, str(tmp_path / "cleaned")).columns()
+    unusable = "missing_before + times_lost AS missing_before"
+    fates = columns.selectExpr("dataset", "column_name", unusable, "action", "missing_after")
     assert_matches_sql(fates, definition("cleaning_column_report"), folder)
     types = f"SELECT * EXCLUDE (ordinal) FROM ({definition('csv_type_inference')})"
     assert_matches_sql(columns.select("dataset", "column_name", "inferred_type"), types, folder)

@@ -44,7 +44,8 @@ def test_sketched_segments_split_the_products_near_their_median(spark, folder):
     assert sorted(row.product_id for row in products) == sorted(exact)
     assert len({row.revenue_threshold for row in products}) <= 1
     for side in (1, -1):
-        assert sum(side * (row.total_revenue - row.revenue_threshold) > 0 for row in products) <= 0.501 * len(products) + 1
+        beyond = sum(side * (row.total_revenue - row.revenue_threshold) > 0 for row in products)
+        assert beyond <= 0.501 * len(products) + 1
     for row in products:
         pleases = exact[row.product_id]["segment"] in ("Star", "Opportunity")
         names = ("Risky", "Star") if row.total_revenue >= row.revenue_threshold else ("Low Value", "Opportunity")
@@ -68,4 +69,5 @@ def test_the_scatter_sample_is_fair_to_every_segment(spark, folder):
 
 def test_the_scatter_sample_does_not_depend_on_row_order(spark, odd_folder, tmp_path):
     reversed_folder = write_marketplace(tmp_path, **{table: rows[::-1] for table, rows in odd_marketplace().items()})
-    assert_same_rows(*(product_scatter_sample(spark, folder, size=5).collect() for folder in (odd_folder, reversed_folder)))
+    samples = (product_scatter_sample(spark, folder, size=5).collect() for folder in (odd_folder, reversed_folder))
+    assert_same_rows(*samples)

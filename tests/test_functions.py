@@ -22,7 +22,8 @@ def evaluate(spark, expression, schema, rows):
 
 def test_only_real_times_in_the_exact_notation_parse(spark):
     # Deliberately spoilt times, made up for the test.
-    spoilt = [*INVALID_TIMES, "0000-01-01 00:00:00", "2023-02-29 00:00:00", "+023-01-01 00:00:00", "2023-01-01 00:00:1 "]
+    spoilt = [*INVALID_TIMES, "0000-01-01 00:00:00", "2023-02-29 00:00:00"]
+    spoilt += ["+023-01-01 00:00:00", "2023-01-01 00:00:1 "]
     assert evaluate(spark, F.expr(parse_time_sql("text")), "text string", spoilt) == [None] * len(spoilt)
 
 

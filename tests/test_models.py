@@ -69,7 +69,7 @@ def test_forecasts_use_nothing_that_happens_after_purchase(spark, odd_folder, tm
         if (row[PURCHASED] or "") >= CUTOFF:
             row.update(dict.fromkeys(("order_status", APPROVED, SHIPPED, DELIVERED)))
     folders = [odd_folder, write_marketplace(tmp_path, **tables)]
-    knowing, blind = in_parallel(spark, lambda folder: {row[0]: row[2] for row in model(spark, folder).collect()}, folders)
+    knowing, blind = in_parallel(spark, lambda it: {row[0]: row[2] for row in model(spark, it).collect()}, folders)
     assert knowing and knowing == pytest.approx(blind)
 
 
@@ -114,10 +114,12 @@ def test_seller_effects_solve_the_ridge_regression(spark, folder):
     ).dropna()
     sellers = pd.get_dummies(pairs.seller_id)
     design = np.hstack([sellers, pd.get_dummies(pairs.customer_state)]).astype(float)
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (pairs.delay - pairs.delay.mean()))
+    excess = pairs.delay - pairs.delay.mean()
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ excess)
 
     fitted = seller_adjusted_delay(spark, folder).collect()
-    assert {row.seller_id: row.seller_effect_days for row in fitted} == pytest.approx(dict(zip(sellers, effects)), abs=0.01)
+    found = {row.seller_id: row.seller_effect_days for row in fitted}
+    assert found == pytest.approx(dict(zip(sellers, effects)), abs=0.01)
     assert_same_rows((row[:3] for row in fitted), pairs.groupby("seller_id").delay.agg(["size", "mean"]).itertuples())
 
 

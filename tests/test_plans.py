@@ -95,7 +95,8 @@ def test_a_rerun_replaces_every_file_with_the_same_tables(analysis):
 def test_a_stopped_run_goes_on_from_the_stage_that_failed(analysis, monkeypatch):
     totals, attempts = analysis.control_totals().collect(), []
     seller_table = Path(analysis.analytics_folder, f"{stages.SELLER_TABLE}.parquet")
-    earlier_outputs = stored_files(analysis.cleaned_folder) | set(Path(analysis.analytics_folder).glob("[od]*/part-*"))
+    other_tables = stored_files(analysis.analytics_folder) - stored_files(seller_table)
+    earlier_outputs = stored_files(analysis.cleaned_folder) | other_tables
 
     def die_while_writing(*_):
         attempts.append(1)
@@ -160,13 +161,15 @@ def test_merges_keep_the_newest_version_of_each_order(spark, tmp_path):
 
     facts.initialize(orders, items)
     stored = facts.read().select("order_id", "seller_id", "order_status", "delivery_delay_days", "change_id")
-    expected = [*[("changed", "s", None, None, 1)] * 2, ("new", "s", "delivered", 3, 4), ("untouched", None, "delivered", 1, None)]
+    changed = [("changed", "s", None, None, 1)] * 2
+    expected = [*changed, ("new", "s", "delivered", 3, 4), ("untouched", None, "delivered", 1, None)]
     assert_same_rows(stored.collect(), expected)
 
 
 def test_loads_add_up_to_one_run_over_all_orders(spark, odd_folder, tmp_path):
     orders, *others = read_tables(spark, odd_folder, ORDERS, ITEMS, REVIEWS, PAYMENTS)
     sellers = CurrentSellers(spark, str(tmp_path))
-    added = [sellers.add_load(f"load{n}", orders.where(f"pmod(hash(order_id), 3) = {n}"), *others) for n in (0, 1, 1, 2)]
+    loads = [(f"load{number}", orders.where(f"pmod(hash(order_id), 3) = {number}")) for number in (0, 1, 1, 2)]
+    added = [sellers.add_load(*load, *others) for load in loads]
     assert added == [True, True, False, True]
     assert_matches_sql(sellers.read(), definition("seller_performance"), odd_folder)

@@ -33,7 +33,8 @@ from tests.marketplace import ODD_COMMENTS
 def test_any_text_survives_csv(spark, tmp_path):
     texts = [text for text in ODD_COMMENTS if text not in ("", "NA")]
     write_csv(literal_table(spark, enumerate(texts), "id int, text string"), str(tmp_path / "new" / "texts.csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "new" / "texts.csv"), "id int, text string").collect(), enumerate(texts))
+    read = read_csv(spark, str(tmp_path / "new" / "texts.csv"), "id int, text string")
+    assert_same_rows(read.collect(), enumerate(texts))
 
 
 def test_a_null_in_a_lone_column_stays_a_row(spark, tmp_path):
@@ -65,7 +66,8 @@ class TestLargeFiles:
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
     def test_records_come_through_wherever_the_blocks_cut_them(self, splitting, tmp_path, line_end):
         rng = random.Random(0)
-        rows = [(str(n), *("x" * rng.randrange(2) + "".join(rng.choices('"",,\n\n\rab', k=6)) for _ in "ab")) for n in range(300)]
+        texts = ("".join(rng.choices('"",,\n\n\rab', k=6)) for _ in range(600))
+        rows = [(str(number), next(texts), next(texts)) for number in range(300)]
         rows[100:100] = [("longer than a block", "line\n" * 400, "end"), ("id", "a", "b")]
         with open(tmp_path / "large.csv", "w", newline="") as file:
             csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows[:200]])
@@ -121,7 +123,8 @@ def test_first_values_skip_gaps_and_follow_the_order_of_parts(spark, tmp_path):
 
 
 def test_tables_are_read_from_csv_under_a_configured_name(spark, tmp_path):
-    (tmp_path / "surveys.csv").write_text("order_id,review_score,review_creation_date\n007,5.0,2023-01-01 00:00:00\nb,NA,x\n")
+    header = "order_id,review_score,review_creation_date"
+    (tmp_path / "surveys.csv").write_text(f"{header}\n007,5.0,2023-01-01 00:00:00\nb,NA,x\n")
     session = spark.newSession()
     session.conf.set(DATASET_NAME_SETTING + REVIEWS, "surveys")
     (reviews,) = read_tables(session, str(tmp_path), REVIEWS)

@@ -46,7 +46,10 @@ def crash(tmp_path):
 def test_unusable_reviews_are_set_aside(deliver, crash):
     deliver("review_ingest", order_reviews=[review("a", 5, review_comment_message=" ok\r\n"), review("b", None)])
     crash()
-    spoilt = [review("c", 1, review_creation_date="2023-02-30 00:00:00"), review("NA", 1, review_comment_message="null")]
+    spoilt = [
+        review("c", 1, review_creation_date="2023-02-30 00:00:00"),
+        review("NA", 1, review_comment_message="null"),
+    ]
     stored = deliver("review_ingest", order_reviews=[*[review("d", 3)] * 2, *spoilt])
     assert_same_rows(
         stored.select("order_id", "review_comment_message", "accepted").collect(),
@@ -85,10 +88,12 @@ def test_seller_risk_follows_the_items(deliver, crash):
 
 def test_an_alert_is_raised_once_whichever_side_comes_first(deliver, crash):
     reviews = [review("order first", 2), review("review first", 2), review("fine", 1), review("never", 1)]
-    alerts = deliver("late_review_alerts", market_orders=[order("order first", 4), order("fine", 0)], order_reviews=reviews)
+    orders = [order("order first", 4), order("fine", 0)]
+    alerts = deliver("late_review_alerts", market_orders=orders, order_reviews=reviews)
     assert alerts.drop("review_id").collect() == [("order first", 2, 4)]
     crash()
-    again = [*reviews, review("order first", 1), review("order first", 3, review_id="mild"), review("review first", None)]
+    harmless = [review("order first", 3, review_id="mild"), review("review first", None)]
+    again = [*reviews, review("order first", 1), *harmless]
     alerts = deliver("late_review_alerts", market_orders=[order("review first", 9)], order_reviews=again)
     assert_same_rows(alerts.drop("review_id").collect(), [("order first", 1, 4), ("review first", 2, 9)])
 
