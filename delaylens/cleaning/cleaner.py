@@ -11,6 +11,7 @@ from delaylens.cleaning import profile, rules
 from delaylens.cleaning.notations import STANDARD, Notation
 from delaylens.functions.missing import missing_to_null
 from delaylens.functions.names import quoted
+from delaylens.operators.frames import evaluated_once
 from delaylens.sources.csv_files import OVERLONG, PLACE, write_csv
 from delaylens.sources.csv_records import BrokenCsvError
 
@@ -75,11 +76,13 @@ def clean_dataset(
         raise BrokenCsvError("no column has enough values to be kept")
 
     seen, written = Observation(), Observation()
-    typed = values.selectExpr(*(f"{_conversion(column, times)} AS {quoted(column.column_name)}" for column in kept))
-    candidates = [column for column in kept if column.final_type == "text" and column.may_be_category]
-    cleaned = _observe(typed, seen, "size(collect_set({0}))", candidates).dropna(
-        subset=[quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
+    # The profile has shown that these columns have few values, which bounds the sets.
+    candidates = [column for column in columns if column.final_type == "text" and column.may_be_category]
+    typed = _observe(values.drop(OVERLONG), seen, "size(collect_set({0}))", candidates).selectExpr(
+        *(f"{_conversion(column, times)} AS {quoted(column.column_name)}" for column in kept)
     )
+    required = [quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
+    cleaned = evaluated_once(typed).dropna(subset=required)
     write_csv(_observe(cleaned, written, "count_if({0} IS NULL)", kept), output_path)
     reports = (_column_report(column, times, seen.get, written.get) for column in columns)
     return DatasetReport(columns[0].row_count, written.get["rows"], tuple(reports))

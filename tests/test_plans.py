@@ -95,8 +95,8 @@ def test_a_rerun_replaces_every_file_with_the_same_tables(analysis):
 def test_a_stopped_run_goes_on_from_the_stage_that_failed(analysis, monkeypatch):
     totals, attempts = analysis.control_totals().collect(), []
     seller_table = Path(analysis.analytics_folder, f"{stages.SELLER_TABLE}.parquet")
-    other_tables = stored_files(analysis.analytics_folder) - stored_files(seller_table)
-    earlier_outputs = stored_files(analysis.cleaned_folder) | other_tables
+    of_other_stages = {path for path in stored_files(analysis.analytics_folder) if "seller" not in path.parent.name}
+    earlier_outputs = stored_files(analysis.cleaned_folder) | of_other_stages
 
     def die_while_writing(*_):
         attempts.append(1)
