@@ -19,6 +19,7 @@ from delaylens.plans.seller_refresh import CurrentSellers
 from delaylens.session import build_session
 from delaylens.sources.schemas import ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
 from delaylens.sources.tables import export_as_csv, read_tables, write_table
+from delaylens.streaming.feeds import FEED_FORMATS
 from delaylens.streaming.jobs import STREAMS, run_stream
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -76,6 +77,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", "keep a table current as files land", _stream, "name", "landing", "output", name=STREAMS)
     stream.add_argument("--tables", help="the folder of the tables at rest, for streams that look rows up")
     stream.add_argument("--every", help='an interval such as "1 minute"; without one, catch up and stop')
+    stream.add_argument("--format", choices=FEED_FORMATS, default="parquet", help="the format of the files that land")
     stream.epilog = _listing("Streams", {name: stream.job for name, stream in STREAMS.items()})
     return parser
 
@@ -144,4 +146,4 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return run_stream(spark, args.name, args.landing, args.output, args.tables, args.every)
+    return run_stream(spark, args.name, args.landing, args.output, args.tables, args.every, args.format)

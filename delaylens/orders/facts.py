@@ -47,15 +47,14 @@ def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame | None
     """
     require_columns(orders, ORDERS, ["order_id", PURCHASED, APPROVED, DELIVERED, PROMISED])
     require_columns(items, ITEMS, ["order_id", "seller_id"])
-    columns = orders.columns
     if customers is not None:
         require_columns(orders, ORDERS, ["customer_id"])
-        columns = [*columns, *require_columns(customers, CUSTOMERS, ["customer_id"]).columns]
-        orders = lookup(orders, customers, "customer_id")
+        orders = _with_attributes(orders, require_columns(customers, CUSTOMERS, ["customer_id"]), "customer_id")
+    orders, items = _told_apart(orders, items, "order_id")
     return (
         fan_out(orders, [items], "order_id")
         .select(
-            *map(named, dict.fromkeys([*columns, *items.columns])),
+            *_columns_of(orders, items),
             days_between(PURCHASED, APPROVED).alias("order_approval_delay"),
             days_between(PURCHASED, DELIVERED).alias("delivery_days"),
             days_between(PURCHASED, PROMISED).alias("estimated_delivery_days"),
@@ -68,8 +67,7 @@ def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame | None
 def order_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Every item with the attributes of its product, null where that is unknown."""
     require_columns(items, ITEMS, ["order_id", "product_id"])
-    require_columns(products, PRODUCTS, ["product_id"])
-    return lookup(items, products, "product_id").select(*map(named, dict.fromkeys(items.columns + products.columns)))
+    return _with_attributes(items, require_columns(products, PRODUCTS, ["product_id"]), "product_id")
 
 
 def with_reviews_and_payments(facts: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
@@ -146,3 +144,21 @@ def order_facts_checks(spark: SparkSession, folder: str) -> DataFrame:
 def order_products_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, orders and products of the item table. Product attributes add no rows, so they are not joined."""
     return check_order_products(*read_tables(spark, folder, ITEMS))
+
+
+def _with_attributes(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    rows, table = _told_apart(rows, table, key)
+    return lookup(rows, table, key).select(*_columns_of(rows, table))
+
+
+def _told_apart(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Exports may carry columns of their own. A name that both sides use gets the ending ``_x`` or ``_y``."""
+    shared = (set(left.columns) & set(right.columns)) - {key}
+    return (
+        left.withColumnsRenamed({name: f"{name}_x" for name in shared}),
+        right.withColumnsRenamed({name: f"{name}_y" for name in shared}),
+    )
+
+
+def _columns_of(left: DataFrame, right: DataFrame) -> list[Column]:
+    return [named(name) for name in dict.fromkeys(left.columns + right.columns)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,12 +11,22 @@ from delaylens.functions.names import named, quoted
 from delaylens.functions.times import TIME_FORMAT
 from delaylens.operators.sizing import needs_splitting
 from delaylens.sources import files
-from delaylens.sources.csv_records import BrokenCsvError, place_in_dataset, read_records
+from delaylens.sources.csv_records import BrokenCsvError, place_in_dataset, read_records, split_fields
 
 CSV_SUFFIX = ".csv"
 OVERLONG, PLACE = "_has_surplus_fields", "_place_in_dataset"
 
-_DIALECT = {"escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+READ_OPTIONS = {**_DIALECT, "multiLine": True}
+
 _RAW_RECORD = "_malformed_record"
 _HEADER_BYTES = 2**14
 
@@ -43,7 +53,7 @@ def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of parts, replacing older output."""
     # Unquoted, a lone null would be a blank line, which readers skip.
     writer = table.write.options(**_DIALECT, timestampNTZFormat=TIME_FORMAT, quoteAll=len(table.columns) == 1)
-    writer.csv(path, mode="overwrite", header=True)
+    writer.csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -65,31 +75,21 @@ def read_csv_marked(spark: SparkSession, path: str, expected_header: Sequence[st
     ``OVERLONG`` is reliable only in queries that read all columns, as Spark parses no more than it must.
     """
     parts = dataset_parts(spark, path)
-    header = _whole_files(spark).csv(parts[0].path).columns if parts else []
+    header = spark.read.csv(parts[0].path, **READ_OPTIONS).columns if parts else []
     if not header:
         raise BrokenCsvError(f"{path} is empty: it has no header line")
     if expected_header is not None and header != list(expected_header):
         raise BrokenCsvError(f"{path} has the header {header} instead of {list(expected_header)}")
-
-    schema = ", ".join(f"{quoted(name)} string" for name in [*header, _RAW_RECORD])
-    options = {**_DIALECT, "columnNameOfCorruptRecord": _RAW_RECORD}
     # In a file whose lines end in CRLF, Spark's reader would also turn each quoted CRLF into LF.
-    if needs_splitting(spark, [part.size for part in parts]) or _lines_end_in_crlf(spark, parts[0].path):
-        fields = F.inline(F.array(F.from_csv("text", schema, options)))
-        rows = read_records(spark, path, len(parts)).select(fields, F.col("place").alias(PLACE))
-    else:
-        # Several parts must agree on the header. That of a single file may repeat or omit names.
-        reader = _whole_files(spark).options(**options, enforceSchema=len(parts) == 1).schema(schema)
-        rows = reader.csv(path).withColumn(PLACE, place_in_dataset())
-    overlong = F.coalesce(_field_count(F.col(_RAW_RECORD)) > len(header), F.lit(False))
-    return rows.withColumn(OVERLONG, overlong).drop(_RAW_RECORD)
+    by_lines = needs_splitting(spark, [part.size for part in parts]) or _lines_end_in_crlf(spark, parts[0].path)
+    return (_read_by_lines if by_lines else _read_by_files)(spark, path, header, len(parts))
 
 
 def first_values(marked: DataFrame, path: str, columns: Sequence[str]) -> dict[str, str]:
     """Each column's first value that is not missing, in rows that were read from ``path`` with their place."""
     spark = marked.sparkSession
     # Nearly always the opening row answers for all columns, which saves a pass over the dataset.
-    opening = missing_to_null(_whole_files(spark).csv(dataset_parts(spark, path)[0].path)).first()
+    opening = missing_to_null(spark.read.csv(dataset_parts(spark, path)[0].path, **READ_OPTIONS)).first()
     found = {name: opening[name] for name in columns if opening and opening[name] is not None}
     if open_columns := [name for name in columns if name not in found]:
         earliest = (F.min_by(named(name), F.when(named(name).isNotNull(), F.col(PLACE))) for name in open_columns)
@@ -98,14 +98,20 @@ def first_values(marked: DataFrame, path: str, columns: Sequence[str]) -> dict[s
     return found
 
 
-def _whole_files(spark: SparkSession):
-    return spark.read.options(**_DIALECT, header=True, multiLine=True)
+def _read_by_files(spark: SparkSession, path: str, header: Sequence[str], file_count: int) -> DataFrame:
+    # Several parts must agree on the header. That of a single file may repeat or omit names.
+    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord=_RAW_RECORD, enforceSchema=file_count == 1)
+    rows = reader.schema(", ".join(f"{quoted(name)} string" for name in [*header, _RAW_RECORD])).csv(path)
+    overlong = F.coalesce(F.array_size(split_fields(F.col(_RAW_RECORD))) > len(header), F.lit(False))
+    return rows.withColumns({PLACE: place_in_dataset(), OVERLONG: overlong}).drop(_RAW_RECORD)
+
+
+def _read_by_lines(spark: SparkSession, path: str, header: Sequence[str], file_count: int) -> DataFrame:
+    records = read_records(spark, path, file_count).select(split_fields(F.col("text")).alias("fields"), "place")
+    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(header))
+    return records.selectExpr(*cells, f"place AS {PLACE}", f"size(fields) > {len(header)} AS {OVERLONG}")
 
 
 def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
     first_line, line_feed, _ = files.read_opening(spark, path, _HEADER_BYTES).partition(b"\n")
     return bool(line_feed) and first_line.endswith(b"\r")
-
-
-def _field_count(record: Column) -> Column:
-    return F.regexp_count(F.regexp_replace(record, '"[^"]*"', ""), F.lit(",")) + 1

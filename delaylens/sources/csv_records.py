@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from delaylens.sources.scratch import materialize
 
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+# Only a quote at the start of a field opens quoting.
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _IS_BLANK = r"btrim(text, ' \t\r') = ''"
 
 
@@ -45,6 +47,17 @@ def read_records(spark: SparkSession, path: str, file_count: int) -> DataFrame:
     return _without_carriage_returns(_records(lines.select("*", "place.*")))
 
 
+def split_fields(record: Column) -> Column:
+    """The fields of a record, unquoted. ``from_csv`` is slower, and takes U+FFFF for the end of a line."""
+
+    def unquoted(field: Column) -> Column:
+        bare = F.replace(F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), bare).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
 def _records(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("file", "block").orderBy("line")
     # One row per block of a file, which bounds the broadcast.

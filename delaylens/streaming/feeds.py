@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from delaylens.sources import files
+from delaylens.sources.csv_files import READ_OPTIONS
 from delaylens.sources.schemas import export_schema
 from delaylens.sources.scratch import short_lived_scratch
 
+FEED_FORMATS = {"parquet": {}, "csv": {**READ_OPTIONS, "enforceSchema": False}}
+
 _BATCH_BYTES_PER_CORE = 2**29
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -20,14 +23,14 @@ _STATE_ON_DISK = {
 _settings_lock = threading.Lock()
 
 
-def read_feed(spark: SparkSession, landing_folder: str, table: str) -> DataFrame:
-    """The Parquet exports of a table as they land, at any depth, with times still as text.
+def read_feed(spark: SparkSession, landing_folder: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """The Parquet or CSV exports of a table as they land, at any depth, with times still as text.
 
     A backlog is worked off in batches whose size grows with the cluster.
     """
     bytes_per_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(export_schema(table))
-    return reader.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True).parquet(landing_folder)
+    reader = spark.readStream.format(file_format).schema(export_schema(table)).options(**FEED_FORMATS[file_format])
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True).load(landing_folder)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def run_stream(
     output_folder: str,
     tables_folder: str | None = None,
     every: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Feed a job the files in ``<landing_folder>/<table>`` until it stops, and return its table.
 
@@ -45,6 +46,6 @@ def run_stream(
     if stream.at_rest and tables_folder is None:
         raise ValueError(f"{name} needs a folder with the tables {', '.join(stream.at_rest)}")
     job = stream.job(spark, output_folder)
-    feeds = (read_feed(spark, files.child(landing_folder, table), table) for table in stream.arriving)
+    feeds = (read_feed(spark, files.child(landing_folder, table), table, file_format) for table in stream.arriving)
     wait_for(job.start(*feeds, *read_tables(spark, tables_folder, *stream.at_rest), every=every))
     return job.read()

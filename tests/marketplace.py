@@ -24,7 +24,7 @@ INVALID_TIMES = (
 ODD_COMMENTS = (
     None, "", "NA", " NA", "none", "late, and broken", 'said "soon"', '"', '""', "back\\slash\\", '\\"', "two\nlines",
     "two\r\nlines", "lone\rreturn", "\n", "blank\n\nline", '",\n"', "  padded  ", "\t", "#hash", "😀 não",
-    "word " * 5_000,
+    'nul\x00, "\x00"', "\ufeffmarks\uffff,\u2028", "word " * 5_000,
 )
 
 

@@ -68,6 +68,12 @@ def test_a_needed_column_that_is_missing_is_named(spark, shop):
         order_facts(orders.drop(DELIVERED), items)
 
 
+def test_extra_columns_are_carried_and_shared_names_told_apart(spark, shop):
+    orders, items = (table.selectExpr("*", "1 AS `batch.id`") for table in read_tables(spark, shop, ORDERS, ITEMS))
+    facts = order_facts(orders, items)
+    assert [name for name in facts.columns if "batch" in name] == ["batch.id_x", "batch.id_y"] and facts.count() == 4
+
+
 def test_the_late_percentage_rounds_halves_to_even(spark, tmp_path):
     items = [item("late"), *[item("fine", "s1")] * 30, item("fine", "s2")]
     folder = write_marketplace(tmp_path, market_orders=[order("late", 1), order("fine")], order_items=items)

@@ -66,7 +66,7 @@ class TestLargeFiles:
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
     def test_records_come_through_wherever_the_blocks_cut_them(self, splitting, tmp_path, line_end):
         rng = random.Random(0)
-        texts = ("".join(rng.choices('"",,\n\n\rab', k=6)) for _ in range(600))
+        texts = ("".join(rng.choices('"",,\n\n\rab\x00￿', k=6)) for _ in range(600))
         rows = [(str(number), next(texts), next(texts)) for number in range(300)]
         rows[100:100] = [("longer than a block", "line\n" * 400, "end"), ("id", "a", "b")]
         with open(tmp_path / "large.csv", "w", newline="") as file:

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from delaylens.sources.schemas import EXPORTED_COLUMNS, REVIEWS
 from delaylens.streaming.jobs import run_stream
 from tests.comparison import assert_same_rows
 from tests.marketplace import item, order, payment, review, update, write_marketplace, write_rows
@@ -57,6 +58,16 @@ def test_unusable_reviews_are_set_aside(deliver, crash):
     )
 
 
+def test_reviews_may_land_as_csv(spark, tmp_path):
+    times = "2023-06-01 00:00:00,2023-06-02 00:00:00"
+    lines = [",".join(EXPORTED_COLUMNS[REVIEWS]), f'r1,a,5,,"two\nlines",{times}', f"r2,b,NA,,,{times}"]
+    (tmp_path / REVIEWS).mkdir()
+    (tmp_path / REVIEWS / "1.csv").write_text("\n".join(lines))
+    stored = run_stream(spark, "review_ingest", str(tmp_path), str(tmp_path / "output"), file_format="csv")
+    rows = stored.select("review_score", "review_comment_message", "accepted").collect()
+    assert_same_rows(rows, [(5, "two\nlines", True), (None, None, False)])
+
+
 def test_an_order_moves_to_the_bucket_of_its_newest_version(deliver, crash):
     first = [update(1, 0, order("moves", None)), update(5, 3, order("stays", 2)), update(6, 3, order("tied", 40))]
     before = deliver("delay_buckets", order_updates=first).where("orders > 0").collect()
