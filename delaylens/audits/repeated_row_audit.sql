@@ -8,10 +8,10 @@ WITH copies(dataset, n) AS (
     UNION ALL SELECT 'sellers', count(*) FROM sellers t GROUP BY t
     UNION ALL SELECT 'order_items', count(*) FROM order_items
               GROUP BY order_id, order_item_id, product_id, seller_id, shipping_limit_date,
-                       if(isnan(price), NULL, price), if(isnan(freight_value), NULL, freight_value)
+                       if(price::VARCHAR LIKE '%nan', NULL, price), if(freight_value::VARCHAR LIKE '%nan', NULL, freight_value)
     UNION ALL SELECT 'geolocation', count(*) FROM geolocation
               GROUP BY geolocation_zip_code_prefix, geolocation_city, geolocation_state,
-                       if(isnan(geolocation_lat), NULL, geolocation_lat), if(isnan(geolocation_lng), NULL, geolocation_lng)
+                       if(geolocation_lat::VARCHAR LIKE '%nan', NULL, geolocation_lat), if(geolocation_lng::VARCHAR LIKE '%nan', NULL, geolocation_lng)
 )
 SELECT dataset,
        coalesce(sum(n), 0)::BIGINT AS row_count,

@@ -4,7 +4,7 @@ WITH places AS (
            radians(median(geolocation_lat)) AS lat,
            radians(median(geolocation_lng)) AS lng
     FROM geolocation
-    WHERE NOT isnan(geolocation_lat) AND NOT isnan(geolocation_lng)
+    WHERE geolocation_lat::VARCHAR NOT LIKE '%nan' AND geolocation_lng::VARCHAR NOT LIKE '%nan'
     GROUP BY prefix
 ), trips AS (
     SELECT is_delayed, delivery_delay_days,

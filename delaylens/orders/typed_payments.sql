@@ -1,2 +1,2 @@
 -- Every payment with null for NaN.
-SELECT * REPLACE (if(isnan(payment_value), NULL, payment_value) AS payment_value) FROM order_payments
+SELECT * REPLACE (if(payment_value::VARCHAR LIKE '%nan', NULL, payment_value) AS payment_value) FROM order_payments

@@ -1,7 +1,9 @@
 """The Spark session: how the command line builds one, and how work shares it."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,14 +14,39 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 16
 
-# No result depends on these. Recording the Python line of every expression slows the building of plans.
-_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# No result depends on any of these. Recording the Python line of every expression slows the building of plans.
+_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_TUNING = {
+    # The fact tables come out a third smaller than with the default codec, in the same time.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A join whose partitions turn out to be no larger than this hashes them instead of sorting them.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+_settings_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` names, or on this machine without one."""
-    builder = SparkSession.builder.appName("delaylens")
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("delaylens").config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, _TUNING)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def defaults_in_effect(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves unset."""
+    with _settings_lock:
+        applied = _set_where_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -35,3 +62,10 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """``in_parallel`` for actions that differ."""
     return in_parallel(spark, lambda action: action(), actions)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -47,6 +47,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return [_entry(name, child(folder, name), statuses[name]) for name in visible]
 
 
+def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order; none if there is no such folder."""
+    file_system, location = _locate(spark, child(folder, pattern))
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+
+
 def describe(spark: SparkSession, path: str) -> Entry:
     file_system, location = _locate(spark, path)
     return _entry(location.getName(), str(path), file_system.getFileStatus(location))

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaylens.session import is_local
 from delaylens.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -58,6 +59,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return "file://" + tempfile.gettempdir()

@@ -11,7 +11,6 @@ from delaylens.sources import files
 from delaylens.sources.scratch import materialize
 
 _FULL, _CHANGES = "full", "changes"
-_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})-([\w.-]+)")
 
 
 class _Version(NamedTuple):
@@ -33,6 +32,7 @@ class VersionedTable:
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
+        self._seen: list[_Version] = []
 
     def exists(self) -> bool:
         return self._latest(_FULL) is not None
@@ -76,11 +76,10 @@ class VersionedTable:
         return newer.unionByName(lookup(older, newer.select(*self._keys).distinct(), self._keys, "anti"))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:08d}-{kind}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
+        if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        rows.write.parquet(files.child(self._folder, name))
+        number = max((version.number for version in self._versions()), default=0) + 1
+        rows.write.parquet(files.child(self._folder, f"{number:08d}-{kind}-{label}"))
 
     def _load(self, version: _Version, like: DataFrame) -> DataFrame:
         return self._spark.read.schema(like.schema).parquet(version.path)
@@ -97,9 +96,15 @@ class VersionedTable:
         return next(filter(self._is_complete, candidates), None)
 
     def _versions(self) -> list[_Version]:
-        entries = files.list_folder(self._spark, self._folder) if files.exists(self._spark, self._folder) else []
-        matches = ((_VERSION_NAME.fullmatch(entry.name), entry.path) for entry in entries)
-        return [_Version(int(match[1]), match[2], match[3], path) for match, path in matches if match]
+        """All versions, oldest first. A stream adds one per batch, so only those not seen yet are fetched."""
+        while names := files.find_names(self._spark, self._folder, self._unseen_names()):
+            for name in names:
+                number, kind, label = name.split("-", 2)
+                self._seen.append(_Version(int(number), kind, label, files.child(self._folder, name)))
+        return self._seen
+
+    def _unseen_names(self) -> str:
+        return f"{self._seen[-1].number + 1:08d}-*-*" if self._seen else "[0-9]" * 8 + "-*-*"
 
     def _is_complete(self, version: _Version) -> bool:
         return files.is_complete(self._spark, version.path)

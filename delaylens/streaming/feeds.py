@@ -1,12 +1,12 @@
 """Reading a landing folder as a stream, and starting a stream."""
 
-import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from delaylens.session import defaults_in_effect, is_local
 from delaylens.sources import files
 from delaylens.sources.csv_files import READ_OPTIONS
 from delaylens.sources.schemas import export_schema
@@ -15,12 +15,12 @@ from delaylens.sources.scratch import short_lived_scratch
 FEED_FORMATS = {"parquet": {}, "csv": {**READ_OPTIONS, "enforceSchema": False}}
 
 _BATCH_BYTES_PER_CORE = 2**29
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_settings_lock = threading.Lock()
 
 
 def read_feed(spark: SparkSession, landing_folder: str, table: str, file_format: str = "parquet") -> DataFrame:
@@ -82,14 +82,10 @@ def start_batches(
 
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    settings = dict(_STATE_ON_DISK) if growing_state else {}
+    if is_local(spark):
+        # Each partition has a state store of its own, and on one machine more than one per core only take turns.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts, so they need to hold only for that moment.
-    with _settings_lock:
-        settings = _STATE_ON_DISK if growing_state and spark.conf.get(_STATE_STORE_SETTING, None) is None else {}
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            return start(writer, files.child(folder, "checkpoint"), every)
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with defaults_in_effect(spark, settings):
+        return start(writer, files.child(folder, "checkpoint"), every)

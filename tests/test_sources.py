@@ -203,6 +203,14 @@ class TestVersionedTable:
         kinds = [path.name.split("-")[1] for path in sorted(Path(tmp_path).iterdir())]
         assert kinds[:2] == ["full", "changes"] and "full" in kinds[2:]
 
+    def test_a_reader_sees_what_the_writer_adds_later(self, spark, table, rows, tmp_path):
+        reader = VersionedTable(spark, str(tmp_path), ["key"])
+        assert not reader.exists()
+        for values in ("a", "bc"):
+            for value in values:
+                table.upsert(rows((1, value)), f"load-{value}")
+            assert reader.read().collect() == [(1, values[-1])]
+
     def test_a_label_cannot_be_a_path(self, table, rows):
         with pytest.raises(ValueError, match="label"):
             table.upsert(rows((1, "a")), "../elsewhere")
