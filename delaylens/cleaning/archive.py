@@ -12,7 +12,7 @@ from delaylens.cleaning.profile import text_time_columns
 from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD, check_thresholds
 from delaylens.operators.frames import literal_table
 from delaylens.session import in_parallel
-from delaylens.sources.csv_files import find_datasets, first_values, read_csv_marked
+from delaylens.sources.csv_files import find_datasets, first_values, read_csv, read_csv_marked
 from delaylens.sources.tables import cleaned_path
 
 log = logging.getLogger(__name__)
@@ -23,9 +23,14 @@ class ArchiveReport:
     """What became of each dataset: its report if it was cleaned, the error if it failed."""
 
     spark: SparkSession
+    cleaned_folder: str
     cleaned: Mapping[str, DatasetReport]
     failed: Mapping[str, str]
 
+    def read(self, dataset: str) -> DataFrame:
+        """A cleaned dataset, with the types that cleaning chose for it."""
+        return read_csv(self.spark, cleaned_path(self.cleaned_folder, dataset), self.cleaned[dataset].schema)
+
     def summary(self) -> DataFrame:
         """The rows and columns that each cleaned dataset had, kept and lost."""
         shapes = (
@@ -93,6 +98,7 @@ def clean_archive(
     outcomes = dict(zip(datasets, in_parallel(spark, attempt, datasets)))
     return ArchiveReport(
         spark,
+        cleaned_folder,
         cleaned={name: outcome for name, outcome in outcomes.items() if isinstance(outcome, DatasetReport)},
         failed={name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)},
     )

@@ -23,6 +23,8 @@ _SPARK_TYPES = {
     "float": "double",
     "boolean": "boolean",
     "text": "string",
+    CATEGORY: "string",
+    TIMESTAMP: "timestamp_ntz",
     **{width: spark_type for width, (_, _, spark_type) in rules.INTEGER_WIDTHS.items()},
 }
 
@@ -48,8 +50,13 @@ class DatasetReport:
     columns: tuple[ColumnReport, ...]
 
     @property
-    def final_columns(self) -> list[str]:
-        return [column.name for column in self.columns if column.action != rules.DROPPED]
+    def final_columns(self) -> list[ColumnReport]:
+        return [column for column in self.columns if column.action != rules.DROPPED]
+
+    @property
+    def schema(self) -> str:
+        """The Spark types of what was written, which CSV itself does not keep."""
+        return ", ".join(f"{quoted(column.name)} {_SPARK_TYPES[column.final_type]}" for column in self.final_columns)
 
 
 def clean_dataset(

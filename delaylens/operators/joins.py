@@ -52,10 +52,12 @@ def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str, unique_
     hot_sides = {index: hot for index, hot in zip(repeating, found) if hot is not None}
 
     for index, hot in hot_sides.items():
+        # A key without a parent gives no result, so copying its other children would be work for nothing.
+        wanted = hot.found_in(parents) if len(children) > 1 else hot
         sides = [
             hot.deal(side, f"_slice_{index}").withColumn(f"_met_{index}", F.lit(True))
             if position == index
-            else hot.copy(side, f"_slice_{index}")
+            else wanted.copy(side, f"_slice_{index}")
             for position, side in enumerate(sides)
         ]
     slices = [f"_slice_{index}" for index in hot_sides]
@@ -98,6 +100,11 @@ class HotKeys:
         )
         return cls(key, rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
+    def found_in(self, rows: DataFrame) -> "HotKeys":
+        """Those of these keys that also occur in ``rows``."""
+        found = rows.select(self.key.alias("_hot_key")).join(F.broadcast(self.slice_counts), "_hot_key").distinct()
+        return HotKeys(self.key, rows.sparkSession.createDataFrame(found.toArrow()))
+
     def deal(self, rows: DataFrame, slice_column: str) -> DataFrame:
         """Put each row into one slice of its key.
 

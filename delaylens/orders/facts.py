@@ -91,18 +91,9 @@ def shipments(items: DataFrame, orders: DataFrame) -> DataFrame:
 def check_order_facts(facts: DataFrame) -> DataFrame:
     """One row: the table's size, its multi-seller orders, its late share and its deliveries before purchase."""
     per_order = facts.groupBy("order_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if("is_delayed").alias("late_rows"),
-        F.count_if(F.col("delivery_days") < 0).alias("negative_rows"),
-        (F.min("seller_id") != F.max("seller_id")).alias("is_shared"),
-    )
-    return per_order.agg(
-        total("rows").alias("number_of_rows"),
-        F.count("*").alias("unique_orders"),
-        F.count_if("is_shared").alias("multiseller_orders"),
-        F.bround(percent(F.sum("late_rows"), F.sum("rows")), 2).alias("delayed_orders_percentage"),
-        total("negative_rows").alias("negative_delivery_rows"),
+        *_rows_and_sellers(), *(F.max(name).alias(name) for name in ("is_delayed", "delivery_days"))
     )
+    return _check_orders(per_order)
 
 
 def check_order_products(sold: DataFrame) -> DataFrame:
@@ -133,12 +124,13 @@ def order_facts_reviews_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_facts_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, multi-seller orders, late share and impossible deliveries of the order facts."""
+    """Size, multi-seller orders, late share and impossible deliveries of the order facts, without building them."""
     orders, items = read_tables(spark, folder, ORDERS, ITEMS)
     measured = with_delay(orders).select(
         "order_id", "is_delayed", days_between(PURCHASED, DELIVERED).alias("delivery_days")
     )
-    return check_order_facts(fan_out(measured, [items.select("order_id", "seller_id")], "order_id"))
+    baskets = items.groupBy("order_id").agg(*_rows_and_sellers())
+    return _check_orders(measured.join(baskets, "order_id", "left").fillna(1, ["rows"]))
 
 
 def order_products_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +138,21 @@ def order_products_checks(spark: SparkSession, folder: str) -> DataFrame:
     return check_order_products(*read_tables(spark, folder, ITEMS))
 
 
+def _rows_and_sellers() -> list[Column]:
+    return [F.count("*").alias("rows"), (F.min("seller_id") != F.max("seller_id")).alias("is_shared")]
+
+
+def _check_orders(orders: DataFrame) -> DataFrame:
+    late_rows = F.expr("sum(IF(is_delayed, rows, 0))")
+    return orders.agg(
+        total("rows").alias("number_of_rows"),
+        F.count("*").alias("unique_orders"),
+        F.count_if("is_shared").alias("multiseller_orders"),
+        F.bround(percent(late_rows, F.sum("rows")), 2).alias("delayed_orders_percentage"),
+        total(F.expr("IF(delivery_days < 0, rows, 0)")).alias("negative_delivery_rows"),
+    )
+
+
 def _with_attributes(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     rows, table = _told_apart(rows, table, key)
     return lookup(rows, table, key).select(*_columns_of(rows, table))

@@ -17,6 +17,7 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _IS_BLANK = r"btrim(text, ' \t\r') = ''"
+_IS_HEADER = "line <=> header_line AS is_header"
 
 
 class BrokenCsvError(ValueError):
@@ -37,14 +38,15 @@ def read_records(spark: SparkSession, path: str, file_count: int) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), place_in_dataset().alias("place"))
     bare_lines = _without_carriage_returns(lines).where(f"NOT {_IS_BLANK}")
     is_header = F.col("text") == bare_lines.first().text
-    headers, broken_lines = bare_lines.agg(F.count_if(is_header), F.count_if(_ends_inside(False))).first()
+    counts = F.count_if(is_header), F.count_if("opens")
+    headers, broken_lines = bare_lines.select("text", *_effect_on_quoting()).agg(*counts).first()
     if headers < file_count:
         raise BrokenCsvError(f"the parts of {path} do not all have the same header")
     if headers == file_count and not broken_lines:
         return bare_lines.where(~is_header)
     # Written down, since a second scan may cut the files into other blocks.
-    lines = materialize(lines.withColumns({"opens": _ends_inside(False), "stays": _ends_inside(True)}))
-    return _without_carriage_returns(_records(lines.select("*", "place.*")))
+    lines = materialize(lines.select("text", "place.*", *_effect_on_quoting()))
+    return _without_carriage_returns(_records(lines)).where(f"NOT {_IS_BLANK}")
 
 
 def split_fields(record: Column) -> Column:
@@ -59,37 +61,59 @@ def split_fields(record: Column) -> Column:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    # One row per block of a file, which bounds the broadcast.
-    lines = lines.join(F.broadcast(_block_starts(lines, in_block)), ["file", "block"])
-    numbered = (
-        _with_quoting(lines, in_block, is_inside=F.col("block_starts_inside"))
-        .where(f"is_inside OR NOT {_IS_BLANK}")
-        .withColumn("record", F.count_if(~F.col("is_inside")).over(in_block))
-        .where("block > 0 OR record > 1")
+    # One row per block bounds the broadcast.
+    placed = lines.join(F.broadcast(_blocks(lines)), ["file", "block"]).drop("file", "block")
+    in_block = Window.partitionBy("number").orderBy("line")
+    known = _with_quoting(placed, in_block, is_inside=F.col("starts_inside"))
+    known = materialize(
+        known.selectExpr("text", "number", "line", "is_inside", f"{_ends_inside('is_inside')} AS is_open", _IS_HEADER)
     )
-    is_open = F.expr("max_by(IF(is_inside, stays, opens), line) AS is_open")
-    pieces = materialize(numbered.groupBy("file", "block", "record").agg(*_joined_text(), is_open))
-
-    # Record 0 of a block continues the block before. Only such pieces, two a block at most, meet per file.
-    is_cut = F.expr("record = 0 OR is_open")
-    in_file = Window.partitionBy("file").orderBy("place")
-    cut = pieces.where(is_cut).withColumn("whole", F.count_if(F.col("record") > 0).over(in_file))
-    mended = cut.groupBy("file", "whole").agg(*_joined_text())
-    return pieces.where(~is_cut).select("text", "place").union(mended.select("text", "place"))
+    is_piece = F.expr("is_inside OR is_open")
+    records = known.where(~is_piece).unionByName(materialize(_mended(known.where(is_piece))))
+    return records.where("NOT is_header").selectExpr("text", "struct(number, line) AS place")
 
 
-def _block_starts(lines: DataFrame, in_block: WindowSpec) -> DataFrame:
-    ends = (F.expr(f"max_by(IF(if_{name}, stays, opens), line) AS {name}") for name in ("opens", "stays"))
-    either_way = _with_quoting(lines, in_block, if_opens=F.lit(False), if_stays=F.lit(True))
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block with its ``number`` in the dataset and whether it ``starts_inside`` quotes."""
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    either_way = _with_quoting(lines.where("opens OR NOT stays"), in_block, outside=F.lit(False), inside=F.lit(True))
+    effects = either_way.groupBy("file", "block").agg(
+        F.expr(f"max_by({_ends_inside('outside')}, line) AS opens"),
+        F.expr(f"max_by({_ends_inside('inside')}, line) AS stays"),
+    )
+    header_line = F.expr(f"min(line) FILTER (WHERE block = 0 AND NOT {_IS_BLANK}) AS header_line")
+    blocks = lines.groupBy("file", "block").agg(header_line).join(effects, ["file", "block"], "left")
+    # From here on, the windows see one row per block.
     in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _with_quoting(blocks.fillna({"opens": False, "stays": True}), in_file, starts_inside=F.lit(False))
     blocks = materialize(
-        _with_quoting(either_way.groupBy("file", "block").agg(*ends), in_file, block_starts_inside=F.lit(False))
+        blocks.withColumns(
+            {
+                "is_unclosed": F.lead("block").over(in_file).isNull() & F.expr(_ends_inside("starts_inside")),
+                "number": F.row_number().over(Window.orderBy("file", "block")),
+            }
+        )
     )
-    files = blocks.groupBy("file").agg(F.expr("max_by(IF(block_starts_inside, stays, opens), block) AS is_open"))
-    if unclosed := files.where("is_open").first():
+    if unclosed := blocks.where("is_unclosed").first():
         raise BrokenCsvError(f"{unclosed.file} ends inside a quoted field")
-    return blocks.select("file", "block", "block_starts_inside")
+    return blocks.select("file", "block", "number", "header_line", "starts_inside")
+
+
+def _mended(pieces: DataFrame) -> DataFrame:
+    """Join the lines of records within each block. What its two ends cut then meets in the null lane."""
+    within_blocks = _joined(pieces, "number")
+    is_cut = F.expr("is_inside OR is_open")
+    return _joined(within_blocks.withColumn("lane", F.when(~is_cut, F.col("number"))), "lane")
+
+
+def _joined(pieces: DataFrame, within: str) -> DataFrame:
+    """Join each piece that starts inside quotes to the one before it."""
+    record = F.count_if(~F.col("is_inside")).over(Window.partitionBy(within).orderBy("number", "line"))
+    runs = pieces.withColumn("record", record).groupBy(within, "record").agg(
+        F.expr("sort_array(collect_list(struct(number, line, text, is_inside, is_open, is_header))) AS run")
+    )
+    firsts = (f"run[0].{name} AS {name}" for name in ("number", "line", "is_inside", "is_header"))
+    return runs.selectExpr(r"array_join(run.text, '\n') AS text", *firsts, "element_at(run, -1).is_open AS is_open")
 
 
 def _with_quoting(rows: DataFrame, in_order: WindowSpec, **first_states: Column) -> DataFrame:
@@ -108,14 +132,16 @@ def _with_quoting(rows: DataFrame, in_order: WindowSpec, **first_states: Column)
     return counted.withColumn("_last_set", last_set).withColumns(states).drop("_flips", "_last_set")
 
 
-def _ends_inside(starts_inside: bool) -> Column:
-    line = F.concat(F.lit('"'), "text") if starts_inside else F.col("text")
-    return F.when(F.col("text").contains('"'), line.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside)
+def _effect_on_quoting() -> list[Column]:
+    has_quote = F.col("text").contains('"')
+    return [
+        (has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)).alias("stays"),
+    ]
 
 
-def _joined_text() -> list[Column]:
-    in_order = F.sort_array(F.collect_list(F.struct("place.block", "place.line", "text")))
-    return [F.array_join(in_order["text"], "\n").alias("text"), F.min("place").alias("place")]
+def _ends_inside(starts_inside: str) -> str:
+    return f"IF({starts_inside}, stays, opens)"
 
 
 def _without_carriage_returns(records: DataFrame) -> DataFrame:

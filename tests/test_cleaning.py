@@ -1,6 +1,7 @@
 """The cleaner on small CSV files. Their content, with all its flaws, is made up for the tests."""
 
 import logging
+from datetime import datetime
 
 import pytest
 
@@ -65,6 +66,13 @@ def test_complete_integer_columns_are_narrowed(clean):
     assert by_column(clean({"widths": as_csv(**ranges)}), "final_type") == {width: width for width in ranges}
 
 
+def test_a_cleaned_dataset_is_read_back_with_its_types(clean):
+    text = as_csv(count=[200], price=["1e3"], paid=["TRUE"], note=[" a "], sent_at=["2023-03-12 02:30:00"], gone=[""])
+    table = clean({"typed": text}).read("typed")
+    assert [kind for _, kind in table.dtypes] == ["smallint", "double", "boolean", "string", "timestamp_ntz"]
+    assert table.collect() == [(200, 1000.0, True, " a ", datetime(2023, 3, 12, 2, 30))]
+
+
 def test_text_with_two_to_nine_values_is_a_category(clean):
     columns = {f"of{count}": [f"kind {index % count}" for index in range(30)] for count in (1, 2, 9, 10)}
     types = by_column(clean({"kinds": as_csv(**columns)}), "final_type")

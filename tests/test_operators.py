@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from delaylens.operators.components import connected_components
 from delaylens.operators.distribution import Distribution
 from delaylens.operators.frames import literal_table, with_every_label, with_scalars
-from delaylens.operators.joins import fan_out, lookup
+from delaylens.operators.joins import HotKeys, fan_out, lookup
 from delaylens.operators.quantiles import exact_quantiles, histogram_quantiles
 from delaylens.operators.ranking import running_totals, top_rows, top_rows_per_group
 from tests.comparison import assert_same_rows
@@ -65,6 +65,19 @@ def test_fan_out_adds_no_row_for_slices_that_copies_leave_empty(cramped_spark):
     assert Counter(fan_out(parents, [copies], "key").collect()) == {(7, "same"): 500, (8, None): 1}
 
 
+def test_fan_out_does_not_copy_the_children_of_a_key_without_a_parent(cramped_spark, monkeypatch):
+    copied, copy = [], HotKeys.copy
+
+    def counting_copy(*arguments):
+        copied.append(copy(*arguments).count())
+        return copy(*arguments)
+
+    monkeypatch.setattr(HotKeys, "copy", counting_copy)
+    children = [cramped_spark.range(1_001).selectExpr("id div 1000 AS key", f"id AS {name}") for name in "ab"]
+    assert fan_out(cramped_spark.range(1, 2).toDF("key"), children, "key").collect() == [(1, 1_000, 1_000)]
+    assert max(copied) == 1_001
+
+
 @pytest.mark.parametrize("keys", [[], ["part"]], ids=["whole", "grouped"])
 def test_bracketed_quantiles_are_exact(cramped_spark, keys):
     rows = cramped_spark.range(70_001).selectExpr(

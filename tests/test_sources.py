@@ -124,9 +124,9 @@ def test_first_values_skip_gaps_and_follow_the_order_of_parts(spark, tmp_path):
 
 def test_tables_are_read_from_csv_under_a_configured_name(spark, tmp_path):
     header = "order_id,review_score,review_creation_date"
-    (tmp_path / "surveys.csv").write_text(f"{header}\n007,5.0,2023-01-01 00:00:00\nb,NA,x\n")
+    (tmp_path / "ratings.csv").write_text(f"{header}\n007,5.0,2023-01-01 00:00:00\nb,NA,x\n")
     session = spark.newSession()
-    session.conf.set(DATASET_NAME_SETTING + REVIEWS, "surveys")
+    session.conf.set(DATASET_NAME_SETTING + REVIEWS, "ratings")
     (reviews,) = read_tables(session, str(tmp_path), REVIEWS)
     assert_same_rows(reviews.collect(), [("007", 5, datetime(2023, 1, 1)), ("b", None, None)])
 
