@@ -1,5 +1,6 @@
 """CSV with a header, in the common dialect: quotes are doubled and may enclose line breaks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +81,9 @@ def read_csv_marked(spark: SparkSession, path: str, expected_header: Sequence[st
         raise BrokenCsvError(f"{path} is empty: it has no header line")
     if expected_header is not None and header != list(expected_header):
         raise BrokenCsvError(f"{path} has the header {header} instead of {list(expected_header)}")
+    line_end = _line_end(spark, parts[0].path)
     # In a file whose lines end in CRLF, Spark's reader would also turn each quoted CRLF into LF.
-    by_lines = needs_splitting(spark, [part.size for part in parts]) or _lines_end_in_crlf(spark, parts[0].path)
+    by_lines = line_end == b"\r\n" or (line_end == b"\n" and needs_splitting(spark, [part.size for part in parts]))
     return (_read_by_lines if by_lines else _read_by_files)(spark, path, header, len(parts))
 
 
@@ -112,6 +114,6 @@ def _read_by_lines(spark: SparkSession, path: str, header: Sequence[str], file_c
     return records.selectExpr(*cells, f"place AS {PLACE}", f"size(fields) > {len(header)} AS {OVERLONG}")
 
 
-def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
-    first_line, line_feed, _ = files.read_opening(spark, path, _HEADER_BYTES).partition(b"\n")
-    return bool(line_feed) and first_line.endswith(b"\r")
+def _line_end(spark: SparkSession, path: str) -> bytes | None:
+    found = re.search(rb"\r\n?|\n", files.read_opening(spark, path, _HEADER_BYTES))
+    return found[0] if found else None

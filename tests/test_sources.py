@@ -83,6 +83,10 @@ class TestLargeFiles:
         assert read.select(F.spark_partition_id()).distinct().count() > 5
         assert Counter(read.collect()) == {("1", "a, b", False): 500, ("2", None, False): 1, ("3", "too", True): 1}
 
+    def test_lines_that_end_in_a_bare_carriage_return_are_not_lost(self, splitting, tmp_path):
+        (tmp_path / "large.csv").write_bytes(b"id,note\r" + b"1,text\r" * 200)
+        assert read_csv_text(splitting, str(tmp_path / "large.csv")).collect() == [("1", "text")] * 200
+
     def test_a_quote_that_never_closes_is_an_error(self, splitting, tmp_path):
         (tmp_path / "large.csv").write_text('id,note\n1,"open\n' + "2,text\n" * 200)
         with pytest.raises(BrokenCsvError, match="inside a quoted field"):
