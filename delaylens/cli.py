@@ -72,6 +72,7 @@ def _parser() -> ArgumentParser:
 
     report = add("report", "run one report on a folder of tables", _report, "name", "tables", name=REPORTS)
     report.add_argument("--output", help="store the whole result in this folder; only its first rows are shown")
+    report.add_argument("--set", type=_parameter, action="append", default=[], help="a parameter, as NAME=VALUE")
     report.epilog = "\n\n".join(_listing(topic, {it.__name__: it for it in TOPICS[topic]}) for topic in TOPICS)
 
     stream = add("stream", "keep a table current as files land", _stream, "name", "landing", "output", name=STREAMS)
@@ -89,6 +90,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """Numbers and lists are read as JSON, and anything else as text."""
+    name, value = _setting(text)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _listing(title: str, entries: dict[str, object]) -> str:
     return "\n".join([f"{title}:", *(f"  {name:33}{entry.__doc__.splitlines()[0]}" for name, entry in entries.items())])
 
@@ -141,7 +151,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    result = REPORTS[args.name](spark, args.tables)
+    result = REPORTS[args.name](spark, args.tables, **dict(args.set))
     return write_table(result, args.output, args.name) if args.output else result
 
 

@@ -19,7 +19,9 @@ from delaylens.session import in_parallel
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/50,000 of the rows and joins unsalted.
 _MAX_HOT_KEYS = 50_000
-_MAX_SLICES = 20_000
+_MAX_SLICES = 100_000
+# Slices go to tasks by hash. Only many small ones even out.
+_SLICES_PER_TASK = 16
 _SAMPLED_ROWS_PER_TASK = 100
 
 
@@ -87,13 +89,13 @@ class HotKeys:
         key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
         budget = rows_per_task(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / budget)
-        slices = F.least(F.ceil(F.count("*") / (budget * fraction)), F.lit(_MAX_SLICES)).cast("int")
         hot = (
             rows.select(key.alias("_hot_key"))
             .sample(fraction, seed=0)
             .groupBy("_hot_key")
-            .agg(slices.alias("_slices"))
-            .where("_slices > 1")
+            .agg((F.count("*") / (budget * fraction)).alias("tasks"))
+            .where("tasks > 1")
+            .selectExpr("_hot_key", f"int(least(tasks * {_SLICES_PER_TASK}, {_MAX_SLICES})) AS _slices")
             .orderBy(F.desc("_slices"))
             .limit(_MAX_HOT_KEYS)
             .toArrow()

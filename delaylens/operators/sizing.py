@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.delaylens.rowsPerTask"
 
-_DEFAULT_ROWS_PER_TASK = 250_000
+_DEFAULT_ROWS_PER_TASK = 100_000
 _STORED_BYTES_PER_ROW = 64
+_TEXT_BYTES_PER_ROW = 256
 _LARGEST_WHOLE_FILE = 2**30
 
 
@@ -24,9 +25,9 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def needs_splitting(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
-    """Whether the largest of these files, read as a whole, would keep one task busy long after the others."""
+    """Whether the largest of these text files, read as a whole, would keep one task busy long after the others."""
     tolerated = min(2 * sum(file_sizes) / spark.sparkContext.defaultParallelism, _LARGEST_WHOLE_FILE)
-    return max(file_sizes) > max(tolerated, rows_per_task(spark) * _STORED_BYTES_PER_ROW)
+    return max(file_sizes) > max(tolerated, rows_per_task(spark) * _TEXT_BYTES_PER_ROW)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -20,6 +20,7 @@ from delaylens.session import in_parallel
 from delaylens.sources import files
 from delaylens.sources.csv_files import dataset_parts, find_datasets
 from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
+from delaylens.sources.scratch import short_lived_scratch
 from delaylens.sources.tables import MissingColumnError, cleaned_path, dataset_name, read_stored, stored_path
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,8 @@ class AnalysisRun:
         finished = {}
 
         def complete(stage: Stage) -> None:
-            finished[stage.name] = self._attempt(stage)
+            with short_lived_scratch(self.spark):
+                finished[stage.name] = self._attempt(stage)
 
         for step in self.plan():
             finished |= {it.name: earlier[it.name] for it in step if it.name in earlier and self._is_stored(it)}

@@ -26,7 +26,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Let the scratch data that this thread writes in the block end with the block, as endless jobs need."""
+    """Let the scratch data that is written within the block end with the block, as long jobs need."""
     with files.passing_folder(spark, _application_folder(spark)) as folder:
         token = _short_lived_folder.set(folder)
         try:

@@ -46,6 +46,11 @@ def test_a_report_is_shown_and_stored(run, spark, sparse_folder, tmp_path):
     assert read_stored(spark, str(tmp_path), "seller_risk_buckets").count() == 3
 
 
+def test_a_report_takes_its_parameters(run, spark, sparse_folder, tmp_path):
+    run("report", "seller_late_threshold", sparse_folder, "--set", "thresholds=[5, 50]", "--output", tmp_path)
+    assert [row.threshold for row in read_stored(spark, str(tmp_path), "seller_late_threshold").collect()] == [5, 50]
+
+
 def test_upkeep_commands_say_what_they_changed(run, sparse_folder, tmp_path):
     merged = run("merge-orders", sparse_folder, sparse_folder, tmp_path / "facts")
     assert json.loads(merged) == {"changed_orders": 0}
