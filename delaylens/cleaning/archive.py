@@ -1,7 +1,7 @@
 """Cleaning every CSV dataset in a folder."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD, check_thresh
 from delaylens.operators.frames import literal_table
 from delaylens.session import in_parallel
 from delaylens.sources.csv_files import find_datasets, first_values, read_csv, read_csv_marked
+from delaylens.sources.schemas import KEY_COLUMNS
 from delaylens.sources.tables import cleaned_path
 
 log = logging.getLogger(__name__)
@@ -74,6 +75,7 @@ def clean_archive(
     high: float = HIGH_THRESHOLD,
     low: float = LOW_THRESHOLD,
     guess_times: bool = False,
+    verbatim: Collection[str] = KEY_COLUMNS,
 ) -> ArchiveReport:
     """Write each ``<name>.csv`` as ``<name>_cleaned.csv``: see ``clean_dataset``.
 
@@ -88,7 +90,7 @@ def clean_archive(
             text = read_csv_marked(spark, datasets[name])
             examples = first_values(text, datasets[name], text_time_columns(text)) if guess_times else {}
             notations = {column: guess_notation(example) for column, example in examples.items()}
-            report = clean_dataset(text, cleaned_path(cleaned_folder, name), high, low, notations)
+            report = clean_dataset(text, cleaned_path(cleaned_folder, name), high, low, notations, verbatim)
         except Exception as error:
             log.error("%s could not be cleaned: %s", name, error)
             return f"{type(error).__name__}: {error}"

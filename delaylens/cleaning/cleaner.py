@@ -1,7 +1,7 @@
 """Cleaning one dataset in two passes: the first profiles it, the second writes it and counts what it wrote."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row
@@ -65,17 +65,20 @@ def clean_dataset(
     high: float = rules.HIGH_THRESHOLD,
     low: float = rules.LOW_THRESHOLD,
     notations: Mapping[str, Notation] | None = None,
+    verbatim: Collection[str] = (),
 ) -> DatasetReport:
     """Type the text columns, drop what is too incomplete and write the rest as CSV, replacing older output.
 
     Columns missing in a share of at least ``high`` go, and so do rows that miss a value in any column
     missing in less than ``low``. Shares count unreadable times as missing, and are taken before any
     removal. Repeated rows stay. Nothing is written for a dataset that turns out to be broken.
+
+    Columns named in ``verbatim`` stay text, even if all their values look like numbers.
     """
     rules.check_thresholds(high, low)
     values = missing_to_null(text.drop(PLACE))
     times = {name: (notations or {}).get(name, STANDARD) for name in profile.text_time_columns(text)}
-    columns = _profile(values, times, high, low)
+    columns = _profile(values, times, verbatim, high, low)
     if columns[0].overlong_rows:
         raise BrokenCsvError(f"{columns[0].overlong_rows} row(s) have more fields than the header")
     kept = [column for column in columns if column.action != rules.DROPPED]
@@ -110,7 +113,9 @@ def log_report(dataset: str, report: DatasetReport) -> None:
     )
 
 
-def _profile(values: DataFrame, times: Mapping[str, Notation], high: float, low: float) -> list[Row]:
+def _profile(
+    values: DataFrame, times: Mapping[str, Notation], verbatim: Collection[str], high: float, low: float
+) -> list[Row]:
     """The decisions, one row per column."""
     statistics = {
         name: {
@@ -121,7 +126,9 @@ def _profile(values: DataFrame, times: Mapping[str, Notation], high: float, low:
         }
         for name, examples in profile.example_values(values.drop(OVERLONG)).items()
     }
-    described = profile.profile_columns(values, statistics).withColumn("inferred_type", rules.inferred_type())
+    stays_text = F.col("column_name").isin(list(verbatim)) & (F.col("present") > 0)
+    inferred_type = F.when(stays_text, "text").otherwise(rules.inferred_type())
+    described = profile.profile_columns(values, statistics).withColumn("inferred_type", inferred_type)
     # A name such as "update_count" only looks like that of a time: numbers and flags that hold none stay.
     holds_times = F.expr("inferred_type = 'text' OR usable > 0 OR present = 0")
     is_time = F.col("column_name").isin(list(times)) & holds_times

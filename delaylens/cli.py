@@ -18,7 +18,7 @@ from delaylens.plans.order_merge import CurrentOrderFacts
 from delaylens.plans.seller_refresh import CurrentSellers
 from delaylens.session import build_session
 from delaylens.sources.schemas import ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
-from delaylens.sources.tables import export_as_csv, read_tables, write_table
+from delaylens.sources.tables import MissingColumnError, export_as_csv, read_tables, write_table
 from delaylens.streaming.feeds import FEED_FORMATS
 from delaylens.streaming.jobs import STREAMS, run_stream
 
@@ -31,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("delaylens").setLevel(logging.INFO if args.verbose else logging.WARNING)
-    result = args.command(build_session(dict(args.conf)), args)
+    try:
+        result = args.command(build_session(dict(args.conf)), args)
+    except (FileNotFoundError, MissingColumnError) as error:
+        raise SystemExit(f"delaylens: {error}") from error
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)
     elif result:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ _RAW_RECORD = "_malformed_record"
 _HEADER_BYTES = 2**14
 
 
+class _Layout(NamedTuple):
+    header: list[str]
+    file_count: int
+    by_lines: bool
+
+
 def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
     """Paths by dataset name: each ``<name>.csv`` in the folder, be it a file or a folder of parts."""
     datasets = {
@@ -60,9 +67,15 @@ def write_csv(table: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a declared schema. Markers become null; a header, row or value that does not fit fails the read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = read_csv_marked(spark, path, declared.names).drop(PLACE)
-    sound = rows.where(F.assert_true(~F.col(OVERLONG), f"a row of {path} has more fields than the header").isNull())
-    return missing_to_null(sound).select(*(named(field.name).cast(field.dataType) for field in declared))
+    layout = _layout(spark, path)
+    if layout.header != declared.names:
+        raise BrokenCsvError(f"{path} has the header {layout.header} instead of {declared.names}")
+    if layout.by_lines:
+        fits = F.assert_true(~F.col(OVERLONG), f"a row of {path} has more fields than the header").isNull()
+        text = _read_by_lines(spark, path, layout).where(fits)
+    else:
+        text = spark.read.csv(path, _text_schema(layout.header), **READ_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    return missing_to_null(text).select(*(named(field.name).cast(field.dataType) for field in declared))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -70,21 +83,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_marked(spark, path).drop(OVERLONG, PLACE)
 
 
-def read_csv_marked(spark: SparkSession, path: str, expected_header: Sequence[str] | None = None) -> DataFrame:
+def read_csv_marked(spark: SparkSession, path: str) -> DataFrame:
     """``read_csv_text`` with each row's ``PLACE``, and ``OVERLONG`` for rows with more fields than the header.
 
     ``OVERLONG`` is reliable only in queries that read all columns, as Spark parses no more than it must.
     """
-    parts = dataset_parts(spark, path)
-    header = spark.read.csv(parts[0].path, **READ_OPTIONS).columns if parts else []
-    if not header:
-        raise BrokenCsvError(f"{path} is empty: it has no header line")
-    if expected_header is not None and header != list(expected_header):
-        raise BrokenCsvError(f"{path} has the header {header} instead of {list(expected_header)}")
-    line_end = _line_end(spark, parts[0].path)
-    # In a file whose lines end in CRLF, Spark's reader would also turn each quoted CRLF into LF.
-    by_lines = line_end == b"\r\n" or (line_end == b"\n" and needs_splitting(spark, [part.size for part in parts]))
-    return (_read_by_lines if by_lines else _read_by_files)(spark, path, header, len(parts))
+    layout = _layout(spark, path)
+    return _read_by_lines(spark, path, layout) if layout.by_lines else _read_by_files(spark, path, layout)
 
 
 def first_values(marked: DataFrame, path: str, columns: Sequence[str]) -> dict[str, str]:
@@ -100,20 +105,31 @@ def first_values(marked: DataFrame, path: str, columns: Sequence[str]) -> dict[s
     return found
 
 
-def _read_by_files(spark: SparkSession, path: str, header: Sequence[str], file_count: int) -> DataFrame:
+def _layout(spark: SparkSession, path: str) -> _Layout:
+    parts = dataset_parts(spark, path)
+    header = spark.read.csv(parts[0].path, **READ_OPTIONS).columns if parts else []
+    if not header:
+        raise BrokenCsvError(f"{path} is empty: it has no header line")
+    found = re.search(rb"\r\n?|\n", files.read_opening(spark, parts[0].path, _HEADER_BYTES))
+    line_end = found[0] if found else None
+    # In a file whose lines end in CRLF, Spark's reader would also turn each quoted CRLF into LF.
+    by_lines = line_end == b"\r\n" or (line_end == b"\n" and needs_splitting(spark, [part.size for part in parts]))
+    return _Layout(header, len(parts), by_lines)
+
+
+def _read_by_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
     # Several parts must agree on the header. That of a single file may repeat or omit names.
-    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord=_RAW_RECORD, enforceSchema=file_count == 1)
-    rows = reader.schema(", ".join(f"{quoted(name)} string" for name in [*header, _RAW_RECORD])).csv(path)
-    overlong = F.coalesce(F.array_size(split_fields(F.col(_RAW_RECORD))) > len(header), F.lit(False))
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema=layout.file_count == 1)
+    rows = reader.csv(path, _text_schema([*layout.header, _RAW_RECORD]), columnNameOfCorruptRecord=_RAW_RECORD)
+    overlong = F.coalesce(F.array_size(split_fields(F.col(_RAW_RECORD))) > len(layout.header), F.lit(False))
     return rows.withColumns({PLACE: place_in_dataset(), OVERLONG: overlong}).drop(_RAW_RECORD)
 
 
-def _read_by_lines(spark: SparkSession, path: str, header: Sequence[str], file_count: int) -> DataFrame:
-    records = read_records(spark, path, file_count).select(split_fields(F.col("text")).alias("fields"), "place")
-    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(header))
-    return records.selectExpr(*cells, f"place AS {PLACE}", f"size(fields) > {len(header)} AS {OVERLONG}")
+def _read_by_lines(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
+    records = read_records(spark, path, layout.file_count).withColumn("fields", split_fields(F.col("text")))
+    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(layout.header))
+    return records.selectExpr(*cells, f"place AS {PLACE}", f"size(fields) > {len(layout.header)} AS {OVERLONG}")
 
 
-def _line_end(spark: SparkSession, path: str) -> bytes | None:
-    found = re.search(rb"\r\n?|\n", files.read_opening(spark, path, _HEADER_BYTES))
-    return found[0] if found else None
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)

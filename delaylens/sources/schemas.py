@@ -18,6 +18,11 @@ SHIPPED = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
 
+# Rows are matched and grouped by these. Read as numbers, "007" would equal "7" and long ids would lose digits.
+KEY_COLUMNS = (
+    "order_id", "customer_id", "customer_unique_id", "product_id", "seller_id", "review_id", "product_category_name",
+)
+
 # Scores run from 1 to 5. A review with this score or less is a bad one.
 BAD_SCORE = 2
 

@@ -10,7 +10,10 @@ from delaylens.cleaning.notations import STANDARD, guess_notation
 from delaylens.cleaning.tables import clean_reviews
 from delaylens.definitions import definition
 from delaylens.operators.frames import literal_table
+from delaylens.orders.facts import order_facts
 from delaylens.sources.csv_files import read_csv_text
+from delaylens.sources.schemas import APPROVED, DELIVERED, ITEMS, ORDERS, PROMISED, PURCHASED
+from delaylens.sources.tables import read_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.marketplace import write_archive
 
@@ -58,6 +61,11 @@ def test_one_misfit_far_down_decides_the_type(clean):
     assert by_column(report, "inferred_type") == {"a": "text", "b": "float", "c": "boolean"}
 
 
+def test_ids_that_look_like_numbers_stay_as_they_are(clean, written):
+    clean({"ids": as_csv(order_id=["007", "7"], seller_id=["1" * 32, "1e5"], quantity=["007", "7"])})
+    assert_same_rows(written("ids").collect(), [("007", "1" * 32, "7"), ("7", "1e5", "7")])
+
+
 def test_complete_integer_columns_are_narrowed(clean):
     ranges = {
         "uint8": [0, 255], "uint16": [0, 256], "uint32": [0, 2**32 - 1], "int64": [0, 2**32],
@@ -150,6 +158,14 @@ def test_the_first_value_sets_the_notation_of_its_column(clean, written):
     )
 
 
+def test_orders_with_bare_dates_reach_the_facts_once_times_are_guessed(spark, clean, tmp_path):
+    days = {PURCHASED: [1, 5], APPROVED: [2, 6], DELIVERED: [10, 8], PROMISED: [8, 10]}
+    dates = {name: [f"2023-01-{day:02}" for day in pair] for name, pair in days.items()}
+    clean({ORDERS: as_csv(order_id="ab", **dates), ITEMS: as_csv(order_id="ab", seller_id="st")}, guess_times=True)
+    facts = order_facts(*read_tables(spark, str(tmp_path / "cleaned"), ORDERS, ITEMS))
+    assert_same_rows((row[-6:] for row in facts.collect()), [(1, 9, 7, 2, True, False), (1, 3, 5, -2, False, True)])
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [

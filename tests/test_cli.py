@@ -41,6 +41,11 @@ def test_cleaning_ends_with_an_error_once_the_sound_datasets_are_written(run, tm
     assert (tmp_path / "cleaned" / "sound_cleaned.csv" / "_SUCCESS").exists()
 
 
+def test_a_missing_input_ends_with_a_plain_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="no such table: .*order_facts_reviews_revenue"):
+        run("sellers", tmp_path)
+
+
 def test_a_report_is_shown_and_stored(run, spark, sparse_folder, tmp_path):
     assert "Low Risk" in run("report", "seller_risk_buckets", sparse_folder, "--output", tmp_path)
     assert read_stored(spark, str(tmp_path), "seller_risk_buckets").count() == 3

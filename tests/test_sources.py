@@ -35,6 +35,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     write_csv(literal_table(spark, enumerate(texts), "id int, text string"), str(tmp_path / "new" / "texts.csv"))
     read = read_csv(spark, str(tmp_path / "new" / "texts.csv"), "id int, text string")
     assert_same_rows(read.collect(), enumerate(texts))
+    assert read.count() == len(texts)
 
 
 def test_a_null_in_a_lone_column_stays_a_row(spark, tmp_path):
@@ -48,9 +49,10 @@ def test_a_declared_schema_must_fit_the_header(spark, tmp_path):
         read_csv(spark, str(tmp_path / "swapped.csv"), "a int, b int")
 
 
-def test_a_declared_schema_must_fit_every_row(spark, tmp_path):
-    (tmp_path / "ragged.csv").write_text("a,b\n1,2\n3,4,5\n")
-    with pytest.raises(Exception, match="more fields"):
+@pytest.mark.parametrize("line_end, error", [("\n", "MALFORMED_RECORD"), ("\r\n", "more fields")], ids=["LF", "CRLF"])
+def test_a_declared_schema_must_fit_every_row(spark, tmp_path, line_end, error):
+    (tmp_path / "ragged.csv").write_text("a,b\n1,2\n3,4,5\n", newline=line_end)
+    with pytest.raises(Exception, match=error):
         read_csv(spark, str(tmp_path / "ragged.csv"), "a int, b int").collect()
 
 
