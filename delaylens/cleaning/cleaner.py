@@ -103,6 +103,8 @@ def log_report(dataset: str, report: DatasetReport) -> None:
         log.info("%s: %s", dataset, column)
         if column.times_lost:
             log.warning("%s.%s: %d value(s) are not valid times", dataset, column.name, column.times_lost)
+        if column.times_lost > report.original_rows / 2:
+            log.warning("%s.%s is probably not written as %s; see guess_times", dataset, column.name, column.notation)
     log.info(
         "%s: %d of %d rows and %d of %d columns are left",
         dataset,

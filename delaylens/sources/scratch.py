@@ -20,7 +20,7 @@ _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", d
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. What is put there lasts as long as the application."""
+    """An unused path under ``spark.checkpoint.dir``. It lasts as long as the application, unless short-lived."""
     return files.child(_short_lived_folder.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 

@@ -31,7 +31,7 @@ def task_shares(rows) -> list[float]:
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("hot", [7, 999], ids=["listed", "unlisted"])
 def test_lookup_gives_the_rows_of_a_plain_join(cramped_spark, how, hot):
-    rows = skewed(cramped_spark, "line", hot)
+    rows = skewed(cramped_spark, "`line.number`", hot)
     table = literal_table(cramped_spark, ((key, str(key)) for key in [None, *range(40)]), "key int, name string")
     assert_same_rows(lookup(rows, table, "key", how).collect(), rows.join(table, "key", how).collect())
 

@@ -6,8 +6,11 @@ from datetime import date
 
 import pytest
 
-from delaylens.sources.schemas import EXPORTED_COLUMNS, REVIEWS
+from delaylens.sources.schemas import EXPORTED_COLUMNS, ORDERS, PAYMENTS, REVIEWS
+from delaylens.sources.tables import read_tables
+from delaylens.streaming.feeds import read_feed
 from delaylens.streaming.jobs import run_stream
+from delaylens.streaming.sales import LiveRevenueByDelay
 from tests.comparison import assert_same_rows
 from tests.marketplace import item, order, payment, review, update, write_marketplace, write_rows
 
@@ -120,6 +123,24 @@ def test_a_payment_that_is_delivered_again_counts_once(deliver, crash):
     )
 
 
+def test_a_running_stream_keeps_growing_state_on_disk_and_leaves_the_session_alone(spark, tmp_path):
+    (orders,) = read_tables(spark, write_marketplace(tmp_path / "tables", market_orders=[order("o")]), ORDERS)
+    landing, settings = tmp_path / "landing", spark.conf.getAll
+    landing.mkdir()
+    job = LiveRevenueByDelay(spark, str(tmp_path / "output"))
+    (query,) = job.start(read_feed(spark, str(landing), PAYMENTS), orders, every="200 milliseconds")
+    try:
+        for count in (1, 2):
+            write_rows(tmp_path / "export.parquet", PAYMENTS, [payment("o", float(value)) for value in range(count)])
+            (tmp_path / "export.parquet").rename(landing / f"{count}.parquet")
+            query.processAllAvailable()
+            assert job.read().first().payments == count
+        assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_a_stream_that_looks_rows_up_needs_their_tables(spark, tmp_path):
     with pytest.raises(ValueError, match="market_orders"):
         run_stream(spark, "revenue_by_delay", str(tmp_path), str(tmp_path / "output"))
