@@ -13,7 +13,7 @@ from delaylens.functions.names import named, quoted
 from delaylens.functions.times import TIME_FORMAT
 from delaylens.operators.sizing import needs_splitting
 from delaylens.sources import files
-from delaylens.sources.csv_records import BrokenCsvError, place_in_dataset, read_records, split_fields
+from delaylens.sources.csv_records import BrokenCsvError, place_in_dataset, read_records, split_fields, unquoted_sql
 
 CSV_SUFFIX = ".csv"
 OVERLONG, PLACE = "_has_surplus_fields", "_place_in_dataset"
@@ -127,7 +127,7 @@ def _read_by_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame
 
 def _read_by_lines(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
     records = read_records(spark, path, layout.file_count).withColumn("fields", split_fields(F.col("text")))
-    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(layout.header))
+    cells = (f"{unquoted_sql(f'get(fields, {index})')} AS {quoted(name)}" for index, name in enumerate(layout.header))
     return records.selectExpr(*cells, f"place AS {PLACE}", f"size(fields) > {len(layout.header)} AS {OVERLONG}")
 
 

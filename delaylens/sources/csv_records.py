@@ -50,14 +50,15 @@ def read_records(spark: SparkSession, path: str, file_count: int) -> DataFrame:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, unquoted. ``from_csv`` is slower, and takes U+FFFF for the end of a line."""
+    """The fields of a record, still quoted. ``from_csv`` is slower, and takes U+FFFF for the end of a line."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
-    def unquoted(field: Column) -> Column:
-        bare = F.replace(F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), bare).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+def unquoted_sql(field: str) -> str:
+    """SQL for the text of a field; null if there is none."""
+    bare = f"""replace(regexp_replace({field}, '^"({_INSIDE_QUOTES})"', '$1'), '""', '"')"""
+    return f"""nullif(IF(startswith({field}, '"'), {bare}, {field}), '')"""
 
 
 def _records(lines: DataFrame) -> DataFrame:
