@@ -13,6 +13,8 @@ from delaylens.sources.csv_files import CSV_SUFFIX, read_csv_text, write_csv
 from delaylens.sources.schemas import EXPORTED_COLUMNS
 
 PARQUET_SUFFIX = ".parquet"
+# In place of an input folder, "catalog:shop" names a database, and "catalog:" the session's own tables and views.
+CATALOG_PREFIX = "catalog:"
 # Followed by a table's name, this setting gives the name of its files where the export uses another.
 DATASET_NAME_SETTING = "spark.delaylens.dataset."
 
@@ -90,10 +92,13 @@ def export_as_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str
 
 
 def _read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``."""
+    """In a folder, the first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``."""
     name = dataset_name(spark, table)
     raw_csv = files.child(folder, name + CSV_SUFFIX)
-    if files.exists(spark, cleaned_path(folder, name)):
+    if str(folder).startswith(CATALOG_PREFIX):
+        database = folder.removeprefix(CATALOG_PREFIX)
+        rows = spark.table(f"{database}.{name}" if database else name)
+    elif files.exists(spark, cleaned_path(folder, name)):
         rows = read_csv_text(spark, _finished(spark, cleaned_path(folder, name)))
     elif files.exists(spark, stored_path(folder, name)):
         rows = spark.read.parquet(stored_path(folder, name))

@@ -143,6 +143,15 @@ def test_a_cleaned_table_goes_before_a_raw_one(spark, tmp_path):
     assert read_tables(spark, str(tmp_path), ORDERS)[0].first().order_id == "cleaned"
 
 
+def test_tables_are_read_from_the_catalog(spark):
+    session = spark.newSession()
+    orders = literal_table(session, [("o", "2023-01-01 00:00:00")], f"order_id string, {PURCHASED} string")
+    orders.createOrReplaceTempView(ORDERS)
+    orders.createOrReplaceGlobalTempView(ORDERS)
+    for place in ("catalog:", "catalog:global_temp"):
+        assert read_tables(session, place, ORDERS)[0].collect() == [("o", datetime(2023, 1, 1))]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=ORDERS):
         read_tables(spark, str(tmp_path), ORDERS)
