@@ -7,12 +7,10 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylens.cleaning.cleaner import DatasetReport, clean_dataset, log_report
-from delaylens.cleaning.notations import guess_notation
-from delaylens.cleaning.profile import text_time_columns
 from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD, check_thresholds
 from delaylens.operators.frames import literal_table
 from delaylens.session import in_parallel
-from delaylens.sources.csv_files import find_datasets, first_values, read_csv, read_csv_marked
+from delaylens.sources.csv_files import find_datasets, read_csv
 from delaylens.sources.schemas import KEY_COLUMNS
 from delaylens.sources.tables import cleaned_path
 
@@ -79,18 +77,15 @@ def clean_archive(
 ) -> ArchiveReport:
     """Write each ``<name>.csv`` as ``<name>_cleaned.csv``: see ``clean_dataset``.
 
-    A dataset that fails is logged and does not stop the others. Times must be written as
-    ``yyyy-MM-dd HH:mm:ss``, unless ``guess_times`` lets each column's first value set its notation.
+    A dataset that fails is logged and does not stop the others.
     """
     check_thresholds(high, low)
     datasets = find_datasets(spark, archive_folder)
 
     def attempt(name: str) -> DatasetReport | str:
+        output_path = cleaned_path(cleaned_folder, name)
         try:
-            text = read_csv_marked(spark, datasets[name])
-            examples = first_values(text, datasets[name], text_time_columns(text)) if guess_times else {}
-            notations = {column: guess_notation(example) for column, example in examples.items()}
-            report = clean_dataset(text, cleaned_path(cleaned_folder, name), high, low, notations, verbatim)
+            report = clean_dataset(spark, datasets[name], output_path, high, low, guess_times, verbatim)
         except Exception as error:
             log.error("%s could not be cleaned: %s", name, error)
             return f"{type(error).__name__}: {error}"

@@ -4,16 +4,16 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.cleaning import profile, rules
-from delaylens.cleaning.notations import STANDARD, Notation
+from delaylens.cleaning.notations import Notation, guess_notation
 from delaylens.functions.missing import missing_to_null
 from delaylens.functions.names import quoted
 from delaylens.operators.frames import evaluated_once
-from delaylens.sources.csv_files import OVERLONG, PLACE, write_csv
-from delaylens.sources.csv_records import BrokenCsvError
+from delaylens.sources.csv_files import OVERLONG, PLACE, first_values, read_csv_marked, write_csv
+from delaylens.sources.csv_records import MAY_BE_DAMAGED, BrokenCsvError, check_text
 
 log = logging.getLogger(__name__)
 
@@ -60,42 +60,36 @@ class DatasetReport:
 
 
 def clean_dataset(
-    text: DataFrame,
+    spark: SparkSession,
+    path: str,
     output_path: str,
     high: float = rules.HIGH_THRESHOLD,
     low: float = rules.LOW_THRESHOLD,
-    notations: Mapping[str, Notation] | None = None,
+    guess_times: bool = False,
     verbatim: Collection[str] = (),
 ) -> DatasetReport:
-    """Type the text columns, drop what is too incomplete and write the rest as CSV, replacing older output.
+    """Type a CSV dataset's columns, drop what is too incomplete and write the rest as CSV, replacing older output.
 
     Columns missing in a share of at least ``high`` go, and so do rows that miss a value in any column
     missing in less than ``low``. Shares count unreadable times as missing, and are taken before any
     removal. Repeated rows stay. Nothing is written for a dataset that turns out to be broken.
 
-    Columns named in ``verbatim`` stay text, even if all their values look like numbers.
+    Times must be written as ``yyyy-MM-dd HH:mm:ss``, unless ``guess_times`` lets each column's first value
+    set its notation. Columns named in ``verbatim`` stay text, even if all their values look like numbers.
     """
     rules.check_thresholds(high, low)
+    text = read_csv_marked(spark, path)
+    time_columns = profile.text_time_columns(text)
+    examples = first_values(text, path, time_columns) if guess_times else {}
+    times = {name: guess_notation(examples.get(name)) for name in time_columns}
     values = missing_to_null(text.drop(PLACE))
-    times = {name: (notations or {}).get(name, STANDARD) for name in profile.text_time_columns(text)}
+
     columns = _profile(values, times, verbatim, high, low)
+    if any(column.may_be_damaged for column in columns):
+        check_text(spark, path)
     if columns[0].overlong_rows:
         raise BrokenCsvError(f"{columns[0].overlong_rows} row(s) have more fields than the header")
-    kept = [column for column in columns if column.action != rules.DROPPED]
-    if not kept:
-        raise BrokenCsvError("no column has enough values to be kept")
-
-    seen, written = Observation(), Observation()
-    # The profile has shown that these columns have few values, which bounds the sets.
-    candidates = [column for column in columns if column.final_type == "text" and column.may_be_category]
-    typed = _observe(values.drop(OVERLONG), seen, "size(collect_set({0}))", candidates).selectExpr(
-        *(f"{_conversion(column, times)} AS {quoted(column.column_name)}" for column in kept)
-    )
-    required = [quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
-    cleaned = evaluated_once(typed).dropna(subset=required)
-    write_csv(_observe(cleaned, written, "count_if({0} IS NULL)", kept), output_path)
-    reports = (_column_report(column, times, seen.get, written.get) for column in columns)
-    return DatasetReport(columns[0].row_count, written.get["rows"], tuple(reports))
+    return _write(values.drop(OVERLONG), columns, times, output_path)
 
 
 def log_report(dataset: str, report: DatasetReport) -> None:
@@ -124,7 +118,8 @@ def _profile(
             **profile.type_evidence(examples),
             **profile.FEW_VALUES,
             "usable": f"count({times[name].parse_sql('{0}')})" if name in times else "count({0})",
-            "overlong_rows": f"count_if({OVERLONG})" if OVERLONG in values.columns else "0",
+            "may_be_damaged": f"bool_or({MAY_BE_DAMAGED})",
+            "overlong_rows": f"count_if({OVERLONG})",
         }
         for name, examples in profile.example_values(values.drop(OVERLONG)).items()
     }
@@ -141,6 +136,24 @@ def _profile(
     return decided.withColumn("action", rules.column_action("missing", "row_count", high, low)).collect()
 
 
+def _write(values: DataFrame, columns: list[Row], times: Mapping[str, Notation], output_path: str) -> DatasetReport:
+    kept = [column for column in columns if column.action != rules.DROPPED]
+    if not kept:
+        raise BrokenCsvError("no column has enough values to be kept")
+
+    seen, written = Observation(), Observation()
+    # The profile has shown that these columns have few values, which bounds the sets.
+    candidates = [column for column in columns if column.final_type == "text" and column.may_be_category]
+    typed = _observe(values, seen, "size(collect_set({0}))", candidates).selectExpr(
+        *(f"{_conversion(column, times)} AS {quoted(column.column_name)}" for column in kept)
+    )
+    required = [quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
+    cleaned = evaluated_once(typed).dropna(subset=required)
+    write_csv(_observe(cleaned, written, "count_if({0} IS NULL)", kept), output_path)
+    reports = (_column_report(column, times, seen.get, written.get) for column in columns)
+    return DatasetReport(columns[0].row_count, written.get["rows"], tuple(reports))
+
+
 def _conversion(column: Row, times: Mapping[str, Notation]) -> str:
     text = quoted(column.column_name)
     if column.final_type == TIMESTAMP:

@@ -19,6 +19,9 @@ _ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _IS_BLANK = r"btrim(text, ' \t\r') = ''"
 _IS_HEADER = "line <=> header_line AS is_header"
 
+# The traces that the damage which ``check_text`` looks for leaves in a value: a line break, or U+FFFD for a bad byte.
+MAY_BE_DAMAGED = r"contains({0}, '\n') OR contains({0}, '\uFFFD')"
+
 
 class BrokenCsvError(ValueError):
     """The dataset cannot be read as a table."""
@@ -33,20 +36,40 @@ def place_in_dataset() -> Column:
     )
 
 
+def check_text(spark: SparkSession, path: str) -> None:
+    """Raise if a file is not UTF-8 or ends inside a quoted field. Spark's reader lets both pass, and loses text."""
+    lines = _lines(spark, path)
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"'), F.lit("")))
+    signs = lines.select("place.file", (~F.is_valid_utf8("text")).alias("is_garbled"), (quotes % 2).alias("unpaired"))
+    suspect = (
+        signs.where("is_garbled OR unpaired = 1")
+        .groupBy("file")
+        .agg(F.max("is_garbled").alias("is_garbled"), (F.sum("unpaired") % 2).alias("unpaired"))
+        .where("is_garbled OR unpaired = 1")
+        .orderBy(F.desc("is_garbled"))
+        .first()
+    )
+    if suspect and suspect.is_garbled:
+        raise BrokenCsvError(f"{suspect.file} is not UTF-8 text")
+    if suspect:
+        # An unpaired quote may also be a harmless one within a field. Following the quoting tells, and raises if not.
+        _blocks(_stored(lines))
+
+
 def read_records(spark: SparkSession, path: str, file_count: int) -> DataFrame:
     """The ``text`` and ``place`` of every record but the headers. ``file_count`` leaves out empty files."""
-    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), place_in_dataset().alias("place"))
+    lines = _lines(spark, path)
     bare_lines = _without_carriage_returns(lines).where(f"NOT {_IS_BLANK}")
     is_header = F.col("text") == bare_lines.first().text
-    counts = F.count_if(is_header), F.count_if("opens")
-    headers, broken_lines = bare_lines.select("text", *_effect_on_quoting()).agg(*counts).first()
+    counts = F.count_if(is_header), F.count_if("opens"), F.count_if(~F.is_valid_utf8("text"))
+    headers, broken_lines, garbled_lines = bare_lines.select("text", *_effect_on_quoting()).agg(*counts).first()
+    if garbled_lines:
+        raise BrokenCsvError(f"{path} is not UTF-8 text")
     if headers < file_count:
         raise BrokenCsvError(f"the parts of {path} do not all have the same header")
     if headers == file_count and not broken_lines:
         return bare_lines.where(~is_header)
-    # Written down, since a second scan may cut the files into other blocks.
-    lines = materialize(lines.select("text", "place.*", *_effect_on_quoting()))
-    return _without_carriage_returns(_records(lines)).where(f"NOT {_IS_BLANK}")
+    return _without_carriage_returns(_records(_stored(lines))).where(f"NOT {_IS_BLANK}")
 
 
 def split_fields(record: Column) -> Column:
@@ -61,6 +84,15 @@ def unquoted_sql(field: str) -> str:
     return f"""nullif(IF(startswith({field}, '"'), {bare}, {field}), '')"""
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), place_in_dataset().alias("place"))
+
+
+def _stored(lines: DataFrame) -> DataFrame:
+    """Written down, since a second scan may cut the files into other blocks."""
+    return materialize(lines.select("text", "place.*", *_effect_on_quoting()))
+
+
 def _records(lines: DataFrame) -> DataFrame:
     # One row per block bounds the broadcast.
     placed = lines.join(F.broadcast(_blocks(lines)), ["file", "block"]).drop("file", "block")

@@ -140,6 +140,14 @@ def test_broken_datasets_do_not_stop_the_sound_ones(clean, tmp_path):
     assert sorted(path.name for path in (tmp_path / "cleaned").iterdir()) == ["bare_cleaned.csv", "sound_cleaned.csv"]
 
 
+def test_damage_that_would_lose_text_unnoticed_is_reported(clean, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "latin.csv").write_bytes("id,city\n1,são luz\n".encode("latin-1"))
+    report = clean({"unclosed": 'id,note\n1,"open\n2,x\n', "stray": 'id,note\n1,5" disk\n2,x\n'})
+    assert "not UTF-8" in report.failed["latin"] and "inside a quoted field" in report.failed["unclosed"]
+    assert report.cleaned["stray"].final_rows == 2
+
+
 def test_the_first_value_sets_the_notation_of_its_column(clean, written):
     text = as_csv(
         id=[1, 2, 3],
