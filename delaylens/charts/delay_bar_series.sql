@@ -9,6 +9,6 @@ WITH statuses AS (
     UNION ALL SELECT 'total_order_by_delay_bucket', delay_bucket, bucket_order, total_order FROM buckets
 )
 SELECT *,
-       CASE WHEN chart LIKE 'avg%' THEN printf('%.2f', value) END AS value_text,
+       CASE WHEN chart LIKE 'avg%' THEN round(value::DECIMAL(38, 6), 2)::VARCHAR END AS value_text,
        CASE WHEN chart LIKE 'avg%' THEN value + 0.02 * max(value) OVER (PARTITION BY chart) END AS text_height
 FROM bars

@@ -29,7 +29,8 @@ _SMALLEST_MARKER, _LARGEST_MARKER = 20, 200
 def with_bar_text(bars: DataFrame, *chart: str) -> DataFrame:
     """Add each bar's ``value`` as text and the height to print it at. The window sees the bars of one chart."""
     tallest = F.max("value").over(Window.partitionBy(*chart))
-    text = F.expr("format_number(value, '0.00')")
+    # Six decimals first, or the order in which doubles were added would decide which way a half cent goes.
+    text = F.expr("format_number(round(round(value, 6), 2), '0.00')")
     return bars.withColumns({"value_text": text, "text_height": F.col("value") + _TEXT_GAP * tallest})
 
 

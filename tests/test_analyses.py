@@ -5,8 +5,10 @@ import math
 import pytest
 
 from delaylens.charts.reports import delay_bar_series, top_revenue_categories, top_risky_sellers
+from delaylens.charts.series import with_bar_text
 from delaylens.delays.impact import delay_bucket_analysis, delay_impact
 from delaylens.delays.loyalty import repeat_purchase_after_delay
+from delaylens.operators.frames import literal_table
 from delaylens.orders.facts import order_facts, order_facts_checks, order_facts_reviews_revenue, order_products
 from delaylens.products.categories import category_analysis
 from delaylens.products.segments import product_analysis, product_segment_thresholds
@@ -173,6 +175,11 @@ def test_bars_carry_their_text_above_them(spark, shop):
     assert_same_rows(bars.collect(), expected)
 
 
+def test_a_half_cent_gets_one_text_whichever_side_the_sum_fell_on(spark):
+    bars = literal_table(spark, [(1572.3749999999998,), (1572.3750000000002,), (None,)], "value double")
+    assert [row.value_text for row in with_bar_text(bars).collect()] == ["1572.38", "1572.38", None]
+
+
 def test_the_trailing_window_holds_ninety_calendar_days(spark, tmp_path):
     orders = map(order, "abc", [1, 0, 0], ["2023-01-01 23:00:00", "2023-03-31 23:59:59", "2023-04-01 00:00:00"])
     folder = write_marketplace(tmp_path, market_orders=orders, order_items=map(item, "aabc"))
