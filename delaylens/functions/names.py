@@ -1,6 +1,6 @@
 """Column names as they come from files, where they may hold dots, spaces, quotes or backticks."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,12 @@ def text_literal(text: str) -> str:
 
 def named(name: str) -> Column:
     return F.col(quoted(name))
+
+
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that is not that of any column of the rows."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name

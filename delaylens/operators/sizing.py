@@ -1,13 +1,19 @@
-"""How much one task is asked to handle. The checks use Spark's size statistics and run no job."""
+"""How much one task is asked to handle. The checks use statistics and file footers, and run no job."""
 
 from collections.abc import Sequence
+from contextlib import closing
+from functools import lru_cache
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.delaylens.rowsPerTask"
 
 _DEFAULT_ROWS_PER_TASK = 100_000
-_STORED_BYTES_PER_ROW = 64
+# Looking for hot keys takes about as long as one task takes over this many times its rows.
+_TOLERATED_OVERLOAD = 2
+# More files than this are taken to hold many rows, so that the driver never opens many.
+_MOST_FOOTERS = 32
 _TEXT_BYTES_PER_ROW = 256
 _LARGEST_WHOLE_FILE = 2**30
 
@@ -18,10 +24,11 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is so small that no key can overload a task."""
+    """Whether each table that the rows are computed from is known to have too few rows to overload a task."""
+    spark = rows.sparkSession
+    limit = _TOLERATED_OVERLOAD * rows_per_task(spark)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(_size(inputs.apply(index)) for index in range(inputs.size()))
-    return input_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return all(_most_rows(spark, inputs.apply(index)) <= limit for index in range(inputs.size()))
 
 
 def needs_splitting(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
@@ -32,8 +39,40 @@ def needs_splitting(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _size(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def _most_rows(spark: SparkSession, table) -> float:
+    """A bound on the rows of a leaf of a plan. Stored bytes give none, as a million equal rows compress to little."""
+    kind = table.nodeName()
+    if kind == "LocalRelation":
+        return table.data().size()
+    if kind == "Range":
+        return int(str(table.numElements()))
+    if kind == "LogicalRelation" and (stored := table.relation()).toString() == "parquet":
+        paths = stored.inputFiles()
+        if len(paths) <= _MOST_FOOTERS:
+            return _parquet_rows(spark, tuple(paths), stored.sizeInBytes())
+    return inf
+
+
+@lru_cache(maxsize=1024)
+def _parquet_rows(spark: SparkSession, paths: tuple[str, ...], stored_bytes: int) -> int:
+    """The rows in these files. Their size is an argument so that a replaced file is counted anew."""
+    address, location, input_file, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    total = 0
+    for path in paths:
+        with closing(reader(input_file.fromPath(location(address(path)), settings), options)) as footer:
+            total += footer.getRecordCount()
+    return total

@@ -75,10 +75,14 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_opening(spark, path, stored_bytes(spark, path)).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -24,6 +24,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return files.child(_short_lived_folder.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def lasting_scratch_path(spark: SparkSession, purpose: str) -> str:
+    """As ``scratch_path``, but never short-lived."""
+    return files.child(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch data that is written within the block end with the block, as long jobs need."""
