@@ -37,9 +37,11 @@ def prose(seed: int, words: int = 120) -> str:
     common = "the of and to in is it on".split()
 
     def word() -> str:
-        return chance.choice(common) if chance.random() < 0.35 else "".join(chance.choices(syllables, k=chance.randint(1, 4)))
+        is_common = chance.random() < 0.35
+        return chance.choice(common) if is_common else "".join(chance.choices(syllables, k=chance.randint(1, 4)))
 
-    sentences = [" ".join(word() for _ in range(min(10, words - done))).capitalize() + "." for done in range(0, words, 10)]
+    lengths = [min(10, words - done) for done in range(0, words, 10)]
+    sentences = [" ".join(word() for _ in range(length)).capitalize() + "." for length in lengths]
     return "".join(sentence + chance.choice("  \n") for sentence in sentences).strip()
 
 
@@ -60,7 +62,7 @@ def stored_texts(folder: str) -> dict[int, str]:
 
 
 def write_corpus(folder: Path, rows: list[dict], labels: list[dict]) -> str:
-    fields = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    fields = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / "documents.parquet")
     label_fields = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
     pq.write_table(pa.Table.from_pylist(labels, pa.schema(label_fields)), folder / "labels.parquet")

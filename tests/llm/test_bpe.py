@@ -51,7 +51,8 @@ def test_trees_merge_the_leftmost_pair_of_lowest_rank(count):
     chance.shuffle(merges)
     words = [chance.choices(range(2), k=chance.choice([0, 1, 2, 3, 4, 7, 8, 9, 70])) for _ in range(count)]
     ids, lengths = merge_words(np.array(sum(words, [])), np.array(list(map(len, words))), MergeRules(merges))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [scan_and_merge(w, merges) for w in words]
+    merged = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert merged == [scan_and_merge(word, merges) for word in words]
 
 
 def test_ties_go_to_the_left():

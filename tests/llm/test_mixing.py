@@ -49,7 +49,8 @@ def test_the_draw_meets_the_targets_of_correlated_dimensions(spark):
 
 
 def test_others_make_up_for_an_exhausted_value_and_unnamed_ones_get_nothing(spark):
-    rows = [(1, "scarce", 10), (2, "b", 400), (2, "b", 400), (3, "c", 400), (4, "unnamed", 190), (5, "b", None), (None, "c", -3)]
+    rows = [(1, "scarce", 10), (2, "b", 400), (3, "c", 400), (4, "unnamed", 190)]
+    rows += [(2, "b", 400), (5, "b", None), (None, "c", -3)]
     plan = by_id(plan_mixture(literal_table(spark, rows, PROFILES), Mixture({"source": {"scarce": 5, "b": 3, "c": 2}})))
     rates = {1: 1, 2: 294 / 400, 3: 196 / 400, 4: 0, 5: 294 / 400, None: 196 / 400}
     assert {number: row.rate for number, row in plan.items()} == pytest.approx(rates)

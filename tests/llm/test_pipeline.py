@@ -18,7 +18,8 @@ NEAR = {300: CLEAN[60] + " More."}
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
     texts = CLEAN | JUNK | EXACT | NEAR
-    rows = [{"doc_id": n, "text": text, "source": "ab"[n % 2] if n % 5 else None, "lang": "en"} for n, text in texts.items()]
+    sources = ["a", "b", "a", "b", None]
+    rows = [{"doc_id": n, "text": text, "source": sources[n % 5], "lang": "en"} for n, text in texts.items()]
     labels = [{"doc_id": number, "quality": int(number not in JUNK)} for number in texts if number % 2 == 0]
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), [*rows, rows[2]], labels)
     empty = write_corpus(tmp_path_factory.mktemp("no_corpus"), [], [])

@@ -30,7 +30,8 @@ def nested_sample(hosts: int) -> list[tuple]:
         for path in range(chance.randint(1, 5)):
             path_mean = chance.gauss(host_mean, 0.1)
             for _ in range(chance.randint(1, 8)):
-                rows.append((len(rows), str(host) if host else None, str(path) if path else None, chance.gauss(path_mean, 0.15)))
+                site = (str(number) if number else None for number in (host, path))
+                rows.append((len(rows), *site, chance.gauss(path_mean, 0.15)))
     return rows
 
 
@@ -38,7 +39,7 @@ def test_held_out_documents_are_judged_right(spark, sample_folder):
     training = read_labels(spark, sample_folder).where("doc_id % 2 = 0")
     scores = by_id(score_quality(read_documents(spark, sample_folder), training))
     held_out = [row for row in pq.read_table(Path(sample_folder, "labels.parquet")).to_pylist() if row["doc_id"] % 2]
-    kept = {quality: [scores[row["doc_id"]].kept for row in held_out if row["quality"] == quality] for quality in (0, 1)}
+    kept = [[scores[row["doc_id"]].kept for row in held_out if row["quality"] == quality] for quality in (0, 1)]
     assert np.mean(kept[1]) >= 0.97 and np.mean(kept[0]) <= 0.15
 
 
@@ -66,7 +67,8 @@ def test_priors_equal_the_best_linear_prediction_from_all_other_rows(cramped_spa
 def test_the_site_decides_where_texts_look_alike_and_a_new_site_gets_the_corpus_prior(spark):
     rows = [(number, prose(0), f"host{number % 8}", "en") for number in range(160)] + [(999, prose(0), "new", "en")]
     labels = [(number, int(number % 8 > 1)) for number in range(120)]
-    scores = by_id(score_quality(literal_table(spark, rows, DOCUMENTS).coalesce(2), literal_table(spark, labels, LABELS)))
+    docs = literal_table(spark, rows, DOCUMENTS).coalesce(2)
+    scores = by_id(score_quality(docs, literal_table(spark, labels, LABELS)))
     assert [scores[number].kept for number in range(120, 160)] == [number % 8 > 1 for number in range(120, 160)]
     assert scores[999].path_prior == pytest.approx(0.75, abs=0.01)
 
@@ -75,8 +77,8 @@ def test_odd_rows_and_labels_have_defined_results(spark):
     # The junk is made up for the test.
     junk = [(100 + seed, prose(seed).upper().replace(" ", "!! "), "a", None) for seed in range(20)]
     good = [(seed, prose(seed, 60 + seed), None, "en") for seed in range(40)]
-    odd = [(200, None, "a", "en"), (201, " \n", None, None), (None, None, None, None), (202, prose(0, 40_000), "b", "en")]
-    labels = [*((row[0], 1) for row in good[5:]), *((row[0], 0) for row in junk[5:]), (0, None), (1, 0), (1, 1), (None, 1)]
+    odd = [(200, None, "a", "en"), (201, " \n", None, None), (None,) * 4, (202, prose(0, 40_000), "b", "en")]
+    labels = [(row[0], int(row in good)) for row in good[5:] + junk[5:]] + [(0, None), (1, 0), (1, 1), (None, 1)]
     docs = with_clashing_columns(literal_table(spark, [*good, good[0], *junk, *odd], DOCUMENTS).coalesce(2))
     kept = drop_low_quality(docs, literal_table(spark, labels, LABELS))
     assert kept.columns == docs.columns

@@ -77,7 +77,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 def test_the_job_measures_whole_texts_without_python(spark, sample_folder):
     shards = document_shards(spark, sample_folder)
     rows = by_id(shards)
-    expected = {n: (len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in stored_texts(sample_folder).items()}
+    texts = stored_texts(sample_folder)
+    expected = {number: (len(text.encode()) + 8, zlib.crc32(text.encode())) for number, text in texts.items()}
     assert {number: (row.size, row.text_crc32) for number, row in rows.items()} == expected
     assert all(row.grown_shard in (row.shard, 24) for row in rows.values())
     assert_gapless(list(rows.values()))

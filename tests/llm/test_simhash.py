@@ -54,7 +54,8 @@ def test_any_plan_connects_what_all_pairs_connect_even_through_crowded_buckets(s
     chance, values = random.Random(0), set()
     for size in [120, *[2, 3, 5, 9] * 12]:
         centre = chance.getrandbits(64)
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3))) for _ in range(size)}
+        for _ in range(size):
+            values.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3))))
     values = [value - 2**63 for value in values]
     table = literal_table(spark, [(value,) for value in values], "fingerprint long")
     plan = [Partition(tuple(bits), threshold) for bits, threshold in partitions]

@@ -16,7 +16,8 @@ def shingles(text: str) -> set:
 def compare(spark, pairs, sketcher=BottomK()):
     sketched = literal_table(spark, pairs, "a string, b string").select(*(sketcher.sketch(n).alias(n) for n in "ab"))
     a, b = F.col("a"), F.col("b")
-    return sketched.select(sketcher.resemblance(a, b), sketcher.containment(a, b), sketcher.distinct_shingles(a)).collect()
+    estimates = sketcher.resemblance(a, b), sketcher.containment(a, b), sketcher.distinct_shingles(a)
+    return sketched.select(*estimates).collect()
 
 
 def exactly(first: str, second: str) -> tuple[float, float, int]:
