@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylens.audits import integrity
 from delaylens.audits import orders as order_audits
 from delaylens.charts import reports as charts
-from delaylens.cleaning import column_reports, losses
+from delaylens.cleaning import column_reports, losses, rejects
 from delaylens.cleaning import tables as cleaned_tables
-from delaylens.delays import breakdowns, impact, loyalty
+from delaylens.delays import backlog, breakdowns, impact, loyalty
 from delaylens.models import complaints, delivery, low_reviews, seller_effects, seller_profiles
-from delaylens.orders import facts
-from delaylens.plans import previews
+from delaylens.orders import facts, history
+from delaylens.plans import comparison, csv_run, previews
 from delaylens.products import categories, segments
 from delaylens.sellers import handover, performance, product_mix, shared_orders, trends
 
@@ -29,6 +29,8 @@ TOPICS: dict[str, list[Report]] = {
         losses.cleaning_column_report,
         losses.cleaning_threshold_sweep,
         losses.cleaning_loss_by_status,
+        rejects.cleaning_rejects_job,
+        comparison.compare_analysis_runs,
         cleaned_tables.clean_orders,
         cleaned_tables.clean_reviews,
         cleaned_tables.csv_review_round_trip,
@@ -45,6 +47,7 @@ TOPICS: dict[str, list[Report]] = {
         facts.order_products_table,
         facts.order_facts_checks,
         facts.order_products_checks,
+        history.order_history_job,
     ],
     "Delays": [
         impact.delay_impact,
@@ -56,6 +59,7 @@ TOPICS: dict[str, list[Report]] = {
         breakdowns.delay_by_distance,
         breakdowns.promise_accuracy_by_route,
         breakdowns.delivery_stage_breakdown,
+        backlog.daily_order_backlog,
         loyalty.repeat_purchase_after_delay,
     ],
     "Sellers": [
@@ -111,6 +115,8 @@ TOPICS: dict[str, list[Report]] = {
         previews.seller_performance_job,
         previews.product_analysis_job,
         previews.chart_data_job,
+        previews.chart_axes,
+        csv_run.analysis_csv_job,
     ],
 }
 

@@ -4,6 +4,7 @@
   Grouped and stacked bars add ``series`` and ``series_ordinal``.
 - Scatter: ``label``, ``x``, ``size`` and ``marker_size``, with mean lines or a ``series`` to colour by.
 - Histogram: rows of three kinds, told apart by ``layer``: the bars, the density curve and the warning line.
+  The last also holds the ``lowest`` and ``highest`` value of any seller.
 """
 
 from collections.abc import Mapping, Sequence
@@ -114,5 +115,6 @@ def _distribution(sellers: DataFrame) -> DataFrame:
         "'bars' AS layer", "bin AS ordinal", "lower_edge", "upper_edge", "double(count) AS value"
     )
     curve = distribution.density().selectExpr("'curve' AS layer", "point AS ordinal", "x", "curve_height AS value")
-    line = literal_table(sellers.sparkSession, [("warning_line", WARNING_LINE)], "layer string, x double")
+    schema = "layer string, x double, lowest double, highest double"
+    line = literal_table(sellers.sparkSession, [("warning_line", WARNING_LINE, *distribution.extremes)], schema)
     return stack([bars, curve, line])

@@ -1,4 +1,4 @@
-"""Cleaning every CSV dataset in a folder."""
+"""Cleaning every CSV dataset in a folder, or a single one."""
 
 import logging
 from collections.abc import Collection, Mapping
@@ -6,13 +6,16 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylens.cleaning.cleaner import DatasetReport, clean_dataset, log_report
+from delaylens.cleaning.cleaner import TIMESTAMP, DatasetReport, clean_dataset, log_report
 from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD, check_thresholds
 from delaylens.operators.frames import literal_table
 from delaylens.session import in_parallel
-from delaylens.sources.csv_files import find_datasets, read_csv
+from delaylens.sources import files
+from delaylens.sources.csv_files import CSV_SUFFIX, find_datasets, read_csv
+from delaylens.sources.csv_records import BrokenCsvError
 from delaylens.sources.schemas import KEY_COLUMNS
-from delaylens.sources.tables import cleaned_path
+from delaylens.sources.scratch import short_lived_scratch
+from delaylens.sources.tables import cleaned_path, stored_path
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +56,14 @@ class ArchiveReport:
         rows = ((name, *astuple(column)) for name, report in self.cleaned.items() for column in report.columns)
         schema = (
             "dataset string, column_name string, inferred_type string, final_type string, notation string, "
-            "missing_before bigint, times_lost bigint, action string, missing_after bigint"
+            "missing_before bigint, times_lost bigint, action string, missing_after bigint, "
+            "earliest timestamp_ntz, latest timestamp_ntz"
         )
         return literal_table(self.spark, rows, schema)
 
     def time_columns(self) -> DataFrame:
         """The notation in which each time column was read, and how many of its values that kept and lost."""
-        times = self.columns().where("notation IS NOT NULL").join(self.summary(), "dataset")
+        times = self.columns().where(f"final_type = '{TIMESTAMP}'").join(self.summary(), "dataset")
         parsed = "original_rows - missing_before - times_lost AS parsed"
         return times.selectExpr(
             "dataset", "column_name", "notation", "missing_before", parsed, "times_lost", "action", "final_rows"
@@ -74,23 +78,23 @@ def clean_archive(
     low: float = LOW_THRESHOLD,
     guess_times: bool = False,
     verbatim: Collection[str] = KEY_COLUMNS,
+    order_by: str | None = None,
+    typed_folder: str | None = None,
 ) -> ArchiveReport:
-    """Write each ``<name>.csv`` as ``<name>_cleaned.csv``: see ``clean_dataset``.
+    """``clean_file`` for each ``<name>.csv`` in the folder. No dataset's failure stops the others.
 
-    A dataset that fails is logged and does not stop the others.
+    A dataset whose content is broken is reported as failed. Any other error may pass on another try, and is raised
+    once all datasets have had their turn.
     """
     check_thresholds(high, low)
     datasets = find_datasets(spark, archive_folder)
 
     def attempt(name: str) -> DatasetReport | str:
-        output_path = cleaned_path(cleaned_folder, name)
         try:
-            report = clean_dataset(spark, datasets[name], output_path, high, low, guess_times, verbatim)
-        except Exception as error:
-            log.error("%s could not be cleaned: %s", name, error)
+            options = guess_times, verbatim, order_by, typed_folder
+            return clean_file(spark, datasets[name], cleaned_folder, high, low, *options)
+        except BrokenCsvError as error:
             return f"{type(error).__name__}: {error}"
-        log_report(name, report)
-        return report
 
     outcomes = dict(zip(datasets, in_parallel(spark, attempt, datasets)))
     return ArchiveReport(
@@ -99,3 +103,33 @@ def clean_archive(
         cleaned={name: outcome for name, outcome in outcomes.items() if isinstance(outcome, DatasetReport)},
         failed={name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)},
     )
+
+
+def clean_file(
+    spark: SparkSession,
+    path: str,
+    cleaned_folder: str,
+    high: float = HIGH_THRESHOLD,
+    low: float = LOW_THRESHOLD,
+    guess_times: bool = False,
+    verbatim: Collection[str] = KEY_COLUMNS,
+    order_by: str | None = None,
+    typed_folder: str | None = None,
+) -> DatasetReport:
+    """Write one ``<name>.csv`` of any size as ``<name>_cleaned.csv``, and log its report: see ``clean_dataset``.
+
+    If that fails, whatever an earlier run wrote for the dataset is marked as withdrawn, and is read no more.
+    """
+    name = files.describe(spark, path).name.removesuffix(CSV_SUFFIX)
+    output_path, typed_path = cleaned_path(cleaned_folder, name), typed_folder and stored_path(typed_folder, name)
+    check_thresholds(high, low)
+    try:
+        with short_lived_scratch(spark):
+            report = clean_dataset(spark, path, output_path, high, low, guess_times, verbatim, order_by, typed_path)
+    except Exception as error:
+        log.error("%s could not be cleaned: %s", name, error)
+        for stale in filter(None, (output_path, typed_path)):
+            files.withdraw(spark, stale, f"{path} could not be cleaned: {error}")
+        raise
+    log_report(name, report)
+    return report

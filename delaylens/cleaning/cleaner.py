@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.cleaning import profile, rules
-from delaylens.cleaning.notations import Notation, guess_notation
+from delaylens.cleaning.notations import STANDARD, Notation, guess_notations
 from delaylens.functions.missing import missing_to_null
-from delaylens.functions.names import quoted
+from delaylens.functions.names import named, quoted
 from delaylens.operators.frames import evaluated_once
-from delaylens.sources.csv_files import OVERLONG, PLACE, first_values, read_csv_marked, write_csv
-from delaylens.sources.csv_records import MAY_BE_DAMAGED, BrokenCsvError, check_text
+from delaylens.sources.csv_files import OVERLONG, PLACE, read_csv_marked, write_csv
+from delaylens.sources.csv_records import BrokenCsvError
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,10 @@ _SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class ColumnReport:
-    """``missing_before`` counts empty cells and markers; ``times_lost`` the other values that did not parse."""
+    """``missing_before`` counts empty cells and markers; ``times_lost`` the other values that did not parse.
+
+    Where notations are guessed, ``earliest`` and ``latest`` show whether a guess is plausible.
+    """
 
     name: str
     inferred_type: str
@@ -41,6 +45,8 @@ class ColumnReport:
     times_lost: int
     action: str
     missing_after: int | None
+    earliest: datetime | None
+    latest: datetime | None
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,8 @@ def clean_dataset(
     low: float = rules.LOW_THRESHOLD,
     guess_times: bool = False,
     verbatim: Collection[str] = (),
+    order_by: str | None = None,
+    typed_path: str | None = None,
 ) -> DatasetReport:
     """Type a CSV dataset's columns, drop what is too incomplete and write the rest as CSV, replacing older output.
 
@@ -74,22 +82,23 @@ def clean_dataset(
     missing in less than ``low``. Shares count unreadable times as missing, and are taken before any
     removal. Repeated rows stay. Nothing is written for a dataset that turns out to be broken.
 
-    Times must be written as ``yyyy-MM-dd HH:mm:ss``, unless ``guess_times`` lets each column's first value
-    set its notation. Columns named in ``verbatim`` stay text, even if all their values look like numbers.
+    Times must be written as ``yyyy-MM-dd HH:mm:ss``, unless ``guess_times`` lets each column's first real time
+    set its notation. "First" goes by the column ``order_by`` where the dataset has it, and else by the files.
+    Columns named in ``verbatim`` stay text, even if all their values look like numbers.
+
+    With ``typed_path``, the same rows are also stored there as Parquet, which spares later readers the parsing.
     """
     rules.check_thresholds(high, low)
     text = read_csv_marked(spark, path)
-    time_columns = profile.text_time_columns(text)
-    examples = first_values(text, path, time_columns) if guess_times else {}
-    times = {name: guess_notation(examples.get(name)) for name in time_columns}
+    times = dict.fromkeys(profile.text_time_columns(text), STANDARD)
+    if guess_times:
+        times |= guess_notations(text, list(times), named(order_by if order_by in text.columns else PLACE))
     values = missing_to_null(text.drop(PLACE))
 
-    columns = _profile(values, times, verbatim, high, low)
-    if any(column.may_be_damaged for column in columns):
-        check_text(spark, path)
+    columns = _profile(values, times, guess_times, verbatim, high, low)
     if columns[0].overlong_rows:
         raise BrokenCsvError(f"{columns[0].overlong_rows} row(s) have more fields than the header")
-    return _write(values.drop(OVERLONG), columns, times, output_path)
+    return _write(values.drop(OVERLONG), columns, times, output_path, typed_path)
 
 
 def log_report(dataset: str, report: DatasetReport) -> None:
@@ -110,15 +119,18 @@ def log_report(dataset: str, report: DatasetReport) -> None:
 
 
 def _profile(
-    values: DataFrame, times: Mapping[str, Notation], verbatim: Collection[str], high: float, low: float
+    values: DataFrame, times: Mapping[str, Notation], guessed: bool, verbatim: Collection[str], high: float, low: float
 ) -> list[Row]:
     """The decisions, one row per column."""
+    parsed = {name: notation.parse_sql("{0}") for name, notation in times.items()}
     statistics = {
         name: {
             **profile.type_evidence(examples),
             **profile.FEW_VALUES,
-            "usable": f"count({times[name].parse_sql('{0}')})" if name in times else "count({0})",
-            "may_be_damaged": f"bool_or({MAY_BE_DAMAGED})",
+            "usable": f"count({parsed.get(name, '{0}')})",
+            "is_guessed": str(guessed),
+            "earliest": f"min({parsed[name]})" if guessed and name in times else "CAST(NULL AS TIMESTAMP_NTZ)",
+            "latest": f"max({parsed[name]})" if guessed and name in times else "CAST(NULL AS TIMESTAMP_NTZ)",
             "overlong_rows": f"count_if({OVERLONG})",
         }
         for name, examples in profile.example_values(values.drop(OVERLONG)).items()
@@ -136,7 +148,9 @@ def _profile(
     return decided.withColumn("action", rules.column_action("missing", "row_count", high, low)).collect()
 
 
-def _write(values: DataFrame, columns: list[Row], times: Mapping[str, Notation], output_path: str) -> DatasetReport:
+def _write(
+    values: DataFrame, columns: list[Row], times: Mapping[str, Notation], output_path: str, typed_path: str | None
+) -> DatasetReport:
     kept = [column for column in columns if column.action != rules.DROPPED]
     if not kept:
         raise BrokenCsvError("no column has enough values to be kept")
@@ -148,8 +162,11 @@ def _write(values: DataFrame, columns: list[Row], times: Mapping[str, Notation],
         *(f"{_conversion(column, times)} AS {quoted(column.column_name)}" for column in kept)
     )
     required = [quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
-    cleaned = evaluated_once(typed).dropna(subset=required)
-    write_csv(_observe(cleaned, written, "count_if({0} IS NULL)", kept), output_path)
+    cleaned = _observe(evaluated_once(typed).dropna(subset=required), written, "count_if({0} IS NULL)", kept)
+    if typed_path:
+        cleaned.write.parquet(typed_path, mode="overwrite")
+        cleaned = values.sparkSession.read.schema(cleaned.schema).parquet(typed_path)
+    write_csv(cleaned, output_path)
     reports = (_column_report(column, times, seen.get, written.get) for column in columns)
     return DatasetReport(columns[0].row_count, written.get["rows"], tuple(reports))
 
@@ -169,13 +186,16 @@ def _observe(rows: DataFrame, observation: Observation, statistic: str, columns:
 
 def _column_report(column: Row, times: Mapping[str, Notation], value_counts: Mapping, nulls: Mapping) -> ColumnReport:
     is_category = profile.is_category(value_counts.get(str(column.ordinal), 0))
+    has_notation = column.final_type == TIMESTAMP and (column.usable or not column.is_guessed)
     return ColumnReport(
         name=column.column_name,
         inferred_type=column.inferred_type,
         final_type=CATEGORY if is_category else column.final_type,
-        notation=times[column.column_name].pattern if column.final_type == TIMESTAMP else None,
+        notation=times[column.column_name].pattern if has_notation else None,
         missing_before=column.row_count - column.present,
         times_lost=column.missing - (column.row_count - column.present),
         action=column.action,
         missing_after=nulls.get(str(column.ordinal)),
+        earliest=column.earliest,
+        latest=column.latest,
     )

@@ -1,18 +1,28 @@
 """The ways in which exports of unknown origin write their times."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
 
-from delaylens.functions.names import text_literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from delaylens.functions.names import named, text_literal
 from delaylens.functions.times import TIME_FORMAT, parse_time_sql
 
-# Spark date patterns in order of preference: a date that reads both ways is taken month first.
+# Spark date patterns in order of preference: first the commonest whole notations, then every date with every clock.
+# A date that reads both ways is taken month first.
+_COMMONEST = (
+    TIME_FORMAT, "MM/dd/yyyy HH:mm", "dd/MM/yyyy HH:mm", "yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "M/d/yy H:mm",
+    "yyyy-MM-dd HH:mm:ss.SSS",
+)
 _DATES = (
     "yyyy-M-d", "yyyy/M/d", "yyyy.M.d", "yyyyMMdd",
     "M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy", "M.d.yyyy", "d.M.yyyy",
-    "d MMM yyyy", "d-MMM-yyyy", "MMM d, yyyy", "d MMMM yyyy", "MMMM d, yyyy",
+    "M/d/yy", "d/M/yy", "M-d-yy", "d-M-yy", "M.d.yy", "d.M.yy",
+    "d MMM yyyy", "d-MMM-yyyy", "d-MMM-yy", "MMM d, yyyy", "d MMMM yyyy", "MMMM d, yyyy",
 )
 _CLOCKS = (
     "", " H:mm", " H:mm:ss", " H:mm:ss.SSSSSSSSS", " H:mm:ssXXX", " H:mm:ss.SSSSSSSSSXXX", " h:mm a", " h:mm:ss a",
@@ -22,17 +32,19 @@ _CLOCKS = (
 # The text that each part of a pattern stands for, as expressions that Python and Java read alike.
 _SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
+    "yy": "[0-9]{2}",
     "MMMM": "[A-Za-z]{3,9}",
     "MMM": "[A-Za-z]{3}",
     "MM": "(?:0[1-9]|1[0-2])",
     "M": "(?:0?[1-9]|1[0-2])",
     "dd": "[0-3][0-9]",
     "d": "[0-3]?[0-9]",
-    "HH": "[0-2][0-9]",
-    "H": "[0-2]?[0-9]",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "H": "(?:[01]?[0-9]|2[0-3])",
     "h": "(?:0?[1-9]|1[0-2])",
     "mm": "[0-5][0-9]",
     "ss": "[0-5][0-9]",
+    "SSS": "[0-9]{3}",
     "SSSSSSSSS": "[0-9]{1,9}",
     "a": "[AaPp][Mm]",
     "XXX": "(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])",
@@ -40,6 +52,8 @@ _SHAPES = {
     ".": "[.]",
 }
 _PART = re.compile(r"'T'|(.)\1*")
+# Years of two digits run from 1969 to this one.
+_LAST_SHORT_YEAR = 2068
 
 
 @dataclass(frozen=True)
@@ -61,13 +75,38 @@ class Notation:
         zoned, pattern = (text, self.pattern) if has_offset else (f"concat({text}, ' Z')", f"{self.pattern} X")
         micros = f"unix_micros(try_to_timestamp({zoned}, {text_literal(pattern)}))"
         time = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {micros} * INTERVAL '0.000001' SECOND"
+        if "yyyy" not in self.pattern:
+            time = f"{time} - make_ym_interval(IF(year({time}) > {_LAST_SHORT_YEAR}, 100, 0))"
         return rf"CASE WHEN {text} RLIKE r'^{self.shape}\z' THEN {time} END"
 
 
-STANDARD = Notation(TIME_FORMAT)
-NOTATIONS = (STANDARD, *(Notation(date + clock) for date, clock in product(_DATES, _CLOCKS)))
+NOTATIONS = tuple(map(Notation, [*_COMMONEST, *(date + clock for date, clock in product(_DATES, _CLOCKS))]))
+STANDARD = NOTATIONS[0]
 
 
 def guess_notation(example: str | None) -> Notation:
     """The first notation that the example fits; the standard one if it fits none."""
     return next((notation for notation in NOTATIONS if re.fullmatch(notation.shape, example or "")), STANDARD)
+
+
+def guess_notations(rows: DataFrame, columns: Sequence[str], order: Column) -> dict[str, Notation]:
+    """The notation of each text column's first value that is a real time in any, going by ``order`` and then by text.
+
+    A column that holds no such value is left out.
+    """
+    if not columns:
+        return {}
+    values = rows.select(order.alias("place"), F.posexplode(F.array(*map(named, columns))).alias("column", "text"))
+    first = F.min(F.struct(F.col("place").isNull(), "place", "text"))["text"]
+    examples = values.where(_is_time_sql("text")).groupBy("column").agg(first).collect()
+    return {columns[index]: guess_notation(example) for index, example in examples}
+
+
+def _is_time_sql(text: str) -> str:
+    """SQL for whether the text is a real time in some notation. The shape of a clock is enough; a date is parsed."""
+    clock = "|".join(Notation(pattern).shape for pattern in _CLOCKS)
+
+    def has_date(date: Notation) -> str:
+        return date.parse_sql(rf"regexp_extract({text}, r'^({date.shape})(?:{clock})\z')") + " IS NOT NULL"
+
+    return " OR ".join([f"{parse_time_sql(text)} IS NOT NULL", *(has_date(Notation(date)) for date in _DATES)])

@@ -28,6 +28,14 @@ def lacks_required_value(actions: Mapping[str, str]) -> Column:
     return F.expr(" OR ".join(["false", *gaps]))
 
 
+def cleaned_rows(table: DataFrame, high: float = HIGH_THRESHOLD, low: float = LOW_THRESHOLD) -> DataFrame:
+    """The rows and columns that cleaning leaves of a table, with its times parsed."""
+    values = usable_values(table)
+    actions = column_actions(values, high, low)
+    kept = (named(name) for name, action in actions.items() if action != DROPPED)
+    return evaluated_once(values).where(~lacks_required_value(actions)).select(*kept)
+
+
 def clean_table(
     spark: SparkSession,
     folder: str,
@@ -40,13 +48,11 @@ def clean_table(
 
     The result keeps the table's shape: a column that the file lacks is there, but null throughout.
     """
-    values = usable_values(read_raw_tables(spark, folder, table)[table])
-    actions = column_actions(values, high, low)
-    kept = (named(name) for name, action in actions.items() if action != DROPPED)
-    cleaned = evaluated_once(values).where(~lacks_required_value(actions)).select(*kept)
+    given = read_raw_tables(spark, folder, table)[table]
+    cleaned = cleaned_rows(given, high, low)
     write_csv(cleaned, cleaned_path(cleaned_folder or scratch_path(spark, "cleaned"), dataset_name(spark, table)))
-    blanks = {name: F.lit(None).cast(kind) for name, kind in values.dtypes if actions[name] == DROPPED}
-    return cleaned.withColumns(blanks).select(*map(named, values.columns))
+    blanks = {name: F.lit(None).cast(kind) for name, kind in usable_values(given).dtypes if name not in cleaned.columns}
+    return cleaned.withColumns(blanks).select(*map(named, given.columns))
 
 
 def clean_orders(spark: SparkSession, folder: str, cleaned_folder: str | None = None) -> DataFrame:

@@ -5,20 +5,24 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylens.catalog import REPORTS, TOPICS
 from delaylens.charts.datasets import summarize_charts
-from delaylens.cleaning.archive import clean_archive
+from delaylens.cleaning.archive import clean_archive, clean_file
 from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD
+from delaylens.orders.history import orders_as_of
 from delaylens.plans import stages
+from delaylens.plans.comparison import compare_runs
 from delaylens.plans.full_run import AnalysisRun
 from delaylens.plans.order_merge import CurrentOrderFacts
 from delaylens.plans.seller_refresh import CurrentSellers
 from delaylens.session import build_session
+from delaylens.sources.csv_records import BrokenCsvError
 from delaylens.sources.schemas import ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
-from delaylens.sources.tables import MissingColumnError, export_as_csv, read_tables, write_table
+from delaylens.sources.tables import PARQUET, TABLE_FORMATS, MissingColumnError, export_as_csv, read_tables, write_table
 from delaylens.streaming.feeds import FEED_FORMATS
 from delaylens.streaming.jobs import STREAMS, run_stream
 
@@ -33,12 +37,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("delaylens").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         result = args.command(build_session(dict(args.conf)), args)
-    except (FileNotFoundError, MissingColumnError) as error:
+    except (BrokenCsvError, FileNotFoundError, MissingColumnError) as error:
         raise SystemExit(f"delaylens: {error}") from error
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)
     elif result:
-        print(json.dumps(result, indent=2))
+        print(json.dumps(result, indent=2, default=str))
 
 
 def _parser() -> ArgumentParser:
@@ -59,16 +63,27 @@ def _parser() -> ArgumentParser:
     run = add("run", "run everything from CSV exports to chart data", _run, "archive", "output")
     run.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     clean = add("clean", "clean every CSV dataset in a folder", _clean, "archive", "cleaned")
-    for options in (run, clean):
+    clean_one = add("clean-file", "clean one CSV file of any size", _clean_file, "file", "cleaned")
+    for options in (clean, clean_one):
+        options.add_argument("--order-by", help="the column that says which values are first, in place of file order")
+        options.add_argument("--typed", help="also store the cleaned rows as Parquet in this folder")
+    for options in (run, clean, clean_one):
         options.add_argument("--high", type=float, default=HIGH_THRESHOLD, help="missing share that drops a column")
         options.add_argument("--low", type=float, default=LOW_THRESHOLD, help="missing share below which rows go")
         options.add_argument("--guess-times", action="store_true", help="take time notations from the first values")
 
-    add("facts", "store the order and item fact tables", _facts, "cleaned", "analytics")
-    add("delays", "store the detail rows and the delay tables", _delays, "cleaned", "analytics")
-    add("sellers", "store the seller tables", _sellers, "analytics")
-    add("products", "store the product and category tables", _products, "cleaned", "analytics")
-    add("charts", "store the data of all fifteen charts", _charts, "analytics", "results")
+    for options in (
+        run,
+        add("facts", "store the order and item fact tables", _facts, "cleaned", "analytics"),
+        add("delays", "store the detail rows and the delay tables", _delays, "cleaned", "analytics"),
+        add("sellers", "store the seller tables", _sellers, "analytics"),
+        add("products", "store the product and category tables", _products, "cleaned", "analytics"),
+        add("charts", "store the data of all fifteen charts", _charts, "analytics", "results"),
+        add("compare", "store what changed between two analytics folders", _compare, "before", "after", "output"),
+    ):
+        options.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of the analysis tables")
+
+    add("orders-as-of", "store the orders as they stood at a time", _as_of, "history", "time", "output")
     add("export", "copy stored tables or chart data to CSV", _export, "stored", "csv")
     add("merge-orders", "merge a batch of the change feed into the order facts", _merge, "tables", "batch", "facts")
     add("refresh-sellers", "add a named load of new orders to the seller table", _refresh, "load", "tables", "sellers")
@@ -107,34 +122,53 @@ def _listing(title: str, entries: dict[str, object]) -> str:
 
 
 def _run(spark: SparkSession, args: Namespace) -> dict:
-    return AnalysisRun(spark, args.archive, args.output, args.high, args.low, args.guess_times).run(args.resume)
+    folders = args.archive, args.output
+    analysis = AnalysisRun(spark, *folders, args.high, args.low, args.guess_times, table_format=args.format)
+    return analysis.run(args.resume)
+
+
+def _cleaning_options(args: Namespace) -> dict:
+    names = "high", "low", "guess_times", "order_by"
+    return {name: getattr(args, name) for name in names} | {"typed_folder": args.typed}
+
+
+def _clean_file(spark: SparkSession, args: Namespace) -> dict:
+    return asdict(clean_file(spark, args.file, args.cleaned, **_cleaning_options(args)))
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
-    report = clean_archive(spark, args.archive, args.cleaned, args.high, args.low, args.guess_times)
+    report = clean_archive(spark, args.archive, args.cleaned, **_cleaning_options(args))
     report.summary().show(len(report.cleaned), truncate=False)
     if report.failed:
         raise SystemExit(f"not cleaned: {', '.join(report.failed)}")
 
 
 def _facts(spark: SparkSession, args: Namespace) -> stages.Checks:
-    return stages.build_facts(spark, args.cleaned, args.analytics)
+    return stages.build_facts(spark, args.cleaned, args.analytics, args.format)
 
 
 def _delays(spark: SparkSession, args: Namespace) -> stages.Checks:
-    return stages.measure_delay_impact(spark, args.cleaned, args.analytics)
+    return stages.measure_delay_impact(spark, args.cleaned, args.analytics, args.format)
 
 
 def _sellers(spark: SparkSession, args: Namespace) -> stages.Checks:
-    return stages.score_sellers(spark, args.analytics)
+    return stages.score_sellers(spark, args.analytics, args.format)
 
 
 def _products(spark: SparkSession, args: Namespace) -> stages.Checks:
-    return stages.analyse_products(spark, args.cleaned, args.analytics)
+    return stages.analyse_products(spark, args.cleaned, args.analytics, args.format)
 
 
 def _charts(spark: SparkSession, args: Namespace) -> DataFrame:
-    return summarize_charts(stages.write_chart_data(spark, args.analytics, args.results))
+    return summarize_charts(stages.write_chart_data(spark, args.analytics, args.results, args.format))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    return compare_runs(spark, args.before, args.after, args.output, args.format)
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    return write_table(orders_as_of(spark, args.history, args.time), args.output, ORDERS)
 
 
 def _export(spark: SparkSession, args: Namespace) -> list[str]:

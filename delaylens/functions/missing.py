@@ -24,7 +24,16 @@ def nan_to_null(table: DataFrame) -> DataFrame:
 
 def missing_to_null(table: DataFrame) -> DataFrame:
     """The table with null for markers and NaN in every column."""
-    return table.selectExpr(*(f"{_without_markers(field)} AS {quoted(field.name)}" for field in table.schema))
+    return table.selectExpr(*(f"{present_sql(field)} AS {quoted(field.name)}" for field in table.schema))
+
+
+def present_sql(field: StructField) -> str:
+    """SQL for the value of a column; null for a marker or NaN."""
+    if not isinstance(field.dataType, StringType):
+        return _without_nan(field)
+    text = quoted(field.name)
+    # The length test spares ids, times and comments the set lookup.
+    return f"CASE WHEN octet_length({text}) > {_LONGEST_MARKER} OR {text} NOT IN ({_MARKER_LIST}) THEN {text} END"
 
 
 def _is_floating(field: StructField) -> bool:
@@ -33,11 +42,3 @@ def _is_floating(field: StructField) -> bool:
 
 def _without_nan(field: StructField) -> str:
     return f"nanvl({quoted(field.name)}, NULL)" if _is_floating(field) else quoted(field.name)
-
-
-def _without_markers(field: StructField) -> str:
-    if not isinstance(field.dataType, StringType):
-        return _without_nan(field)
-    text = quoted(field.name)
-    # The length test spares ids, times and comments the set lookup.
-    return f"CASE WHEN octet_length({text}) > {_LONGEST_MARKER} OR {text} NOT IN ({_MARKER_LIST}) THEN {text} END"

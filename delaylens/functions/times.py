@@ -10,16 +10,18 @@ SECONDS_PER_DAY = 86_400
 # Name fragments that mark a column as holding times.
 TIME_NAME_HINTS = ("date", "timestamp", "_at")
 
-_TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_FRACTION = r"(?:\.\d+)?"
 
 
 def is_time_column(name: str) -> bool:
     return any(hint in name.lower() for hint in TIME_NAME_HINTS)
 
 
-def parse_time_sql(text: str) -> str:
+def parse_time_sql(text: str, allow_fraction: bool = False) -> str:
     """SQL for a real calendar time written exactly as ``TIME_FORMAT``; null for anything else."""
-    return f"CASE WHEN {text} RLIKE r'{_TIME_SHAPE}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    shape = _TIME_SHAPE + _FRACTION * allow_fraction
+    return rf"CASE WHEN {text} RLIKE r'{shape}\z' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -2,15 +2,15 @@
 
 Comments are cut into clauses. A complaint is a run of words that many clauses of bad reviews contain
 and that is much rarer in other reviews, which weeds out praise and small talk. Each clause is filed
-under the longest complaint in it.
+under the longest complaint in it, however long that is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import percent, sums
 from delaylens.functions.missing import missing_to_null
-from delaylens.operators.frames import with_scalars
+from delaylens.operators.frames import stack, with_scalars
 from delaylens.operators.joins import lookup
 from delaylens.orders.facts import DELAY, with_delay
 from delaylens.session import in_parallel
@@ -20,7 +20,8 @@ from delaylens.sources.tables import read_tables
 
 _CLAUSE_ENDS = r".,;:!?\r\n。、！？"
 _WORD_PARTS = r"\p{L}\p{M}\p{N}"
-_LONGEST_PHRASE = 8
+# All runs of up to this many words are counted. Longer complaints are put together from overlapping ones.
+_WINDOW_WORDS = 8
 # How many times as common a complaint is among the clauses of bad reviews as among those of the others.
 _MIN_CONTRAST = 2
 
@@ -67,20 +68,43 @@ def _clauses(comments: DataFrame) -> DataFrame:
 
 def _file_clauses(clause_counts: DataFrame, min_share: float) -> DataFrame:
     """The ``complaint`` of each clause that holds one, by the clause's hash."""
+    clauses = clause_counts.selectExpr("xxhash64(clause) AS clause", "split(clause, ' ') AS words", "bad", "other")
+    runs = "transform(sequence(1, size(words) - length + 1), start -> array_join(slice(words, start, length), ' '))"
     phrases = (
-        clause_counts.selectExpr("xxhash64(clause) AS clause", "split(clause, ' ') AS words", "bad", "other")
-        .withColumn("longest", F.least(F.size("words"), F.lit(_LONGEST_PHRASE)))
+        clauses.withColumn("longest", F.least(F.size("words"), F.lit(_WINDOW_WORDS)))
         .withColumn("length", F.expr("explode(sequence(least(2, longest), longest))"))
-        .withColumn("starts", F.expr("sequence(1, size(words) - length + 1)"))
-        .withColumn("runs", F.expr("transform(starts, start -> array_join(slice(words, start, length), ' '))"))
-        .selectExpr("clause", "bad", "other", "length", "explode(array_distinct(runs)) AS phrase")
+        .selectExpr("clause", "bad", "other", "length", f"explode_outer(array_distinct({runs})) AS phrase")
     )
     totals = clause_counts.selectExpr("sum(bad) AS all_bad", "greatest(sum(other), 1) AS all_other")
-    complaints = materialize(
-        with_scalars(phrases.groupBy("phrase").agg(*sums("bad", "other")), totals)
-        .where(f"bad >= greatest(2, {min_share} * all_bad)")
-        .where(f"try_divide(bad, all_bad) >= {_MIN_CONTRAST} * other / all_other")
-        .selectExpr("phrase", "bad AS support")
+
+    def recurring(candidates: DataFrame) -> DataFrame:
+        return materialize(
+            with_scalars(candidates.groupBy("phrase").agg(*sums("bad", "other")), totals)
+            .where(f"bad >= greatest(2, {min_share} * all_bad)")
+            .where(f"try_divide(bad, all_bad) >= {_MIN_CONTRAST} * other / all_other")
+            .selectExpr("phrase", "bad AS support")
+        )
+
+    complaints = recurring(phrases)
+    long_clauses = clauses.where(F.size("words") > _WINDOW_WORDS).withColumn("length", F.lit(_WINDOW_WORDS))
+    windows = long_clauses.selectExpr("clause", f"posexplode_outer({runs}) AS (skipped, phrase)")
+    longer = materialize(_chained(lookup(windows, complaints, "phrase", "semi"), long_clauses.drop("length")))
+
+    found = stack(
+        lookup(candidates.where("bad > 0"), frequent, "phrase", "inner")
+        for candidates, frequent in ((phrases, complaints), (longer, recurring(longer)))
     )
-    found = lookup(phrases.where("bad > 0"), complaints, "phrase", "inner")
     return found.groupBy("clause").agg(F.max(F.struct("length", "support", "phrase"))["phrase"].alias("complaint"))
+
+
+def _chained(windows: DataFrame, clauses: DataFrame) -> DataFrame:
+    """The phrases that go on, word by word, for as long as their latest window is one of ``windows``."""
+    chain = F.col("skipped") - F.row_number().over(Window.partitionBy("clause").orderBy("skipped"))
+    chains = (
+        windows.withColumn("chain", chain)
+        .groupBy("clause", "chain")
+        .agg(F.min("skipped").alias("skipped"), (F.count("*") + _WINDOW_WORDS - 1).cast("int").alias("length"))
+        .where(F.col("length") > _WINDOW_WORDS)
+    )
+    phrase = "array_join(slice(words, skipped + 1, length), ' ') AS phrase"
+    return chains.join(clauses, "clause").selectExpr("clause", "bad", "other", "length", phrase)

@@ -31,7 +31,8 @@ _LOG_DAYS = "ln(1 + greatest(delivery_days, 0))"
 # A group's record counts as if it also held this many average orders.
 _PRIOR_ORDERS = 5
 _RIDGE = 1e-3
-_LONGEST_FORECAST_DAYS = 365
+# The exponential of anything much larger is no finite double.
+_LARGEST_LOG_DAYS = 700
 
 
 def train(training: DataFrame, label: Column, estimator: Estimator, model_folder: str) -> None:
@@ -67,7 +68,7 @@ def score_lateness(purchases: DataFrame, model_folder: str) -> DataFrame:
 
 def score_delivery_days(purchases: DataFrame, model_folder: str) -> DataFrame:
     """Add ``predicted_days`` to rows of ``purchase_table``, by a stored delivery-time model."""
-    days = F.expr(f"least(greatest(expm1(prediction), 0), {_LONGEST_FORECAST_DAYS}) AS predicted_days")
+    days = F.expr(f"greatest(expm1(least(prediction, {_LARGEST_LOG_DAYS})), 0) AS predicted_days")
     return _apply(purchases, LinearRegressionModel, model_folder).select(*purchases.columns, days)
 
 

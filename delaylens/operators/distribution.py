@@ -25,6 +25,10 @@ class Distribution:
             F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")),
         ).first()
 
+    @property
+    def extremes(self) -> tuple[float | None, float | None]:
+        return self._lowest, self._highest
+
     def histogram(self) -> DataFrame:
         """Equal bins from the lowest to the highest value, empty ones included; no rows without values.
 

@@ -5,23 +5,30 @@ splits the right side of a left join. The joins here usually meet an aggregate o
 right, so they salt by themselves: a sample finds the hot keys, their rows are dealt into slices,
 and their partners are copied to every slice. The sample only steers where rows go; every row is
 joined. Without hot keys the plan is an ordinary join.
+
+Where several sides repeat a key, a few hundred rows of each make millions. No sample sees that, so such
+keys are counted, and each side is sliced along an axis of its own.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.names import named
+from delaylens.operators.frames import stack
 from delaylens.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
 from delaylens.session import in_parallel
+from delaylens.sources.scratch import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/50,000 of the rows and joins unsalted.
 _MAX_HOT_KEYS = 50_000
 _MAX_SLICES = 100_000
 # Slices go to tasks by hash. Only many small ones even out.
 _SLICES_PER_TASK = 16
+_CELLS_PER_TASK = 64
 _SAMPLED_ROWS_PER_TASK = 100
 
 
@@ -49,22 +56,28 @@ def lookup(
 def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str, unique_parents: bool = True) -> DataFrame:
     """Left-join each child table in turn, keeping every combination of their rows."""
     sides = [parents, *children]
-    repeating = range(1 if unique_parents else 0, len(sides))
-    found = in_parallel(parents.sparkSession, lambda index: HotKeys.of(sides[index], [key]), repeating)
-    hot_sides = {index: hot for index, hot in zip(repeating, found) if hot is not None}
-
-    for index, hot in hot_sides.items():
-        # A key without a parent gives no result, so copying its other children would be work for nothing.
-        wanted = hot.found_in(parents) if len(children) > 1 else hot
-        sides = [
-            hot.deal(side, f"_slice_{index}").withColumn(f"_met_{index}", F.lit(True))
-            if position == index
-            else wanted.copy(side, f"_slice_{index}")
-            for position, side in enumerate(sides)
-        ]
+    spark = parents.sparkSession
+    multiplies = len(children) > 1 or not unique_parents
+    found = HotKeys.of_product(sides, key) if multiplies else [None, HotKeys.of(children[0], [key])]
+    hot_sides = {index: hot for index, hot in enumerate(found) if hot is not None}
+    # A key without a parent gives no result, so copying its other children would be work for nothing.
+    wanted = {index: hot.found_in(parents) if len(children) > 1 else hot for index, hot in hot_sides.items()}
+
+    def sliced(position: int) -> DataFrame:
+        side = sides[position]
+        if hot := hot_sides.get(position):
+            deal = hot.deal_in_turn if multiplies else hot.deal
+            side = deal(side, f"_slice_{position}").withColumn(f"_met_{position}", F.lit(True))
+        for index in hot_sides.keys() - {position}:
+            side = wanted[index].copy(side, f"_slice_{index}")
+        return side
+
+    sides = in_parallel(spark, sliced, range(len(sides)))
     slices = [f"_slice_{index}" for index in hot_sides]
-    # A shuffled join needs this shuffle anyway. A broadcast one would multiply the rows where they lie.
-    joined = sides[0].repartition(key, *slices)
+    # A shuffled join needs this shuffle anyway. A broadcast one would multiply the rows where they lie. Without a
+    # number, adaptive execution would merge the partitions by their size before they multiply.
+    partitions = [int(spark.conf.get("spark.sql.shuffle.partitions"))] if slices else []
+    joined = sides[0].repartition(*partitions, key, *slices)
     for side in sides[1:]:
         joined = joined.join(side, [key, *slices], "left")
 
@@ -102,6 +115,34 @@ class HotKeys:
         )
         return cls(key, rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
+    @classmethod
+    def of_product(cls, sides: Sequence[DataFrame], key: str) -> "list[HotKeys | None]":
+        """For each side, the slices that cut the combinations of each key's rows into cells well below a task."""
+        spark, indexes = sides[0].sparkSession, range(len(sides))
+        counts = (
+            stack(sides[index].selectExpr(f"{key} AS _hot_key", f"{index} AS side") for index in indexes)
+            .groupBy("_hot_key")
+            .agg(*(F.expr(f"double(greatest(count_if(side = {index}), 1)) AS rows_{index}") for index in indexes))
+            .withColumn("combinations", F.expr(" * ".join(f"rows_{index}" for index in indexes)))
+        )
+        budget = rows_per_task(spark)
+        cells = f"least(combinations * {_CELLS_PER_TASK} / {budget}, combinations, {_MAX_SLICES})"
+        # The same power of each side's rows, so that their product is the number of cells.
+        slices = (f"int(round(pow(rows_{index}, log(combinations, {cells})))) AS slices_{index}" for index in indexes)
+        hot = (
+            counts.where(F.col("combinations") > budget)
+            .orderBy(F.desc("combinations"))
+            .limit(_MAX_HOT_KEYS)
+            .selectExpr("_hot_key", *slices)
+            .toArrow()
+        )
+
+        def of_side(index: int) -> "HotKeys | None":
+            sliced = hot.select([0, index + 1]).rename_columns(["_hot_key", "_slices"]).filter(pc.field("_slices") > 1)
+            return cls(F.col(key), spark.createDataFrame(sliced)) if sliced.num_rows else None
+
+        return list(map(of_side, indexes))
+
     def found_in(self, rows: DataFrame) -> "HotKeys":
         """Those of these keys that also occur in ``rows``."""
         found = rows.select(self.key.alias("_hot_key")).join(F.broadcast(self.slice_counts), "_hot_key").distinct()
@@ -118,6 +159,13 @@ class HotKeys:
         slice_number = F.when(F.col("_slices") > 1, F.pmod(salt, "_slices").cast("int")).otherwise(0)
         return self.with_slice_count(rows, null_is_a_key=True).withColumn(slice_column, slice_number).drop("_slices")
 
+    def deal_in_turn(self, rows: DataFrame, slice_column: str) -> DataFrame:
+        """As ``deal``, but evenly also for copies of one row. The hot rows are written down, so a retry deals alike."""
+        counted = self.with_slice_count(rows, null_is_a_key=True)
+        turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), "_slices").cast("int")
+        dealt = materialize(counted.where("_slices > 1").sortWithinPartitions(self.key).withColumn(slice_column, turn))
+        return counted.where("_slices = 1").withColumn(slice_column, F.lit(0)).unionByName(dealt).drop("_slices")
+
     def copy(self, rows: DataFrame, slice_column: str) -> DataFrame:
         """Put each row into every slice of its key."""
         every_slice = F.expr("explode(sequence(0, _slices - 1))")

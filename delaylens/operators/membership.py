@@ -4,6 +4,7 @@ The keys are folded into a Bloom filter of 64-bit words, which is broadcast. The
 words, so more keys make it let more strangers through, but never make it larger or lose a row.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,27 +18,28 @@ _WORDS = 2**22
 _BITS_PER_KEY = 4
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` occurs in ``keys``, and a few others."""
-    return _sift(rows, keys, key, "left_semi")
+def possibly_among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``keys``, and a few others."""
+    return _sift(rows, keys, on, "left_semi")
 
 
-def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``keys``. Only those that pass the filter are shuffled."""
-    suspects = rows if fits_broadcast(keys) else possibly_among(rows, keys, key)
-    return suspects.join(keys, key, "left_semi").select(*map(named, rows.columns))
+def among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``keys``. Only those that pass the filter are shuffled."""
+    suspects = rows if fits_broadcast(keys) else possibly_among(rows, keys, on)
+    return suspects.join(keys, on, "left_semi").select(*map(named, rows.columns))
 
 
-def not_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is null or not in ``keys``. Only those that pass the filter are shuffled."""
+def not_among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key is null or not in ``keys``. Only those that pass the filter are shuffled."""
     if fits_broadcast(keys):
-        return rows.join(keys, key, "left_anti").select(*map(named, rows.columns))
-    cleared = possibly_among(rows, keys, key).join(keys, key, "left_anti")
-    return _sift(rows, keys, key, "left_anti").unionByName(cleared)
+        return rows.join(keys, on, "left_anti").select(*map(named, rows.columns))
+    cleared = possibly_among(rows, keys, on).join(keys, on, "left_anti")
+    return _sift(rows, keys, on, "left_anti").unionByName(cleared)
 
 
-def _sift(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    hashed = F.xxhash64(named(key).cast(rows.schema[key].dataType))
+def _sift(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    names = [on] if isinstance(on, str) else on
+    hashed = F.xxhash64(*(named(name).cast(rows.schema[name].dataType) for name in names))
     word = F.pmod(F.shiftright(hashed, 32), F.lit(_WORDS))
     one = F.lit(1).cast("long")
     # A shift uses the lowest six bits of its distance.

@@ -1,6 +1,5 @@
 """How much one task is asked to handle. The checks use statistics and file footers, and run no job."""
 
-from collections.abc import Sequence
 from contextlib import closing
 from functools import lru_cache
 from math import inf
@@ -14,8 +13,6 @@ _DEFAULT_ROWS_PER_TASK = 100_000
 _TOLERATED_OVERLOAD = 2
 # More files than this are taken to hold many rows, so that the driver never opens many.
 _MOST_FOOTERS = 32
-_TEXT_BYTES_PER_ROW = 256
-_LARGEST_WHOLE_FILE = 2**30
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -31,12 +28,6 @@ def fits_one_task(rows: DataFrame) -> bool:
     return all(_most_rows(spark, inputs.apply(index)) <= limit for index in range(inputs.size()))
 
 
-def needs_splitting(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
-    """Whether the largest of these text files, read as a whole, would keep one task busy long after the others."""
-    tolerated = min(2 * sum(file_sizes) / spark.sparkContext.defaultParallelism, _LARGEST_WHOLE_FILE)
-    return max(file_sizes) > max(tolerated, rows_per_task(spark) * _TEXT_BYTES_PER_ROW)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

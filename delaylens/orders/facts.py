@@ -134,8 +134,8 @@ def order_facts_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_products_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, orders and products of the item table. Product attributes add no rows, so they are not joined."""
-    return check_order_products(*read_tables(spark, folder, ITEMS))
+    """Rows, orders and products of the item table. More rows than items mean that a product is listed twice."""
+    return check_order_products(order_products_table(spark, folder))
 
 
 def _rows_and_sellers() -> list[Column]:

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.operators.joins import lookup
-from delaylens.sources.scratch import materialize
-
 # A version is newer than another if it is greater in these columns, taken in turn.
 VERSION = ("exported_at", "change_id")
 
@@ -17,14 +14,8 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return newest.select("order_id", "newest.*")
 
 
-def superseding(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest update of each order, where it is newer than what is stored.
-
-    ``stored`` may repeat an order's row. That row is added as the struct ``previous``, null for a new order.
-    """
-    newest = materialize(newest_versions(updates))
-    # Narrowing the large side to the batch's orders first spares it a shuffle when the batch is small.
-    touched = lookup(stored, newest.select("order_id"), "order_id", "semi").distinct()
-    compared = newest.join(touched.select("order_id", F.struct(*stored.columns).alias("previous")), "order_id", "left")
-    is_newer = F.struct(*VERSION) > F.struct(*(f"previous.{name}" for name in VERSION))
-    return compared.where(F.col("previous").isNull() | is_newer)
+def superseding(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the ``newest_versions`` that are newer than what is stored, which may repeat an order's row."""
+    previous = stored.groupBy("order_id").agg(F.max(F.struct(*VERSION)).alias("previous"))
+    is_newer = F.col("previous").isNull() | (F.struct(*VERSION) > F.col("previous"))
+    return newest.join(previous, "order_id", "left").where(is_newer).drop("previous")

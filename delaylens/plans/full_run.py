@@ -3,7 +3,8 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,17 +17,28 @@ from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD
 from delaylens.functions.measures import total
 from delaylens.operators.frames import stack
 from delaylens.plans import stages
-from delaylens.session import in_parallel
+from delaylens.session import in_parallel, together
 from delaylens.sources import files
 from delaylens.sources.csv_files import dataset_parts, find_datasets
-from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
+from delaylens.sources.csv_records import BrokenCsvError
+from delaylens.sources.schemas import ARCHIVE, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from delaylens.sources.scratch import short_lived_scratch
-from delaylens.sources.tables import MissingColumnError, cleaned_path, dataset_name, read_stored, stored_path
+from delaylens.sources.tables import PARQUET, MissingColumnError, cleaned_path, dataset_name, is_stored, read_stored
 
 log = logging.getLogger(__name__)
 
 ANALYSED_TABLES = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS, PRODUCTS)
 
+# The stages whose output each stage reads.
+_INPUT_STAGES = {
+    "cleaning": set(),
+    "facts": {"cleaning"},
+    "delays": {"facts"},
+    "sellers": {"delays"},
+    "products": {"facts"},
+    "charts": {"delays", "sellers", "products"},
+}
+
 # The column of each analysis table whose sum serves to compare runs.
 CONTROL_COLUMNS = {
     stages.ORDER_FACTS: "price",
@@ -43,15 +55,17 @@ CONTROL_COLUMNS = {
 
 @dataclass(frozen=True)
 class Stage:
-    name: str
-    outputs: Sequence[str]
+    """``is_stored`` tells, given the checks of an earlier run, whether all the stage's output is still there."""
+
     work: Callable[[], stages.Checks]
+    is_stored: Callable[[stages.Checks], bool]
 
 
 @dataclass(frozen=True)
 class AnalysisRun:
     """A run that fills ``cleaned``, ``analytics`` and ``charts`` in the output folder.
 
+    The later stages read the cleaned datasets from a Parquet copy in ``typed``, so no CSV is parsed after cleaning.
     Each finished stage is recorded, with its checks, in ``progress.json`` beside them.
     """
 
@@ -62,11 +76,16 @@ class AnalysisRun:
     low: float = LOW_THRESHOLD
     guess_times: bool = False
     retries: int = 3
+    table_format: str = PARQUET
 
     @property
     def cleaned_folder(self) -> str:
         return files.child(self.output_folder, "cleaned")
 
+    @property
+    def typed_folder(self) -> str:
+        return files.child(self.output_folder, "typed")
+
     @property
     def analytics_folder(self) -> str:
         return files.child(self.output_folder, "analytics")
@@ -78,50 +97,53 @@ class AnalysisRun:
     def run(self, resume: bool = False) -> dict[str, stages.Checks]:
         """Run all stages, replacing older output, and return the checks of each.
 
-        With ``resume``, the stages that an earlier run on the same archive and settings finished are kept,
-        up to the first one whose output is not all there.
+        With ``resume``, a stage that an earlier run on the same archive and settings finished is kept if its
+        output is all there and the stages that it reads are kept too.
         """
-        fingerprint = self._fingerprint()
+        plan, fingerprint = self.plan(), self._fingerprint()
         earlier = self._finished_earlier(fingerprint) if resume else {}
-        finished = {}
-
-        def complete(stage: Stage) -> None:
-            with short_lived_scratch(self.spark):
-                finished[stage.name] = self._attempt(stage)
-
-        for step in self.plan():
-            finished |= {it.name: earlier[it.name] for it in step if it.name in earlier and self._is_stored(it)}
-            if pending := [stage for stage in step if stage.name not in finished]:
-                # What later stages left behind is stale from here on, also if this run stops.
-                earlier = {}
-                self._record(fingerprint, finished)
-                try:
-                    in_parallel(self.spark, complete, pending)
-                finally:
-                    self._record(fingerprint, finished)
-        return {stage.name: finished[stage.name] for step in self.plan() for stage in step}
-
-    def plan(self) -> list[list[Stage]]:
-        """The steps of the run, in turn. The stages of one step read nothing of each other and run side by side."""
-        cleaned, analytics = self.cleaned_folder, self.analytics_folder
+        finished, lock = {}, threading.Lock()
+        for name, inputs in _INPUT_STAGES.items():
+            if name in earlier and inputs <= finished.keys() and plan[name].is_stored(earlier[name]):
+                finished[name] = earlier[name]
+        # What the other stages left behind is stale from here on, also if this run stops.
+        self._record(fingerprint, finished)
+
+        def complete(*names: str) -> None:
+            for name in names:
+                if name not in finished:
+                    with short_lived_scratch(self.spark):
+                        checks = self._attempt(name, plan[name])
+                    with lock:
+                        finished[name] = checks
+                        self._record(fingerprint, finished)
+
+        complete("cleaning", "facts")
+        together(self.spark, partial(complete, "delays", "sellers"), partial(complete, "products"))
+        complete("charts")
+        return {name: finished[name] for name in plan}
+
+    def plan(self) -> dict[str, Stage]:
+        typed, analytics, table_format = self.typed_folder, self.analytics_folder, self.table_format
+
+        def holds(folder: str, tables: tuple[str, ...]) -> Callable[[stages.Checks], bool]:
+            return lambda _: all(is_stored(self.spark, folder, table, table_format) for table in tables)
 
         def analysis(name: str, work: Callable[..., stages.Checks], *folders: str) -> Stage:
-            outputs = [stored_path(analytics, table) for table in stages.TABLES_OF_STAGE[name]]
-            return Stage(name, outputs, partial(work, self.spark, *folders))
-
-        return [
-            [Stage("cleaning", [cleaned_path(cleaned, name) for name in self._needed_datasets()], self._clean)],
-            [analysis("facts", stages.build_facts, cleaned, analytics)],
-            [analysis("delays", stages.measure_delay_impact, cleaned, analytics)],
-            [
-                analysis("sellers", stages.score_sellers, analytics),
-                analysis("products", stages.analyse_products, cleaned, analytics),
-            ],
-            [Stage("charts", [stored_path(self.charts_folder, name) for name in CHARTS], self._chart)],
-        ]
+            outputs = holds(analytics, stages.TABLES_OF_STAGE[name])
+            return Stage(partial(work, self.spark, *folders, table_format), outputs)
+
+        return {
+            "cleaning": Stage(self._clean, self._is_cleaned),
+            "facts": analysis("facts", stages.build_facts, typed, analytics),
+            "delays": analysis("delays", stages.measure_delay_impact, typed, analytics),
+            "sellers": analysis("sellers", stages.score_sellers, analytics),
+            "products": analysis("products", stages.analyse_products, typed, analytics),
+            "charts": Stage(self._chart, holds(self.charts_folder, CHARTS)),
+        }
 
     def table(self, name: str) -> DataFrame:
-        return read_stored(self.spark, self.analytics_folder, name)
+        return read_stored(self.spark, self.analytics_folder, name, self.table_format)
 
     def control_totals(self) -> DataFrame:
         """The row count and one column sum of each stored analysis table."""
@@ -133,41 +155,48 @@ class AnalysisRun:
         return stack(in_parallel(self.spark, summary, CONTROL_COLUMNS))
 
     def _clean(self) -> stages.Checks:
-        report = clean_archive(
-            self.spark, self.archive_folder, self.cleaned_folder, self.high, self.low, self.guess_times
-        )
-        # An earlier run's copy of a dataset may still lie in the folder, and must not be analysed in its place.
-        if absent := [name for name in self._needed_datasets() if name not in report.cleaned]:
-            reasons = "; ".join(f"{name}: {report.failed.get(name, 'not in the archive')}" for name in absent)
-            raise RuntimeError(f"the analysis needs datasets that were not cleaned ({reasons})")
+        options = {name: getattr(self, name) for name in ("high", "low", "guess_times", "typed_folder")}
+        report = clean_archive(self.spark, self.archive_folder, self.cleaned_folder, **options)
+        broken = [name for name in self._datasets(ARCHIVE) if name in report.failed]
+        absent = [name for name in self._datasets(ANALYSED_TABLES) if name not in {*report.cleaned, *broken}]
+        if broken or absent:
+            reasons = "; ".join(f"{name}: {report.failed.get(name, 'not in the archive')}" for name in broken + absent)
+            raise BrokenCsvError(f"the run needs datasets that were not cleaned ({reasons})")
         summary = {row.dataset: row.asDict() for row in report.summary().collect()}
         return summary | {name: {"error": error} for name, error in report.failed.items()}
 
+    def _is_cleaned(self, checks: stages.Checks) -> bool:
+        return all(
+            files.is_complete(self.spark, cleaned_path(self.cleaned_folder, name))
+            and not files.is_withdrawn(self.spark, cleaned_path(self.cleaned_folder, name))
+            and is_stored(self.spark, self.typed_folder, name)
+            for name, outcome in checks.items()
+            if "error" not in outcome
+        )
+
     def _chart(self) -> stages.Checks:
-        stages.write_chart_data(self.spark, self.analytics_folder, self.charts_folder)
+        stages.write_chart_data(self.spark, self.analytics_folder, self.charts_folder, self.table_format)
         return {}
 
-    def _needed_datasets(self) -> list[str]:
-        return [dataset_name(self.spark, table) for table in ANALYSED_TABLES]
-
-    def _is_stored(self, stage: Stage) -> bool:
-        return all(files.is_complete(self.spark, path) for path in stage.outputs)
+    def _datasets(self, tables: tuple[str, ...]) -> list[str]:
+        return [dataset_name(self.spark, table) for table in tables]
 
-    def _attempt(self, stage: Stage) -> stages.Checks:
-        log.info("stage %s starts", stage.name)
+    def _attempt(self, name: str, stage: Stage) -> stages.Checks:
+        """Errors in the content would only come again, so they are not retried."""
+        log.info("stage %s starts", name)
         for retries_left in range(self.retries, 0, -1):
             try:
                 return stage.work()
-            except MissingColumnError:
+            except (BrokenCsvError, MissingColumnError):
                 raise
             except Exception as error:
-                log.warning("stage %s failed and has %d retries left: %s", stage.name, retries_left, error)
+                log.warning("stage %s failed and has %d retries left: %s", name, retries_left, error)
         return stage.work()
 
     def _fingerprint(self) -> str:
         datasets = find_datasets(self.spark, self.archive_folder).values()
         parts = [part for path in datasets for part in dataset_parts(self.spark, path)]
-        inputs = [self.high, self.low, self.guess_times, self._needed_datasets(), parts]
+        inputs = [self.high, self.low, self.guess_times, self.table_format, self._datasets(ARCHIVE), parts]
         return hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
 
     def _finished_earlier(self, fingerprint: str) -> dict[str, stages.Checks]:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators.joins import lookup
+from delaylens.operators.membership import among
 from delaylens.orders.facts import order_facts
-from delaylens.orders.versions import VERSION, superseding
+from delaylens.orders.versions import VERSION, newest_versions, superseding
 from delaylens.sources.schemas import EXPORTED_COLUMNS, ORDER_UPDATES, ORDERS
 from delaylens.sources.scratch import materialize
 from delaylens.sources.versioned import VersionedTable
@@ -31,12 +31,12 @@ class CurrentOrderFacts:
         """Replace or add the orders of which the batch holds a newer version, and return their number.
 
         Batches may come in any order and any number of times. A merge that stops leaves the table as it was.
+        Of the stored facts and the items, only the rows of the batch's orders are shuffled or written.
         """
-        # The filter reaches the files, so those that no update has touched are skipped.
-        versions = self.read().where("change_id IS NOT NULL").select("order_id", *VERSION)
-        changed = materialize(superseding(updates, versions).select(*_ORDER_COLUMNS))
+        newest = materialize(newest_versions(updates))
+        changed = materialize(superseding(newest, self._table.read_keys(newest)).select(*_ORDER_COLUMNS))
         count, last_change = changed.agg(F.count("*"), F.max("change_id")).first()
         if count:
-            their_items = lookup(items, changed.select("order_id"), "order_id", "semi")
+            their_items = materialize(among(items, changed.select("order_id"), "order_id"))
             self._table.upsert(order_facts(changed, their_items), f"change{last_change}")
         return count

@@ -1,11 +1,13 @@
 """One stage by itself, on a folder of tables that need no cleaning.
 
-Each job first stores just what its stage reads, then runs the stage and returns its main table. Without
+Each job runs its stage and returns the stage's main table. What the stage reads is taken from the output folder
+where an earlier stage stored it, and is else built from the tables; a stored input is never changed. Without
 an output folder everything goes to scratch space, which suits a look at new data before a real run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaylens.charts.axes import describe_axes
 from delaylens.charts.datasets import summarize_charts
 from delaylens.orders import facts
 from delaylens.orders.tallies import order_histogram, seller_tallies
@@ -13,8 +15,8 @@ from delaylens.plans import stages
 from delaylens.session import together
 from delaylens.sources import files
 from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
-from delaylens.sources.scratch import scratch_path
-from delaylens.sources.tables import read_stored, read_tables, write_table
+from delaylens.sources.scratch import materialize, scratch_path
+from delaylens.sources.tables import is_stored, read_stored, read_tables, write_table
 
 
 def order_facts_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -27,8 +29,9 @@ def order_facts_job(spark: SparkSession, folder: str, output_folder: str | None
 def delay_impact_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Store the detail rows and both delay tables; returns reviews and revenue of late and other deliveries."""
     output_folder = output_folder or scratch_path(spark, "analytics")
-    order_facts = facts.order_facts(*read_tables(spark, folder, ORDERS, ITEMS, CUSTOMERS))
-    write_table(order_facts, output_folder, stages.ORDER_FACTS)
+    if not is_stored(spark, output_folder, stages.ORDER_FACTS):
+        order_facts = facts.order_facts(*read_tables(spark, folder, ORDERS, ITEMS, CUSTOMERS))
+        write_table(order_facts, output_folder, stages.ORDER_FACTS)
     stages.measure_delay_impact(spark, folder, output_folder)
     return read_stored(spark, output_folder, stages.DELAY_IMPACT)
 
@@ -36,21 +39,34 @@ def delay_impact_job(spark: SparkSession, folder: str, output_folder: str | None
 def seller_performance_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Store both seller tables; returns every seller's delays, revenue, reviews and risk level."""
     output_folder = output_folder or scratch_path(spark, "analytics")
-    write_table(facts.order_facts_reviews_revenue(spark, folder), output_folder, stages.DETAIL)
-    stages.score_sellers(spark, output_folder)
+    if is_stored(spark, output_folder, stages.DETAIL):
+        stages.score_sellers(spark, output_folder)
+    else:
+        # These detail rows lack most fact columns, so they must not pass for the delay stage's.
+        stages.score_detail_rows(materialize(facts.order_facts_reviews_revenue(spark, folder)), output_folder)
     return read_stored(spark, output_folder, stages.SELLER_TABLE)
 
 
 def product_analysis_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Store the product and category tables; returns every product's revenue, reviews and segment."""
     output_folder = output_folder or scratch_path(spark, "analytics")
-    write_table(facts.order_products_table(spark, folder), output_folder, stages.ORDER_PRODUCTS)
+    if not is_stored(spark, output_folder, stages.ORDER_PRODUCTS):
+        write_table(facts.order_products_table(spark, folder), output_folder, stages.ORDER_PRODUCTS)
     stages.analyse_products(spark, folder, output_folder)
     return read_stored(spark, output_folder, stages.PRODUCT_TABLE)
 
 
 def chart_data_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Store the data of all fifteen charts under ``charts``; returns the count and sum of each one's values."""
+    return summarize_charts(_store_charts(spark, folder, output_folder))
+
+
+def chart_axes(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Store the data of all fifteen charts under ``charts``; returns each axis's caption, range and reference line."""
+    return describe_axes(_store_charts(spark, folder, output_folder))
+
+
+def _store_charts(spark: SparkSession, folder: str, output_folder: str | None) -> dict[str, DataFrame]:
     output_folder = output_folder or scratch_path(spark, "analytics")
     orders, items, reviews, payments, products = read_tables(spark, folder, ORDERS, ITEMS, REVIEWS, PAYMENTS, PRODUCTS)
     sides = (orders, items, reviews, payments)
@@ -60,4 +76,4 @@ def chart_data_job(spark: SparkSession, folder: str, output_folder: str | None =
         lambda: stages.store_seller_tables(seller_tallies(*sides), output_folder),
         lambda: stages.store_product_tables(facts.order_products(items, products), reviews, output_folder),
     )
-    return summarize_charts(stages.write_chart_data(spark, output_folder, files.child(output_folder, "charts")))
+    return stages.write_chart_data(spark, output_folder, files.child(output_folder, "charts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.functions.measures import sums
-from delaylens.operators.sizing import fits_broadcast
+from delaylens.operators.membership import possibly_among
 from delaylens.orders.facts import DELAY
 from delaylens.orders.tallies import TALLY_COLUMNS, delay_histogram, seller_tallies
 from delaylens.sellers.performance import SELLER_COLUMNS, seller_performance
@@ -34,9 +34,9 @@ class CurrentSellers:
         """
         if self._table.has(load):
             return False
-        # A load that Spark can broadcast sifts the other tables as they are read, before any shuffle.
-        if fits_broadcast(loaded := orders.select("order_id")):
-            items, reviews, payments = (rows.join(loaded, "order_id", "semi") for rows in (items, reviews, payments))
+        # Sifted as they are read, the rows of earlier loads are not shuffled.
+        loaded = orders.select("order_id")
+        items, reviews, payments = (possibly_among(rows, loaded, "order_id") for rows in (items, reviews, payments))
         histogram = delay_histogram(seller_tallies(orders, items, reviews, payments), "seller_id")
         if self._table.exists():
             histogram = self._with_history(materialize(histogram))
@@ -44,6 +44,6 @@ class CurrentSellers:
         return self._table.upsert(seller_performance(histogram, histogram_entries=entries), load)
 
     def _with_history(self, histogram: DataFrame) -> DataFrame:
-        touched = self._table.read().join(histogram.select("seller_id").distinct(), "seller_id", "semi")
+        touched = self._table.read_keys(histogram)
         both = histogram.unionByName(touched.select("seller_id", F.inline("histogram_entries")))
         return both.repartition("seller_id").groupBy("seller_id", DELAY).agg(*sums(*_COUNTERS))

@@ -1,11 +1,17 @@
-"""The stages of the analysis. Each reads stored tables, replaces its own and returns its checks."""
+"""The stages of the analysis. Each reads stored tables, replaces its own and returns its checks.
+
+Analysis tables are stored and exchanged in ``table_format``, Parquet or CSV. CSV cannot tell a marker such as ``NA``
+from a missing value, so with CSV the markers in the input count as missing from the start.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaylens.charts.axes import with_captions
 from delaylens.charts.datasets import delay_charts, product_charts, seller_charts
 from delaylens.delays.impact import impact_by_bucket, impact_by_status
+from delaylens.functions.missing import missing_to_null
 from delaylens.orders import facts
 from delaylens.orders.tallies import delay_histogram, detail_tallies
 from delaylens.products.categories import category_table
@@ -14,7 +20,7 @@ from delaylens.sellers.performance import check_sellers, risk_levels, seller_per
 from delaylens.session import in_parallel, together
 from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from delaylens.sources.scratch import materialize
-from delaylens.sources.tables import read_stored, read_tables, write_table, write_tables
+from delaylens.sources.tables import CSV, PARQUET, read_stored, read_tables, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +50,17 @@ _CHART_INPUTS = {
 }
 
 
-def build_facts(spark: SparkSession, cleaned_folder: str, analytics_folder: str) -> Checks:
+def build_facts(spark: SparkSession, cleaned_folder: str, analytics_folder: str, table_format: str = PARQUET) -> Checks:
     """Store and check the order facts and the item table."""
-    orders, customers, items, products = read_tables(spark, cleaned_folder, ORDERS, CUSTOMERS, ITEMS, PRODUCTS)
+    inputs = _read_inputs(spark, cleaned_folder, table_format, ORDERS, CUSTOMERS, ITEMS, PRODUCTS)
+    orders, customers, items, products = inputs
 
     def store_order_facts() -> dict:
-        stored = write_table(facts.order_facts(orders, items, customers), analytics_folder, ORDER_FACTS)
+        stored = write_table(facts.order_facts(orders, items, customers), analytics_folder, ORDER_FACTS, table_format)
         return _report(ORDER_FACTS, facts.check_order_facts(stored))
 
     def store_order_products() -> dict:
-        stored = write_table(facts.order_products(items, products), analytics_folder, ORDER_PRODUCTS)
+        stored = write_table(facts.order_products(items, products), analytics_folder, ORDER_PRODUCTS, table_format)
         return _report(ORDER_PRODUCTS, facts.check_order_products(stored))
 
     order_checks, item_checks = together(spark, store_order_facts, store_order_products)
@@ -62,54 +69,80 @@ def build_facts(spark: SparkSession, cleaned_folder: str, analytics_folder: str)
     return {ORDER_FACTS: order_checks, ORDER_PRODUCTS: item_checks}
 
 
-def measure_delay_impact(spark: SparkSession, cleaned_folder: str, analytics_folder: str) -> Checks:
+def measure_delay_impact(
+    spark: SparkSession, cleaned_folder: str, analytics_folder: str, table_format: str = PARQUET
+) -> Checks:
     """Store the detail rows, and reviews and revenue by delay status and by delay bucket."""
-    order_facts = read_stored(spark, analytics_folder, ORDER_FACTS)
-    detail = facts.with_reviews_and_payments(order_facts, *read_tables(spark, cleaned_folder, REVIEWS, PAYMENTS))
-    stored = write_table(detail, analytics_folder, DETAIL)
-    store_delay_tables(delay_histogram(detail_tallies(stored)), analytics_folder)
+    order_facts = read_stored(spark, analytics_folder, ORDER_FACTS, table_format)
+    reviews, payments = _read_inputs(spark, cleaned_folder, table_format, REVIEWS, PAYMENTS)
+    detail = facts.with_reviews_and_payments(order_facts, reviews, payments)
+    stored = write_table(detail, analytics_folder, DETAIL, table_format)
+    store_delay_tables(delay_histogram(detail_tallies(stored)), analytics_folder, table_format)
     return {}
 
 
-def score_sellers(spark: SparkSession, analytics_folder: str) -> Checks:
+def score_sellers(spark: SparkSession, analytics_folder: str, table_format: str = PARQUET) -> Checks:
     """Store and check the seller table, and store the comparison of the risk levels."""
-    tallies = detail_tallies(read_stored(spark, analytics_folder, DETAIL), "seller_id").where("seller_id IS NOT NULL")
-    return {SELLER_TABLE: _report(SELLER_TABLE, check_sellers(store_seller_tables(tallies, analytics_folder)))}
+    detail = read_stored(spark, analytics_folder, DETAIL, table_format)
+    return score_detail_rows(detail, analytics_folder, table_format)
+
+
+def score_detail_rows(detail: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> Checks:
+    """``score_sellers`` on detail rows from anywhere."""
+    tallies = detail_tallies(detail, "seller_id").where("seller_id IS NOT NULL")
+    sellers = store_seller_tables(tallies, analytics_folder, table_format)
+    return {SELLER_TABLE: _report(SELLER_TABLE, check_sellers(sellers))}
 
 
-def analyse_products(spark: SparkSession, cleaned_folder: str, analytics_folder: str) -> Checks:
+def analyse_products(
+    spark: SparkSession, cleaned_folder: str, analytics_folder: str, table_format: str = PARQUET
+) -> Checks:
     """Store the product table with its segments, and the category table."""
-    order_products = read_stored(spark, analytics_folder, ORDER_PRODUCTS)
-    store_product_tables(order_products, *read_tables(spark, cleaned_folder, REVIEWS), analytics_folder)
+    order_products = read_stored(spark, analytics_folder, ORDER_PRODUCTS, table_format)
+    (reviews,) = _read_inputs(spark, cleaned_folder, table_format, REVIEWS)
+    store_product_tables(order_products, reviews, analytics_folder, table_format)
     return {}
 
 
-def write_chart_data(spark: SparkSession, analytics_folder: str, results_folder: str) -> dict[str, DataFrame]:
-    """Store one dataset per chart and return them. Nothing is written unless all analysis tables are there."""
+def write_chart_data(
+    spark: SparkSession, analytics_folder: str, results_folder: str, table_format: str = PARQUET
+) -> dict[str, DataFrame]:
+    """Store one dataset per chart, with its captions, and return them. Nothing is written if a table is missing."""
     names = [name for inputs in _CHART_INPUTS.values() for name in inputs]
-    tables = dict(zip(names, in_parallel(spark, lambda name: read_stored(spark, analytics_folder, name), names)))
+    stored = in_parallel(spark, lambda name: read_stored(spark, analytics_folder, name, table_format), names)
+    tables = dict(zip(names, stored))
 
     def store(lay_out) -> dict[str, DataFrame]:
-        return write_tables(spark, lay_out(*(tables[name] for name in _CHART_INPUTS[lay_out])), results_folder)
+        charts = lay_out(*(tables[name] for name in _CHART_INPUTS[lay_out]))
+        captioned = {name: with_captions(name, chart) for name, chart in charts.items()}
+        return write_tables(spark, captioned, results_folder, table_format)
 
     return {name: chart for charts in in_parallel(spark, store, _CHART_INPUTS) for name, chart in charts.items()}
 
 
-def store_delay_tables(histogram: DataFrame, analytics_folder: str) -> None:
+def store_delay_tables(histogram: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> None:
     histogram = materialize(histogram)
     tables = {DELAY_IMPACT: impact_by_status(histogram), DELAY_BUCKET_TABLE: impact_by_bucket(histogram)}
-    write_tables(histogram.sparkSession, tables, analytics_folder)
+    write_tables(histogram.sparkSession, tables, analytics_folder, table_format)
 
 
-def store_seller_tables(tallies: DataFrame, analytics_folder: str) -> DataFrame:
-    sellers = write_table(seller_performance(delay_histogram(tallies, "seller_id")), analytics_folder, SELLER_TABLE)
-    write_table(risk_levels(sellers), analytics_folder, RISK_LEVEL_TABLE)
+def store_seller_tables(tallies: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> DataFrame:
+    scores = seller_performance(delay_histogram(tallies, "seller_id"))
+    sellers = write_table(scores, analytics_folder, SELLER_TABLE, table_format)
+    write_table(risk_levels(sellers), analytics_folder, RISK_LEVEL_TABLE, table_format)
     return sellers
 
 
-def store_product_tables(order_products: DataFrame, reviews: DataFrame, analytics_folder: str) -> None:
-    products = write_table(product_analysis(order_products, reviews), analytics_folder, PRODUCT_TABLE)
-    write_table(category_table(products), analytics_folder, CATEGORY_TABLE)
+def store_product_tables(
+    order_products: DataFrame, reviews: DataFrame, analytics_folder: str, table_format: str = PARQUET
+) -> None:
+    products = write_table(product_analysis(order_products, reviews), analytics_folder, PRODUCT_TABLE, table_format)
+    write_table(category_table(products), analytics_folder, CATEGORY_TABLE, table_format)
+
+
+def _read_inputs(spark: SparkSession, folder: str, table_format: str, *tables: str) -> list[DataFrame]:
+    inputs = read_tables(spark, folder, *tables)
+    return list(map(missing_to_null, inputs)) if table_format == CSV else inputs
 
 
 def _report(table: str, checks: DataFrame) -> dict:

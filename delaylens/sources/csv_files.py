@@ -1,8 +1,7 @@
 """CSV with a header, in the common dialect: quotes are doubled and may enclose line breaks."""
 
-import re
+from collections import Counter
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +9,16 @@ from pyspark.sql.types import StructType
 
 from delaylens.functions.missing import missing_to_null
 from delaylens.functions.names import named, quoted
-from delaylens.functions.times import TIME_FORMAT
-from delaylens.operators.sizing import needs_splitting
+from delaylens.operators.frames import evaluated_once
 from delaylens.sources import files
-from delaylens.sources.csv_records import BrokenCsvError, place_in_dataset, read_records, split_fields, unquoted_sql
+from delaylens.sources.csv_records import DIALECT, BrokenCsvError, read_records, with_fields
 
 CSV_SUFFIX = ".csv"
 OVERLONG, PLACE = "_has_surplus_fields", "_place_in_dataset"
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    # Left unset, this is the NUL character, which then vanishes from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-READ_OPTIONS = {**_DIALECT, "multiLine": True}
-
-_RAW_RECORD = "_malformed_record"
-_HEADER_BYTES = 2**14
-
-
-class _Layout(NamedTuple):
-    header: list[str]
-    file_count: int
-    by_lines: bool
+_FILE_OPTIONS = {**DIALECT, "header": True, "encoding": "UTF-8"}
+# For Spark's own file source, which streams need.
+READ_OPTIONS = {**_FILE_OPTIONS, "multiLine": True}
 
 
 def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -58,23 +40,23 @@ def dataset_parts(spark: SparkSession, path: str) -> list[files.Entry]:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a folder of parts, replacing older output."""
+    """Write a folder of parts, replacing older output. Times are ``yyyy-MM-dd HH:mm:ss``, with any fraction."""
+    cells = (
+        f"string({quoted(name)}) AS {quoted(name)}" if kind == "timestamp_ntz" else quoted(name)
+        for name, kind in table.dtypes
+    )
     # Unquoted, a lone null would be a blank line, which readers skip.
-    writer = table.write.options(**_DIALECT, timestampNTZFormat=TIME_FORMAT, quoteAll=len(table.columns) == 1)
+    writer = table.selectExpr(*cells).write.options(**_FILE_OPTIONS, quoteAll=len(table.columns) == 1)
     writer.csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a declared schema. Markers become null; a header, row or value that does not fit fails the read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout = _layout(spark, path)
-    if layout.header != declared.names:
-        raise BrokenCsvError(f"{path} has the header {layout.header} instead of {declared.names}")
-    if layout.by_lines:
-        fits = F.assert_true(~F.col(OVERLONG), f"a row of {path} has more fields than the header").isNull()
-        text = _read_by_lines(spark, path, layout).where(fits)
-    else:
-        text = spark.read.csv(path, _text_schema(layout.header), **READ_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    fits = F.assert_true(~F.col(OVERLONG), f"a row of {path} has more fields than the header").isNull()
+    text = read_csv_marked(spark, path).where(fits).drop(OVERLONG, PLACE)
+    if text.columns != declared.names:
+        raise BrokenCsvError(f"{path} has the header {text.columns} instead of {declared.names}")
     return missing_to_null(text).select(*(named(field.name).cast(field.dataType) for field in declared))
 
 
@@ -84,52 +66,18 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_marked(spark: SparkSession, path: str) -> DataFrame:
-    """``read_csv_text`` with each row's ``PLACE``, and ``OVERLONG`` for rows with more fields than the header.
-
-    ``OVERLONG`` is reliable only in queries that read all columns, as Spark parses no more than it must.
-    """
-    layout = _layout(spark, path)
-    return _read_by_lines(spark, path, layout) if layout.by_lines else _read_by_files(spark, path, layout)
-
-
-def first_values(marked: DataFrame, path: str, columns: Sequence[str]) -> dict[str, str]:
-    """Each column's first value that is not missing, in rows that were read from ``path`` with their place."""
-    spark = marked.sparkSession
-    # Nearly always the opening row answers for all columns, which saves a pass over the dataset.
-    opening = missing_to_null(spark.read.csv(dataset_parts(spark, path)[0].path, **READ_OPTIONS)).first()
-    found = {name: opening[name] for name in columns if opening and opening[name] is not None}
-    if open_columns := [name for name in columns if name not in found]:
-        earliest = (F.min_by(named(name), F.when(named(name).isNotNull(), F.col(PLACE))) for name in open_columns)
-        values = missing_to_null(marked).agg(*earliest).first()
-        found |= {name: value for name, value in zip(open_columns, values) if value is not None}
-    return found
-
-
-def _layout(spark: SparkSession, path: str) -> _Layout:
+    """``read_csv_text`` with each row's ``PLACE``, and ``OVERLONG`` for rows with more fields than the header."""
     parts = dataset_parts(spark, path)
-    header = spark.read.csv(parts[0].path, **READ_OPTIONS).columns if parts else []
-    if not header:
+    if not parts:
         raise BrokenCsvError(f"{path} is empty: it has no header line")
-    found = re.search(rb"\r\n?|\n", files.read_opening(spark, parts[0].path, _HEADER_BYTES))
-    line_end = found[0] if found else None
-    # In a file whose lines end in CRLF, Spark's reader would also turn each quoted CRLF into LF.
-    by_lines = line_end == b"\r\n" or (line_end == b"\n" and needs_splitting(spark, [part.size for part in parts]))
-    return _Layout(header, len(parts), by_lines)
-
-
-def _read_by_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    # Several parts must agree on the header. That of a single file may repeat or omit names.
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema=layout.file_count == 1)
-    rows = reader.csv(path, _text_schema([*layout.header, _RAW_RECORD]), columnNameOfCorruptRecord=_RAW_RECORD)
-    overlong = F.coalesce(F.array_size(split_fields(F.col(_RAW_RECORD))) > len(layout.header), F.lit(False))
-    return rows.withColumns({PLACE: place_in_dataset(), OVERLONG: overlong}).drop(_RAW_RECORD)
-
-
-def _read_by_lines(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    records = read_records(spark, path, layout.file_count).withColumn("fields", split_fields(F.col("text")))
-    cells = (f"{unquoted_sql(f'get(fields, {index})')} AS {quoted(name)}" for index, name in enumerate(layout.header))
-    return records.selectExpr(*cells, f"place AS {PLACE}", f"size(fields) > {len(layout.header)} AS {OVERLONG}")
+    header, records = read_records(spark, path, parts[0].path)
+    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(_told_apart(header)))
+    marks = f"place AS {PLACE}", f"size(fields) > {len(header)} AS {OVERLONG}"
+    # A filter that moved further down would parse again, and would also see lines that are no records.
+    return evaluated_once(with_fields(records, len(header)).drop("text")).selectExpr(*cells, *marks)
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in names)
+def _told_apart(header: Sequence[str]) -> list[str]:
+    """As Spark's file source does, name a column by its position if the header omits or repeats its name."""
+    uses = Counter(name.lower() for name in header)
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{index}" for index, name in enumerate(header)]

@@ -1,181 +1,234 @@
-"""The records of CSV files that are too large for one task each.
+"""Where the records of a CSV dataset begin and end, so that a file of any size is read by many tasks.
 
-Spark reads a CSV file whose quoted fields may hold line breaks in a single task, because a task that
-starts in the middle cannot tell whether it is inside quotes. Plain lines, though, split anywhere. So the
-file is read as blocks of lines, and every line says what it does to the quoting: whether it ends inside
-quotes if it starts outside them (``opens``) and if it starts inside them (``stays``). A block says the same of
-itself, which tells every block how it starts, and with that every line whether it begins a record.
+Spark reads a file whose quoted fields may hold line breaks in one task, because a task that starts in the middle cannot
+tell whether it is inside quotes. Plain lines split anywhere, so every dataset is read as lines, and Spark's CSV parser
+takes the fields out of each record. One pass checks the text. If it finds a line that ends inside quotes, the lines of
+such records are numbered, gathered and stored once. All other lines stay where they are.
+
+Only content decides which of the two happens. Neither the size of a file nor the number of tasks changes a row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delaylens.operators.frames import literal_table
+from delaylens.operators.membership import not_among, possibly_among
+from delaylens.operators.sizing import fits_broadcast
+from delaylens.session import together
+from delaylens.sources import files
 from delaylens.sources.scratch import materialize
 
+DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 # Only a quote at the start of a field opens quoting.
-_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-_IS_BLANK = r"btrim(text, ' \t\r') = ''"
-_IS_HEADER = "line <=> header_line AS is_header"
+_FIELD_START = f'(?:"{_INSIDE_QUOTES}"|(?!"))'
+_ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD_START}[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_NAME = rf"{_FIELD_START}[^,\r\n]*+"
+_HEADER = re.compile(rf"\ufeff?+(?:[ \t]*[\r\n])*+((?:{_NAME},)*+{_NAME})(\r?\n|\r(?=[^\n]))")
+_LONGEST_HEADER_BYTES = 2**26
 
-# The traces that the damage which ``check_text`` looks for leaves in a value: a line break, or U+FFFD for a bad byte.
-MAY_BE_DAMAGED = r"contains({0}, '\n') OR contains({0}, '\uFFFD')"
+_BARE_TEXT = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+_IS_BLANK = r"btrim(text, ' \t\r') = ''"
 
 
 class BrokenCsvError(ValueError):
     """The dataset cannot be read as a table."""
 
 
-def place_in_dataset() -> Column:
-    """A value that sorts the rows of a file source as they are stored, with files taken by name."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-
-
-def check_text(spark: SparkSession, path: str) -> None:
-    """Raise if a file is not UTF-8 or ends inside a quoted field. Spark's reader lets both pass, and loses text."""
-    lines = _lines(spark, path)
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"'), F.lit("")))
-    signs = lines.select("place.file", (~F.is_valid_utf8("text")).alias("is_garbled"), (quotes % 2).alias("unpaired"))
-    suspect = (
-        signs.where("is_garbled OR unpaired = 1")
-        .groupBy("file")
-        .agg(F.max("is_garbled").alias("is_garbled"), (F.sum("unpaired") % 2).alias("unpaired"))
-        .where("is_garbled OR unpaired = 1")
-        .orderBy(F.desc("is_garbled"))
-        .first()
-    )
-    if suspect and suspect.is_garbled:
-        raise BrokenCsvError(f"{suspect.file} is not UTF-8 text")
-    if suspect:
-        # An unpaired quote may also be a harmless one within a field. Following the quoting tells, and raises if not.
-        _blocks(_stored(lines))
-
-
-def read_records(spark: SparkSession, path: str, file_count: int) -> DataFrame:
-    """The ``text`` and ``place`` of every record but the headers. ``file_count`` leaves out empty files."""
-    lines = _lines(spark, path)
-    bare_lines = _without_carriage_returns(lines).where(f"NOT {_IS_BLANK}")
-    is_header = F.col("text") == bare_lines.first().text
-    counts = F.count_if(is_header), F.count_if("opens"), F.count_if(~F.is_valid_utf8("text"))
-    headers, broken_lines, garbled_lines = bare_lines.select("text", *_effect_on_quoting()).agg(*counts).first()
-    if garbled_lines:
-        raise BrokenCsvError(f"{path} is not UTF-8 text")
-    if headers < file_count:
-        raise BrokenCsvError(f"the parts of {path} do not all have the same header")
-    if headers == file_count and not broken_lines:
-        return bare_lines.where(~is_header)
-    return _without_carriage_returns(_records(_stored(lines))).where(f"NOT {_IS_BLANK}")
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted. ``from_csv`` is slower, and takes U+FFFF for the end of a line."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
-
-
-def unquoted_sql(field: str) -> str:
-    """SQL for the text of a field; null if there is none."""
-    bare = f"""replace(regexp_replace({field}, '^"({_INSIDE_QUOTES})"', '$1'), '""', '"')"""
-    return f"""nullif(IF(startswith({field}, '"'), {bare}, {field}), '')"""
-
+class Records(NamedTuple):
+    """The fields of the header, and the ``text`` and ``place`` of all other records. Places sort as records lie."""
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), place_in_dataset().alias("place"))
+    header: list[str]
+    rows: DataFrame
 
 
-def _stored(lines: DataFrame) -> DataFrame:
-    """Written down, since a second scan may cut the files into other blocks."""
-    return materialize(lines.select("text", "place.*", *_effect_on_quoting()))
+def read_records(spark: SparkSession, path: str, first_part: str) -> Records:
+    """Raises if a file is not UTF-8, ends inside quotes, or has another header than the first part."""
+    header_text, line_end = _read_header(spark, first_part)
+    (fields,) = with_fields(literal_table(spark, [(header_text,)], "text string"), header_text.count(",")).collect()
+    header = [name or "" for name in fields.fields]
 
-
-def _records(lines: DataFrame) -> DataFrame:
-    # One row per block bounds the broadcast.
-    placed = lines.join(F.broadcast(_blocks(lines)), ["file", "block"]).drop("file", "block")
-    in_block = Window.partitionBy("number").orderBy("line")
-    known = _with_quoting(placed, in_block, is_inside=F.col("starts_inside"))
-    known = materialize(
-        known.selectExpr("text", "number", "line", "is_inside", f"{_ends_inside('is_inside')} AS is_open", _IS_HEADER)
+    lines = spark.read.text(path, lineSep=line_end).selectExpr(
+        "value AS text",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
     )
-    is_piece = F.expr("is_inside OR is_open")
-    records = known.where(~is_piece).unionByName(materialize(_mended(known.where(is_piece))))
-    return records.where("NOT is_header").selectExpr("text", "struct(number, line) AS place")
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Each block with its ``number`` in the dataset and whether it ``starts_inside`` quotes."""
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    either_way = _with_quoting(lines.where("opens OR NOT stays"), in_block, outside=F.lit(False), inside=F.lit(True))
-    effects = either_way.groupBy("file", "block").agg(
-        F.expr(f"max_by({_ends_inside('outside')}, line) AS opens"),
-        F.expr(f"max_by({_ends_inside('inside')}, line) AS stays"),
+    is_header = F.expr(_BARE_TEXT) == header_text
+    records = lines.where(~is_header) if _lines_are_records(lines, is_header) else _assembled(lines, header)
+    rows = records.where(f"NOT {_IS_BLANK}").selectExpr(f"{_BARE_TEXT} AS text", "struct(file, block, line) AS place")
+    return Records(header, rows)
+
+
+def with_fields(records: DataFrame, width: int) -> DataFrame:
+    """Add each record's ``fields``. There are more than ``width`` if the record has more; an empty one may be null."""
+    # from_csv takes U+FFFF for the end of its input, and does not tell an empty last field from none. So that character
+    # travels as DEL 1, DEL itself as DEL 0, and a field DEL 2 marks the end.
+    escaped = F.expr(r"concat(replace(replace(text, '\u007F', '\u007F0'), '\uFFFF', '\u007F1'), ',\u007F2')")
+    slots = [f"f{index}" for index in range(width + 1)]
+    parsed = F.from_csv(escaped, ", ".join(f"{slot} string" for slot in slots), DIALECT)
+    restored = (rf"replace(replace(parsed.{slot}, '\u007F1', '\uFFFF'), '\u007F0', '\u007F')" for slot in slots)
+    count = rf"pmod(array_position(array(parsed.*), '\u007F2') - 1, {width + 2})"
+    fields = f"IF(parsed IS NULL, split(text, ','), slice(array({', '.join(restored)}), 1, int({count}))) AS fields"
+    has_quotes = F.col("text").contains('"')
+    return records.withColumn("parsed", F.when(has_quotes, parsed)).selectExpr(*records.columns, fields)
+
+
+def _read_header(spark: SparkSession, part: str) -> tuple[str, str]:
+    """The whole first record of a file, and the character that ends its lines."""
+    size = 2**12
+    while size <= _LONGEST_HEADER_BYTES:
+        opening = files.read_opening(spark, part, size)
+        is_whole_file = len(opening) < size
+        text = opening.decode(errors="replace")
+        if found := _HEADER.match(text + "\n" * is_whole_file):
+            return found[1], found[2][-1]
+        if is_whole_file and '"' not in text:
+            raise BrokenCsvError(f"{part} is empty: it has no header line")
+        if is_whole_file:
+            raise BrokenCsvError(f"{part} ends inside a quoted field")
+        size *= 4
+    raise BrokenCsvError(f"the header of {part} does not end")
+
+
+def _lines_are_records(lines: DataFrame, is_header: Column) -> bool:
+    """Check the encoding, and tell whether every file is the header's line followed by other one-line records."""
+    by_file = lines.groupBy("file").agg(
+        F.expr("bool_and(is_valid_utf8(text)) AS is_text"),
+        F.bool_or(_opens()).alias("has_breaks"),
+        F.count_if(is_header).alias("headers"),
+        F.min(F.when(is_header, F.col("line"))).alias("header_line"),
+        F.expr(f"min(line) FILTER (WHERE block = 0 AND NOT {_IS_BLANK}) AS first_line"),
     )
-    header_line = F.expr(f"min(line) FILTER (WHERE block = 0 AND NOT {_IS_BLANK}) AS header_line")
-    blocks = lines.groupBy("file", "block").agg(header_line).join(effects, ["file", "block"], "left")
-    # From here on, the windows see one row per block.
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _with_quoting(blocks.fillna({"opens": False, "stays": True}), in_file, starts_inside=F.lit(False))
-    blocks = materialize(
-        blocks.withColumns(
-            {
-                "is_unclosed": F.lead("block").over(in_file).isNull() & F.expr(_ends_inside("starts_inside")),
-                "number": F.row_number().over(Window.orderBy("file", "block")),
-            }
-        )
+    doubtful = by_file.where("NOT is_text OR has_breaks OR headers != 1 OR NOT header_line <=> first_line")
+    worst = doubtful.orderBy("is_text").select("file", "is_text").first()
+    if worst and not worst.is_text:
+        raise BrokenCsvError(f"{worst.file} is not UTF-8 text")
+    return worst is None
+
+
+def _assembled(lines: DataFrame, header: list[str]) -> DataFrame:
+    """The lines without the headers, and with each record of several lines as one row."""
+    lines = _pinned(lines)
+    blocks = _pinned(_blocks(lines))
+    starts = _block_starts(blocks)
+    unclosed, pieces = together(
+        lines.sparkSession,
+        lambda: starts.where("is_unclosed").orderBy("file").first(),
+        lambda: materialize(_pieces(blocks.join(starts, ["file", "block"]))),
     )
-    if unclosed := blocks.where("is_unclosed").first():
+    if unclosed:
         raise BrokenCsvError(f"{unclosed.file} ends inside a quoted field")
-    return blocks.select("file", "block", "number", "header_line", "starts_inside")
 
+    # The lines of one record, which one row must hold anyway, bound this set.
+    runs = (
+        (lines if fits_broadcast(pieces) else possibly_among(lines, pieces, "line"))
+        .join(pieces, "line")
+        .groupBy("file", "record")
+        .agg(F.expr("sort_array(collect_set(struct(block, line, text))) AS run"), F.expr("max(is_header) AS is_header"))
+    )
+    place = "file", "run[0].block AS block", "record AS line"
+    gathered = runs.selectExpr(r"array_join(run.text, '\n') AS text", *place, "is_header")
+    checks = Observation()
+    header_texts = gathered.selectExpr(f"IF(is_header, {_BARE_TEXT}, '') AS text", "struct(*) AS row")
+    headers = with_fields(header_texts, len(header))
+    differs = F.col("row.is_header") & (F.expr("transform(fields, name -> coalesce(name, ''))") != F.lit(header))
+    mended = materialize(headers.observe(checks, F.count_if(differs).alias("other_headers")).select("row.*"))
+    if checks.get["other_headers"]:
+        raise BrokenCsvError("the parts of the dataset do not all have the same header")
+    return not_among(lines, pieces.select("line"), "line").unionByName(mended.where("NOT is_header").drop("is_header"))
 
-def _mended(pieces: DataFrame) -> DataFrame:
-    """Join the lines of records within each block. What its two ends cut then meets in the null lane."""
-    within_blocks = _joined(pieces, "number")
-    is_cut = F.expr("is_inside OR is_open")
-    return _joined(within_blocks.withColumn("lane", F.when(~is_cut, F.col("number"))), "lane")
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each task's share of a file, with its ``turns``: the lines that can change whether the text is inside quotes.
 
-def _joined(pieces: DataFrame, within: str) -> DataFrame:
-    """Join each piece that starts inside quotes to the one before it."""
-    record = F.count_if(~F.col("is_inside")).over(Window.partitionBy(within).orderBy("number", "line"))
-    runs = pieces.withColumn("record", record).groupBy(within, "record").agg(
-        F.expr("sort_array(collect_list(struct(number, line, text, is_inside, is_open, is_header))) AS run")
+    A turn says whether it ends inside quotes if it starts outside them (``opens``) and if it starts inside (``stays``).
+    """
+    stays = ~F.col("text").contains('"') | F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)
+    return (
+        lines.withColumns({"opens": _opens(), "stays": stays})
+        .groupBy("file", "block")
+        .agg(
+            F.expr("sort_array(collect_list(IF(opens OR NOT stays, struct(line, opens, stays), NULL))) AS turns"),
+            F.expr("min(line) AS first_line"),
+            F.expr("max(line) AS last_line"),
+            F.expr(f"min(line) FILTER (WHERE NOT {_IS_BLANK}) AS first_text"),
+        )
     )
-    firsts = (f"run[0].{name} AS {name}" for name in ("number", "line", "is_inside", "is_header"))
-    return runs.selectExpr(r"array_join(run.text, '\n') AS text", *firsts, "element_at(run, -1).is_open AS is_open")
 
 
-def _with_quoting(rows: DataFrame, in_order: WindowSpec, **first_states: Column) -> DataFrame:
-    """Add, under each name, whether a row starts inside quotes, given whether the first row of its window does.
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """For each block, the line at which a record began that is ``carried`` into it, and its file's ``header_line``.
 
-    A row keeps the state, flips it, or sets it whatever it was. So the state is that of the last row that
-    set it, flipped once for every flip since.
+    A block is followed through once from outside quotes and once from inside, where -1 stands for whichever record is
+    open. That leaves three numbers per block, from which a file's blocks are put together.
     """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = rows.withColumn("_flips", F.count_if(F.expr("opens AND NOT stays")).over(earlier))
-    last_set = F.last(F.expr("IF(opens = stays, int(opens) - _flips, NULL)"), ignorenulls=True).over(earlier)
-    states = {
-        name: (F.coalesce("_last_set", first.cast("int")) + F.col("_flips")) % 2 == 1
-        for name, first in first_states.items()
-    }
-    return counted.withColumn("_last_set", last_set).withColumns(states).drop("_flips", "_last_set")
+    turn = "(open, turn) -> IF(open IS NULL, IF(turn.opens, turn.line, NULL), IF(turn.stays, open, NULL))"
+    effects = blocks.selectExpr(
+        "file",
+        f"""struct(block, first_text, aggregate(turns, bigint(NULL), {turn}) AS from_outside,
+                   aggregate(turns, -1L, {turn}) AS from_inside) AS effect""",
+    )
+    chained = F.expr(
+        """aggregate(effects, array(bigint(NULL)), (states, it) -> array_append(states, CASE
+               WHEN element_at(states, -1) IS NULL THEN it.from_outside
+               WHEN it.from_inside = -1 THEN element_at(states, -1)
+               ELSE it.from_inside END))"""
+    )
+    return (
+        effects.groupBy("file")
+        .agg(F.expr("sort_array(collect_list(effect)) AS effects"))
+        .select("file", "effects", chained.alias("states"))
+        .selectExpr(
+            "file",
+            "element_at(states, -1) IS NOT NULL AS is_unclosed",
+            "get(array_compact(effects.first_text), 0) AS header_line",
+            "transform(effects, (it, index) -> struct(it.block AS block, states[index] AS carried)) AS starts",
+        )
+        .selectExpr("file", "is_unclosed", "header_line", "inline_outer(starts)")
+    )
 
 
-def _effect_on_quoting() -> list[Column]:
-    has_quote = F.col("text").contains('"')
-    return [
-        (has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)).alias("stays"),
-    ]
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """Every ``line`` of a header or of a record of several lines, with the line at which its ``record`` begins."""
+    # A carried record is opened anew just before the block.
+    reopened = "IF(carried IS NULL, array(), array(struct(first_line - 1 AS line, true AS opens, true AS stays)))"
+    turns = blocks.selectExpr("first_line", "last_line", "carried", f"inline(concat({reopened}, turns))")
+    in_block = Window.partitionBy("first_line").orderBy("line")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    # A turn either flips the state or sets it. So the state is the last one set, flipped once for every flip since.
+    last_set = F.last(F.expr("IF(opens = stays, int(opens) - flips, NULL)"), ignorenulls=True).over(earlier)
+    opened_at = F.expr("CASE WHEN line < first_line THEN carried WHEN NOT is_inside THEN line END")
+    stretches = (
+        turns.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(earlier))
+        .withColumn("is_inside", F.pmod(F.zeroifnull(last_set) + F.col("flips"), F.lit(2)) == 1)
+        .select(
+            F.last(opened_at, ignorenulls=True).over(in_block).alias("record"),
+            F.expr("line + int(is_inside OR line < first_line) AS since"),
+            F.coalesce(F.lead("line").over(in_block), "last_line").alias("through"),
+            F.expr("IF(is_inside, stays, opens) AS is_open"),
+        )
+    )
+    lines = "explode(sequence(since, through)) AS line"
+    quoted = stretches.where("is_open").selectExpr(lines, "record", "false AS is_header")
+    return quoted.union(blocks.where("first_text = header_line").selectExpr("header_line", "header_line", "true"))
 
 
-def _ends_inside(starts_inside: str) -> str:
-    return f"IF({starts_inside}, stays, opens)"
+def _opens() -> Column:
+    return F.col("text").contains('"') & F.col("text").rlike(_ENDS_INSIDE_QUOTES)
 
 
-def _without_carriage_returns(records: DataFrame) -> DataFrame:
-    return records.withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+def _pinned(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions that are planned once, so that every query numbers them alike. Nothing is stored."""
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
+WITHDRAWAL_MARKER = "_WITHDRAWN"
 
 
 class Entry(NamedTuple):
@@ -37,6 +38,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, COMPLETION_MARKER))
 
 
+def withdraw(spark: SparkSession, path: str, reason: str) -> None:
+    """Mark what an earlier run wrote to this folder, if anything, as out of date. The next write lifts the mark."""
+    if is_folder(spark, path):
+        write_text(spark, child(path, WITHDRAWAL_MARKER), reason)
+
+
+def is_withdrawn(spark: SparkSession, path: str) -> bool:
+    return exists(spark, child(path, WITHDRAWAL_MARKER))
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without those that Spark treats as hidden."""
     file_system, location = _locate(spark, folder)
@@ -65,14 +76,16 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def read_opening(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first bytes of a file."""
+    """The first bytes of a file's content, which is unpacked if its name says that it is compressed."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(size))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec = codecs.getCodec(location)
+    with closing(file_system.open(location)) as stored:
+        return bytes((stored if codec is None else codec.createInputStream(stored)).readNBytes(size))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    return read_opening(spark, path, stored_bytes(spark, path)).decode()
+    return read_opening(spark, path, 2**31 - 1).decode()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -85,6 +98,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def remove_own_parts(spark: SparkSession, folder: str) -> None:
+    """Remove the data files from a new folder that the caller wrote in this run. Its markers stay."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        if status.getPath().getName().startswith("part-"):
+            file_system.delete(status.getPath(), False)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder under a new name that goes away when the application ends."""
     path, file_system, location = _make_new_folder(spark, parent)

@@ -1,23 +1,30 @@
 """Named tables in a folder: the marketplace's inputs and the analysis's own outputs."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from delaylens.functions.missing import missing_to_null, nan_to_null
 from delaylens.functions.times import is_time_column, parse_time_sql
 from delaylens.session import in_parallel
 from delaylens.sources import files
-from delaylens.sources.csv_files import CSV_SUFFIX, read_csv_text, write_csv
+from delaylens.sources.csv_files import CSV_SUFFIX, read_csv, read_csv_text, write_csv
 from delaylens.sources.schemas import EXPORTED_COLUMNS
 
+PARQUET, CSV = TABLE_FORMATS = ("parquet", "csv")
 PARQUET_SUFFIX = ".parquet"
 # In place of an input folder, "catalog:shop" names a database, and "catalog:" the session's own tables and views.
 CATALOG_PREFIX = "catalog:"
 # Followed by a table's name, this setting gives the name of its files where the export uses another.
 DATASET_NAME_SETTING = "spark.delaylens.dataset."
 
+# CSV keeps no types, so a table that is stored as CSV has them in this file. Readers of CSV skip it for its name.
+_SCHEMA_FILE = "_schema.json"
+_ZIP_DIGITS = 5
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that the work needs."""
@@ -38,81 +45,110 @@ def cleaned_path(folder: str, dataset: str) -> str:
     return files.child(folder, f"{dataset}_cleaned{CSV_SUFFIX}")
 
 
-def stored_path(folder: str, table: str) -> str:
-    return files.child(folder, f"{table}{PARQUET_SUFFIX}")
+def stored_path(folder: str, table: str, table_format: str = PARQUET) -> str:
+    if table_format not in TABLE_FORMATS:
+        raise ValueError(f"tables are stored as {' or '.join(TABLE_FORMATS)}, not as {table_format}")
+    return files.child(folder, f"{table}.{table_format}")
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Marketplace tables, ready for analysis: see ``with_types``. No row is dropped or repaired."""
-    return in_parallel(spark, lambda table: with_types(_read_input(spark, folder, table), table), tables)
+
+    def read(table: str) -> DataFrame:
+        rows, is_cleaned = _read_input(spark, folder, table)
+        return with_types(rows, table, allow_fraction=is_cleaned)
+
+    return in_parallel(spark, read, tables)
 
 
 def read_raw_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
     """Marketplace tables as exported, with times as text."""
-    return dict(zip(tables, in_parallel(spark, lambda table: _read_input(spark, folder, table), tables)))
+    return dict(zip(tables, in_parallel(spark, lambda table: _read_input(spark, folder, table)[0], tables)))
 
 
-def with_types(rows: DataFrame, table: str) -> DataFrame:
+def with_types(rows: DataFrame, table: str, allow_fraction: bool = False) -> DataFrame:
     """Turn time text into timestamps, null unless valid, and NaN into null."""
     times = {
-        name: F.expr(parse_time_sql(name) if kind == "string" else f"CAST({name} AS TIMESTAMP_NTZ)")
+        name: F.expr(parse_time_sql(name, allow_fraction) if kind == "string" else f"CAST({name} AS TIMESTAMP_NTZ)")
         for name, kind in rows.dtypes
         if name in EXPORTED_COLUMNS[table] and is_time_column(name)
     }
     return nan_to_null(rows).withColumns(times)
 
 
-def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    """Store a table as Parquet, replacing an older one, and return the stored copy."""
-    path = stored_path(folder, table)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, folder: str, table: str, table_format: str = PARQUET) -> DataFrame:
+    """Store a table, replacing an older one of that format, and return the stored copy."""
+    spark, path = rows.sparkSession, stored_path(folder, table, table_format)
+    if table_format == PARQUET:
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    write_csv(rows, path)
+    files.write_text(spark, files.child(path, _SCHEMA_FILE), rows.schema.json())
+    return read_csv(spark, path, rows.schema)
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, table_format: str = PARQUET
+) -> dict[str, DataFrame]:
     """``write_table`` for several independent tables at once."""
-    return dict(zip(tables, in_parallel(spark, lambda name: write_table(tables[name], folder, name), tables)))
+    stored = in_parallel(spark, lambda name: write_table(tables[name], folder, name, table_format), tables)
+    return dict(zip(tables, stored))
+
+
+def is_stored(spark: SparkSession, folder: str, table: str, table_format: str = PARQUET) -> bool:
+    """Whether ``write_table`` finished writing this table."""
+    last_written = files.COMPLETION_MARKER if table_format == PARQUET else _SCHEMA_FILE
+    path = stored_path(folder, table, table_format)
+    return files.is_complete(spark, path) and files.exists(spark, files.child(path, last_written))
 
 
-def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_stored(spark: SparkSession, folder: str, table: str, table_format: str = PARQUET) -> DataFrame:
     """A table that ``write_table`` finished writing."""
-    return spark.read.parquet(_finished(spark, stored_path(folder, table)))
+    path = _finished(spark, stored_path(folder, table, table_format))
+    if table_format == PARQUET:
+        return spark.read.parquet(path)
+    if not is_stored(spark, folder, table, table_format):
+        raise FileNotFoundError(f"{path} was never written to its end")
+    schema = json.loads(files.read_text(spark, files.child(path, _SCHEMA_FILE)))
+    return read_csv(spark, path, StructType.fromJson(schema))
 
 
 def export_as_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str]:
     """Copy every stored table of a folder to ``<table>.csv``, replacing older copies, and return their names."""
     entries = files.list_folder(spark, folder)
     tables = [entry.name.removesuffix(PARQUET_SUFFIX) for entry in entries if entry.name.endswith(PARQUET_SUFFIX)]
-
-    def export(table: str) -> None:
-        write_csv(read_stored(spark, folder, table), files.child(csv_folder, table + CSV_SUFFIX))
-
-    in_parallel(spark, export, tables)
+    in_parallel(spark, lambda table: write_table(read_stored(spark, folder, table), csv_folder, table, CSV), tables)
     return tables
 
 
-def _read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """In a folder, the first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``."""
-    name = dataset_name(spark, table)
+def _read_input(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, bool]:
+    """The first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``; true if it is cleaned."""
+    name, is_cleaned = dataset_name(spark, table), False
     raw_csv = files.child(folder, name + CSV_SUFFIX)
     if str(folder).startswith(CATALOG_PREFIX):
         database = folder.removeprefix(CATALOG_PREFIX)
         rows = spark.table(f"{database}.{name}" if database else name)
     elif files.exists(spark, cleaned_path(folder, name)):
-        rows = read_csv_text(spark, _finished(spark, cleaned_path(folder, name)))
+        rows, is_cleaned = read_csv_text(spark, _finished(spark, cleaned_path(folder, name))), True
     elif files.exists(spark, stored_path(folder, name)):
         rows = spark.read.parquet(stored_path(folder, name))
     elif files.exists(spark, raw_csv):
         rows = missing_to_null(read_csv_text(spark, raw_csv))
     else:
         raise FileNotFoundError(f"table {name} not found in {folder}")
-    return _with_declared_types(rows, table)
+    return _with_declared_types(rows, table, is_cleaned), is_cleaned
 
 
-def _with_declared_types(rows: DataFrame, table: str) -> DataFrame:
+def _with_declared_types(rows: DataFrame, table: str, is_cleaned: bool) -> DataFrame:
     casts = {}
     for name, kind in rows.dtypes:
         declared = EXPORTED_COLUMNS[table].get(name, kind)
+        if name.endswith("_zip_code_prefix") and (is_cleaned or kind != "string"):
+            # A column of prefixes that was taken for numbers has lost its leading zeros, and would match no other.
+            text = F.col(name).cast("string")
+            is_short = text.rlike(rf"^\d{{1,{_ZIP_DIGITS}}}\z")
+            casts[name] = F.when(is_short, F.lpad(text, _ZIP_DIGITS, "0")).otherwise(text)
+            continue
         if kind == declared or is_time_column(name):
             continue
         # Tools without nullable integers export 5 as "5.0".
@@ -126,4 +162,7 @@ def _finished(spark: SparkSession, path: str) -> str:
         raise FileNotFoundError(f"no such table: {path}")
     if files.is_folder(spark, path) and not files.is_complete(spark, path):
         raise FileNotFoundError(f"{path} was never written to its end")
+    if files.is_withdrawn(spark, path):
+        reason = files.read_text(spark, files.child(path, files.WITHDRAWAL_MARKER))
+        raise FileNotFoundError(f"{path} is out of date: {reason}")
     return path

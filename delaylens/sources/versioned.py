@@ -2,20 +2,22 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylens.operators.joins import lookup
+from delaylens.operators.frames import stack
+from delaylens.operators.membership import among, not_among
 from delaylens.sources import files
 from delaylens.sources.scratch import materialize
 
-_FULL, _CHANGES = "full", "changes"
-
 
 class _Version(NamedTuple):
+    """``base`` is the number of the version whose rows this one lies on; 0 if it holds the whole table."""
+
     number: int
-    kind: str
+    base: int
     label: str
     path: str
 
@@ -23,88 +25,119 @@ class _Version(NamedTuple):
 class VersionedTable:
     """A table that one writer changes only by adding a folder, so a stopped write harms nothing.
 
-    A version counts once its write has ended. It holds either the whole table or all rows whose keys
-    changed since the last whole one, so a small batch does not rewrite a large table. Every write
-    carries a label, and a label that is already there makes the write do nothing: batches may be replayed.
+    A version counts once its write has ended. It is a layer of rows that take the place of those with their keys in
+    the layers beneath. A batch writes only its own rows, and folds layers in once they outweigh the one beneath them.
+    So there are logarithmically many layers, and a row is rewritten logarithmically often.
+
+    Every write carries a label, and a label that is already there makes the write do nothing: batches may be replayed.
+    A writer removes the rows of its own versions once none of the newest ``kept_versions`` lies on them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), kept_versions: int = 10):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
+        self._kept_versions = max(kept_versions, 1)
         self._seen: list[_Version] = []
+        self._own: set[int] = set()
 
     def exists(self) -> bool:
-        return self._latest(_FULL) is not None
+        return bool(self._newest(1))
 
     def has(self, label: str) -> bool:
         return any(version.label == label and self._is_complete(version) for version in self._versions())
 
     def read(self) -> DataFrame:
-        full, changes = self._current()
-        rows = self._spark.read.parquet(full.path)
-        return self._overlay(rows, self._load(changes, like=rows)) if changes else rows
+        return self._overlay(self._load(self._layers()))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows with the keys of a stored table. Layers are sifted where they lie, so only such rows move."""
+        wanted = keys.select(*self._keys)
+        return self._overlay([among(layer, wanted, self._keys) for layer in self._load(self._layers())])
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Let ``rows`` be the whole table. Returns False if the label was already there."""
         if self.has(label):
             return False
-        self._write(rows, _FULL, label)
+        self._write(rows, 0, label)
         return True
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Let ``rows`` take the place of all stored rows with their keys. Returns as ``replace`` does."""
-        if self.has(label):
-            return False
-        self._write(*self._next_version(rows), label)
+        if self.has(label) or not self.exists():
+            return self.replace(rows, label)
+        layers = self._layers()
+        sizes = [files.stored_bytes(self._spark, layer.path) for layer in layers]
+        outweighed = [depth for depth in range(1, len(layers)) if sum(sizes[:depth]) >= sizes[depth]]
+        if outweighed:
+            folded = layers[: outweighed[-1] + 1]
+            self._write(self._overlay([materialize(rows), *self._load(folded)]), folded[-1].base, label)
+        else:
+            self._write(rows, layers[0].number, label)
         return True
 
-    def _next_version(self, rows: DataFrame) -> tuple[DataFrame, str]:
-        if not self.exists():
-            return rows, _FULL
-        full, changes = self._current()
-        if changes is None:
-            return rows, _CHANGES
-        changed = self._overlay(self._load(changes, like=rows), materialize(rows))
-        # Fold the changes in once carrying them along has cost about as much as one rewrite.
-        carried = (changes.number - full.number) * files.stored_bytes(self._spark, changes.path) / 2
-        if carried < files.stored_bytes(self._spark, full.path):
-            return changed, _CHANGES
-        return self._overlay(self._load(full, like=rows), changed), _FULL
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(lookup(older, newer.select(*self._keys).distinct(), self._keys, "anti"))
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        number = max((version.number for version in self._versions()), default=0) + 1
-        rows.write.parquet(files.child(self._folder, f"{number:08d}-{kind}-{label}"))
+    def expired_paths(self) -> list[str]:
+        """The folders whose Parquet files no kept version needs. Their markers record the labels, and must stay."""
+        return [version.path for version in self._expired()]
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The rows that show when the layers are laid on each other, with the first on top."""
 
-    def _load(self, version: _Version, like: DataFrame) -> DataFrame:
-        return self._spark.read.schema(like.schema).parquet(version.path)
+        def visible(depth: int) -> DataFrame:
+            covered = reduce(DataFrame.union, (layer.select(*self._keys) for layer in layers[:depth]))
+            return not_among(layers[depth], covered, self._keys)
 
-    def _current(self) -> tuple[_Version, _Version | None]:
-        # In this order, a rewrite that ends between the two listings still gives a consistent pair.
-        changes, full = self._latest(_CHANGES), self._latest(_FULL)
-        if full is None:
-            raise FileNotFoundError(f"no table has been stored in {self._folder}")
-        return full, changes if changes and changes.number > full.number else None
+        return stack([layers[0], *map(visible, range(1, len(layers)))])
 
-    def _latest(self, kind: str) -> _Version | None:
-        candidates = (version for version in reversed(self._versions()) if version.kind == kind)
-        return next(filter(self._is_complete, candidates), None)
+    def _write(self, rows: DataFrame, base: int, label: str) -> None:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
+        number = max((version.number for version in self._versions()), default=0) + 1
+        name = f"{number:08d}.{base}-changes-{label}" if base else f"{number:08d}-full-{label}"
+        rows.write.parquet(files.child(self._folder, name))
+        self._own.add(number)
+        if len(self._own) > self._kept_versions:
+            for version in self._expired():
+                if version.number in self._own:
+                    files.remove_own_parts(self._spark, version.path)
+                    self._own.remove(version.number)
+
+    def _expired(self) -> list[_Version]:
+        kept = self._newest(self._kept_versions)
+        needed = {layer.number for version in kept for layer in self._beneath(version)}
+        return [it for it in self._versions() if kept and it.number < kept[-1].number and it.number not in needed]
+
+    def _load(self, layers: Sequence[_Version]) -> list[DataFrame]:
+        top = self._spark.read.parquet(layers[0].path)
+        return [top, *(self._spark.read.schema(top.schema).parquet(layer.path) for layer in layers[1:])]
+
+    def _layers(self) -> list[_Version]:
+        if newest := self._newest(1):
+            return self._beneath(newest[0])
+        raise FileNotFoundError(f"no table has been stored in {self._folder}")
+
+    def _beneath(self, version: _Version) -> list[_Version]:
+        """A version and all that it lies on, from the top."""
+        return [version, *(self._beneath(self._seen[version.base - self._seen[0].number]) if version.base else ())]
+
+    def _newest(self, count: int) -> list[_Version]:
+        complete = filter(self._is_complete, reversed(self._versions()))
+        return [version for _, version in zip(range(count), complete)]
 
     def _versions(self) -> list[_Version]:
         """All versions, oldest first. A stream adds one per batch, so only those not seen yet are fetched."""
         while names := files.find_names(self._spark, self._folder, self._unseen_names()):
             for name in names:
-                number, kind, label = name.split("-", 2)
-                self._seen.append(_Version(int(number), kind, label, files.child(self._folder, name)))
+                numbers, kind, label = name.split("-", 2)
+                number, _, base = numbers.partition(".")
+                if kind == "changes" and not base:
+                    # Such a version holds all changes since the last whole table.
+                    base = next(it.number for it in reversed(self._seen) if not it.base and self._is_complete(it))
+                self._seen.append(_Version(int(number), int(base or 0), label, files.child(self._folder, name)))
         return self._seen
 
     def _unseen_names(self) -> str:
-        return f"{self._seen[-1].number + 1:08d}-*-*" if self._seen else "[0-9]" * 8 + "-*-*"
+        return f"{self._seen[-1].number + 1:08d}*-*-*" if self._seen else "[0-9]" * 8 + "*-*-*"
 
     def _is_complete(self, version: _Version) -> bool:
         return files.is_complete(self._spark, version.path)

@@ -1,6 +1,7 @@
 """Live figures on how late orders are."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,10 +9,9 @@ from delaylens.functions.bands import DELAY_BUCKETS
 from delaylens.functions.measures import percent, sums, total
 from delaylens.operators.frames import evaluated_once, stack, with_every_label
 from delaylens.orders.facts import DELAY, with_delay
-from delaylens.orders.versions import VERSION, superseding
+from delaylens.orders.versions import VERSION
 from delaylens.sources import files
 from delaylens.sources.schemas import DELIVERED, ORDER_UPDATES, ORDERS
-from delaylens.sources.scratch import materialize
 from delaylens.sources.tables import with_types
 from delaylens.sources.versioned import VersionedTable
 from delaylens.streaming.feeds import start_batches
@@ -22,50 +22,64 @@ NO_BUCKET = "No Bucket"
 class LiveDelayBuckets:
     """Orders per delay bucket, by the newest version of each order in the change feed.
 
-    A batch takes its changed orders out of their old buckets and puts them into their new ones; the
-    others are not counted again.
+    Spark's state store holds each order's newest version. A batch takes its changed orders out of their old
+    buckets and puts them into their new ones; no other order is read.
     """
 
     _COUNTERS = ("orders", "delay_count", "delay_sum")
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._orders = VersionedTable(spark, files.child(folder, "orders"), ["order_id"])
         self._buckets = VersionedTable(spark, files.child(folder, "buckets"))
 
     def start(self, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        delays = with_delay(with_types(updates, ORDER_UPDATES)).select("order_id", *VERSION, DELAY)
-        return [start_batches(delays, "append", self._store, self._folder, every)]
+        moves = _moves(with_delay(with_types(updates, ORDER_UPDATES)))
+        return [start_batches(moves, "append", self._store, self._folder, every, growing_state=True)]
 
     def read(self) -> DataFrame:
         mean = F.try_divide("delay_sum", "delay_count").alias("avg_delay_days")
         return self._buckets.read().select("delay_bucket", "orders", mean)
 
-    def _store(self, updates: DataFrame, label: str) -> bool:
-        known = self._orders.read() if self._orders.exists() else updates.where("false")
-        changed = materialize(superseding(updates, known))
-        moves = [
-            changed.select(*self._move(F.col(DELAY), +1)),
-            changed.where("previous IS NOT NULL").select(*self._move(F.col("previous")[DELAY], -1)),
-        ]
-        counts = stack([*moves, self._buckets.read()] if self._buckets.exists() else moves)
+    def _store(self, moves: DataFrame, label: str) -> bool:
+        delay, sign = F.col("delay").cast("int"), F.col("sign")
+        changes = moves.select(
+            F.coalesce(DELAY_BUCKETS.label(delay), F.lit(NO_BUCKET)).alias("delay_bucket"),
+            sign.alias("orders"),
+            F.when(delay.isNotNull(), sign).alias("delay_count"),
+            (delay * sign).alias("delay_sum"),
+        )
+        counts = stack([changes, self._buckets.read()] if self._buckets.exists() else [changes])
         buckets = (
             with_every_label(counts, delay_bucket=[*DELAY_BUCKETS.labels, NO_BUCKET])
             .groupBy("delay_bucket")
             .agg(*(total(name).alias(name) for name in self._COUNTERS))
         )
-        # Buckets go first. After a stop between the two, the replay skips them and still finds its changes.
-        self._buckets.replace(buckets, label)
-        return self._orders.upsert(changed.drop("previous"), label)
+        return self._buckets.replace(buckets, label)
 
-    @staticmethod
-    def _move(delay: Column, sign: int) -> list[Column]:
-        return [
-            F.coalesce(DELAY_BUCKETS.label(delay), F.lit(NO_BUCKET)).alias("delay_bucket"),
-            F.lit(sign).alias("orders"),
-            F.when(delay.isNotNull(), sign).alias("delay_count"),
-            (delay * sign).alias("delay_sum"),
-        ]
+
+def _moves(updates: DataFrame) -> DataFrame:
+    """For each order that gets a newer version: its new ``delay`` with ``sign`` 1, and its old one with -1.
+
+    The two steps are local functions, which reach the executors without this library being installed there.
+    """
+
+    def thin_out(batches):
+        # Within each Arrow batch, so that an order with very many versions sends few of them through the shuffle.
+        for versions in batches:
+            yield versions.sort_values(list(VERSION)).drop_duplicates("order_id", keep="last")
+
+    def advance(_, batches, state):
+        newest = max((row[1:] for rows in batches for row in rows.to_numpy().tolist()), key=lambda row: row[:2])
+        earlier = [state.get] if state.exists else []
+        if all(tuple(newest[:2]) > version[:2] for version in earlier):
+            state.update(tuple(newest))
+            yield pd.DataFrame([(newest[2], 1), *((version[2], -1) for version in earlier)], columns=["delay", "sign"])
+
+    # As text, times sort as they should in any time zone, and a null delay stays null in pandas.
+    versions = updates.selectExpr("order_id", "string(exported_at)", "change_id", f"string({DELAY}) AS delay")
+    by_order = versions.mapInPandas(thin_out, versions.schema).groupBy("order_id")
+    state = "exported_at string, change_id long, delay string"
+    return by_order.applyInPandasWithState(advance, "delay string, sign long", state, "append", "NoTimeout")
 
 
 class WeeklyLateRate:

@@ -1,5 +1,7 @@
 """Reviews as they come in: cleaning them, and alerts for bad reviews of late orders."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,19 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylens.cleaning.profile import usable_values
 from delaylens.operators.frames import evaluated_once, literal_table, stack
 from delaylens.orders.facts import DELAY, with_delay
+from delaylens.session import in_parallel
 from delaylens.sources import files
 from delaylens.sources.schemas import BAD_SCORE, ORDERS, REVIEWS, export_schema
 from delaylens.sources.scratch import materialize
 from delaylens.sources.tables import with_types
 from delaylens.sources.versioned import VersionedTable
-from delaylens.streaming.feeds import start, start_batches
+from delaylens.streaming.feeds import start_batches
 
 # A stream has no shares of missing values to go by, so what a review needs is fixed.
 REQUIRED_COLUMNS = ("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
 
 
 class ReviewIngest:
-    """Appends usable reviews to ``cleaned`` and all others to ``quarantine``, each exactly once."""
+    """Appends usable reviews to ``cleaned`` and all others to ``quarantine``, each exactly once.
+
+    Every file is parsed once. A batch is one folder in each table, which a replay of the batch writes anew.
+    """
 
     _TABLES = {"cleaned": True, "quarantine": False}
 
@@ -28,24 +34,28 @@ class ReviewIngest:
         self._folder = folder
 
     def start(self, reviews: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        values = evaluated_once(usable_values(reviews))
-        is_usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
-        return [
-            start(
-                values.where(is_usable == accepted).writeStream.format("parquet").option("path", self._path(table)),
-                self._path(f"{table}_checkpoint"),
-                every,
-            )
-            for table, accepted in self._TABLES.items()
-        ]
+        return [start_batches(usable_values(reviews), "append", self._store, self._folder, every)]
 
     def read(self) -> DataFrame:
         """Both tables together, told apart by ``accepted``."""
-        reader = self._spark.read.schema(usable_values(literal_table(self._spark, [], export_schema(REVIEWS))).schema)
-        return stack(
-            reader.parquet(self._path(table)).withColumn("accepted", F.lit(accepted))
-            for table, accepted in self._TABLES.items()
-        )
+        nothing = usable_values(literal_table(self._spark, [], export_schema(REVIEWS)))
+        reader = self._spark.read.schema(nothing.schema).option("recursiveFileLookup", True)
+
+        def stored(table: str) -> DataFrame:
+            return reader.parquet(self._path(table)) if files.exists(self._spark, self._path(table)) else nothing
+
+        return stack(stored(table).withColumn("accepted", F.lit(accepted)) for table, accepted in self._TABLES.items())
+
+    def _store(self, reviews: DataFrame, label: str) -> bool:
+        parsed = materialize(reviews)
+        is_usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+
+        def append(table: str) -> None:
+            rows = parsed.where(is_usable == self._TABLES[table])
+            rows.write.parquet(files.child(self._path(table), label), mode="overwrite")
+
+        in_parallel(reviews.sparkSession, append, self._TABLES)
+        return True
 
     def _path(self, name: str) -> str:
         return files.child(self._folder, name)
@@ -54,37 +64,45 @@ class ReviewIngest:
 class LateReviewAlerts:
     """One alert for each bad review of a late order, whichever of the two arrives first.
 
-    Only late orders and bad reviews are remembered. An order's reviews are spread over ``lanes`` and
-    the order is copied to each, so that no order's reviews all wait in one place. Like the rest of
-    the stream's state, ``lanes`` cannot change after the first start.
+    Only late orders and different bad reviews are remembered. An order's reviews are spread over ``lanes`` and
+    the order is copied to each, so that no order's reviews all wait in one place. By default the lanes grow with
+    the root of the number of cores, which weighs the two costs. Like the rest of the stream's state, their number
+    is fixed by the first start.
     """
 
     _KEY = ("order_id", "review_id")
 
-    def __init__(self, spark: SparkSession, folder: str, lanes: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, lanes: int | None = None):
+        self._spark = spark
         self._folder = folder
-        self._lanes = lanes
+        self._lanes = lanes or math.ceil(2 * math.sqrt(spark.sparkContext.defaultParallelism))
         self._table = VersionedTable(spark, files.child(folder, "alerts"), self._KEY)
 
     def start(self, orders: DataFrame, reviews: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        lanes = self._fixed_lanes()
         late_orders = (
             evaluated_once(with_delay(with_types(orders, ORDERS)).select("order_id", DELAY))
             .where(F.col(DELAY) > 0)
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         )
-        lane = F.pmod(F.hash("review_id", F.spark_partition_id()), self._lanes).alias("lane")
+        lane = F.pmod(F.hash("review_id", F.spark_partition_id()), lanes).alias("lane")
         bad_reviews = reviews.where(F.col("review_score") <= BAD_SCORE).select(*self._KEY, "review_score", lane)
-        matches = bad_reviews.join(late_orders, ["order_id", "lane"])
+        matches = bad_reviews.dropDuplicates().join(late_orders, ["order_id", "lane"])
         return [start_batches(matches, "append", self._store, self._folder, every, growing_state=True)]
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _fixed_lanes(self) -> int:
+        path = files.child(self._folder, "lanes.txt")
+        if not files.exists(self._spark, files.child(self._folder, "checkpoint")):
+            files.write_text(self._spark, path, str(self._lanes))
+        return int(files.read_text(self._spark, path))
+
     def _store(self, matches: DataFrame, label: str) -> bool:
         alerts = materialize(self._lowest_scores(matches))
         if self._table.exists():
-            raised = self._table.read().join(alerts.select(*self._KEY), list(self._KEY), "semi")
-            alerts = self._lowest_scores(raised.unionByName(alerts))
+            alerts = self._lowest_scores(self._table.read_keys(alerts).unionByName(alerts))
         return self._table.upsert(alerts, label)
 
     def _lowest_scores(self, matches: DataFrame) -> DataFrame:

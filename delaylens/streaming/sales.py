@@ -3,8 +3,8 @@
 A batch is reduced before it meets the orders, and what it adds is then added to the stored totals. A
 join inside the stream could neither combine nor split the rows of a very large order.
 
-The orders are reduced and written down once per start, so that batches do not parse them again. Orders
-added later are seen from the next start on.
+The orders are reduced and written down once per start, so that batches do not parse them again. Each batch
+sifts them where they lie, and shuffles only its own. Orders added later are seen from the next start on.
 """
 
 from functools import partial
@@ -17,6 +17,7 @@ from delaylens.functions.measures import percent, sums
 from delaylens.functions.times import period_start
 from delaylens.operators.frames import evaluated_once, stack
 from delaylens.operators.joins import lookup
+from delaylens.operators.membership import possibly_among
 from delaylens.orders.facts import DELAY, with_delay
 from delaylens.orders.tallies import tallies_per_item
 from delaylens.sellers.performance import LATE_PCT, late_rows, with_risk
@@ -46,14 +47,16 @@ class LiveSellerRisk:
         return self._table.read()
 
     def _store(self, weights: DataFrame, sold: DataFrame, label: str) -> bool:
+        sold = materialize(sold.groupBy("order_id", "seller_id").agg(F.count("*").alias("items")))
         sellers = (
-            lookup(sold, weights, "order_id", "inner")
+            lookup(sold, possibly_among(weights, sold, "order_id"), "order_id", "inner")
+            .withColumn("joined_rows", F.col("joined_rows") * F.col("items"))
             .groupBy("seller_id")
             .agg(*sums("joined_rows"), late_rows().alias("late_rows"))
         )
         if self._table.exists():
             added = materialize(sellers)
-            so_far = self._table.read().join(added, "seller_id", "semi")
+            so_far = self._table.read_keys(added)
             sellers = stack([added, so_far]).groupBy("seller_id").agg(*sums("joined_rows", "late_rows"))
         return self._table.upsert(with_risk(sellers.withColumn(LATE_PCT, percent("late_rows", "joined_rows"))), label)
 
@@ -77,10 +80,9 @@ class LiveRevenueByDelay:
         return self._table.read()
 
     def _store(self, outcomes: DataFrame, payments: DataFrame, label: str) -> bool:
-        paid = payments.groupBy("order_id").agg(
-            F.count("*").alias("payments"), F.sum("payment_value").alias("total_revenue")
-        )
-        added = materialize(paid).join(outcomes, "order_id")
+        amounts = F.count("*").alias("payments"), F.sum("payment_value").alias("total_revenue")
+        paid = materialize(payments.groupBy("order_id").agg(*amounts))
+        added = paid.join(possibly_among(outcomes, paid, "order_id"), "order_id")
         revenue = (
             stack([added, self._table.read()] if self._table.exists() else [added])
             .groupBy("purchase_month", "is_delayed")

@@ -5,14 +5,15 @@ from datetime import datetime
 
 import pytest
 
-from delaylens.cleaning.archive import clean_archive
+from delaylens.cleaning.archive import clean_archive, clean_file
 from delaylens.cleaning.notations import STANDARD, guess_notation
 from delaylens.cleaning.tables import clean_reviews
 from delaylens.definitions import definition
 from delaylens.operators.frames import literal_table
 from delaylens.orders.facts import order_facts
 from delaylens.sources.csv_files import read_csv_text
-from delaylens.sources.schemas import APPROVED, DELIVERED, ITEMS, ORDERS, PROMISED, PURCHASED
+from delaylens.sources.csv_records import BrokenCsvError
+from delaylens.sources.schemas import APPROVED, DELIVERED, GEOLOCATION, ITEMS, ORDERS, PROMISED, PURCHASED, SELLERS
 from delaylens.sources.tables import read_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.marketplace import write_archive
@@ -166,6 +167,49 @@ def test_the_first_value_sets_the_notation_of_its_column(clean, written):
     )
 
 
+def test_first_values_skip_gaps_and_junk_and_follow_the_order_of_parts(spark, tmp_path):
+    (tmp_path / "parts.csv").mkdir()
+    first_rows = "3/25/23 10:00,unknown,\n1/2/69 0:00,02/30/2023,soon\n"
+    (tmp_path / "parts.csv" / "1.csv").write_text("a_at,b_at,c_at\n" + first_rows)
+    (tmp_path / "parts.csv" / "2.csv").write_text("a_at,b_at,c_at\n,25/03/2023,\n" + "2023-01-01,01/02/2023,\n" * 5)
+    report = clean_file(spark, str(tmp_path / "parts.csv"), str(tmp_path / "cleaned"), guess_times=True)
+    assert [(it.notation, it.times_lost, it.earliest, it.latest) for it in report.columns] == [
+        ("M/d/yy H:mm", 5, datetime(1969, 1, 2), datetime(2023, 3, 25, 10)),
+        ("d/M/yyyy", 2, datetime(2023, 2, 1), datetime(2023, 3, 25)),
+        (None, 1, None, None),
+    ]
+
+
+def test_a_column_can_say_which_value_is_first(clean):
+    text = as_csv(order_id="baa", sent_at=["2023-01-01", "25/03/2023 10:00", "3/25/23 10:00"])
+    report = clean({"sent": text}, guess_times=True, order_by="order_id")
+    assert by_column(report, "notation")["sent_at"] == "dd/MM/yyyy HH:mm"
+
+
+@pytest.mark.parametrize("copy", ["cleaned", "typed"])
+def test_fractions_of_seconds_and_zip_prefixes_reach_later_readers(spark, clean, tmp_path, copy):
+    datasets = {
+        ORDERS: as_csv(order_id="a", **{PURCHASED: ["2023-01-01 10:00:00.75"]}),
+        SELLERS: as_csv(seller_id="st", seller_zip_code_prefix=["01234", "00007"]),
+        GEOLOCATION: as_csv(geolocation_zip_code_prefix=["01234", "1234x"]),
+    }
+    clean(datasets, guess_times=True, typed_folder=str(tmp_path / "typed"))
+    tables = read_tables(spark, str(tmp_path / copy), *datasets)
+    values = [[row[-1] for row in table.collect()] for table in tables]
+    assert values == [[datetime(2023, 1, 1, 10, 0, 0, 750_000)], ["01234", "00007"], ["01234", "1234x"]]
+
+
+def test_a_dataset_that_fails_on_a_rerun_is_read_no_more_until_it_is_sound(spark, clean, tmp_path):
+    clean({ORDERS: "order_id\nold\n"})
+    (tmp_path / "archive" / f"{ORDERS}.csv").write_text('order_id\n"cut')
+    with pytest.raises(BrokenCsvError):
+        clean_file(spark, str(tmp_path / "archive" / f"{ORDERS}.csv"), str(tmp_path / "cleaned"))
+    with pytest.raises(FileNotFoundError, match="out of date.*inside a quoted field"):
+        read_tables(spark, str(tmp_path / "cleaned"), ORDERS)
+    clean({ORDERS: "order_id\nnew\n"})
+    assert read_tables(spark, str(tmp_path / "cleaned"), ORDERS)[0].collect() == [("new",)]
+
+
 def test_orders_with_bare_dates_reach_the_facts_once_times_are_guessed(spark, clean, tmp_path):
     days = {PURCHASED: [1, 5], APPROVED: [2, 6], DELIVERED: [10, 8], PROMISED: [8, 10]}
     dates = {name: [f"2023-01-{day:02}" for day in pair] for name, pair in days.items()}
@@ -184,6 +228,8 @@ def test_orders_with_bare_dates_reach_the_facts_once_times_are_guessed(spark, cl
         ("25.12.2023 7:05", "2023-12-25 07:05:00"),
         ("Mar 5, 2023 1:15 PM", "2023-03-05 13:15:00"),
         ("5 September 2023", "2023-09-05 00:00:00"),
+        ("31.12.68", "2068-12-31 00:00:00"),
+        ("2/29/72 0:05", "1972-02-29 00:05:00"),
         ("30/02/2023", None),
         ("soon", None),
     ],

@@ -18,6 +18,8 @@ DEFINED_AS = {
     "seller_performance_job": "seller_performance",
     "product_analysis_job": "product_analysis",
     "chart_data_job": "chart_summary",
+    "cleaning_rejects_job": "rejected_rows",
+    "order_history_job": "order_history",
 }
 # Estimates, samples and models have no single right result. Their own tests check their guarantees.
 UNDEFINED = {
@@ -27,7 +29,9 @@ UNDEFINED = {
     "product_scatter_sample",
     *(report.__name__ for report in TOPICS["Models"]),
 }
-DEFINED = [name for name in REPORTS if name not in UNDEFINED]
+# These describe other tables. The tests of the plans compare them with what follows from those.
+DERIVED = {"analysis_csv_job", "chart_axes", "compare_analysis_runs"}
+DEFINED = [name for name in REPORTS if name not in UNDEFINED | DERIVED]
 
 SETTINGS = {
     "sample": ("spark", "sample_folder"),

@@ -152,3 +152,16 @@ def test_planted_complaints_are_found_and_set_against_lateness(spark, tmp_path):
     )
     expected = [("never arrived", 7, 6, 1, 100.0, 25.0, 4.0), ("the box was crushed", 3, 0, 3, 0.0, 75.0, 0.0)]
     assert_same_rows(review_complaint_topics(spark, folder).collect(), expected)
+
+
+def test_long_complaints_with_one_opening_stay_apart(spark, tmp_path):
+    # The comments are made up for the test.
+    opening = "the parcel was left outside in the rain and"
+    comments = [f"{opening} got stolen"] * 3 + [f"sadly{number} {opening} was ruined" for number in range(2)]
+    folder = write_marketplace(
+        tmp_path,
+        market_orders=[order(f"o{index}", 1) for index in range(len(comments))],
+        order_reviews=[review(f"o{index}", 1, review_comment_message=text) for index, text in enumerate(comments)],
+    )
+    found = review_complaint_topics(spark, folder).select("complaint", "reviews").collect()
+    assert dict(found) == {f"{opening} got stolen": 3, f"{opening} was ruined": 2}

@@ -12,8 +12,10 @@ from delaylens.operators.components import connected_components
 from delaylens.operators.distribution import Distribution
 from delaylens.operators.frames import literal_table, with_every_label, with_scalars
 from delaylens.operators.joins import HotKeys, fan_out, lookup
+from delaylens.operators.membership import among, not_among, possibly_among
 from delaylens.operators.quantiles import exact_quantiles, histogram_quantiles
 from delaylens.operators.ranking import running_totals, top_rows, top_rows_per_group
+from delaylens.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 
 
@@ -78,6 +80,29 @@ def test_fan_out_does_not_copy_the_children_of_a_key_without_a_parent(cramped_sp
     assert max(copied) == 1_001
 
 
+def test_a_key_whose_few_rows_multiply_is_spread_under_default_settings(spark):
+    sides = [spark.range(5_200).selectExpr("greatest(id - 199, 0) AS key", f"1 AS {name}") for name in "abc"]
+    joined = fan_out(sides[0], sides[1:], "key", unique_parents=False)
+    counts = F.expr("sum(a * b * c)"), F.expr("count_if(key = 0)")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(*counts).collect()
+    _, sizes, of_hot_key = zip(*tasks)
+    assert (sum(sizes), sum(of_hot_key)) == (200**3 + 5_000, 200**3)
+    assert max(sizes) < 1.25 * sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    stored = materialize(spark.range(1_000_000, numPartitions=2).selectExpr("'same' AS key"))
+    assert HotKeys.of(stored, ["key"]).slice_counts.first()["_slices"] > 100
+
+
+def test_sifting_by_keys_loses_no_row_and_lets_few_strangers_through(cramped_spark):
+    rows = cramped_spark.range(20_000).selectExpr("'mine' AS _word", "nullif(id, 7) AS key")
+    keys = cramped_spark.range(0, 20_000, 10).selectExpr("int(id) AS key")
+    assert 2_000 <= possibly_among(rows, keys, "key").count() < 2_020
+    assert sorted(among(rows, keys, "key").collect()) == [("mine", key) for key in range(0, 20_000, 10)]
+    assert not_among(rows, keys, "key").where("key IS NULL OR key % 10 != 0").count() == 18_000
+
+
 @pytest.mark.parametrize("keys", [[], ["part"]], ids=["whole", "grouped"])
 def test_bracketed_quantiles_are_exact(cramped_spark, keys):
     rows = cramped_spark.range(70_001).selectExpr(

@@ -1,21 +1,27 @@
 """The whole run, its restart, and the tables that are kept current in batches."""
 
+import logging
 import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from delaylens.charts.axes import describe_axes
 from delaylens.charts.datasets import CHARTS, WARNING_LINE
+from delaylens.cleaning import archive
 from delaylens.definitions import definition
-from delaylens.plans import stages
+from delaylens.plans import previews, stages
+from delaylens.plans.comparison import compare_analysis_runs, compare_runs
+from delaylens.plans.csv_run import analysis_csv_job
 from delaylens.plans.full_run import CONTROL_COLUMNS, AnalysisRun
 from delaylens.plans.order_merge import CurrentOrderFacts
 from delaylens.plans.seller_refresh import CurrentSellers
-from delaylens.sources.schemas import ARCHIVE, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
-from delaylens.sources.tables import MissingColumnError, read_stored, read_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, write_cleaned_by_definition
-from tests.marketplace import item, order, update, write_archive, write_marketplace
+from delaylens.sources import csv_files
+from delaylens.sources.schemas import ARCHIVE, GEOLOCATION, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
+from delaylens.sources.tables import CSV, MissingColumnError, read_stored, read_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_records, write_cleaned_by_definition
+from tests.marketplace import item, order, payment, review, update, write_archive, write_marketplace
 
 
 @pytest.fixture(scope="module")
@@ -119,18 +125,136 @@ def test_resuming_keeps_nothing_that_other_settings_made(analysis):
     files = stored_files(analysis.output_folder)
     analysis.run(resume=True)
     assert stored_files(analysis.output_folder) == files
-    # With this threshold cleaning drops every column that has a gap, so the facts cannot be built.
+    # With this threshold cleaning drops every column with more than a few gaps, so the facts cannot be built.
     with pytest.raises(MissingColumnError, match="order_delivered_customer_date"):
-        replace(analysis, high=0.001, low=0).run(resume=True)
+        replace(analysis, high=0.01, low=0).run(resume=True)
 
 
 def test_an_old_copy_does_not_stand_in_for_a_broken_dataset(analysis, tmp_path):
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / f"{ORDERS}.csv").touch()
-    with pytest.raises(Exception, match=f"{ORDERS}: BrokenCsvError.*{ITEMS}: not in the archive"):
+    (tmp_path / "archive" / f"{GEOLOCATION}.csv").touch()
+    reasons = f"{ORDERS}: BrokenCsvError.*{GEOLOCATION}: BrokenCsvError.*{ITEMS}: not in the archive"
+    with pytest.raises(Exception, match=reasons):
         replace(analysis, archive_folder=str(tmp_path / "archive")).run()
 
 
+def test_a_lost_dataset_is_restored_despite_a_passing_error_and_parsed_only_in_cleaning(analysis, monkeypatch):
+    totals = analysis.control_totals().collect()
+    clean_dataset, read_records = archive.clean_dataset, csv_files.read_records
+    outages, parsed = [ConnectionError("the store went away")], set()
+
+    def flaky(spark, path, *options):
+        if GEOLOCATION in path and outages:
+            raise outages.pop()
+        return clean_dataset(spark, path, *options)
+
+    def noting(spark, path, first_part):
+        parsed.add(Path(path).parent)
+        return read_records(spark, path, first_part)
+
+    monkeypatch.setattr(archive, "clean_dataset", flaky)
+    monkeypatch.setattr(csv_files, "read_records", noting)
+    cleaned = Path(analysis.cleaned_folder, f"{GEOLOCATION}_cleaned.csv")
+    (cleaned / "_SUCCESS").unlink()
+    analysis.run(resume=True)
+    assert not outages and [path.name for path in cleaned.glob("_*")] == ["_SUCCESS"]
+    assert parsed == {Path(analysis.archive_folder)}
+    assert_same_rows(analysis.control_totals().collect(), totals)
+
+
+def test_the_seller_job_reads_stored_detail_rows_and_leaves_them_alone(spark, analysis, cleaned_folder, empty_folder):
+    detail = stored_files(f"{analysis.analytics_folder}/{stages.DETAIL}.parquet")
+    sellers = previews.seller_performance_job(spark, empty_folder, analysis.analytics_folder)
+    assert_matches_sql(sellers, definition("seller_performance"), cleaned_folder)
+    assert stored_files(f"{analysis.analytics_folder}/{stages.DETAIL}.parquet") == detail
+
+
+def test_deliveries_before_the_purchase_are_warned_of(spark, tmp_path, caplog):
+    orders = [order("a day before", -121), order("at once", -120)]
+    folder = write_marketplace(tmp_path / "tables", market_orders=orders, order_items=[item("a day before")] * 2)
+    with caplog.at_level(logging.WARNING):
+        stages.build_facts(spark, folder, str(tmp_path / "analytics"))
+    assert "order_fact_table: 2 row(s) have negative delivery_days" in caplog.text
+
+
+def test_axes_span_the_values_of_the_analysis_tables(spark, finished, cleaned_folder):
+    charts = {name: read_stored(spark, finished[0].charts_folder, name) for name in CHARTS}
+    axes = {(row.chart, row.axis): row for row in describe_axes(charts).collect()}
+    assert len(axes) == 30 and sum(row.is_numeric for row in axes.values()) == 19
+    for row in axes.values():
+        assert row.caption and row.is_numeric == (row.min_value is not None)
+        assert (row.line_value is None) == (row.line_label is None)
+
+    late = [row["percentage_late_deliveries"] for row in sql_records(definition("seller_performance"), cleaned_folder)]
+    revenues = [row["total_revenue"] for row in sql_records(definition("product_analysis"), cleaned_folder)]
+    assert axes["seller_delay_distribution", "x"][4:7] == (min(late), max(late), 20)
+    assert axes["seller_delay_distribution", "y"].min_value == 0
+    assert axes["top_risky_sellers", "x"][4:7] == (pytest.approx(sorted(late)[-10]), max(late), None)
+    mean = sum(revenues) / len(revenues)
+    assert axes["revenue_vs_reviews", "x"][4:7] == pytest.approx((min(revenues), max(revenues), mean))
+
+    stored = charts["seller_delay_distribution"].first()
+    described = axes["seller_delay_distribution", "x"]
+    assert (stored.value_axis, stored.x_caption, stored.x_line_label) == ("y", described.caption, described.line_label)
+
+
+def test_a_comparison_lists_what_cleaning_changes(spark, sample_folder, tmp_path):
+    folders = sample_folder, write_cleaned_by_definition(sample_folder, tmp_path / "cleaned")
+    entities = {"seller": ("seller_performance", "seller_risk"), "product": ("product_analysis", "product_segment")}
+    expected = []
+    for entity, (table, label) in entities.items():
+        before, after = (
+            {row[f"{entity}_id"]: (row[label], round(row["total_revenue"], 2)) for row in records}
+            for records in (sql_records(definition(table), folder) for folder in folders)
+        )
+        for key in before:
+            (old_label, old_revenue), (new_label, new_revenue) = before[key], after.get(key, (None, None))
+            change = "removed" if key not in after else "reclassified" if old_label != new_label else "revenue_changed"
+            if before[key] != after.get(key):
+                expected.append((entity, key, change, old_label, new_label, old_revenue, new_revenue))
+    assert {row[2] for row in expected} == {"removed", "reclassified", "revenue_changed"}
+    assert_same_rows(compare_analysis_runs(spark, sample_folder, str(tmp_path)).collect(), expected)
+
+    before, after, output = (str(tmp_path / name) for name in ("before", "after", "output"))
+    added = compare_runs(spark, after, before, output).where("change = 'added'")
+    assert added.count() == sum(row[2] == "removed" for row in expected)
+    assert compare_runs(spark, before, before, output).collect() == []
+    with pytest.raises(FileNotFoundError, match=stages.SELLER_TABLE):
+        compare_runs(spark, before, output, output)
+
+
+def test_stages_exchange_their_tables_as_csv(spark, tmp_path):
+    city = 'é,"\r\n'
+    buyer = dict(customer_id="buyer a", customer_zip_code_prefix="00123", customer_city=city, customer_state="NA")
+    folder = write_marketplace(
+        tmp_path / "tables",
+        market_orders=[order("a", 2, "2022-03-13 02:30:00"), order("b", None, "2022-01-01 00:00:07")],
+        market_customers=[buyer],
+        order_items=[item("a", price=0.1 + 0.2), item("a", "null", price=1e-9)],
+        order_reviews=[review("a", 4)],
+        order_payments=[payment("a", 5.0), payment("a", float("nan"))],
+        products=[{"product_id": "p", "product_category_name": "toys"}],
+    )
+    output = tmp_path / "analytics"
+    totals = {(row[0], row[1]): row[2:] for row in analysis_csv_job(spark, folder, str(output)).collect()}
+    assert sorted(path.name for path in output.iterdir()) == sorted(f"{table}.csv" for table in CONTROL_COLUMNS)
+    expected = {
+        (stages.ORDER_FACTS, "order_purchase_timestamp"): (3, 0, 2 * (71 * 86_400 + 9_000) + 7),
+        (stages.ORDER_FACTS, "customer_zip_code_prefix"): (3, 1, 10),
+        (stages.ORDER_FACTS, "customer_city"): (3, 1, 10),
+        (stages.ORDER_FACTS, "customer_state"): (3, 3, 0),
+        (stages.ORDER_FACTS, "price"): (3, 1, 0.1 + 0.2 + 1e-9),
+        (stages.DETAIL, "is_delayed"): (5, 0, 4),
+        (stages.DETAIL, "payment_value"): (5, 3, 10),
+        (stages.SELLER_TABLE, "seller_id"): (1, 0, 1),
+        (stages.RISK_LEVEL_TABLE, "avg_revenue"): (3, 2, 5),
+        (stages.CATEGORY_TABLE, "total_sales"): (1, 0, 2),
+    }
+    assert {key: totals[key] for key in expected} == expected
+    assert read_stored(spark, str(output), stages.DETAIL, CSV).where("order_id = 'a'").first().customer_city == city
+
+
 def test_no_stage_runs_without_its_inputs(spark, tmp_path):
     folder = str(tmp_path)
     for stage in (stages.build_facts, stages.measure_delay_impact, stages.analyse_products, stages.write_chart_data):

@@ -1,6 +1,7 @@
 """Reading and writing tables. The malformed files here are made up for the tests."""
 
 import csv
+import gzip
 import random
 from collections import Counter
 from datetime import datetime
@@ -11,16 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylens.operators.frames import literal_table
-from delaylens.operators.sizing import ROWS_PER_TASK_SETTING
-from delaylens.sources.csv_files import (
-    PLACE,
-    find_datasets,
-    first_values,
-    read_csv,
-    read_csv_marked,
-    read_csv_text,
-    write_csv,
-)
+from delaylens.session import in_parallel
+from delaylens.sources.csv_files import PLACE, find_datasets, read_csv, read_csv_marked, read_csv_text, write_csv
 from delaylens.sources.csv_records import BrokenCsvError
 from delaylens.sources.schemas import ORDERS, PURCHASED, REVIEWS
 from delaylens.sources.scratch import materialize, short_lived_scratch
@@ -49,10 +42,10 @@ def test_a_declared_schema_must_fit_the_header(spark, tmp_path):
         read_csv(spark, str(tmp_path / "swapped.csv"), "a int, b int")
 
 
-@pytest.mark.parametrize("line_end, error", [("\n", "MALFORMED_RECORD"), ("\r\n", "more fields")], ids=["LF", "CRLF"])
-def test_a_declared_schema_must_fit_every_row(spark, tmp_path, line_end, error):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_declared_schema_must_fit_every_row(spark, tmp_path, line_end):
     (tmp_path / "ragged.csv").write_text("a,b\n1,2\n3,4,5\n", newline=line_end)
-    with pytest.raises(Exception, match=error):
+    with pytest.raises(Exception, match="more fields"):
         read_csv(spark, str(tmp_path / "ragged.csv"), "a int, b int").collect()
 
 
@@ -61,7 +54,6 @@ class TestLargeFiles:
     def splitting(self, spark):
         """A session to which a few kilobytes are a large file."""
         session = spark.newSession()
-        session.conf.set(ROWS_PER_TASK_SETTING, "1")
         session.conf.set("spark.sql.files.maxPartitionBytes", "500")
         return session
 
@@ -101,6 +93,55 @@ class TestLargeFiles:
             read_csv_text(splitting, str(tmp_path))
 
 
+LONG_NAME = "n" * 20_000
+# The parts of a dataset, and the values of its second column or the error that reading it gives.
+DOUBTFUL_DATASETS = {
+    "cut off": (['id,note\n1,x\n2,"cut off'], "ends inside a quoted field"),
+    "cut off in the header": (['id,"note\n1,x\n'], "ends inside a quoted field"),
+    "first part cut off": (['id,note\n1,"cut\n', 'id,note\n2,off"\n'], "ends inside a quoted field"),
+    "only blank lines": (["\n \r\n"], "no header line"),
+    "part without a header": (["id,note\nid,note\n", "1,x\n"], "same header"),
+    "text after quotes": (['id,note\n1,"Best" product\n2,"a 5" disk"\n'], ['"Best" product', '"a 5" disk"']),
+    "mixed line ends": (["id,note\n1,x\r\n2,y\n"], ["x", "y"]),
+    "parts with other line ends": (["id,note\n1,x\n", 'id,note\r\n2,"a\r\nb"\r\n'], ["x", "a\r\nb"]),
+    "quoted header": (["id,note\n1,x\n", '\n"id","note"\n2,y\n'], ["x", "y"]),
+    "header of two lines": (['id,"a\nb"\n1,x\n', 'id,"a\nb"\n2,y\n'], ["x", "y"]),
+    "long header": ([f'id,{LONG_NAME}\r\n1,"a\r\nb"\r\n'], ["a\r\nb"]),
+    "text like records": (['id,note\n1,"\nid,note\n2,""x\n\n"\n3,"\x7f2"\n'], ['\nid,note\n2,"x\n\n', "\x7f2"]),
+}
+
+
+@pytest.fixture(scope="module", params=[None, 7], ids=["whole files", "tiny blocks"])
+def doubtful_outcomes(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("doubtful")
+
+    def read(name: str):
+        session, parts = spark.newSession(), DOUBTFUL_DATASETS[name][0]
+        if request.param:
+            session.conf.set("spark.sql.files.maxPartitionBytes", max(request.param, len(parts[0]) // 4))
+        (folder / name).mkdir()
+        for number, text in enumerate(parts):
+            (folder / name / f"{number}.csv").write_bytes(text.encode())
+        try:
+            rows = read_csv_marked(session, str(folder / name)).collect()
+            return [row[1] for row in sorted(rows, key=lambda row: row[PLACE])]
+        except BrokenCsvError as error:
+            return str(error)
+
+    return dict(zip(DOUBTFUL_DATASETS, in_parallel(spark, read, DOUBTFUL_DATASETS)))
+
+
+@pytest.mark.parametrize("name", DOUBTFUL_DATASETS)
+def test_the_size_of_tasks_changes_neither_rows_nor_errors(doubtful_outcomes, name):
+    expected, outcome = DOUBTFUL_DATASETS[name][1], doubtful_outcomes[name]
+    assert expected in outcome if isinstance(expected, str) else outcome == expected
+
+
+def test_compressed_parts_and_unnamed_or_repeated_columns_are_read(spark, tmp_path):
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b",a,A,b\n1,2,3,4\n"))
+    assert read_csv_text(spark, str(tmp_path)).first().asDict() == {"_c0": "1", "a1": "2", "A2": "3", "b": "4"}
+
+
 def test_files_from_spreadsheets_are_read(spark, tmp_path):
     (tmp_path / "sheet.csv").write_bytes('﻿id,note\r\n1,"two\r\nlines"\r\n\r\n2\r\n3,5" disk'.encode())
     rows = read_csv_text(spark, str(tmp_path / "sheet.csv"))
@@ -121,13 +162,6 @@ def test_a_folder_without_datasets_is_an_error(spark, tmp_path, folder):
         find_datasets(spark, str(tmp_path / folder))
 
 
-def test_first_values_skip_gaps_and_follow_the_order_of_parts(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b,c\nx,NA,\ny,,\n")
-    (tmp_path / "2.csv").write_text("a,b,c\nz,wanted,\n" + "z,later,\n" * 50)
-    marked = read_csv_marked(spark, str(tmp_path))
-    assert first_values(marked, str(tmp_path), ["a", "b", "c"]) == {"a": "x", "b": "wanted"}
-
-
 def test_tables_are_read_from_csv_under_a_configured_name(spark, tmp_path):
     header = "order_id,review_score,review_creation_date"
     (tmp_path / "ratings.csv").write_text(f"{header}\n007,5.0,2023-01-01 00:00:00\nb,NA,x\n")
@@ -226,6 +260,15 @@ class TestVersionedTable:
                 table.upsert(rows((1, value)), f"load-{value}")
             assert reader.read().collect() == [(1, values[-1])]
 
+    def test_a_writer_removes_its_own_old_rows_and_still_knows_their_labels(self, spark, rows, tmp_path):
+        VersionedTable(spark, str(tmp_path)).replace(rows((0, "of an earlier run")), "batch0")
+        table = VersionedTable(spark, str(tmp_path), kept_versions=2)
+        for key in range(1, 5):
+            table.replace(rows((key, "own")), f"batch{key}")
+        holds_rows = [any(path.glob("part-*")) for path in sorted(tmp_path.iterdir())]
+        assert holds_rows == [True, False, False, True, True] and len(table.expired_paths()) == 3
+        assert not table.replace(rows((9, "replayed")), "batch1") and table.read().collect() == [(4, "own")]
+
     def test_a_label_cannot_be_a_path(self, table, rows):
         with pytest.raises(ValueError, match="label"):
             table.upsert(rows((1, "a")), "../elsewhere")
