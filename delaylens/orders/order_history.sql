@@ -8,6 +8,8 @@ SELECT v.order_id, version, change_id, exported_at AS valid_from, valid_to, vali
        v.order_status, delivery_delay_days
 FROM versions v
 JOIN (
-    WITH market_orders AS (SELECT * REPLACE ({'id': order_id, 'version': version} AS order_id) FROM versions)
+    WITH market_orders AS (
+        SELECT * EXCLUDE (exported_at) REPLACE ({'id': order_id, 'version': version} AS order_id) FROM versions
+    )
     FROM $order_delays
 ) d ON d.order_id = {'id': v.order_id, 'version': version}
