@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from delaylens.llm.grouping import attach, lane_count, with_total_before
 from delaylens.operators.frames import stack
-from delaylens.operators.sizing import rows_per_task
 from delaylens.sources.scratch import materialize
 
 DOCUMENT = ("doc_id", "version")
@@ -92,9 +91,9 @@ def _looking_ahead(suffixes: DataFrame, span: int) -> DataFrame:
 
 
 def _doubled(level: DataFrame, suffixes: int) -> DataFrame:
-    """Order each group of tied suffixes by the ranks that follow. A group larger than a task is ordered in lanes."""
+    """Order each group of tied suffixes by the ranks that follow. A large group is ordered in lanes: ranges of them."""
     tied = level.where("tied")
-    lanes = F.ceil(F.col("size") * 16 / rows_per_task(level.sparkSession))
+    lanes = F.when(F.col("size") > lane_count(level), lane_count(level)).otherwise(1)
     pairs = (
         tied.groupBy("rank", "next_rank")
         .agg(F.count("*").alias("members"), F.max("size").alias("size"))
