@@ -67,10 +67,13 @@ _FOUND = pa.schema(
 
 @dataclass(frozen=True)
 class OwnershipPolicy:
-    """A value is an example from this many owners or repositories, and looks live from this many bits of entropy."""
+    """A value is an example from this many owners, or from this many repositories that are not all one owner's.
+
+    Any other value looks live from this many bits of entropy.
+    """
 
     example_owners: int = 3
-    example_repositories: int = 3
+    example_repositories: int = 10
     live_entropy: float = 32.0
 
 
@@ -80,8 +83,8 @@ def find_secrets(
     """One row per finding: ``doc_id``, ``kind``, ``start`` and ``end`` (code points, end excluded), ``value_sha256``,
     ``entropy``, ``n_repositories``, ``n_owners`` and ``verdict``.
 
-    The verdict is "example" if the value has both enough owners and enough repositories; else "live" if it looks
-    random; else "weak". Findings of the base rules are all returned. Opaque strings outside them are returned if live.
+    The verdict is "example" if the value is widely copied; else "live" if it looks random; else "weak".
+    Findings of the base rules are all returned. Opaque strings outside them are returned if live.
 
     A null or empty text has no findings. All null owners count as one owner, and likewise repositories. Repeated
     rows give their findings once. A value that a third of the corpus holds is counted in steps and joined in slices.
@@ -93,7 +96,8 @@ def find_secrets(
     )
     candidates = materialize(map_texts(texts_of(docs, *holders), _scan, schema).distinct())
 
-    is_spread = (F.col("n_owners") >= policy.example_owners) & (F.col("n_repositories") >= policy.example_repositories)
+    in_many_repositories = (F.col("n_repositories") >= policy.example_repositories) & (F.col("n_owners") > 1)
+    is_spread = (F.col("n_owners") >= policy.example_owners) | in_many_repositories
     looks_live = (F.col("entropy") >= policy.live_entropy) & ~F.col("is_placeholder")
     verdict = F.when(is_spread, EXAMPLE).when(looks_live, LIVE).otherwise(WEAK)
     judged = attach(candidates, ownership(candidates), ["value_sha256"], "inner").withColumn("verdict", verdict)

@@ -81,6 +81,24 @@ def sketch_documents(docs: DataFrame, sketcher: BottomK = BottomK()) -> DataFram
     return sketched.withColumn("distinct_shingles", sketcher.distinct_shingles(F.col("sketch")))
 
 
+def compare_texts(rows: DataFrame, first: str, second: str, sketcher: BottomK = BottomK()) -> DataFrame:
+    """Compare two text columns, such as a page and its next crawl, in every row. Null counts as empty.
+
+    Adds, or replaces, ``first_sketch``, ``second_sketch``, their ``resemblance``, the ``containment`` of the first
+    text in the second, and the first one's ``distinct_shingles``.
+    """
+    texts = {"first_sketch": first, "second_sketch": second}
+    sketched = rows.withColumns({name: sketcher.sketch(named(text)) for name, text in texts.items()})
+    both = list(map(F.col, texts))
+    return sketched.withColumns(
+        {
+            "resemblance": sketcher.resemblance(*both),
+            "containment": sketcher.containment(*both),
+            "distinct_shingles": sketcher.distinct_shingles(both[0]),
+        }
+    )
+
+
 def merge_sketches(sketched: DataFrame, keys: Sequence[str], sketcher: BottomK = BottomK()) -> DataFrame:
     """The merged ``sketch`` of each group, such as the parts of a document or all documents of a source.
 

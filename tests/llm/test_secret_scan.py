@@ -61,6 +61,12 @@ def test_an_opaque_string_that_many_owners_hold_is_not_reported(spark):
     assert find_secrets(literal_table(spark, [], SCHEMA)).collect() == []
 
 
+def test_a_value_of_two_owners_is_an_example_from_ten_repositories(spark):
+    rows = [(number, f"{COPIED} {LEAKED if number else ''}", "ab"[number % 2]) for number in range(10)]
+    found = find_secrets(literal_table(spark, rows, SCHEMA).coalesce(1)).select("n_repositories", "verdict")
+    assert set(found.collect()) == {(10, "example"), (9, "live")}
+
+
 def test_spans_follow_the_base_rules_at_their_edges(spark, tmp_path):
     texts = [
         f'é😀 Api_Key\' : "{LEAKED}" and {ACCESS}, {ACCESS[:-1]} {COPIED[:23]} {COPIED[:24]}',

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from delaylens.llm.sketches import BottomK, as_hex, merge_sketches, sketch_documents
+from delaylens.llm.sketches import BottomK, as_hex, compare_texts, merge_sketches, sketch_documents
 from delaylens.operators.frames import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, plan_text, prose, with_clashing_columns
 
@@ -14,10 +14,8 @@ def shingles(text: str) -> set:
 
 
 def compare(spark, pairs, sketcher=BottomK()):
-    sketched = literal_table(spark, pairs, "a string, b string").select(*(sketcher.sketch(n).alias(n) for n in "ab"))
-    a, b = F.col("a"), F.col("b")
-    estimates = sketcher.resemblance(a, b), sketcher.containment(a, b), sketcher.distinct_shingles(a)
-    return sketched.select(*estimates).collect()
+    compared = compare_texts(literal_table(spark, pairs, "a string, b string"), "a", "b", sketcher)
+    return compared.select("resemblance", "containment", "distinct_shingles").collect()
 
 
 def exactly(first: str, second: str) -> tuple[float, float, int]:
