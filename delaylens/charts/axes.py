@@ -58,7 +58,7 @@ AXES = {
 
 
 def with_captions(name: str, chart: DataFrame) -> DataFrame:
-    """Add the axis that ``value`` lies on, both captions, and the labels of any reference lines."""
+    """Add the axis that ``value`` lies on, both captions, and the labels of any guide lines."""
     x, y = AXES[name]
     texts = {
         "value_axis": "y" if y.values else "x",
@@ -71,7 +71,7 @@ def with_captions(name: str, chart: DataFrame) -> DataFrame:
 
 
 def describe_axes(charts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per chart and axis: its caption, the range of its values, and its reference line with a label."""
+    """One row per chart and axis: its caption, the range of its values, and its guide line with a label."""
 
     def marks(name: str) -> DataFrame:
         of_axes = ", ".join(

@@ -11,7 +11,7 @@ ROWS_PER_TASK_SETTING = "spark.delaylens.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 100_000
 # Looking for hot keys takes about as long as one task takes over this many times its rows.
 _TOLERATED_OVERLOAD = 2
-# More files than this are taken to hold many rows, so that the driver never opens many.
+# More files than this are taken to hold many rows, so that planning never waits for many.
 _MOST_FOOTERS = 32
 
 

@@ -7,7 +7,7 @@ from delaylens.operators.membership import among
 from delaylens.orders.facts import order_facts
 from delaylens.orders.versions import VERSION, newest_versions, superseding
 from delaylens.sources.schemas import EXPORTED_COLUMNS, ORDER_UPDATES, ORDERS
-from delaylens.sources.scratch import materialize
+from delaylens.sources.scratch import materialize, short_lived_scratch
 from delaylens.sources.versioned import VersionedTable
 
 _ORDER_COLUMNS = [*EXPORTED_COLUMNS[ORDERS], *VERSION]
@@ -33,10 +33,11 @@ class CurrentOrderFacts:
         Batches may come in any order and any number of times. A merge that stops leaves the table as it was.
         Of the stored facts and the items, only the rows of the batch's orders are shuffled or written.
         """
-        newest = materialize(newest_versions(updates))
-        changed = materialize(superseding(newest, self._table.read_keys(newest)).select(*_ORDER_COLUMNS))
-        count, last_change = changed.agg(F.count("*"), F.max("change_id")).first()
-        if count:
-            their_items = materialize(among(items, changed.select("order_id"), "order_id"))
-            self._table.upsert(order_facts(changed, their_items), f"change{last_change}")
+        with short_lived_scratch(updates.sparkSession):
+            newest = materialize(newest_versions(updates))
+            changed = materialize(superseding(newest, self._table.read_keys(newest)).select(*_ORDER_COLUMNS))
+            count, last_change = changed.agg(F.count("*"), F.max("change_id")).first()
+            if count:
+                their_items = materialize(among(items, changed.select("order_id"), "order_id"))
+                self._table.upsert(order_facts(changed, their_items), f"change{last_change}")
         return count

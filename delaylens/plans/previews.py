@@ -15,7 +15,7 @@ from delaylens.plans import stages
 from delaylens.session import together
 from delaylens.sources import files
 from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
-from delaylens.sources.scratch import materialize, scratch_path
+from delaylens.sources.scratch import materialize, scratch_path, short_lived_scratch
 from delaylens.sources.tables import is_stored, read_stored, read_tables, write_table
 
 
@@ -43,7 +43,8 @@ def seller_performance_job(spark: SparkSession, folder: str, output_folder: str
         stages.score_sellers(spark, output_folder)
     else:
         # These detail rows lack most fact columns, so they must not pass for the delay stage's.
-        stages.score_detail_rows(materialize(facts.order_facts_reviews_revenue(spark, folder)), output_folder)
+        with short_lived_scratch(spark):
+            stages.score_detail_rows(materialize(facts.order_facts_reviews_revenue(spark, folder)), output_folder)
     return read_stored(spark, output_folder, stages.SELLER_TABLE)
 
 
@@ -62,7 +63,7 @@ def chart_data_job(spark: SparkSession, folder: str, output_folder: str | None =
 
 
 def chart_axes(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
-    """Store the data of all fifteen charts under ``charts``; returns each axis's caption, range and reference line."""
+    """Store the data of all fifteen charts under ``charts``; returns each axis's caption, range and guide line."""
     return describe_axes(_store_charts(spark, folder, output_folder))
 
 

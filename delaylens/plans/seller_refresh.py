@@ -8,7 +8,7 @@ from delaylens.operators.membership import possibly_among
 from delaylens.orders.facts import DELAY
 from delaylens.orders.tallies import TALLY_COLUMNS, delay_histogram, seller_tallies
 from delaylens.sellers.performance import SELLER_COLUMNS, seller_performance
-from delaylens.sources.scratch import materialize
+from delaylens.sources.scratch import materialize, short_lived_scratch
 from delaylens.sources.versioned import VersionedTable
 
 _COUNTERS = ("orders", *TALLY_COLUMNS)
@@ -38,10 +38,11 @@ class CurrentSellers:
         loaded = orders.select("order_id")
         items, reviews, payments = (possibly_among(rows, loaded, "order_id") for rows in (items, reviews, payments))
         histogram = delay_histogram(seller_tallies(orders, items, reviews, payments), "seller_id")
-        if self._table.exists():
-            histogram = self._with_history(materialize(histogram))
         entries = F.collect_list(F.struct(DELAY, *_COUNTERS))
-        return self._table.upsert(seller_performance(histogram, histogram_entries=entries), load)
+        with short_lived_scratch(orders.sparkSession):
+            if self._table.exists():
+                histogram = self._with_history(materialize(histogram))
+            return self._table.upsert(seller_performance(histogram, histogram_entries=entries), load)
 
     def _with_history(self, histogram: DataFrame) -> DataFrame:
         touched = self._table.read_keys(histogram)

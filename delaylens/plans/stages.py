@@ -19,7 +19,7 @@ from delaylens.products.segments import product_analysis
 from delaylens.sellers.performance import check_sellers, risk_levels, seller_performance
 from delaylens.session import in_parallel, together
 from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
-from delaylens.sources.scratch import materialize
+from delaylens.sources.scratch import materialize, short_lived_scratch
 from delaylens.sources.tables import CSV, PARQUET, read_stored, read_tables, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -121,9 +121,10 @@ def write_chart_data(
 
 
 def store_delay_tables(histogram: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> None:
-    histogram = materialize(histogram)
-    tables = {DELAY_IMPACT: impact_by_status(histogram), DELAY_BUCKET_TABLE: impact_by_bucket(histogram)}
-    write_tables(histogram.sparkSession, tables, analytics_folder, table_format)
+    with short_lived_scratch(histogram.sparkSession):
+        histogram = materialize(histogram)
+        tables = {DELAY_IMPACT: impact_by_status(histogram), DELAY_BUCKET_TABLE: impact_by_bucket(histogram)}
+        write_tables(histogram.sparkSession, tables, analytics_folder, table_format)
 
 
 def store_seller_tables(tallies: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> DataFrame:
@@ -136,8 +137,9 @@ def store_seller_tables(tallies: DataFrame, analytics_folder: str, table_format:
 def store_product_tables(
     order_products: DataFrame, reviews: DataFrame, analytics_folder: str, table_format: str = PARQUET
 ) -> None:
-    products = write_table(product_analysis(order_products, reviews), analytics_folder, PRODUCT_TABLE, table_format)
-    write_table(category_table(products), analytics_folder, CATEGORY_TABLE, table_format)
+    with short_lived_scratch(reviews.sparkSession):
+        products = write_table(product_analysis(order_products, reviews), analytics_folder, PRODUCT_TABLE, table_format)
+        write_table(category_table(products), analytics_folder, CATEGORY_TABLE, table_format)
 
 
 def _read_inputs(spark: SparkSession, folder: str, table_format: str, *tables: str) -> list[DataFrame]:

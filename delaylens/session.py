@@ -15,8 +15,16 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 16
 
-# No result depends on any of these. Recording the Python line of every expression slows the building of plans.
-_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# No result depends on any of these.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a stream batch uses more generated classes than the default 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds code of its own, so all can share one class loader, and with it those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _TUNING = {
     # The fact tables come out a third smaller than with the default codec, in the same time.
     "spark.sql.parquet.compression.codec": "zstd",
