@@ -1,7 +1,8 @@
 """Sifting a large table by a set of keys of any size, without moving the table.
 
 The keys are folded into a Bloom filter of 64-bit words, which is broadcast. The filter has a fixed number of
-words, so more keys make it let more strangers through, but never make it larger or lose a row.
+words, so more keys make it let more strangers through, but never make it larger or lose a row. Keys that would
+set all its bits get no filter, and are joined in the ordinary way.
 """
 
 from collections.abc import Sequence
@@ -11,16 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.names import named, unused_name
-from delaylens.operators.sizing import fits_broadcast
+from delaylens.operators.sizing import estimated_bytes, fits_broadcast
 
-# Bounds the broadcast: 32 MB of bits, which let 2% of the strangers through at 30 million keys.
-_WORDS = 2**22
+FILTER_WORDS_SETTING = "spark.delaylens.filterWords"
+
+# Bounds the rows of the broadcast. This many words let 3% of the strangers through at 8 million keys.
+_DEFAULT_WORDS = 2**20
 _BITS_PER_KEY = 4
+_SATURATING_BYTES_PER_WORD = 1024
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``keys``, and a few others."""
-    return _sift(rows, keys, on, "left_semi")
+    """All rows whose key occurs in the stored table ``keys``, and some others."""
+    return rows if _would_saturate(keys) else _sift(rows, keys, on, "left_semi")
 
 
 def among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -31,7 +35,7 @@ def among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFram
 
 def not_among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or not in ``keys``. Only those that pass the filter are shuffled."""
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) or _would_saturate(keys):
         return rows.join(keys, on, "left_anti").select(*map(named, rows.columns))
     cleared = possibly_among(rows, keys, on).join(keys, on, "left_anti")
     return _sift(rows, keys, on, "left_anti").unionByName(cleared)
@@ -40,7 +44,7 @@ def not_among(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Data
 def _sift(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     names = [on] if isinstance(on, str) else on
     hashed = F.xxhash64(*(named(name).cast(rows.schema[name].dataType) for name in names))
-    word = F.pmod(F.shiftright(hashed, 32), F.lit(_WORDS))
+    word = F.pmod(F.shiftright(hashed, 32), F.lit(_words(keys)))
     one = F.lit(1).cast("long")
     # A shift uses the lowest six bits of its distance.
     bits = (F.call_function("shiftleft", one, F.shiftright(hashed, 6 * n) % 64) for n in range(_BITS_PER_KEY))
@@ -50,3 +54,11 @@ def _sift(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str) -
     words = keys.groupBy(word.alias(word_name)).agg(F.bit_or(mask).alias(bits_name))
     passes = (word == F.col(word_name)) & (F.col(bits_name).bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(words), passes, how)
+
+
+def _would_saturate(keys: DataFrame) -> bool:
+    return estimated_bytes(keys) > _words(keys) * _SATURATING_BYTES_PER_WORD
+
+
+def _words(keys: DataFrame) -> int:
+    return int(keys.sparkSession.conf.get(FILTER_WORDS_SETTING, str(_DEFAULT_WORDS)))

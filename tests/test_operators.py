@@ -12,7 +12,7 @@ from delaylens.operators.components import connected_components
 from delaylens.operators.distribution import Distribution
 from delaylens.operators.frames import literal_table, with_every_label, with_scalars
 from delaylens.operators.joins import HotKeys, fan_out, lookup
-from delaylens.operators.membership import among, not_among, possibly_among
+from delaylens.operators.membership import FILTER_WORDS_SETTING, among, not_among, possibly_among
 from delaylens.operators.quantiles import exact_quantiles, histogram_quantiles
 from delaylens.operators.ranking import running_totals, top_rows, top_rows_per_group
 from delaylens.sources.scratch import materialize
@@ -103,6 +103,16 @@ def test_sifting_by_keys_loses_no_row_and_lets_few_strangers_through(cramped_spa
     assert not_among(rows, keys, "key").where("key IS NULL OR key % 10 != 0").count() == 18_000
 
 
+@pytest.mark.parametrize("words", [1, 50], ids=["skipped", "crowded"])
+def test_a_filter_that_is_too_small_changes_no_result(cramped_spark, words):
+    session = cramped_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(FILTER_WORDS_SETTING, words)
+    rows, keys = session.range(2_000), session.range(0, 2_000, 2)
+    assert sorted(among(rows, keys, "id").collect()) == [(key,) for key in range(0, 2_000, 2)]
+    assert sorted(not_among(rows, keys, "id").collect()) == [(key,) for key in range(1, 2_000, 2)]
+
+
 @pytest.mark.parametrize("keys", [[], ["part"]], ids=["whole", "grouped"])
 def test_bracketed_quantiles_are_exact(cramped_spark, keys):
     rows = cramped_spark.range(70_001).selectExpr(
