@@ -66,7 +66,10 @@ class TextClassifier:
 
         Without examples of both kinds there is nothing to learn, and the classifier gives no evidence.
         """
-        chosen = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("features", "label").toArrow()
+        draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(2**53)
+        # Without this filter, every task would send its own lowest draws to the one that picks among them.
+        likely = examples.where(draw * examples.count() < 2 * max_rows + 100)
+        chosen = likely.orderBy(draw, "doc_id").limit(max_rows).select("features", "label").toArrow()
         labels = chosen["label"].to_numpy().astype(float)
         if not 0 < labels.sum() < len(labels):
             return cls()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from delaylens.llm.documents import read_documents, read_labels
 from delaylens.llm.quality import SiteSpread, drop_low_quality, score_quality, site_of, with_site_priors
+from delaylens.llm.text_classifier import TextClassifier
 from delaylens.operators.frames import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashing_columns
 
@@ -43,6 +44,13 @@ def test_held_out_documents_are_judged_right(spark, sample_folder):
     assert np.mean(kept[1]) >= 0.97 and np.mean(kept[0]) <= 0.15
 
 
+def test_training_takes_exactly_as_many_rows_as_it_may(spark):
+    examples = spark.range(5_000).selectExpr("id AS doc_id", "array(float(id % 2)) AS features", "id % 2 AS label")
+    classifier = TextClassifier.fit(examples, max_rows=101)
+    good_rows = 101 / (1 + np.exp(-classifier.training_log_odds))
+    assert good_rows == pytest.approx(round(good_rows)) and classifier.weights[0] > 5
+
+
 def test_the_variance_of_each_level_is_recovered(spark):
     spread = spread_of(literal_table(spark, nested_sample(600), OBSERVED))
     estimates = spread.mean, spread.between_hosts, spread.between_paths, spread.within_paths
