@@ -41,7 +41,7 @@ class LiveDelayBuckets:
         return self._buckets.read().select("delay_bucket", "orders", mean)
 
     def _store(self, moves: DataFrame, label: str) -> bool:
-        delay, sign = F.col("delay").cast("int"), F.col("sign")
+        delay, sign = F.col("delay").try_cast("int"), F.col("sign")
         changes = moves.select(
             F.coalesce(DELAY_BUCKETS.label(delay), F.lit(NO_BUCKET)).alias("delay_bucket"),
             sign.alias("orders"),
@@ -75,8 +75,9 @@ def _moves(updates: DataFrame) -> DataFrame:
             state.update(tuple(newest))
             yield pd.DataFrame([(newest[2], 1), *((version[2], -1) for version in earlier)], columns=["delay", "sign"])
 
-    # As text, times sort as they should in any time zone, and a null delay stays null in pandas.
-    versions = updates.selectExpr("order_id", "string(exported_at)", "change_id", f"string({DELAY}) AS delay")
+    # As text, times sort as they should in any time zone, and pandas needs no value for a missing delay.
+    as_text = updates.selectExpr("order_id", "string(exported_at)", "change_id", f"string({DELAY}) AS delay")
+    versions = as_text.fillna({"exported_at": "", "change_id": -1, "delay": ""})
     by_order = versions.mapInPandas(thin_out, versions.schema).groupBy("order_id")
     state = "exported_at string, change_id long, delay string"
     return by_order.applyInPandasWithState(advance, "delay string, sign long", state, "append", "NoTimeout")
