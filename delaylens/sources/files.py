@@ -66,6 +66,8 @@ def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def describe(spark: SparkSession, path: str) -> Entry:
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"no such file: {path}")
     return _entry(location.getName(), str(path), file_system.getFileStatus(location))
 
 

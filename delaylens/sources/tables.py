@@ -82,8 +82,7 @@ def write_table(rows: DataFrame, folder: str, table: str, table_format: str = PA
     if table_format == PARQUET:
         rows.write.mode("overwrite").parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
-    write_csv(rows, path)
-    files.write_text(spark, files.child(path, _SCHEMA_FILE), rows.schema.json())
+    _write_typed_csv(rows, path)
     return read_csv(spark, path, rows.schema)
 
 
@@ -117,10 +116,19 @@ def export_as_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str
     """Copy every stored table of a folder to ``<table>.csv``, replacing older copies, and return their names."""
     entries = files.list_folder(spark, folder)
     tables = [entry.name.removesuffix(PARQUET_SUFFIX) for entry in entries if entry.name.endswith(PARQUET_SUFFIX)]
-    in_parallel(spark, lambda table: write_table(read_stored(spark, folder, table), csv_folder, table, CSV), tables)
+
+    def export(table: str) -> None:
+        _write_typed_csv(read_stored(spark, folder, table), stored_path(csv_folder, table, CSV))
+
+    in_parallel(spark, export, tables)
     return tables
 
 
+def _write_typed_csv(rows: DataFrame, path: str) -> None:
+    write_csv(rows, path)
+    files.write_text(rows.sparkSession, files.child(path, _SCHEMA_FILE), rows.schema.json())
+
+
 def _read_input(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, bool]:
     """The first that exists of ``<name>_cleaned.csv``, ``<name>.parquet`` and ``<name>.csv``; true if it is cleaned."""
     name, is_cleaned = dataset_name(spark, table), False

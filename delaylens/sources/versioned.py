@@ -118,7 +118,9 @@ class VersionedTable:
 
     def _beneath(self, version: _Version) -> list[_Version]:
         """A version and all that it lies on, from the top."""
-        return [version, *(self._beneath(self._seen[version.base - self._seen[0].number]) if version.base else ())]
+        if not version.base:
+            return [version]
+        return [version, *self._beneath(next(it for it in reversed(self._seen) if it.number == version.base))]
 
     def _newest(self, count: int) -> list[_Version]:
         complete = filter(self._is_complete, reversed(self._versions()))

@@ -8,7 +8,7 @@ from delaylens.catalog import REPORTS
 from delaylens.cli import main
 from delaylens.sources.csv_files import read_csv_text
 from delaylens.sources.tables import read_stored
-from tests.marketplace import order, write_rows
+from tests.marketplace import order, write_archive, write_rows
 
 
 @pytest.fixture
@@ -41,6 +41,28 @@ def test_cleaning_ends_with_an_error_once_the_sound_datasets_are_written(run, tm
     assert (tmp_path / "cleaned" / "sound_cleaned.csv" / "_SUCCESS").exists()
 
 
+def test_one_file_is_cleaned_and_reported_on(run, tmp_path):
+    (tmp_path / "sent.csv").write_text("id,sent_at\n2,2023-03-25\n1,3/25/23 10:00\n")
+    shown = run("clean-file", tmp_path / "sent.csv", tmp_path / "cleaned", "--guess-times", "--order-by", "id")
+    times = json.loads(shown)["columns"][1]
+    assert (times["notation"], times["earliest"]) == ("M/d/yy H:mm", "2023-03-25 10:00:00")
+    with pytest.raises(SystemExit, match="no such file"):
+        run("clean-file", tmp_path / "absent.csv", tmp_path / "cleaned")
+
+
+def test_past_orders_are_stored_as_a_table_that_reports_read(run, sparse_folder, tmp_path):
+    run("report", "order_history_job", sparse_folder, "--set", f"output_folder={tmp_path}")
+    run("orders-as-of", tmp_path, "2023-09-01", tmp_path / "past")
+    assert "2023-01-01" in run("report", "daily_order_backlog", tmp_path / "past")
+
+
+def test_a_whole_run_is_stored_as_csv_and_does_not_differ_from_itself(run, spark, odd_folder, tmp_path):
+    run("run", write_archive(spark, odd_folder, tmp_path / "archive"), tmp_path, "--format", "csv")
+    assert [len(list((tmp_path / folder).glob("*.csv"))) for folder in ("analytics", "charts")] == [9, 15]
+    run("compare", tmp_path / "analytics", tmp_path / "analytics", tmp_path, "--format", "csv")
+    assert read_stored(spark, str(tmp_path), "run_changes").collect() == []
+
+
 def test_a_missing_input_ends_with_a_plain_message(run, tmp_path):
     with pytest.raises(SystemExit, match="no such table: .*order_facts_reviews_revenue"):
         run("sellers", tmp_path)
