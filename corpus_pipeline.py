@@ -29,7 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents to the target weights of sources, languages and topics."""
-    return mixing.apply_mixture(docs, queries.plan_balanced_mixture(docs))
+    rates = mixing.fit_mixture(mixing.profile_documents(docs, "source", "lang"), queries.BALANCED_MIXTURE)
+    return mixing.apply_mixture(docs, rates, queries.BALANCED_MIXTURE, topic=mixing.topic_of("text"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Documents fall into cells, one for each combination of, say, source, language and topic. Every cell has a sampling
 rate. One dimension after another, the rates are scaled so that its values get their target numbers of tokens, until
-they settle. Only the table of cells is iterated over; the documents are read once.
+they settle. Only the table of cells is iterated over; documents are then drawn where they lie.
 """
 
 import logging
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.names import named
-from delaylens.llm.documents import keep_documents, words_of
+from delaylens.llm.documents import words_of
 from delaylens.llm.grouping import attach
 from delaylens.operators.sizing import rows_per_task
 from delaylens.sources.scratch import materialize
@@ -52,48 +52,49 @@ class Mixture:
                 raise ValueError(f"the target of {name} must not be negative")
 
 
-def profile_documents(docs: DataFrame, *columns: str, topics: int = 8) -> DataFrame:
-    """``doc_id`` and the named columns, with stand-ins for a corpus that lacks token counts and topics.
+def topic_of(text: Column | str, topics: int = 8) -> Column:
+    """A stand-in for a corpus that lacks topics: a bucket of the smallest hash among the words of six bytes or more.
 
-    ``n_tokens`` counts words. ``topic`` is a bucket of the smallest hash among the words of six bytes or more, so the
-    more vocabulary two documents share, the likelier they share a topic. It is null if there is no such word.
+    The more vocabulary two documents share, the likelier they share a topic. It is null if there is no such word.
     """
+    return _topic(words_of(text), topics)
+
+
+def profile_documents(docs: DataFrame, *columns: str, topics: int = 8) -> DataFrame:
+    """``doc_id`` and the named columns, with ``topic_of`` the text as ``topic`` and its words as ``n_tokens``."""
 
     def profile(words: Column) -> Column:
-        hashes = F.transform(words, lambda word: F.when(F.octet_length(word) >= 6, F.xxhash64(word)))
-        topic = F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
-        return F.struct(topic.alias("topic"), F.size(words).cast("long").alias("n_tokens"))
+        return F.struct(_topic(words, topics).alias("topic"), F.size(words).cast("long").alias("n_tokens"))
 
     return docs.select("doc_id", *map(named, columns), F.inline_outer(F.transform(F.array(words_of("text")), profile)))
 
 
+def fit_mixture(profiles: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFrame:
+    """The ``rate`` of each ``cell``, which lists one value per dimension, as text. Above 1, it is expected copies.
+
+    Null is a value like any other. Null or negative token counts are 0, and a cell gets the rate 0 if one of its
+    values has no tokens at all. Repeated rows count once, and an empty table has no cells.
+    """
+    return rake(_cell_totals(_in_cells(profiles, mixture, tokens)), mixture)
+
+
 def plan_mixture(profiles: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFrame:
-    """One row per document: ``doc_id``, ``cell`` (its value in each dimension, as text), ``n_tokens``, ``rate`` (its
-    calibrated probability, or expected copies above 1) and ``copies``, as drawn.
+    """One row per document: ``doc_id``, ``n_tokens``, its ``cell`` and ``rate`` by ``fit_mixture``, and ``copies``.
 
-    A draw depends on the id and the seed alone, so a retry or another cluster gives the same mix. Null is a value like
-    any other. Null or negative token counts are 0; such a document takes the rate of its cell, which is 0 if one of
-    its values has no tokens at all. Repeated rows count once.
+    A draw depends on the id and the seed alone, so a retry or another cluster gives the same mix.
     """
-    cell = F.array(*(named(name).cast("string") for name in mixture.targets))
-    size = F.greatest(named(tokens).cast("long"), F.lit(0))
-    doc_id = F.col("doc_id").cast("long")
-    docs = materialize(profiles.select(doc_id.alias("doc_id"), cell.alias("cell"), size.alias("n_tokens")).distinct())
-    rates = rake(docs.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")), mixture)
+    docs = materialize(_in_cells(profiles, mixture, tokens))
+    return _with_copies(docs, rake(_cell_totals(docs), mixture), mixture)
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {mixture.seed}"), "doc_id"), 11) / float(2**53)
-    return attach(docs, rates, ["cell"]).withColumn("copies", F.ceil(F.col("rate") - draw).cast("int"))
 
+def apply_mixture(docs: DataFrame, rates: DataFrame, mixture: Mixture, **values: Column) -> DataFrame:
+    """``docs``, with each row as many times as ``plan_mixture`` draws it, given the rates of ``fit_mixture``.
 
-def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs``, with each row as many times as the plan says. Rows that the plan does not name stay once."""
-    plan = materialize(plan.select("doc_id", "copies"))
-    mixed = keep_documents(docs, plan, F.col("copies") > 0)
-    repeated = plan.where("copies > 1")
-    if repeated.isEmpty():
-        return mixed
-    again = repeated.select("doc_id", F.explode(F.sequence(F.lit(2), "copies"))).select("doc_id")
-    return mixed.unionByName(docs.join(again, "doc_id"))
+    ``values`` computes the dimensions that are no columns of ``docs``. Rows of a cell without a rate go, and rows
+    without an id share one draw. No text is shuffled, unless the rates are too many to be broadcast.
+    """
+    rows = docs.select("doc_id", _cell(mixture, values), F.struct(*map(named, docs.columns)).alias("row"))
+    return _with_copies(rows, rates, mixture).select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def mixture_report(plan: DataFrame, mixture: Mixture) -> DataFrame:
@@ -143,6 +144,30 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     return cells.select("cell", rate.alias("rate"))
 
 
+def _topic(words: Column, topics: int) -> Column:
+    hashes = F.transform(words, lambda word: F.when(F.octet_length(word) >= 6, F.xxhash64(word)))
+    return F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
+
+
+def _cell(mixture: Mixture, values: Mapping[str, Column]) -> Column:
+    return F.array(*(values.get(name, named(name)).cast("string") for name in mixture.targets)).alias("cell")
+
+
+def _in_cells(profiles: DataFrame, mixture: Mixture, tokens: str) -> DataFrame:
+    size = F.greatest(named(tokens).cast("long"), F.lit(0)).alias("n_tokens")
+    return profiles.select(F.col("doc_id").cast("long").alias("doc_id"), _cell(mixture, {}), size).distinct()
+
+
+def _cell_totals(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
+
+
+def _with_copies(rows: DataFrame, rates: DataFrame, mixture: Mixture) -> DataFrame:
+    hashed = F.xxhash64(F.lit(f"mixture {mixture.seed}"), F.col("doc_id").cast("long"))
+    draw = F.shiftrightunsigned(hashed, 11) / float(2**53)
+    return attach(rows, rates, ["cell"]).withColumn("copies", F.ceil(F.col("rate") - draw).cast("int"))
+
+
 def _quotas(cells: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
     """The tokens that each ``value`` of each dimension (``index``) is to give, as ``quota``.
 

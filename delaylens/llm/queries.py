@@ -114,16 +114,13 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def balanced_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's calibrated probability under ``BALANCED_MIXTURE``, and whether it is drawn."""
-    plan = plan_balanced_mixture(read_documents(spark, sf_dir))
+    profiles = mixing.profile_documents(read_documents(spark, sf_dir), "source", "lang")
+    plan = mixing.plan_mixture(profiles, BALANCED_MIXTURE)
     values = [F.col("cell")[index].alias(name) for index, name in enumerate(BALANCED_MIXTURE.targets)]
     drawn = (F.col("copies") > 0).alias("selected")
     return plan.select("doc_id", *reversed(values), "n_tokens", F.col("rate").alias("probability"), drawn)
 
 
-def plan_balanced_mixture(docs: DataFrame) -> DataFrame:
-    return mixing.plan_mixture(mixing.profile_documents(docs, "source", "lang"), BALANCED_MIXTURE)
-
-
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, with the digest of that text."""
     docs = read_documents(spark, sf_dir)

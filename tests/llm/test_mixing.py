@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from delaylens.llm.mixing import Mixture, apply_mixture, mixture_report, plan_mixture, profile_documents, rake
+from delaylens.llm.mixing import (
+    Mixture,
+    apply_mixture,
+    fit_mixture,
+    mixture_report,
+    plan_mixture,
+    profile_documents,
+    rake,
+    topic_of,
+)
 from delaylens.operators.frames import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_text, prose, with_clashing_columns
 
@@ -59,11 +68,20 @@ def test_others_make_up_for_an_exhausted_value_and_unnamed_ones_get_nothing(spar
 
 def test_documents_are_repeated_up_to_the_limit_with_all_their_columns(spark):
     profiles = literal_table(spark, [(0, "a", 10), (1, "b", 30), (2, "c", 20)], PROFILES)
-    plan = plan_mixture(profiles, Mixture({"source": {"a": 9, "b": 1}}, token_share=1, max_copies=3))
-    docs = with_clashing_columns(documents(spark, ["x", "y", "z", "not in the plan"]))
-    mixed = apply_mixture(docs, plan)
+    mixture = Mixture({"source": {"a": 9, "b": 1}}, token_share=1, max_copies=3)
+    docs = with_clashing_columns(documents(spark, [(0, "a"), (1, "b"), (2, "c"), (3, "without a rate"), (None, "b")]))
+    mixed = apply_mixture(docs, fit_mixture(profiles, mixture), mixture, source=F.col("text"))
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == {0: 3, 1: 1, 3: 1}
+    assert Counter(row.doc_id for row in mixed.collect()) == {0: 3, 1: 1, None: 1}
+
+
+def test_documents_are_drawn_as_planned_and_without_a_shuffle(spark):
+    docs = literal_table(spark, [(seed, prose(seed, 20)) for seed in range(100)], "doc_id long, text string")
+    mixture = Mixture({"topic": 0.5})
+    mixed = apply_mixture(docs, fit_mixture(profile_documents(docs), mixture), mixture, topic=topic_of("text"))
+    drawn = by_id(plan_mixture(profile_documents(docs), mixture).where("copies = 1"))
+    assert by_id(mixed).keys() == drawn.keys() and 30 < len(drawn) < 70
+    assert "Exchange hashpartitioning" not in plan_text(mixed)
 
 
 def test_contradicting_targets_end_with_the_later_dimension(spark):
