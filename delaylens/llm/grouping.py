@@ -19,20 +19,21 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
 
 
 def with_total_before(
-    rows: DataFrame, name: str, weight: Column, group: str, lane: str, order: Sequence[Column | str]
+    rows: DataFrame, name: str, weight: Column, group: str, lanes: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add ``name``, the weight of all rows that come earlier in the same group, by lane and then by ``order``.
+    """Add ``name``, the weight of all rows that come earlier in the same group, by ``lanes`` and then by ``order``.
 
-    Each lane adds up by itself and starts from the sum of the lanes before it, so no task sees a whole group.
+    Each of ``lanes`` divides the one before it. A lane adds up by itself and starts from the sum of the lanes before
+    it, so no task sees a whole group. Only groups that are known to be small may go without lanes.
     """
-
-    def before(value: Column, window) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
-
-    lanes = rows.groupBy(group, lane).agg(F.sum(weight).alias(name))
-    starts = lanes.withColumn(name, before(F.col(name), Window.partitionBy(group).orderBy(lane)))
-    within_lane = before(weight, Window.partitionBy(group, lane).orderBy(*order))
-    return rows.join(starts, [group, lane]).withColumn(name, F.col(name) + within_lane)
+    keys = [group, *lanes]
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_lane = F.sum(weight).over(so_far) - weight
+    if not lanes:
+        return rows.withColumn(name, within_lane)
+    totals = rows.groupBy(*keys).agg(F.sum(weight).alias("_total"))
+    starts = with_total_before(totals, name, F.col("_total"), group, lanes[:-1], lanes[-1:]).drop("_total")
+    return rows.join(starts, keys).withColumn(name, F.col(name) + within_lane)
 
 
 def lane_count(rows: DataFrame) -> int:

@@ -54,7 +54,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     # Not the hash that picks the shard, and scaled so that lanes are ranges of it.
     order = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), F.col("doc_id").cast("long")), 32)
     placed = rows.withColumns({"shard": shard_of(key, shards), lane: F.shiftright(order * lane_count(rows), 32)})
-    slotted = with_total_before(placed.drop("slot"), "slot", F.lit(1), "shard", lane, [order, "doc_id"])
+    slotted = with_total_before(placed.drop("slot"), "slot", F.lit(1), "shard", [lane], [order, "doc_id"])
     return slotted.select(*map(named, rows.drop("shard", "slot").columns), "shard", "slot")
 
 

@@ -11,6 +11,7 @@ each step is written to the shared folder.
 """
 
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def _ranked_by_first_line(lines: DataFrame) -> DataFrame:
         .where("size > 1")
         .withColumns({"corpus": F.lit(0), "lane": F.shiftright(leading_bits * lane_count(lines), 32)})
     )
-    ranks = with_total_before(materialize(repeated), "rank", F.col("size"), "corpus", "lane", ["line_id"])
+    ranks = with_total_before(materialize(repeated), "rank", F.col("size"), "corpus", ["lane"], ["line_id"])
     ranked = attach(lines, ranks, ["line_id"], "inner")
     return ranked.selectExpr(*POSITION, "rank", "size", "true AS tied", "false AS settled")
 
@@ -91,17 +92,10 @@ def _looking_ahead(suffixes: DataFrame, span: int) -> DataFrame:
 
 
 def _doubled(level: DataFrame, suffixes: int) -> DataFrame:
-    """Order each group of tied suffixes by the ranks that follow. A large group is ordered in lanes: ranges of them."""
+    """Order each group of tied suffixes by the ranks that follow."""
     tied = level.where("tied")
-    lanes = F.when(F.col("size") > lane_count(level), lane_count(level)).otherwise(1)
-    pairs = (
-        tied.groupBy("rank", "next_rank")
-        .agg(F.count("*").alias("members"), F.max("size").alias("size"))
-        .withColumn("lane", (F.col("next_rank") / max(suffixes, 1) * lanes).cast("long"))
-        .drop("size")
-    )
-    ordered = with_total_before(pairs, "lower", F.col("members"), "rank", "lane", ["next_rank"])
-    refined = attach(tied, ordered, ["rank", "next_rank"], "inner").selectExpr(
+    pairs = tied.groupBy("rank", "next_rank").agg(F.count("*").alias("members"), F.max("size").alias("size"))
+    refined = attach(tied, _with_lower_members(pairs, suffixes), ["rank", "next_rank"], "inner").selectExpr(
         *POSITION,
         "rank + lower AS rank",
         "members AS size",
@@ -112,6 +106,26 @@ def _doubled(level: DataFrame, suffixes: int) -> DataFrame:
     return refined.unionByName(earlier)
 
 
+def _with_lower_members(pairs: DataFrame, suffixes: int) -> DataFrame:
+    """For each pair of ranks, the number of suffixes of its group that sort ``lower``.
+
+    A large group is counted in lanes, which are ranges of the following rank, and its lanes in bands. So even the
+    totals of one group are spread over many tasks.
+    """
+    lanes = lane_count(pairs)
+    is_large = F.col("size") > lanes
+    large = (
+        pairs.where(is_large)
+        .withColumn("lane", (F.col("next_rank") / max(suffixes, 1) * lanes).cast("long"))
+        .withColumn("band", F.floor(F.col("lane") / isqrt(lanes)))
+    )
+    counted = (
+        with_total_before(groups, "lower", F.col("members"), "rank", divisions, ["next_rank"])
+        for groups, divisions in ((pairs.where(~is_large), []), (large, ["band", "lane"]))
+    )
+    return stack(counted).select("rank", "next_rank", "members", "lower")
+
+
 def _split(members: DataFrame, level: DataFrame, span: int) -> DataFrame:
     """Move the members of an interval that agree on their next ``span`` lines into a deeper interval.
 
