@@ -11,7 +11,7 @@ Only content decides which of the two happens. Neither the size of a file nor th
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from delaylens.operators.frames import literal_table
@@ -176,26 +176,20 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     turn = "(open, turn) -> IF(open IS NULL, IF(turn.opens, turn.line, NULL), IF(turn.stays, open, NULL))"
     effects = blocks.selectExpr(
         "file",
-        f"""struct(block, first_text, aggregate(turns, bigint(NULL), {turn}) AS from_outside,
-                   aggregate(turns, -1L, {turn}) AS from_inside) AS effect""",
-    )
-    chained = F.expr(
-        """aggregate(effects, array(bigint(NULL)), (states, it) -> array_append(states, CASE
-               WHEN element_at(states, -1) IS NULL THEN it.from_outside
-               WHEN it.from_inside = -1 THEN element_at(states, -1)
-               ELSE it.from_inside END))"""
-    )
-    return (
-        effects.groupBy("file")
-        .agg(F.expr("sort_array(collect_list(effect)) AS effects"))
-        .select("file", "effects", chained.alias("states"))
-        .selectExpr(
-            "file",
-            "element_at(states, -1) IS NOT NULL AS is_unclosed",
-            "get(array_compact(effects.first_text), 0) AS header_line",
-            "transform(effects, (it, index) -> struct(it.block AS block, states[index] AS carried)) AS starts",
-        )
-        .selectExpr("file", "is_unclosed", "header_line", "inline_outer(starts)")
+        "block",
+        "first_text",
+        f"aggregate(turns, bigint(NULL), {turn}) AS from_outside",
+        f"aggregate(turns, -1L, {turn}) AS from_inside",
+    ).selectExpr("*", "from_outside IS NOT NULL AS opens", "from_inside IS NOT NULL AS stays")
+    in_file = Window.partitionBy("file").orderBy("block")
+    left_open = F.expr("IF(is_inside, from_inside, from_outside)")
+    last_opened = F.last(F.when(left_open != -1, left_open), ignorenulls=True).over(_earlier(in_file))
+    return _with_quoting(effects, in_file).select(
+        "file",
+        "block",
+        (left_open.isNotNull() & F.lead("block").over(in_file).isNull()).alias("is_unclosed"),
+        F.first("first_text", ignorenulls=True).over(in_file).alias("header_line"),
+        F.when(F.col("is_inside"), last_opened).alias("carried"),
     )
 
 
@@ -205,13 +199,9 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     reopened = "IF(carried IS NULL, array(), array(struct(first_line - 1 AS line, true AS opens, true AS stays)))"
     turns = blocks.selectExpr("first_line", "last_line", "carried", f"inline(concat({reopened}, turns))")
     in_block = Window.partitionBy("first_line").orderBy("line")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    # A turn either flips the state or sets it. So the state is the last one set, flipped once for every flip since.
-    last_set = F.last(F.expr("IF(opens = stays, int(opens) - flips, NULL)"), ignorenulls=True).over(earlier)
     opened_at = F.expr("CASE WHEN line < first_line THEN carried WHEN NOT is_inside THEN line END")
     stretches = (
-        turns.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(earlier))
-        .withColumn("is_inside", F.pmod(F.zeroifnull(last_set) + F.col("flips"), F.lit(2)) == 1)
+        _with_quoting(turns, in_block)
         .select(
             F.last(opened_at, ignorenulls=True).over(in_block).alias("record"),
             F.expr("line + int(is_inside OR line < first_line) AS since"),
@@ -224,6 +214,18 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     return quoted.union(blocks.where("first_text = header_line").selectExpr("header_line", "header_line", "true"))
 
 
+def _with_quoting(spans: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each span of text ``is_inside`` quotes at its start, from ``opens`` and ``stays`` of those before."""
+    # A span keeps the state, flips it or sets it. So the state is the last one set, flipped once for every flip since.
+    last_set = F.last(F.expr("IF(opens = stays, int(opens) - flips, NULL)"), ignorenulls=True).over(_earlier(in_order))
+    flipped = spans.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(_earlier(in_order)))
+    return flipped.withColumn("is_inside", F.pmod(F.zeroifnull(last_set) + F.col("flips"), F.lit(2)) == 1)
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _opens() -> Column:
     return F.col("text").contains('"') & F.col("text").rlike(_ENDS_INSIDE_QUOTES)
 
