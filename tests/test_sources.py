@@ -269,6 +269,13 @@ class TestVersionedTable:
         assert holds_rows == [True, False, False, True, True] and len(table.expired_paths()) == 3
         assert not table.replace(rows((9, "replayed")), "batch1") and table.read().collect() == [(4, "own")]
 
+    def test_changes_that_name_no_base_lie_on_the_last_whole_table(self, table, rows, tmp_path):
+        rows((1, "a"), (2, "b"), (3, "c")).write.parquet(str(tmp_path / "00000001-full-first"))
+        rows((1, "d")).write.parquet(str(tmp_path / "00000002-changes-second"))
+        rows((1, "d"), (2, "e")).write.parquet(str(tmp_path / "00000003-changes-third"))
+        table.upsert(rows((4, "f")), "fourth")
+        assert_same_rows(table.read().collect(), [(1, "d"), (2, "e"), (3, "c"), (4, "f")])
+
     def test_a_label_cannot_be_a_path(self, table, rows):
         with pytest.raises(ValueError, match="label"):
             table.upsert(rows((1, "a")), "../elsewhere")
