@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="delaylens", description="Delivery-delay analytics for marketplace order data.")
     parser.add_argument("--verbose", action="store_true", help="log every check and every decision of the cleaner")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.add_argument("--conf", type=parse_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, summary: str, command: Command, /, *arguments: str, **choices: Sequence[str]) -> ArgumentParser:
@@ -101,7 +101,7 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _setting(text: str) -> tuple[str, str]:
+def parse_setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
@@ -110,7 +110,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parameter(text: str) -> tuple[str, object]:
     """Numbers and lists are read as JSON, and anything else as text."""
-    name, value = _setting(text)
+    name, value = parse_setting(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
