@@ -61,12 +61,18 @@ def topic_of(text: Column | str, topics: int = 8) -> Column:
 
 
 def profile_documents(docs: DataFrame, *columns: str, topics: int = 8) -> DataFrame:
-    """``doc_id`` and the named columns, with ``topic_of`` the text as ``topic`` and its words as ``n_tokens``."""
+    """``doc_id`` and the named columns, with ``topic_of`` the text as ``topic`` and its words as ``n_tokens``.
+
+    A corpus that has topics or token counts of its own keeps them by naming ``topic`` or ``n_tokens``.
+    """
+    measures = {"topic": lambda words: _topic(words, topics), "n_tokens": lambda words: F.size(words).cast("long")}
+    derived = [name for name in measures if name not in columns]
 
     def profile(words: Column) -> Column:
-        return F.struct(_topic(words, topics).alias("topic"), F.size(words).cast("long").alias("n_tokens"))
+        return F.struct(*(measures[name](words).alias(name) for name in derived))
 
-    return docs.select("doc_id", *map(named, columns), F.inline_outer(F.transform(F.array(words_of("text")), profile)))
+    from_text = [F.inline_outer(F.transform(F.array(words_of("text")), profile))] if derived else []
+    return docs.select("doc_id", *map(named, columns), *from_text)
 
 
 def fit_mixture(profiles: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFrame:

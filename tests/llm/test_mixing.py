@@ -104,3 +104,10 @@ def test_an_empty_table_gives_an_empty_plan_and_bad_targets_are_refused(spark):
     assert plan_mixture(literal_table(spark, [], PROFILES), Mixture({"source": 0.5})).collect() == []
     with pytest.raises(ValueError, match="negative"):
         Mixture({"source": {"a": -1}})
+
+
+def test_a_corpus_keeps_its_own_topics_and_token_counts_by_naming_them(spark):
+    docs = documents(spark, ["two words"]).selectExpr("*", "'own' AS topic", "7 AS n_tokens")
+    namings = [(), ("topic",), ("n_tokens",), ("topic", "n_tokens")]
+    profiles = [profile_documents(docs, *names).select("topic", "n_tokens").first() for names in namings]
+    assert profiles == [(None, 2), ("own", 2), (None, 7), ("own", 7)]
