@@ -9,7 +9,7 @@ from delaylens.audits import orders as order_audits
 from delaylens.charts import reports as charts
 from delaylens.cleaning import column_reports, losses, rejects
 from delaylens.cleaning import tables as cleaned_tables
-from delaylens.delays import backlog, breakdowns, impact, loyalty
+from delaylens.delays import backlog, breakdowns, impact, loyalty, review_timing
 from delaylens.models import complaints, delivery, low_reviews, seller_effects, seller_profiles
 from delaylens.orders import facts, history
 from delaylens.plans import comparison, csv_run, previews
@@ -61,6 +61,7 @@ TOPICS: dict[str, list[Report]] = {
         breakdowns.delivery_stage_breakdown,
         backlog.daily_order_backlog,
         loyalty.repeat_purchase_after_delay,
+        review_timing.reviews_before_delivery,
     ],
     "Sellers": [
         performance.seller_performance_table,

@@ -234,3 +234,27 @@ def test_rejected_rows_keep_their_values_and_name_the_columns_at_fault(spark, re
     assert rows == [("market_orders", "NA", ["order_id", "order_status"], [APPROVED], ["2023-02-30 10:00:00"])]
     stored = read_stored(spark, str(tmp_path / "rejects"), "market_orders_rejects").first().asDict()
     assert orders[-1].items() <= stored.items()
+
+
+def test_an_answer_at_the_moment_of_delivery_comes_after_it(report):
+    late, answered = order("late", 1), "review_answer_timestamp"
+    reviews = [
+        review("late", 1, **{answered: "2023-05-02 11:59:59"}),
+        review("late", 2, **{answered: late[DELIVERED]}),
+        review("late", 3),
+        review("late", None),
+        review("on time", 5),
+        review("on time", 4, **{answered: "soon"}),
+        review("open", 1),
+        review("no such order", 1),
+    ]
+    rows = report(
+        "reviews_before_delivery", market_orders=[late, order("on time"), order("open", None)], order_reviews=reviews
+    )
+    expected = [
+        (True, "before delivery", 1, 1, 1.0, 100.0),
+        (True, "after delivery", 2, 1, 2.5, 50.0),
+        (False, "after delivery", 1, 0, 5.0, 0.0),
+        (False, "unknown", 2, 1, 2.5, 50.0),
+    ]
+    assert_same_rows(rows, expected)
