@@ -55,8 +55,10 @@ def _parser() -> ArgumentParser:
     option("--max-distance", type=int, default=2, help="the most bits in which linked fingerprints differ")
 
     option = add("line-dedup", "delete the later copies of repeated runs of lines", _line_dedup)
-    option("--min-chars", type=int, default=50, help="the characters from which a run goes")
+    option("--min-chars", type=int, default=50, help="the characters from which a run goes, however rare")
     option("--min-lines", type=int, default=1, help="the lines from which a run goes")
+    option("--min-documents", type=int, default=3, help="the documents from which a shorter run with words goes")
+    option("--lone-word-share", type=float, default=0.005, help="the share of documents from which a single word goes")
 
     option = add("sketch", "store each document's bottom-k sketch", _sketch)
     option("--size", type=int, default=sketches.BottomK.size, help="the hashes in a sketch")
@@ -100,7 +102,9 @@ def _near_dedup(docs: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _line_dedup(docs: DataFrame, args: Namespace) -> DataFrame:
-    return line_dedup.remove_repeated_lines(docs, args.min_chars, args.min_lines)
+    return line_dedup.remove_repeated_lines(
+        docs, args.min_chars, args.min_lines, args.min_documents, args.lone_word_share
+    )
 
 
 def _sketch(docs: DataFrame, args: Namespace) -> DataFrame:

@@ -1,19 +1,24 @@
 """Deleting the later copies of repeated runs of lines, such as menus, licences and quoted passages.
 
 The runs come from the LCP intervals of a suffix array over line ids. Because whole runs are weighed, a blank line or a
-lone bracket goes only as part of a long repeat, and not wherever it happens to recur.
+lone bracket goes only as part of a larger repeat, and not wherever it happens to recur. A run is told from a chance
+repeat by its length, or else by the number of documents that hold it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.names import unused_name
 from delaylens.llm.documents import using
 from delaylens.llm.suffix_array import DOCUMENT, POSITION, SuffixArray
+from delaylens.operators.frames import stack
 from delaylens.sources.scratch import materialize
 
 # 128 bits tell a trillion lines apart; 64 would confuse thousands of them.
 _LINE_ID_BYTES = 16
+_LETTERS = r"\p{L}\p{N}"
+# Ideographs are words without spaces between them.
+_TWO_WORDS = rf"[{_LETTERS}]\p{{M}}*+[^{_LETTERS}]++[{_LETTERS}]|\p{{IsIdeographic}}[{_LETTERS}]"
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -22,7 +27,39 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     A row holds ``doc_id``, ``version`` (a hash of the text), ``first_line`` (from 0), ``n_lines``, and the
     ``origin_doc_id`` and ``origin_line`` of the run's first occurrence. Runs may overlap each other and their origin.
     """
-    members = SuffixArray.of(_line_ids(docs)).intervals()
+    return _maximal_runs(SuffixArray.of(_line_ids(docs)))
+
+
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_documents: int = 3, lone_word_share: float = 0.005
+) -> DataFrame:
+    """``docs`` with the later copies of repeated runs of at least ``min_lines`` lines deleted from ``text``.
+
+    A run goes if it has ``min_chars`` characters. However short, it also goes if it has a letter or digit and
+    ``min_documents`` documents hold it, even where it is only part of one of the ``repeated_runs``. A single word
+    recurs by chance in step with the corpus, so a run of just one must be in ``lone_word_share`` of the documents too.
+
+    Lines end at line feeds and are compared exactly; ``min_chars`` does not count the line feeds. The first occurrence
+    of a line is never deleted. Two columns are added or replaced: ``removed_runs``, in order, and ``n_removed_lines``.
+
+    Every row comes back, with an empty text if all its lines go. A null text and a row without an id stay as they
+    are. Repeated rows are one document and get one result; rows with one id and other texts are separate documents.
+    """
+    runs_name, id_name, version_name, result = (unused_name(docs, name) for name in ("runs", "id", "version", "result"))
+    line_ids = _line_ids(docs)
+    suffixes = SuffixArray.of(line_ids)
+    maximal = _maximal_runs(suffixes).where(F.col("n_lines") >= min_lines)
+    common = _common_runs(suffixes, min_lines, min_documents, lone_word_share * line_ids.where("line = 0").count())
+    runs = _by_document(maximal, common).toDF(id_name, version_name, runs_name)
+    is_same = (F.col("doc_id") == F.col(id_name)) & (_version() == F.col(version_name))
+    joined = docs.join(materialize(runs), is_same, "left")
+    pruned = joined.withColumn(result, using(_lines(), lambda lines: _without(lines, F.col(runs_name), min_chars)))
+    outputs = {name: F.col(result)[name] for name in ("text", "removed_runs", "n_removed_lines")}
+    return pruned.withColumns(outputs).drop(runs_name, id_name, version_name, result)
+
+
+def _maximal_runs(suffixes: SuffixArray) -> DataFrame:
+    members = suffixes.intervals()
     copies = members.where(F.col("origin") != F.struct(*POSITION))
     # The tails of a run are repeats too, and end where it does.
     longest = copies.groupBy(*DOCUMENT, (F.col("line") + F.col("depth")).alias("end")).agg(
@@ -37,30 +74,61 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
-    """``docs`` with the lines of all ``repeated_runs`` of at least these sizes deleted from ``text``.
+def _common_runs(suffixes: SuffixArray, min_lines: int, min_documents: int, lone_word_documents: float) -> DataFrame:
+    """Runs that cover the later copies of all runs with words that enough documents hold. None lies inside another."""
+    candidates = _shortest_runs(suffixes.levels[0].where(F.col("size") >= min_documents), min_lines)
+    copies = (
+        suffixes.shared(candidates, min_documents)
+        .where((F.col("words") > 1) | (F.col("documents") >= lone_word_documents))
+        .where(F.col("origin") != F.struct(*POSITION))
+    )
+    end = F.col("line") + F.col("n_lines")
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("line", F.desc("n_lines"))
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = copies.withColumn("reached", F.zeroifnull(reached)).where(end > F.col("reached"))
+    return outermost.selectExpr(
+        *DOCUMENT, "line AS first_line", "n_lines", "origin.doc_id AS origin_doc_id", "origin.line AS origin_line"
+    )
 
-    Lines end at line feeds and are compared exactly; ``min_chars`` does not count the line feeds. The first occurrence
-    of a line is never deleted. Two columns are added or replaced: ``removed_runs``, in order, and ``n_removed_lines``.
 
-    Every row comes back, with an empty text if all its lines go. A null text and a row without an id stay as they
-    are. Repeated rows are one document and get one result; rows with one id and other texts are separate documents.
+def _shortest_runs(lines: DataFrame, min_lines: int) -> DataFrame:
+    """The shortest runs that end or begin at each line and have ``min_lines`` lines and one, or two, ``words``.
+
+    Every longer run is covered by those inside it, which at least as many documents hold. So it is enough to count
+    these, and there are at most four to a line.
     """
-    runs_name, id_name, version_name, result = (unused_name(docs, name) for name in ("runs", "id", "version", "result"))
+    line, words = F.col("line"), F.col("words")
+    nearest = F.last(F.when(words > 0, line), ignorenulls=True)
+    second = F.last(F.when(words > 1, line).when(words == 1, F.col("previous")), ignorenulls=True)
+    runs = []
+    for side, order in (("back", line.asc()), ("ahead", line.desc())):
+        so_far = Window.partitionBy(*DOCUMENT).orderBy(order)
+        lines = lines.withColumn("previous", nearest.over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        for count, reach in enumerate((nearest, second), 1):
+            name = f"{side}_{count}"
+            lines = lines.withColumn(name, F.abs(line - reach.over(so_far)) + 1)
+            size = F.greatest(name, F.lit(min_lines))
+            start = line - size + 1 if side == "back" else line
+            run = F.struct(start.alias("line"), size.alias("n_lines"), F.lit(count).alias("words"))
+            runs.append(F.when(F.col(name).isNotNull(), run))
+    listed = lines.select(*DOCUMENT, F.inline(F.array(*runs))).where("line >= 0")
+    return listed.groupBy(*POSITION, "n_lines").agg(F.max("words").alias("words"))
+
+
+def _by_document(maximal: DataFrame, common: DataFrame) -> DataFrame:
+    """Each document's maximal runs in order, each as its ``whole`` and the common runs that are its ``parts``."""
     run = F.struct("first_line", "n_lines", "origin_doc_id", "origin_line")
-    # A document has fewer runs than lines, which bounds this list.
-    runs = (
-        repeated_runs(docs)
-        .where(F.col("n_lines") >= min_lines)
+    both = stack([maximal.withColumn("is_part", F.lit(False)), common.withColumn("is_part", F.lit(True))])
+    # Of the maximal runs that have begun, the last one reaches furthest.
+    whole = F.max(F.when(~F.col("is_part"), run)).over(Window.partitionBy(*DOCUMENT).orderBy("first_line"))
+    # A document has no more runs of either kind than lines, which bounds these lists.
+    return (
+        both.withColumn("whole", whole)
+        .groupBy(*DOCUMENT, "whole")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("is_part"), run))).alias("parts"))
         .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_list(run)))
-        .toDF(id_name, version_name, runs_name)
+        .agg(F.sort_array(F.collect_list(F.struct("whole", "parts"))))
     )
-    is_same = (F.col("doc_id") == F.col(id_name)) & (_version() == F.col(version_name))
-    joined = docs.join(materialize(runs), is_same, "left")
-    pruned = joined.withColumn(result, using(_lines(), lambda lines: _without(lines, F.col(runs_name), min_chars)))
-    outputs = {name: F.col(result)[name] for name in ("text", "removed_runs", "n_removed_lines")}
-    return pruned.withColumns(outputs).drop(runs_name, id_name, version_name, result)
 
 
 def _lines() -> Column:
@@ -72,13 +140,22 @@ def _version() -> Column:
 
 
 def _line_ids(docs: DataFrame) -> DataFrame:
-    ids = F.transform(_lines(), lambda line: F.substring(F.unhex(F.sha2(line, 256)), 1, _LINE_ID_BYTES))
+    """The position of every line, its ``line_id``, and its ``words``: 0, 1, or 2 for several."""
+
+    def described(line: Column) -> Column:
+        words = F.when(line.rlike(_TWO_WORDS), 2).otherwise(line.rlike(f"[{_LETTERS}]").cast("int"))
+        line_id = F.substring(F.unhex(F.sha2(line, 256)), 1, _LINE_ID_BYTES)
+        # One value takes half the room of a struct in the shuffle.
+        return F.concat(line_id, F.char(words).cast("binary"))
+
+    ids = F.transform(_lines(), described)
     sequences = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), ids.alias("ids")
     )
     # The outer form keeps Spark from hashing every line once more, only to see whether there are any.
-    lines = sequences.distinct().select(*DOCUMENT, F.posexplode_outer("ids").alias("line", "line_id"))
-    return materialize(lines)
+    lines = sequences.distinct().select(*DOCUMENT, F.posexplode_outer("ids").alias("line", "id"))
+    fields = f"substring(id, 1, {_LINE_ID_BYTES}) AS line_id", "ascii(string(substring(id, -1))) AS words"
+    return materialize(lines.selectExpr(*POSITION, *fields))
 
 
 def _without(lines: Column, runs: Column, min_chars: int) -> Column:
@@ -88,10 +165,13 @@ def _without(lines: Column, runs: Column, min_chars: int) -> Column:
     def numbers(run: Column) -> Column:
         return F.sequence(run["first_line"], run["first_line"] + run["n_lines"] - 1)
 
-    def delete(long_runs: Column) -> Column:
-        removed = F.array_distinct(F.flatten(F.transform(long_runs, numbers)))
+    def leaving(run: Column) -> Column:
+        return F.when(is_long(run["whole"]), F.array(run["whole"])).otherwise(run["parts"])
+
+    def delete(chosen: Column) -> Column:
+        removed = F.array_distinct(F.flatten(F.transform(chosen, numbers)))
         remaining = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda n: lines[n])
-        text = F.when(F.size(long_runs) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text"))
-        return F.struct(text.alias("text"), long_runs.alias("removed_runs"), F.size(removed).alias("n_removed_lines"))
+        text = F.when(F.size(chosen) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text"))
+        return F.struct(text.alias("text"), chosen.alias("removed_runs"), F.size(removed).alias("n_removed_lines"))
 
-    return using(F.filter(F.coalesce(runs, F.array()), is_long), delete)
+    return using(F.flatten(F.transform(F.coalesce(runs, F.array()), leaving)), delete)

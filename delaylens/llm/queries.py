@@ -96,7 +96,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines, of 50 characters or more, that the corpus holds earlier."""
+    """Each document's text without the runs of lines that the corpus holds earlier, but for short chance repeats."""
     pruned = line_dedup.remove_repeated_lines(read_documents(spark, sf_dir))
     return pruned.select("doc_id", "text", "n_removed_lines", "removed_runs")
 

@@ -31,7 +31,7 @@ class SuffixArray:
     """``levels[k]`` ranks suffixes by their first 2^k lines; a ``rank`` is the number of suffixes that sort lower.
 
     A suffix is ``tied`` at a level if it has that many lines and shares them with another, of ``size`` in all, and
-    ``settled`` at the first level at which it is not.
+    ``settled`` at the first level at which it is not. ``levels[0]`` keeps any further columns of the lines.
     """
 
     levels: list[DataFrame]
@@ -63,6 +63,28 @@ class SuffixArray:
             members = _split(at_root if members is None else stack([members, at_root]), self.levels[power], 2**power)
         return members.where("depth > 0").drop("lowest")
 
+    def shared(self, runs: DataFrame, min_documents: int) -> DataFrame:
+        """The repeated ``runs`` that at least so many documents hold, with that number as ``documents`` and ``origin``.
+
+        A run is a position and ``n_lines``, and must be listed wherever it occurs. Runs of one length lie in the same
+        LCP interval if they agree on two ranks: those of their first and last 2^k lines, which together cover them.
+        """
+        spans = stack(
+            level.where(f"tied AND size >= {min_documents}").selectExpr(*POSITION, f"{2**power} AS span", "rank")
+            for power, level in enumerate(self.levels[:-1])
+        )
+        named = runs.withColumn("span", F.expr("shiftleft(1, length(bin(n_lines)) - 1)"))
+        for name, start in (("head", "line"), ("tail", "line + n_lines - span")):
+            ranks = spans.withColumnsRenamed({"line": "start", "rank": name})
+            named = named.withColumn("start", F.expr(start)).join(ranks, [*DOCUMENT, "start", "span"])
+        named = materialize(named.drop("start", "span"))
+
+        keys = ["n_lines", "head", "tail"]
+        counted = named.groupBy(*keys).agg(
+            F.count_distinct(*DOCUMENT).alias("documents"), F.min(F.struct(*POSITION)).alias("origin")
+        )
+        return attach(named, counted.where(F.col("documents") >= min_documents), keys, "inner").drop("head", "tail")
+
 
 def _ranked_by_first_line(lines: DataFrame) -> DataFrame:
     leading_bits = F.conv(F.hex(F.substring("line_id", 1, 4)), 16, 10).cast("long")
@@ -74,7 +96,7 @@ def _ranked_by_first_line(lines: DataFrame) -> DataFrame:
     )
     ranks = with_total_before(materialize(repeated), "rank", F.col("size"), "corpus", ["lane"], ["line_id"])
     ranked = attach(lines, ranks, ["line_id"], "inner")
-    return ranked.selectExpr(*POSITION, "rank", "size", "true AS tied", "false AS settled")
+    return ranked.selectExpr(*lines.drop("line_id").columns, "rank", "size", "true AS tied", "false AS settled")
 
 
 def _looking_ahead(suffixes: DataFrame, span: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The suffix array and the deleted runs against a comparison of all pairs of positions."""
 
 import random
+import re
 from collections import Counter
 from itertools import takewhile
 
@@ -26,6 +27,16 @@ BY_HAND = [
     (10, f"{'z' * 200_000}\n{LONG}\r\n{'z' * 200_000}"),
     (None, LONG),
 ]
+# The pages are made up for the test.
+FOOTER = "All rights reserved."
+PAGES = [
+    *(f"top {n}\n{FOOTER}\nmiddle {n}\n\n}}\nend {n}" for n in range(30)),
+    *(f"top {n}\n{FOOTER}\nOnly twice.\nend {n}" for n in range(30, 32)),
+    *(f"top {n}\nAdvertisement\nend {n}" for n in range(32, 44)),
+    *(f"top {n}\nYes.\nend {n}" for n in range(44, 48)),
+    *(f"top {n}\n--\n\nHome\n\nContact\n--\nend {n}" for n in range(48, 51)),
+    "\n".join(f"verse {n}\nOne refrain." for n in range(30)),
+]
 
 
 def random_corpus() -> list[list[str]]:
@@ -42,13 +53,18 @@ def common_lines(first: list[str], second: list[str]) -> int:
 
 
 def plainly_removed(corpus: list[list[str]], min_chars: int, min_lines: int) -> list[str]:
+    def is_common(run: list[str]) -> bool:
+        holders = sum(any(lines[n : n + len(run)] == run for n in range(len(lines))) for lines in corpus)
+        return holders >= 3 and bool(re.search(r"\w", "".join(run)))
+
     earlier, texts = [], []
     for lines in corpus:
         removed = set()
         for start in range(len(lines)):
             length = max((common_lines(lines[start:], other) for other in earlier), default=0)
-            if length >= min_lines and len("".join(lines[start : start + length])) >= min_chars:
-                removed.update(range(start, start + length))
+            for end in range(start + min_lines, start + length + 1):
+                if len("".join(lines[start:end])) >= min_chars or is_common(lines[start:end]):
+                    removed.update(range(start, end))
             earlier.append(lines[start:])
         texts.append("\n".join(line for number, line in enumerate(lines) if number not in removed))
     return texts
@@ -67,6 +83,8 @@ def results(spark, cramped_spark):
         "array": array,
         "skewed": lambda: remove_repeated_lines(documents(cramped_spark, texts), min_chars=7, min_lines=2).collect(),
         "by hand": lambda: remove_repeated_lines(with_clashing_columns(documents(spark, BY_HAND))),
+        "defaults": lambda: remove_repeated_lines(documents(spark, texts)).collect(),
+        "pages": lambda: sorted(remove_repeated_lines(documents(spark, PAGES), lone_word_share=0.2).collect()),
         "empty": lambda: remove_repeated_lines(documents(spark, [])).collect(),
     }
     return dict(zip(runs, in_parallel(spark, lambda run: run(), runs.values())))
@@ -94,6 +112,22 @@ def test_deletions_equal_those_of_the_plain_search(results):
     assert [row.text for row in sorted(results["skewed"])] == plainly_removed(random_corpus(), 7, 2)
 
 
+def test_short_runs_go_as_in_the_plain_search(results):
+    assert [row.text for row in sorted(results["defaults"])] == plainly_removed(random_corpus(), 50, 1)
+
+
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(results):
+    first, *later = results["pages"][:32]
+    assert (first.text, first.removed_runs) == (PAGES[0], [])
+    assert [row.text for row in later] == [page.replace(f"{FOOTER}\n", "") for page in PAGES[1:32]]
+    assert all((row.removed_runs, row.n_removed_lines) == ([(1, 1, 0, 1)], 1) for row in later)
+
+
+def test_short_boilerplate_is_told_from_chance_repeats(results):
+    banner, chance, menu, refrain = [0] + [1] * 11, [0] * 4, [0, 6, 6], [0]
+    assert [row.n_removed_lines for row in results["pages"][32:]] == banner + chance + menu + refrain
+
+
 def test_cases_worked_out_by_hand(results):
     rows = sorted(results["by hand"].collect(), key=lambda row: row.doc_id or 99)
     changed = {2: "y", 3: "own\nend\n}", 4: "", 6: f"{LONG[:49]}\nbetween\n", 10: f"{'z' * 200_000}\n{LONG}\r"}
