@@ -76,35 +76,65 @@ def _file_clauses(clause_counts: DataFrame, min_share: float) -> DataFrame:
         .selectExpr("clause", "bad", "other", "length", f"explode_outer(array_distinct({runs})) AS phrase")
     )
     totals = clause_counts.selectExpr("sum(bad) AS all_bad", "greatest(sum(other), 1) AS all_other")
+    stands_out = f"try_divide(bad, all_bad) >= {_MIN_CONTRAST} * other / all_other"
 
     def recurring(candidates: DataFrame) -> DataFrame:
         return materialize(
             with_scalars(candidates.groupBy("phrase").agg(*sums("bad", "other")), totals)
             .where(f"bad >= greatest(2, {min_share} * all_bad)")
-            .where(f"try_divide(bad, all_bad) >= {_MIN_CONTRAST} * other / all_other")
-            .selectExpr("phrase", "bad AS support")
+            .selectExpr("phrase", "bad AS support", f"{stands_out} AS is_complaint")
         )
 
-    complaints = recurring(phrases)
+    common = recurring(phrases)
     long_clauses = clauses.where(F.size("words") > _WINDOW_WORDS).withColumn("length", F.lit(_WINDOW_WORDS))
     windows = long_clauses.selectExpr("clause", f"posexplode_outer({runs}) AS (skipped, phrase)")
-    longer = materialize(_chained(lookup(windows, complaints, "phrase", "semi"), long_clauses.drop("length")))
+    # The windows of a complaint recur as it does, but need not stand out themselves.
+    longer = materialize(_chained(lookup(windows, common, "phrase", "semi"), long_clauses.drop("length")))
 
     found = stack(
-        lookup(candidates.where("bad > 0"), frequent, "phrase", "inner")
-        for candidates, frequent in ((phrases, complaints), (longer, recurring(longer)))
+        lookup(candidates.where("bad > 0"), frequent.where("is_complaint"), "phrase", "inner")
+        for candidates, frequent in ((phrases, common), (longer, recurring(longer)))
     )
     return found.groupBy("clause").agg(F.max(F.struct("length", "support", "phrase"))["phrase"].alias("complaint"))
 
 
 def _chained(windows: DataFrame, clauses: DataFrame) -> DataFrame:
-    """The phrases that go on, word by word, for as long as their latest window is one of ``windows``."""
+    """Once for each clause, the longer phrases in it that consist of overlapping ``windows``.
+
+    A phrase is left out only if the same window always comes before it, or always after it. A longer phrase is then in
+    the very same clauses, so none would be filed under this one.
+    """
     chain = F.col("skipped") - F.row_number().over(Window.partitionBy("clause").orderBy("skipped"))
+    in_chain, alike = (Window.partitionBy("clause", key).orderBy("skipped") for key in ("chain", "phrase"))
+    neighbours = {
+        "before": F.lag("phrase", default="").over(in_chain),
+        "after": F.lead("phrase", default="").over(in_chain),
+        "seen_at": F.lag("skipped").over(alike),
+    }
+    links = materialize(windows.withColumn("chain", chain).withColumns(neighbours))
+    edges = links.groupBy("phrase").agg(
+        F.expr("min(before) = '' OR min(before) != max(before) AS opens"),
+        F.expr("min(after) = '' OR min(after) != max(after) AS closes"),
+    )
+    # The words of one clause bound these lists.
     chains = (
-        windows.withColumn("chain", chain)
+        lookup(links, materialize(edges.where("opens OR closes")), "phrase", "inner")
         .groupBy("clause", "chain")
-        .agg(F.min("skipped").alias("skipped"), (F.count("*") + _WINDOW_WORDS - 1).cast("int").alias("length"))
-        .where(F.col("length") > _WINDOW_WORDS)
+        .agg(
+            F.expr("collect_list(IF(opens, struct(skipped, seen_at), NULL)) AS starts"),
+            F.expr(f"collect_list(IF(closes, skipped + {_WINDOW_WORDS}, NULL)) AS ends"),
+        )
     )
+    # Where a clause repeats itself, the phrases that began at the earlier place are not spelled out again.
+    rest, earlier = (f"slice(words, {start} + 1, size(words))" for start in ("skipped", "seen_at"))
+    repeated = f"array_position(zip_with({rest}, {earlier}, (word, seen) -> word <=> seen), false) - 1"
+    lengths = "filter(transform(ends, stop -> stop - skipped), n -> n > covered)"
     phrase = "array_join(slice(words, skipped + 1, length), ' ') AS phrase"
-    return chains.join(clauses, "clause").selectExpr("clause", "bad", "other", "length", phrase)
+    return (
+        chains.join(clauses, "clause")
+        .selectExpr(*clauses.columns, "ends", "inline(starts)")
+        .withColumn("covered", F.expr(f"greatest({_WINDOW_WORDS}, {repeated})"))
+        .withColumn("length", F.expr(f"explode({lengths})"))
+        .selectExpr("clause", "bad", "other", "length", phrase)
+        .distinct()
+    )

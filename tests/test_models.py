@@ -165,3 +165,41 @@ def test_long_complaints_with_one_opening_stay_apart(spark, tmp_path):
     )
     found = review_complaint_topics(spark, folder).select("complaint", "reviews").collect()
     assert dict(found) == {f"{opening} got stolen": 3, f"{opening} was ruined": 2}
+
+
+def complaints_in(spark, tmp_path, bad: list[str], good: list[str], min_share: float) -> dict[str, int]:
+    scored = [(1, text) for text in bad] + [(5, text) for text in good]
+    folder = write_marketplace(
+        tmp_path,
+        market_orders=[order(f"o{n}", 1) for n in range(len(scored))],
+        order_reviews=[review(f"o{n}", score, review_comment_message=text) for n, (score, text) in enumerate(scored)],
+    )
+    return dict(review_complaint_topics(spark, folder, min_share).select("complaint", "reviews").collect())
+
+
+def test_a_long_complaint_is_supported_by_the_longer_ones_around_it(spark, tmp_path):
+    # The comments are made up for the test. A complaint needs four of the nine clauses.
+    core = "the parcel was left outside in the rain all night"
+    bad = [f"{core} and got stolen"] * 6 + [f"{core} ending{number}" for number in range(3)]
+    assert complaints_in(spark, tmp_path, bad, [], 0.4) == {f"{core} and got stolen": 6, core: 3}
+
+
+def test_a_long_complaint_is_found_where_other_complaints_overlap_it(spark, tmp_path):
+    # The comments are made up for the test. A complaint needs three of the eight clauses.
+    tail = "left outside in the rain all night"
+    core = f"the parcel was {tail}"
+    bad = [f"{opening} {ending}" for opening in (core, tail) for ending in ("long", "again")] * 2
+    assert complaints_in(spark, tmp_path, bad, [], 0.3) == {core: 4, f"{tail} long": 2, f"{tail} again": 2}
+
+
+def test_a_long_complaint_may_open_like_praise(spark, tmp_path):
+    # The comments are made up for the test.
+    opening = "the parcel came on the promised day and was"
+    found = complaints_in(spark, tmp_path, [f"{opening} empty"] * 3, [f"{opening} perfect"] * 3, 0.005)
+    assert found == {f"{opening} empty": 3}
+
+
+def test_a_clause_that_repeats_itself_supports_a_complaint_once(spark, tmp_path):
+    # The comments are made up for the test.
+    shorter, longer = (" ".join(["bad"] * count) for count in (600, 1000))
+    assert complaints_in(spark, tmp_path, [shorter, longer], [], 0.005) == {shorter: 2}
