@@ -24,7 +24,7 @@ def plain_base_spans(text: str) -> list[tuple[int, int, str, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     return sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -77,10 +77,22 @@ def test_spans_follow_the_base_rules_at_their_edges(spark, tmp_path):
     ]
     folder = write_corpus(tmp_path, [{"doc_id": number, "text": text} for number, text in enumerate(texts)], [])
     rows = assert_base_spans(spark, folder)
-    assert rows[0].spans.startswith("assign:15:55,hex:15:55,live:15:55,access:61:81,live:61:81,")
+    assert rows[0].spans.startswith("assign:3:55,hex:15:55,live:15:55,access:61:81,live:61:81,")
     assert rows[2].spans == ""
     assert rows[3].spans == f"live:{len(texts[3]) - len(OPAQUE)}:{len(texts[3])}"
 
 
+def test_an_assignment_spans_from_its_name_and_its_live_value_does_not(spark, tmp_path):
+    folder = write_corpus(tmp_path, [{"doc_id": 1, "text": f"😀 passwd = abcdef, TOKEN:'{ACCESS}'"}], [])
+    assert assert_base_spans(spark, folder)[1].spans == "assign:2:17,assign:19:46,access:26:46,live:26:46"
+
+
+def test_texts_that_share_an_id_or_have_none_keep_their_own_spans(spark, tmp_path):
+    texts = [(1, "token=abcdef"), (1, "token=abcdef"), (1, ACCESS), (1, None), (None, LEAKED), (None, "plain")]
+    folder = write_corpus(tmp_path, [{"doc_id": number, "text": text} for number, text in texts], [])
+    expected = [(1, 1, 0, 0), (1, 1, 0, 0), (1, 0, 1, 0), (1, 0, 0, 0), (None, 0, 0, 1), (None, 0, 0, 0)]
+    assert sorted((row[:4] for row in secret_spans(spark, folder).collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_the_job_finds_what_a_plain_scan_finds(spark, sample_folder):
     assert any(row.n_live for row in assert_base_spans(spark, sample_folder).values())
