@@ -11,7 +11,7 @@ from delaylens.cleaning.rules import HIGH_THRESHOLD, LOW_THRESHOLD, check_thresh
 from delaylens.operators.frames import literal_table
 from delaylens.session import in_parallel
 from delaylens.sources import files
-from delaylens.sources.csv_files import CSV_SUFFIX, find_datasets, read_csv
+from delaylens.sources.csv_files import CSV_SUFFIX, UNCOMPRESSED, find_datasets, read_csv
 from delaylens.sources.csv_records import BrokenCsvError
 from delaylens.sources.schemas import KEY_COLUMNS
 from delaylens.sources.scratch import short_lived_scratch
@@ -80,6 +80,7 @@ def clean_archive(
     verbatim: Collection[str] = KEY_COLUMNS,
     order_by: str | None = None,
     typed_folder: str | None = None,
+    compression: str = UNCOMPRESSED,
 ) -> ArchiveReport:
     """``clean_file`` for each ``<name>.csv`` in the folder. No dataset's failure stops the others.
 
@@ -91,7 +92,7 @@ def clean_archive(
 
     def attempt(name: str) -> DatasetReport | str:
         try:
-            options = guess_times, verbatim, order_by, typed_folder
+            options = guess_times, verbatim, order_by, typed_folder, compression
             return clean_file(spark, datasets[name], cleaned_folder, high, low, *options)
         except BrokenCsvError as error:
             return f"{type(error).__name__}: {error}"
@@ -115,6 +116,7 @@ def clean_file(
     verbatim: Collection[str] = KEY_COLUMNS,
     order_by: str | None = None,
     typed_folder: str | None = None,
+    compression: str = UNCOMPRESSED,
 ) -> DatasetReport:
     """Write one ``<name>.csv`` of any size as ``<name>_cleaned.csv``, and log its report: see ``clean_dataset``.
 
@@ -123,9 +125,10 @@ def clean_file(
     name = files.describe(spark, path).name.removesuffix(CSV_SUFFIX)
     output_path, typed_path = cleaned_path(cleaned_folder, name), typed_folder and stored_path(typed_folder, name)
     check_thresholds(high, low)
+    options = guess_times, verbatim, order_by, typed_path, compression
     try:
         with short_lived_scratch(spark):
-            report = clean_dataset(spark, path, output_path, high, low, guess_times, verbatim, order_by, typed_path)
+            report = clean_dataset(spark, path, output_path, high, low, *options)
     except Exception as error:
         log.error("%s could not be cleaned: %s", name, error)
         for stale in filter(None, (output_path, typed_path)):

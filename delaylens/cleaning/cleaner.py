@@ -13,7 +13,8 @@ from delaylens.cleaning.notations import STANDARD, Notation, guess_notations
 from delaylens.functions.missing import missing_to_null
 from delaylens.functions.names import named, quoted
 from delaylens.operators.frames import evaluated_once
-from delaylens.sources.csv_files import OVERLONG, PLACE, read_csv_marked, write_csv
+from delaylens.session import parquet_codec
+from delaylens.sources.csv_files import OVERLONG, PLACE, UNCOMPRESSED, read_csv_marked, write_csv
 from delaylens.sources.csv_records import BrokenCsvError
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,7 @@ def clean_dataset(
     verbatim: Collection[str] = (),
     order_by: str | None = None,
     typed_path: str | None = None,
+    compression: str = UNCOMPRESSED,
 ) -> DatasetReport:
     """Type a CSV dataset's columns, drop what is too incomplete and write the rest as CSV, replacing older output.
 
@@ -87,6 +89,7 @@ def clean_dataset(
     Columns named in ``verbatim`` stay text, even if all their values look like numbers.
 
     With ``typed_path``, the same rows are also stored there as Parquet, which spares later readers the parsing.
+    ``compression`` is the codec of the CSV parts.
     """
     rules.check_thresholds(high, low)
     text = read_csv_marked(spark, path)
@@ -98,7 +101,7 @@ def clean_dataset(
     columns = _profile(values, times, guess_times, verbatim, high, low)
     if columns[0].overlong_rows:
         raise BrokenCsvError(f"{columns[0].overlong_rows} row(s) have more fields than the header")
-    return _write(values.drop(OVERLONG), columns, times, output_path, typed_path)
+    return _write(values.drop(OVERLONG), columns, times, output_path, typed_path, compression)
 
 
 def log_report(dataset: str, report: DatasetReport) -> None:
@@ -149,7 +152,12 @@ def _profile(
 
 
 def _write(
-    values: DataFrame, columns: list[Row], times: Mapping[str, Notation], output_path: str, typed_path: str | None
+    values: DataFrame,
+    columns: list[Row],
+    times: Mapping[str, Notation],
+    output_path: str,
+    typed_path: str | None,
+    compression: str,
 ) -> DatasetReport:
     kept = [column for column in columns if column.action != rules.DROPPED]
     if not kept:
@@ -164,9 +172,9 @@ def _write(
     required = [quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
     cleaned = _observe(evaluated_once(typed).dropna(subset=required), written, "count_if({0} IS NULL)", kept)
     if typed_path:
-        cleaned.write.parquet(typed_path, mode="overwrite")
+        cleaned.write.parquet(typed_path, mode="overwrite", compression=parquet_codec(values.sparkSession))
         cleaned = values.sparkSession.read.schema(cleaned.schema).parquet(typed_path)
-    write_csv(cleaned, output_path)
+    write_csv(cleaned, output_path, compression)
     reports = (_column_report(column, times, seen.get, written.get) for column in columns)
     return DatasetReport(columns[0].row_count, written.get["rows"], tuple(reports))
 

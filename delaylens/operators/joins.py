@@ -119,18 +119,25 @@ class HotKeys:
     def of_product(cls, sides: Sequence[DataFrame], key: str) -> "list[HotKeys | None]":
         """For each side, the slices that cut the combinations of each key's rows into cells well below a task."""
         spark, indexes = sides[0].sparkSession, range(len(sides))
-        counts = (
-            stack(sides[index].selectExpr(f"{key} AS _hot_key", f"{index} AS side") for index in indexes)
-            .groupBy("_hot_key")
-            .agg(*(F.expr(f"double(greatest(count_if(side = {index}), 1)) AS rows_{index}") for index in indexes))
-            .withColumn("combinations", F.expr(" * ".join(f"rows_{index}" for index in indexes)))
-        )
         budget = rows_per_task(spark)
+        keys = stack(sides[index].selectExpr(f"{key} AS _hot_key", f"{index} AS side") for index in indexes)
+
+        def crowded(group: Column) -> DataFrame:
+            return (
+                keys.groupBy(group)
+                .agg(*(F.expr(f"double(greatest(count_if(side = {index}), 1)) AS rows_{index}") for index in indexes))
+                .withColumn("combinations", F.expr(" * ".join(f"rows_{index}" for index in indexes)))
+                .where(F.col("combinations") > budget)
+            )
+
+        # Keys that share a hash only add up. So if no hash is crowded, no key is, and the keys need not be shuffled.
+        if not crowded(F.hash("_hot_key")).count():
+            return [None] * len(sides)
         cells = f"least(combinations * {_CELLS_PER_TASK} / {budget}, combinations, {_MAX_SLICES})"
         # The same power of each side's rows, so that their product is the number of cells.
         slices = (f"int(round(pow(rows_{index}, log(combinations, {cells})))) AS slices_{index}" for index in indexes)
         hot = (
-            counts.where(F.col("combinations") > budget)
+            crowded(F.col("_hot_key"))
             .orderBy(F.desc("combinations"))
             .limit(_MAX_HOT_KEYS)
             .selectExpr("_hot_key", *slices)

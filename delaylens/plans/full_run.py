@@ -19,7 +19,7 @@ from delaylens.operators.frames import stack
 from delaylens.plans import stages
 from delaylens.session import in_parallel, together
 from delaylens.sources import files
-from delaylens.sources.csv_files import dataset_parts, find_datasets
+from delaylens.sources.csv_files import dataset_parts, find_datasets, run_compression
 from delaylens.sources.csv_records import BrokenCsvError
 from delaylens.sources.schemas import ARCHIVE, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from delaylens.sources.scratch import short_lived_scratch
@@ -156,6 +156,7 @@ class AnalysisRun:
 
     def _clean(self) -> stages.Checks:
         options = {name: getattr(self, name) for name in ("high", "low", "guess_times", "typed_folder")}
+        options["compression"] = run_compression(self.spark)
         report = clean_archive(self.spark, self.archive_folder, self.cleaned_folder, **options)
         broken = [name for name in self._datasets(ARCHIVE) if name in report.failed]
         absent = [name for name in self._datasets(ANALYSED_TABLES) if name not in {*report.cleaned, *broken}]

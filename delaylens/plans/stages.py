@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylens.charts.axes import with_captions
 from delaylens.charts.datasets import delay_charts, product_charts, seller_charts
 from delaylens.delays.impact import impact_by_bucket, impact_by_status
+from delaylens.functions.ids import packed, unpacked
 from delaylens.functions.missing import missing_to_null
 from delaylens.orders import facts
 from delaylens.orders.tallies import delay_histogram, detail_tallies
@@ -53,15 +54,17 @@ _CHART_INPUTS = {
 def build_facts(spark: SparkSession, cleaned_folder: str, analytics_folder: str, table_format: str = PARQUET) -> Checks:
     """Store and check the order facts and the item table."""
     inputs = _read_inputs(spark, cleaned_folder, table_format, ORDERS, CUSTOMERS, ITEMS, PRODUCTS)
-    orders, customers, items, products = inputs
+    orders, customers, items, products = map(packed, inputs)
 
     def store_order_facts() -> dict:
-        stored = write_table(facts.order_facts(orders, items, customers), analytics_folder, ORDER_FACTS, table_format)
-        return _report(ORDER_FACTS, facts.check_order_facts(stored))
+        joined = unpacked(facts.order_facts(orders, items, customers))
+        stored = write_table(joined, analytics_folder, ORDER_FACTS, table_format)
+        return _report(ORDER_FACTS, facts.check_order_facts(packed(stored)))
 
     def store_order_products() -> dict:
-        stored = write_table(facts.order_products(items, products), analytics_folder, ORDER_PRODUCTS, table_format)
-        return _report(ORDER_PRODUCTS, facts.check_order_products(stored))
+        joined = unpacked(facts.order_products(items, products))
+        stored = write_table(joined, analytics_folder, ORDER_PRODUCTS, table_format)
+        return _report(ORDER_PRODUCTS, facts.check_order_products(packed(stored)))
 
     order_checks, item_checks = together(spark, store_order_facts, store_order_products)
     if impossible := order_checks["negative_delivery_rows"]:
@@ -75,9 +78,9 @@ def measure_delay_impact(
     """Store the detail rows, and reviews and revenue by delay status and by delay bucket."""
     order_facts = read_stored(spark, analytics_folder, ORDER_FACTS, table_format)
     reviews, payments = _read_inputs(spark, cleaned_folder, table_format, REVIEWS, PAYMENTS)
-    detail = facts.with_reviews_and_payments(order_facts, reviews, payments)
+    detail = unpacked(facts.with_reviews_and_payments(*map(packed, (order_facts, reviews, payments))))
     stored = write_table(detail, analytics_folder, DETAIL, table_format)
-    store_delay_tables(delay_histogram(detail_tallies(stored)), analytics_folder, table_format)
+    store_delay_tables(delay_histogram(packed(detail_tallies(stored))), analytics_folder, table_format)
     return {}
 
 
@@ -128,7 +131,7 @@ def store_delay_tables(histogram: DataFrame, analytics_folder: str, table_format
 
 
 def store_seller_tables(tallies: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> DataFrame:
-    scores = seller_performance(delay_histogram(tallies, "seller_id"))
+    scores = unpacked(seller_performance(delay_histogram(packed(tallies), "seller_id")))
     sellers = write_table(scores, analytics_folder, SELLER_TABLE, table_format)
     write_table(risk_levels(sellers), analytics_folder, RISK_LEVEL_TABLE, table_format)
     return sellers

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.functions.ids import packed, unpacked
 from delaylens.functions.measures import cents, ratio_of_sums, total, weighted_mean
 from delaylens.operators.frames import with_scalars
 from delaylens.operators.joins import lookup
@@ -38,9 +39,11 @@ def product_details(order_products: DataFrame, reviews: DataFrame) -> DataFrame:
     carried = ["order_id", "order_item_id", "product_id", CATEGORY, "price"]
     require_columns(order_products, "the item table", [*carried, "freight_value"])
     sold = order_products.selectExpr(*carried, f"{ITEM_REVENUE} AS revenue")
+    reviewed = _with_reviews(packed(sold), packed(reviews))
     first_item = F.min(F.struct("order_id", "order_item_id", F.col("price").isNull(), "price"))
-    products = (
-        _with_reviews(sold, reviews)
+    # The first item goes by the text of its order's id.
+    products = unpacked(
+        unpacked(reviewed, "order_id")
         .groupBy("product_id", CATEGORY)
         .agg(*_sales_measures(), weighted_mean("price", "copies").alias("average_price"), first_item.alias("first"))
     )

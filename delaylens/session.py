@@ -25,9 +25,10 @@ _START_SETTINGS = {
     # No session adds code of its own, so all can share one class loader, and with it those classes.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_PARQUET_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _TUNING = {
     # The fact tables come out a third smaller than with the default codec, in the same time.
-    "spark.sql.parquet.compression.codec": "zstd",
+    _PARQUET_CODEC_SETTING: "zstd",
     # A join whose partitions turn out to be no larger than this hashes them instead of sorting them.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -46,6 +47,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec for stored tables: the session's if it sets one, and else that of ``build_session``."""
+    return spark.conf.get(_PARQUET_CODEC_SETTING, _TUNING[_PARQUET_CODEC_SETTING])
+
+
 @contextmanager
 def defaults_in_effect(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session leaves unset."""

@@ -15,7 +15,15 @@ from delaylens.sources.csv_records import DIALECT, BrokenCsvError, read_records,
 
 CSV_SUFFIX = ".csv"
 OVERLONG, PLACE = "_has_surplus_fields", "_place_in_dataset"
-
+COMPRESSION_SETTING = "spark.delaylens.csvCompression"
+UNCOMPRESSED = "none"
+
+_COMPRESSED_OPTIONS = {
+    # A compressed part cannot be split, so this bounds what one task must read.
+    "maxRecordsPerFile": 100_000,
+    # Ids and numbers are full of short chance matches, which cost gzip more than they save.
+    "zlib.compress.strategy": "FILTERED",
+}
 _FILE_OPTIONS = {**DIALECT, "header": True, "encoding": "UTF-8"}
 # For Spark's own file source, which streams need.
 READ_OPTIONS = {**_FILE_OPTIONS, "multiLine": True}
@@ -39,7 +47,12 @@ def dataset_parts(spark: SparkSession, path: str) -> list[files.Entry]:
     return [part for part in (files.list_folder(spark, path) if entry.is_folder else [entry]) if part.size]
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def run_compression(spark: SparkSession) -> str:
+    """The codec for the CSV that a run of the analysis writes."""
+    return spark.conf.get(COMPRESSION_SETTING, "gzip")
+
+
+def write_csv(table: DataFrame, path: str, compression: str = UNCOMPRESSED) -> None:
     """Write a folder of parts, replacing older output. Times are ``yyyy-MM-dd HH:mm:ss``, with any fraction."""
     cells = (
         f"string({quoted(name)}) AS {quoted(name)}" if kind == "timestamp_ntz" else quoted(name)
@@ -47,6 +60,8 @@ def write_csv(table: DataFrame, path: str) -> None:
     )
     # Unquoted, a lone null would be a blank line, which readers skip.
     writer = table.selectExpr(*cells).write.options(**_FILE_OPTIONS, quoteAll=len(table.columns) == 1)
+    if compression != UNCOMPRESSED:
+        writer = writer.options(compression=compression, **_COMPRESSED_OPTIONS)
     writer.csv(path, mode="overwrite")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from delaylens.functions.missing import missing_to_null, nan_to_null
 from delaylens.functions.times import is_time_column, parse_time_sql
-from delaylens.session import in_parallel
+from delaylens.session import in_parallel, parquet_codec
 from delaylens.sources import files
 from delaylens.sources.csv_files import CSV_SUFFIX, read_csv, read_csv_text, write_csv
 from delaylens.sources.schemas import EXPORTED_COLUMNS
@@ -80,7 +80,7 @@ def write_table(rows: DataFrame, folder: str, table: str, table_format: str = PA
     """Store a table, replacing an older one of that format, and return the stored copy."""
     spark, path = rows.sparkSession, stored_path(folder, table, table_format)
     if table_format == PARQUET:
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.parquet(path, mode="overwrite", compression=parquet_codec(spark))
         return spark.read.schema(rows.schema).parquet(path)
     _write_typed_csv(rows, path)
     return read_csv(spark, path, rows.schema)
