@@ -75,3 +75,13 @@ def test_a_run_compresses_all_that_it_stores(finished):
     part = next(Path(finished.cleaned_folder, f"{ITEMS}_cleaned.csv").glob("part-*"))
     assert gzip.decompress(part.read_bytes()).startswith(b"order_id,order_item_id,")
     assert "binary" not in dict(finished.table(stages.DETAIL).dtypes).values()
+
+
+def test_a_resumed_run_keeps_the_compressed_output_and_compresses_the_rest(finished):
+    sellers = finished.table(stages.SELLER_TABLE).collect()
+    cleaned = set(Path(finished.cleaned_folder).rglob("part-*.gz"))
+    Path(finished.analytics_folder, f"{stages.SELLER_TABLE}.parquet", "_SUCCESS").unlink()
+    finished.run(resume=True)
+    assert set(Path(finished.cleaned_folder).rglob("part-*")) == cleaned
+    assert endings(finished.output_folder) == {".csv.gz", ".zstd.parquet"}
+    assert_same_rows(finished.table(stages.SELLER_TABLE).collect(), sellers)
