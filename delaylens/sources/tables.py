@@ -11,7 +11,7 @@ from delaylens.functions.missing import missing_to_null, nan_to_null
 from delaylens.functions.times import is_time_column, parse_time_sql
 from delaylens.session import in_parallel, parquet_codec
 from delaylens.sources import files
-from delaylens.sources.csv_files import CSV_SUFFIX, read_csv, read_csv_text, write_csv
+from delaylens.sources.csv_files import CSV_SUFFIX, UNCOMPRESSED, read_csv, read_csv_text, run_compression, write_csv
 from delaylens.sources.schemas import EXPORTED_COLUMNS
 
 PARQUET, CSV = TABLE_FORMATS = ("parquet", "csv")
@@ -82,7 +82,7 @@ def write_table(rows: DataFrame, folder: str, table: str, table_format: str = PA
     if table_format == PARQUET:
         rows.write.parquet(path, mode="overwrite", compression=parquet_codec(spark))
         return spark.read.schema(rows.schema).parquet(path)
-    _write_typed_csv(rows, path)
+    _write_typed_csv(rows, path, run_compression(spark))
     return read_csv(spark, path, rows.schema)
 
 
@@ -124,8 +124,8 @@ def export_as_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str
     return tables
 
 
-def _write_typed_csv(rows: DataFrame, path: str) -> None:
-    write_csv(rows, path)
+def _write_typed_csv(rows: DataFrame, path: str, compression: str = UNCOMPRESSED) -> None:
+    write_csv(rows, path, compression)
     files.write_text(rows.sparkSession, files.child(path, _SCHEMA_FILE), rows.schema.json())
 
 

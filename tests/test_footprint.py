@@ -12,8 +12,9 @@ from delaylens.orders import facts
 from delaylens.plans import stages
 from delaylens.plans.full_run import AnalysisRun
 from delaylens.products.segments import product_details
+from delaylens.sources.csv_files import COMPRESSION_SETTING, UNCOMPRESSED
 from delaylens.sources.schemas import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
-from delaylens.sources.tables import read_tables
+from delaylens.sources.tables import CSV, export_as_csv, read_stored, read_tables, write_table
 from tests.comparison import assert_same_rows
 from tests.marketplace import item, order, payment, review, write_archive, write_marketplace
 
@@ -85,3 +86,19 @@ def test_a_resumed_run_keeps_the_compressed_output_and_compresses_the_rest(finis
     assert set(Path(finished.cleaned_folder).rglob("part-*")) == cleaned
     assert endings(finished.output_folder) == {".csv.gz", ".zstd.parquet"}
     assert_same_rows(finished.table(stages.SELLER_TABLE).collect(), sellers)
+
+
+def test_csv_tables_are_stored_in_compressed_parts_of_bounded_size(spark, tmp_path):
+    rows = spark.range(150_000, numPartitions=1).selectExpr("id", "IF(id % 1000 = 0, 'é,\"\\r\\n', 'plain') AS note")
+    write_table(rows, str(tmp_path), "notes", CSV)
+    assert [gzip.decompress(part.read_bytes())[:8] for part in tmp_path.rglob("part-*")] == [b"id,note\n"] * 2
+    assert sorted(read_stored(spark, str(tmp_path), "notes", CSV).collect()) == rows.collect()
+
+
+def test_csv_is_plain_in_exports_and_on_request(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(COMPRESSION_SETTING, UNCOMPRESSED)
+    write_table(session.range(1, numPartitions=1), str(tmp_path / "text"), "asked", CSV)
+    write_table(spark.range(1, numPartitions=1), str(tmp_path / "stored"), "exported")
+    export_as_csv(spark, str(tmp_path / "stored"), str(tmp_path / "text"))
+    assert [part.read_text() for part in (tmp_path / "text").rglob("part-*")] == ['"id"\n"0"\n'] * 2
