@@ -64,10 +64,10 @@ def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame | None
     )
 
 
-def order_products(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Every item with the attributes of its product, null where that is unknown."""
+def order_products(items: DataFrame, products: DataFrame, sampled_from: DataFrame | None = None) -> DataFrame:
+    """Every item with the attributes of its product, null where that is unknown. ``sampled_from``: see ``lookup``."""
     require_columns(items, ITEMS, ["order_id", "product_id"])
-    return _with_attributes(items, require_columns(products, PRODUCTS, ["product_id"]), "product_id")
+    return _with_attributes(items, require_columns(products, PRODUCTS, ["product_id"]), "product_id", sampled_from)
 
 
 def with_reviews_and_payments(facts: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
@@ -153,9 +153,9 @@ def _check_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_attributes(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def _with_attributes(rows: DataFrame, table: DataFrame, key: str, sampled_from: DataFrame | None = None) -> DataFrame:
     rows, table = _told_apart(rows, table, key)
-    return lookup(rows, table, key).select(*_columns_of(rows, table))
+    return lookup(rows, table, key, sampled_from=sampled_from).select(*_columns_of(rows, table))
 
 
 def _told_apart(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.cleaning.tables import cleaned_rows
+from delaylens.functions.ids import packed
 from delaylens.functions.measures import cents
 from delaylens.operators.frames import stack
-from delaylens.orders.facts import order_products
 from delaylens.orders.tallies import seller_tallies
 from delaylens.plans import stages
 from delaylens.session import in_parallel, together
@@ -67,7 +67,7 @@ def compare_analysis_runs(spark: SparkSession, folder: str, output_folder: str |
 
     def analyse(run: str) -> str:
         def prepared(name: str) -> DataFrame:
-            return with_types(cleaned_rows(given[name]) if run == "after" else given[name], name)
+            return packed(with_types(cleaned_rows(given[name]) if run == "after" else given[name], name))
 
         orders, items, reviews, payments, products = in_parallel(spark, prepared, given)
         require_columns(items, ITEMS, ["order_id", "seller_id"])
@@ -77,7 +77,7 @@ def compare_analysis_runs(spark: SparkSession, folder: str, output_folder: str |
         together(
             spark,
             lambda: stages.store_seller_tables(seller_tallies(orders, items, reviews, payments), run_folder),
-            lambda: stages.store_product_tables(order_products(items, products), reviews, run_folder),
+            lambda: stages.store_product_tables(items, reviews, run_folder, catalogue=products),
         )
         return run_folder
 

@@ -75,6 +75,6 @@ def _store_charts(spark: SparkSession, folder: str, output_folder: str | None) -
         spark,
         lambda: stages.store_delay_tables(order_histogram(*sides), output_folder),
         lambda: stages.store_seller_tables(seller_tallies(*sides), output_folder),
-        lambda: stages.store_product_tables(facts.order_products(items, products), reviews, output_folder),
+        lambda: stages.store_product_tables(items, reviews, output_folder, catalogue=products),
     )
     return stages.write_chart_data(spark, output_folder, files.child(output_folder, "charts"))

@@ -138,10 +138,15 @@ def store_seller_tables(tallies: DataFrame, analytics_folder: str, table_format:
 
 
 def store_product_tables(
-    order_products: DataFrame, reviews: DataFrame, analytics_folder: str, table_format: str = PARQUET
+    items: DataFrame,
+    reviews: DataFrame,
+    analytics_folder: str,
+    table_format: str = PARQUET,
+    catalogue: DataFrame | None = None,
 ) -> None:
     with short_lived_scratch(reviews.sparkSession):
-        products = write_table(product_analysis(order_products, reviews), analytics_folder, PRODUCT_TABLE, table_format)
+        segmented = product_analysis(items, reviews, catalogue)
+        products = write_table(segmented, analytics_folder, PRODUCT_TABLE, table_format)
         write_table(category_table(products), analytics_folder, CATEGORY_TABLE, table_format)
 
 

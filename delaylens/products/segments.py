@@ -8,8 +8,9 @@ from delaylens.functions.measures import cents, ratio_of_sums, total, weighted_m
 from delaylens.operators.frames import with_scalars
 from delaylens.operators.joins import lookup
 from delaylens.operators.quantiles import exact_quantiles
+from delaylens.orders.facts import order_products
 from delaylens.orders.tallies import ITEM_REVENUE
-from delaylens.sources.schemas import ITEMS, REVIEWS
+from delaylens.sources.schemas import ITEMS, PRODUCTS, REVIEWS
 from delaylens.sources.scratch import materialize
 from delaylens.sources.tables import read_tables, require_columns
 
@@ -34,12 +35,19 @@ def product_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
     return _with_reviews(sold, reviews).groupBy("product_id").agg(*_sales_measures())
 
 
-def product_details(order_products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``product_sales`` with the mean price, the category and the price on the product's first item row."""
-    carried = ["order_id", "order_item_id", "product_id", CATEGORY, "price"]
-    require_columns(order_products, "the item table", [*carried, "freight_value"])
-    sold = order_products.selectExpr(*carried, f"{ITEM_REVENUE} AS revenue")
-    reviewed = _with_reviews(packed(sold), packed(reviews))
+def product_details(items: DataFrame, reviews: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """``product_sales`` with the mean price, the category and the price on the product's first item row.
+
+    The items hold their category, or get it from the ``catalogue`` of products. That is joined after the reviews, so
+    that one shuffle of the items by product serves both the join and the sums.
+    """
+    carried = ["order_id", "order_item_id", "product_id", "price", *([CATEGORY] if catalogue is None else [])]
+    require_columns(items, "the item table", [*carried, "freight_value"])
+    sold = packed(items.selectExpr(*carried, f"{ITEM_REVENUE} AS revenue"))
+    reviewed = _with_reviews(sold, packed(reviews))
+    if catalogue is not None:
+        categories = require_columns(catalogue, PRODUCTS, ["product_id", CATEGORY]).select("product_id", CATEGORY)
+        reviewed = order_products(reviewed, packed(categories), sampled_from=sold)
     first_item = F.min(F.struct("order_id", "order_item_id", F.col("price").isNull(), "price"))
     # The first item goes by the text of its order's id.
     products = unpacked(
@@ -85,9 +93,9 @@ def with_segments(products: DataFrame, thresholds: DataFrame | None = None) -> D
     )
 
 
-def product_analysis(order_products: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_analysis(items: DataFrame, reviews: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """The product table: ``product_details`` with each product's segment."""
-    products = materialize(product_details(order_products, reviews))
+    products = materialize(product_details(items, reviews, catalogue))
     return with_segments(products).select(*products.columns, "product_segment")
 
 

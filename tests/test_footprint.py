@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import re
 from pathlib import Path
 
 import pytest
@@ -102,3 +103,18 @@ def test_csv_is_plain_in_exports_and_on_request(spark, tmp_path):
     write_table(spark.range(1, numPartitions=1), str(tmp_path / "stored"), "exported")
     export_as_csv(spark, str(tmp_path / "stored"), str(tmp_path / "text"))
     assert [part.read_text() for part in (tmp_path / "text").rglob("part-*")] == ['"id"\n"0"\n'] * 2
+
+
+def test_one_shuffle_of_the_items_by_product_serves_the_catalogue_and_the_sums(spark, odd_folder, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    product_details(*read_tables(session, odd_folder, ITEMS, REVIEWS, PRODUCTS)).explain("formatted")
+    keys = re.findall(r"Arguments: hashpartitioning\((\w+)", capsys.readouterr().out)
+    assert keys == ["order_id", "order_id", "product_id", "product_id"]
+
+
+def test_joining_the_catalogue_last_gives_the_same_products(cramped_spark, odd_folder):
+    items, reviews, products = read_tables(cramped_spark, odd_folder, ITEMS, REVIEWS, PRODUCTS)
+    catalogue = products.union(products.where("pmod(hash(product_id), 2) = 0"))
+    expected = product_details(facts.order_products(items, catalogue), reviews).collect()
+    assert_same_rows(product_details(items, reviews, catalogue).collect(), expected)
