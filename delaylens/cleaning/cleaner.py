@@ -13,9 +13,9 @@ from delaylens.cleaning.notations import STANDARD, Notation, guess_notations
 from delaylens.functions.missing import missing_to_null
 from delaylens.functions.names import named, quoted
 from delaylens.operators.frames import evaluated_once
-from delaylens.session import parquet_codec
 from delaylens.sources.csv_files import OVERLONG, PLACE, UNCOMPRESSED, read_csv_marked, write_csv
 from delaylens.sources.csv_records import BrokenCsvError
+from delaylens.sources.parquet_files import parquet_options
 
 log = logging.getLogger(__name__)
 
@@ -172,7 +172,7 @@ def _write(
     required = [quoted(column.column_name) for column in kept if column.action == rules.REQUIRED]
     cleaned = _observe(evaluated_once(typed).dropna(subset=required), written, "count_if({0} IS NULL)", kept)
     if typed_path:
-        cleaned.write.parquet(typed_path, mode="overwrite", compression=parquet_codec(values.sparkSession))
+        cleaned.write.options(**parquet_options(cleaned)).parquet(typed_path, mode="overwrite")
         cleaned = values.sparkSession.read.schema(cleaned.schema).parquet(typed_path)
     write_csv(cleaned, output_path, compression)
     reports = (_column_report(column, times, seen.get, written.get) for column in columns)

@@ -20,9 +20,9 @@ _UNPACK = "IF(length({0}) = 16, lower(hex({0})), string(substring({0}, 1, length
 _MARK = "is_packed_id"
 
 
-def packed(rows: DataFrame) -> DataFrame:
+def packed(rows: DataFrame, except_for: str | None = None) -> DataFrame:
     """Pack the text columns that hold ids. Of two tables that are joined by an id, both or neither must be packed."""
-    ids = [name for name, kind in rows.dtypes if name in ID_COLUMNS and kind == "string"]
+    ids = [name for name, kind in rows.dtypes if name in ID_COLUMNS and name != except_for and kind == "string"]
     return _converted(rows, ids, _PACK, {_MARK: True})
 
 
@@ -31,6 +31,13 @@ def unpacked(rows: DataFrame, *names: str) -> DataFrame:
     return _converted(rows, names or [field.name for field in rows.schema if _MARK in field.metadata], _UNPACK, {})
 
 
+def partitioned_by_id(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``unpacked(rows).repartition(partitions, key)``, with all ids packed on the way."""
+    rows = packed(rows)
+    text = F.expr(_UNPACK.format(quoted(key))) if _MARK in rows.schema[key].metadata else named(key)
+    return unpacked(rows.repartition(partitions, text))
+
+
 def _converted(rows: DataFrame, names: Collection[str], template: str, metadata: dict) -> DataFrame:
     converted = {name: F.expr(template.format(quoted(name))).alias(name, metadata=metadata) for name in names}
     return rows.select(*(converted.get(name, named(name)) for name in rows.columns)) if names else rows

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylens.functions.ids import partitioned_by_id
 from delaylens.functions.names import named
 from delaylens.operators.frames import stack
 from delaylens.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
@@ -53,8 +54,19 @@ def lookup(
     return hot.deal(rows, "_slice").join(hot.copy(table, "_slice"), [*keys, "_slice"], how).drop("_slice")
 
 
-def fan_out(parents: DataFrame, children: Sequence[DataFrame], key: str, unique_parents: bool = True) -> DataFrame:
-    """Left-join each child table in turn, keeping every combination of their rows."""
+def fan_out(
+    parents: DataFrame, children: Sequence[DataFrame], key: str, unique_parents: bool = True, buckets: int | None = None
+) -> DataFrame:
+    """Left-join each child table in turn, keeping every combination of their rows.
+
+    ``buckets`` says that no key is hot and that the parents lie in so many partitions by the unpacked key. They
+    then stay where they are, and only the children move.
+    """
+    if buckets:
+        for child in children:
+            parents = parents.join(partitioned_by_id(child, key, buckets), key, "left")
+        return parents
+
     sides = [parents, *children]
     spark = parents.sparkSession
     multiplies = len(children) > 1 or not unique_parents

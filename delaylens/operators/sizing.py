@@ -2,12 +2,15 @@
 
 from contextlib import closing
 from functools import lru_cache
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.delaylens.rowsPerTask"
+BUCKET_BYTES_SETTING = "spark.delaylens.bucketBytes"
 
+# Compressed rows take some seven times their bytes in memory, where a task sorts its bucket twice.
+_DEFAULT_BUCKET_BYTES = 8 * 2**20
 _DEFAULT_ROWS_PER_TASK = 100_000
 # Looking for hot keys takes about as long as one task takes over this many times its rows.
 _TOLERATED_OVERLOAD = 2
@@ -33,6 +36,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def bucket_count(*tables: DataFrame) -> int:
+    """The buckets for a join of these tables, the same number per core; 0 if they are small or none is wanted."""
+    spark = tables[0].sparkSession
+    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+    if not bucket_bytes or all(map(fits_one_task, tables)):
+        return 0
+    size, cores = sum(map(estimated_bytes, tables)), spark.sparkContext.defaultParallelism
+    count = cores * ceil(size / bucket_bytes / cores)
+    # A table of unknown size counts as endless, and so gets none.
+    return count if count <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")) else 0
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

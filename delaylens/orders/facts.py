@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.functions.ids import partitioned_by_id
 from delaylens.functions.measures import percent, total
 from delaylens.functions.names import named
 from delaylens.functions.times import days_between
-from delaylens.operators.joins import fan_out, lookup
+from delaylens.operators.joins import HotKeys, fan_out, lookup
 from delaylens.sources.schemas import (
     APPROVED,
     CUSTOMERS,
@@ -40,10 +41,13 @@ def with_delay(orders: DataFrame) -> DataFrame:
     return orders.withColumn(DELAY, delay_days()).withColumn("is_delayed", is_late())
 
 
-def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+def order_facts(
+    orders: DataFrame, items: DataFrame, customers: DataFrame | None = None, buckets: int | None = None
+) -> DataFrame:
     """One row per order and item, with all their columns and the delivery measures.
 
-    An order without items gives one row. Customers add columns, never rows.
+    An order without items gives one row. Customers add columns, never rows. With ``buckets``, which suits tables
+    without a hot order, the rows come unpacked and in so many partitions by order.
     """
     require_columns(orders, ORDERS, ["order_id", PURCHASED, APPROVED, DELIVERED, PROMISED])
     require_columns(items, ITEMS, ["order_id", "seller_id"])
@@ -51,8 +55,10 @@ def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame | None
         require_columns(orders, ORDERS, ["customer_id"])
         orders = _with_attributes(orders, require_columns(customers, CUSTOMERS, ["customer_id"]), "customer_id")
     orders, items = _told_apart(orders, items, "order_id")
+    if buckets:
+        orders = partitioned_by_id(orders, "order_id", buckets)
     return (
-        fan_out(orders, [items], "order_id")
+        fan_out(orders, [items], "order_id", buckets=buckets)
         .select(
             *_columns_of(orders, items),
             days_between(PURCHASED, APPROVED).alias("order_approval_delay"),
@@ -70,15 +76,25 @@ def order_products(items: DataFrame, products: DataFrame, sampled_from: DataFram
     return _with_attributes(items, require_columns(products, PRODUCTS, ["product_id"]), "product_id", sampled_from)
 
 
-def with_reviews_and_payments(facts: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+def with_reviews_and_payments(
+    facts: DataFrame, reviews: DataFrame, payments: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """The detail rows: each fact row once for every review and payment of its order.
 
     Two items, two reviews and two payments give eight rows. The standard delay and seller figures
-    are defined over these rows, and so count a payment once per item and review.
+    are defined over these rows, and so count a payment once per item and review. ``buckets``: see ``fan_out``.
     """
-    scores = require_columns(reviews, REVIEWS, ["order_id", "review_score"]).select("order_id", "review_score")
-    amounts = require_columns(payments, PAYMENTS, ["order_id", "payment_value"]).select("order_id", "payment_value")
-    return fan_out(facts, [scores, amounts], "order_id", unique_parents=False)
+    return fan_out(facts, _scores_and_amounts(reviews, payments), "order_id", unique_parents=False, buckets=buckets)
+
+
+def has_hot_basket(items: DataFrame) -> bool:
+    """Whether some order has more items than one task should get."""
+    return HotKeys.of(require_columns(items, ITEMS, ["order_id", "seller_id"]), ["order_id"]) is not None
+
+
+def has_hot_detail(facts: DataFrame, reviews: DataFrame, payments: DataFrame) -> bool:
+    """Whether some order would have more detail rows than one task should get."""
+    return any(HotKeys.of_product([facts, *_scores_and_amounts(reviews, payments)], "order_id"))
 
 
 def shipments(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -138,6 +154,13 @@ def order_products_checks(spark: SparkSession, folder: str) -> DataFrame:
     return check_order_products(order_products_table(spark, folder))
 
 
+def _scores_and_amounts(reviews: DataFrame, payments: DataFrame) -> list[DataFrame]:
+    return [
+        require_columns(reviews, REVIEWS, ["order_id", "review_score"]).select("order_id", "review_score"),
+        require_columns(payments, PAYMENTS, ["order_id", "payment_value"]).select("order_id", "payment_value"),
+    ]
+
+
 def _rows_and_sellers() -> list[Column]:
     return [F.count("*").alias("rows"), (F.min("seller_id") != F.max("seller_id")).alias("is_shared")]
 

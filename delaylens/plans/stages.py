@@ -2,6 +2,9 @@
 
 Analysis tables are stored and exchanged in ``table_format``, Parquet or CSV. CSV cannot tell a marker such as ``NA``
 from a missing value, so with CSV the markers in the input count as missing from the start.
+
+Large order facts and detail rows are stored in Parquet buckets by order, so they are shuffled by order only once in
+all stages. Where one order is too large for a task, they are stored plainly and every join spreads that order.
 """
 
 import logging
@@ -13,15 +16,25 @@ from delaylens.charts.datasets import delay_charts, product_charts, seller_chart
 from delaylens.delays.impact import impact_by_bucket, impact_by_status
 from delaylens.functions.ids import packed, unpacked
 from delaylens.functions.missing import missing_to_null
+from delaylens.operators.sizing import bucket_count
 from delaylens.orders import facts
 from delaylens.orders.tallies import delay_histogram, detail_tallies
 from delaylens.products.categories import category_table
 from delaylens.products.segments import product_analysis
 from delaylens.sellers.performance import check_sellers, risk_levels, seller_performance
 from delaylens.session import in_parallel, together
+from delaylens.sources.buckets import Buckets
 from delaylens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from delaylens.sources.scratch import materialize, short_lived_scratch
-from delaylens.sources.tables import CSV, PARQUET, read_stored, read_tables, write_table, write_tables
+from delaylens.sources.tables import (
+    CSV,
+    PARQUET,
+    read_stored,
+    read_tables,
+    read_with_buckets,
+    write_table,
+    write_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +70,11 @@ def build_facts(spark: SparkSession, cleaned_folder: str, analytics_folder: str,
     orders, customers, items, products = map(packed, inputs)
 
     def store_order_facts() -> dict:
-        joined = unpacked(facts.order_facts(orders, items, customers))
-        stored = write_table(joined, analytics_folder, ORDER_FACTS, table_format)
-        return _report(ORDER_FACTS, facts.check_order_facts(packed(stored)))
+        count = bucket_count(*inputs[:3]) if table_format == PARQUET else 0
+        buckets = Buckets("order_id", count) if count and not facts.has_hot_basket(items) else None
+        joined = unpacked(facts.order_facts(orders, items, customers, buckets and buckets.count))
+        stored = write_table(joined, analytics_folder, ORDER_FACTS, table_format, buckets)
+        return _report(ORDER_FACTS, facts.check_order_facts(_packed_within(stored, buckets)))
 
     def store_order_products() -> dict:
         joined = unpacked(facts.order_products(items, products))
@@ -76,24 +91,29 @@ def measure_delay_impact(
     spark: SparkSession, cleaned_folder: str, analytics_folder: str, table_format: str = PARQUET
 ) -> Checks:
     """Store the detail rows, and reviews and revenue by delay status and by delay bucket."""
-    order_facts = read_stored(spark, analytics_folder, ORDER_FACTS, table_format)
-    reviews, payments = _read_inputs(spark, cleaned_folder, table_format, REVIEWS, PAYMENTS)
-    detail = unpacked(facts.with_reviews_and_payments(*map(packed, (order_facts, reviews, payments))))
-    stored = write_table(detail, analytics_folder, DETAIL, table_format)
-    store_delay_tables(delay_histogram(packed(detail_tallies(stored))), analytics_folder, table_format)
+    order_facts, buckets = read_with_buckets(spark, analytics_folder, ORDER_FACTS, table_format)
+    sides = order_facts, *_read_inputs(spark, cleaned_folder, table_format, REVIEWS, PAYMENTS)
+    if buckets and not facts.has_hot_detail(*sides):
+        detail = facts.with_reviews_and_payments(*sides, buckets.count)
+    else:
+        detail, buckets = unpacked(facts.with_reviews_and_payments(*map(packed, sides))), None
+    stored = write_table(detail, analytics_folder, DETAIL, table_format, buckets)
+    store_delay_tables(delay_histogram(_packed_within(detail_tallies(stored), buckets)), analytics_folder, table_format)
     return {}
 
 
 def score_sellers(spark: SparkSession, analytics_folder: str, table_format: str = PARQUET) -> Checks:
     """Store and check the seller table, and store the comparison of the risk levels."""
-    detail = read_stored(spark, analytics_folder, DETAIL, table_format)
-    return score_detail_rows(detail, analytics_folder, table_format)
+    detail, buckets = read_with_buckets(spark, analytics_folder, DETAIL, table_format)
+    return score_detail_rows(detail, analytics_folder, table_format, buckets)
 
 
-def score_detail_rows(detail: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> Checks:
-    """``score_sellers`` on detail rows from anywhere."""
+def score_detail_rows(
+    detail: DataFrame, analytics_folder: str, table_format: str = PARQUET, buckets: Buckets | None = None
+) -> Checks:
+    """``score_sellers`` on detail rows from anywhere, which may lie in ``buckets``."""
     tallies = detail_tallies(detail, "seller_id").where("seller_id IS NOT NULL")
-    sellers = store_seller_tables(tallies, analytics_folder, table_format)
+    sellers = store_seller_tables(tallies, analytics_folder, table_format, buckets)
     return {SELLER_TABLE: _report(SELLER_TABLE, check_sellers(sellers))}
 
 
@@ -130,8 +150,10 @@ def store_delay_tables(histogram: DataFrame, analytics_folder: str, table_format
         write_tables(histogram.sparkSession, tables, analytics_folder, table_format)
 
 
-def store_seller_tables(tallies: DataFrame, analytics_folder: str, table_format: str = PARQUET) -> DataFrame:
-    scores = unpacked(seller_performance(delay_histogram(packed(tallies), "seller_id")))
+def store_seller_tables(
+    tallies: DataFrame, analytics_folder: str, table_format: str = PARQUET, buckets: Buckets | None = None
+) -> DataFrame:
+    scores = unpacked(seller_performance(delay_histogram(_packed_within(tallies, buckets), "seller_id")))
     sellers = write_table(scores, analytics_folder, SELLER_TABLE, table_format)
     write_table(risk_levels(sellers), analytics_folder, RISK_LEVEL_TABLE, table_format)
     return sellers
@@ -155,6 +177,11 @@ def _read_inputs(spark: SparkSession, folder: str, table_format: str, *tables: s
     return list(map(missing_to_null, inputs)) if table_format == CSV else inputs
 
 
+def _packed_within(rows: DataFrame, buckets: Buckets | None) -> DataFrame:
+    """With its key packed, Spark would no longer know that the rows lie in buckets."""
+    return packed(rows, except_for=buckets and buckets.key)
+
+
 def _report(table: str, checks: DataFrame) -> dict:
     figures = checks.first().asDict()
     log.info("%s: %s", table, figures)

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from delaylens.functions.missing import missing_to_null, nan_to_null
 from delaylens.functions.times import is_time_column, parse_time_sql
-from delaylens.session import in_parallel, parquet_codec
+from delaylens.session import in_parallel
 from delaylens.sources import files
+from delaylens.sources.buckets import Buckets, find_buckets, read_in_buckets, write_in_buckets
 from delaylens.sources.csv_files import CSV_SUFFIX, UNCOMPRESSED, read_csv, read_csv_text, run_compression, write_csv
+from delaylens.sources.parquet_files import parquet_options
 from delaylens.sources.schemas import EXPORTED_COLUMNS
 
 PARQUET, CSV = TABLE_FORMATS = ("parquet", "csv")
@@ -76,11 +78,16 @@ def with_types(rows: DataFrame, table: str, allow_fraction: bool = False) -> Dat
     return nan_to_null(rows).withColumns(times)
 
 
-def write_table(rows: DataFrame, folder: str, table: str, table_format: str = PARQUET) -> DataFrame:
-    """Store a table, replacing an older one of that format, and return the stored copy."""
+def write_table(
+    rows: DataFrame, folder: str, table: str, table_format: str = PARQUET, buckets: Buckets | None = None
+) -> DataFrame:
+    """Store a table, replacing an older one of that format, and return the stored copy. Only Parquet has buckets."""
     spark, path = rows.sparkSession, stored_path(folder, table, table_format)
+    if table_format == PARQUET and buckets:
+        write_in_buckets(rows, path, buckets)
+        return read_in_buckets(spark, path, buckets)
     if table_format == PARQUET:
-        rows.write.parquet(path, mode="overwrite", compression=parquet_codec(spark))
+        rows.write.options(**parquet_options(rows)).parquet(path, mode="overwrite")
         return spark.read.schema(rows.schema).parquet(path)
     _write_typed_csv(rows, path, run_compression(spark))
     return read_csv(spark, path, rows.schema)
@@ -112,6 +119,15 @@ def read_stored(spark: SparkSession, folder: str, table: str, table_format: str
     return read_csv(spark, path, StructType.fromJson(schema))
 
 
+def read_with_buckets(
+    spark: SparkSession, folder: str, table: str, table_format: str = PARQUET
+) -> tuple[DataFrame, Buckets | None]:
+    """``read_stored`` that makes use of the table's buckets, if it has any, and names them."""
+    rows, path = read_stored(spark, folder, table, table_format), stored_path(folder, table, table_format)
+    buckets = find_buckets(spark, path)
+    return (read_in_buckets(spark, path, buckets) if buckets else rows), buckets
+
+
 def export_as_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str]:
     """Copy every stored table of a folder to ``<table>.csv``, replacing older copies, and return their names."""
     entries = files.list_folder(spark, folder)
